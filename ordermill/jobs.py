@@ -15,7 +15,15 @@ from ordermill.plans.checkouts import carts, conversion, listings, revenue, styl
 from ordermill.plans.estimates import distributions, funnel_sketches
 from ordermill.plans.fulfilment import eligibility, feed, instructions, labels, logistics, transfer
 from ordermill.plans.funnel import history, month_to_date
-from ordermill.plans.loads import daily_run, extracts, sales_star, visibility
+from ordermill.plans.loads import (
+    daily_run,
+    extracts,
+    ledger_merge,
+    order_copy,
+    order_export,
+    sales_star,
+    visibility,
+)
 from ordermill.plans.models import anomalies, cancellations, forecast, opportunities
 from ordermill.plans.reconciliation import checkout_gap, drilldown, dropped_lines, links
 from ordermill.plans.samples import delivery, leads
@@ -107,6 +115,10 @@ _ALL: list[Job] = [
     extracts.sold_order_extract,
     extracts.product_extract,
     sales_star.sales_star_load,
+    order_export.load_order_export,
+    order_copy.merge_order_changes,
+    ledger_merge.merge_ledger_load,
+    visibility.append_grants,
     visibility.visible_order_totals,
     daily_run.daily_report_run,
     revenue_streams.stream_daily_web_order_total,
@@ -121,7 +133,7 @@ JOBS: dict[str, Job] = {job.__name__: job for job in _ALL}
 
 
 def parameters(job: Job) -> dict[str, inspect.Parameter]:
-    """A job's optional parameters: all but the session and the source."""
+    """A job's named parameters: all but the session and the source."""
     listed = inspect.signature(job, eval_str=True).parameters.values()
     return {parameter.name: parameter for parameter in listed if parameter.kind is parameter.KEYWORD_ONLY}
 

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.plans.bookings.ledger import ENTRY_COLUMNS, ledger_entries
+from ordermill.sources.scratch import Output, output_folder
 from ordermill.sources.stored import StoredTable
+from ordermill.sources.tables import Source, read_table
 
 
-def merge_ledger_load(ledger: StoredTable, snapshot: DataFrame, load: int) -> DataFrame:
-    """Bring the ledger up to a full snapshot of the ERP lines, and return it.
+def merge_ledger_load(spark: SparkSession, source: Source, *, load: int, output: Output = None) -> DataFrame:
+    """Bring the stored ledger up to the source's ERP lines, a full snapshot, and return it.
 
     Loads are numbered upwards, and each entry keeps as ``first_load`` the load that brought it. A load's
     number is recorded along with its entries, so a stopped load is simply run again, and repeating a
@@ -20,8 +22,10 @@ def merge_ledger_load(ledger: StoredTable, snapshot: DataFrame, load: int) -> Da
     or removed in the ERP instead, some stored entries no longer hold and the ledger is rewritten without
     them. Either way it ends up equal to a rebuild from the snapshot.
     """
+    ledger = StoredTable(spark, output_folder(spark, output, "ledger-merge"))
     if ledger.exists and load <= ledger.progress["last_load"]:
         return ledger.read()
+    snapshot = read_table(spark, source, "sales_details")
     entries = ledger_entries(snapshot).select(*ENTRY_COLUMNS, F.lit(load).alias("first_load"))
     if ledger.exists:
         entries = entries.unionByName(ledger.read())

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordermill.sources.scratch import Output, output_folder
 from ordermill.sources.stored import StoredTable
 
 # Runs of 2^20 neighbouring ids share a slice. Changes mostly concern recent orders, so a batch touches
@@ -23,11 +24,14 @@ def _highest_versions(stored: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
-def merge_order_changes(table: StoredTable, changes: DataFrame) -> DataFrame:
-    """Merge a batch of changes into the stored orders, and return the table.
+def merge_order_changes(spark: SparkSession, changes: DataFrame | str, *, output: Output = None) -> DataFrame:
+    """Merge a batch of changes, a DataFrame or a Parquet path, into the stored orders and return them.
 
     ``changes`` has ``order_id``, ``version`` and any other columns. Each order keeps all values of its
     highest version, nulls included, so neither the order of batches nor their repetition matters.
     """
+    if not isinstance(changes, DataFrame):
+        changes = spark.read.parquet(str(changes))
+    table = StoredTable(spark, output_folder(spark, output, "order-copy"))
     run = F.shiftright("order_id", RUN_BITS)
     return table.merge(changes, F.pmod(F.xxhash64(run), SLICES), _highest_versions).read()

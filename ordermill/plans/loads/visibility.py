@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from ordermill.functions.money import or_zero, sum_amount
 from ordermill.sources.schemas import LONG, TEXT, record
+from ordermill.sources.scratch import Output, output_folder
 from ordermill.sources.stored import StoredTable
 from ordermill.sources.tables import Source, read_codes, read_table
 
+Grant = tuple[str, int, str]
+
 GRANT_SCHEMA = record(erp_user=TEXT, account_manager=LONG, visibility_type=TEXT)
 FULL_VISIBILITY = "all"
 
@@ -20,17 +24,18 @@ def read_grants(spark: SparkSession, source: Source) -> DataFrame:
     return read_codes(spark, source, "visibility").select(GRANT_SCHEMA.names)
 
 
-def grant_rows(spark: SparkSession, grants: Iterable[tuple[str, int, str]]) -> DataFrame:
-    """A few typed-in (employee, account manager, visibility type) grants as a DataFrame."""
-    rows = F.array(*[F.struct(*map(F.lit, grant)).cast(GRANT_SCHEMA) for grant in grants])
-    return spark.tvf.inline(rows.cast(f"array<{GRANT_SCHEMA.simpleString()}>"))
-
-
-def append_grants(spark: SparkSession, source: Source, table: StoredTable, grants: DataFrame) -> DataFrame:
-    """Add grants to the stored grant table, and return it. Columns are matched by name; repeats stay.
+def append_grants(
+    spark: SparkSession, source: Source, *, grants: Collection[Grant] | DataFrame, output: Output = None
+) -> DataFrame:
+    """Add (employee, account manager, visibility type) grants to the stored grant table, and return it.
 
-    A table that does not exist yet starts as a copy of the source's grants, which are never changed.
+    A table that does not exist yet starts as a copy of the source's grants, which are never changed. The
+    columns of a DataFrame are matched by name. Grants are not checked for repeats.
     """
+    if not isinstance(grants, DataFrame):
+        rows = F.array(*[F.struct(*map(F.lit, grant)).cast(GRANT_SCHEMA) for grant in grants])
+        grants = spark.tvf.inline(rows.cast(ArrayType(GRANT_SCHEMA)))
+    table = StoredTable(spark, output_folder(spark, output, "grants"))
     if not table.exists:
         table.replace(read_grants(spark, source))
     return table.append(grants).read()

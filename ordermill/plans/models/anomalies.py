@@ -12,12 +12,15 @@ from ordermill.sources.tables import Source, read_table
 # Each step of an order's way, with the revenue that goes in and the revenue that should come out.
 STEPS = {"entry": ("checkout", "entered"), "booking": ("entered", "booked")}
 
-MIN_HISTORY_DAYS = 14
+MIN_HISTORY_DAYS = 21
 DRIFT_DAYS = 7
-# Turns a median absolute deviation into the standard deviation of a normal distribution.
-DEVIATION_FACTOR = 1.4826
-# Where the systems have always agreed to the cent, a day is still allowed this much scatter.
-MIN_SCATTER = 0.01
+
+# Nine in ten values of a normal distribution lie within 1.645 standard deviations. A lower quantile
+# would see no scatter at all in a shop whose systems agree to the cent on most days.
+SCATTER_QUANTILE = 0.9
+SCATTER_DEVIATIONS = 1.645
+# However steady the past was, a day is allowed this share of its revenue as scatter.
+MIN_SCATTER = 0.02
 
 
 def revenue_by_stage(spark: SparkSession, source: Source) -> DataFrame:
@@ -56,45 +59,46 @@ def revenue_by_stage(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def revenue_anomaly_alerts(
-    spark: SparkSession, source: Source, *, history_days: int = 91, threshold: float = 4.0
+    spark: SparkSession, source: Source, *, history_days: int = 182, threshold: float = 4.0
 ) -> DataFrame:
     """Flag the days on which entered or booked revenue strays from its usual relation to the stage before.
 
     There is one row per day and ``step``: entry compares entered with checkout revenue, booking compares
-    booked with entered revenue. ``usual_ratio`` and the usual scatter are medians over the preceding
+    booked with entered revenue. ``usual_ratio`` and the usual scatter are quantiles over the preceding
     ``history_days``, so a day is judged without hindsight and past incidents do not become the norm.
     ``score`` is the day's ``gap`` in units of that scatter, and ``drift_score`` is the same for the last
     seven days together, which shows a leak too small for any single day. ``alert`` is true where either
-    passes ``threshold``. The first four weeks only serve as history.
+    passes ``threshold``. The first six weeks only serve as history and have no scores.
     """
     steps = [
         F.struct(F.lit(step).alias("step"), F.col(before).alias("base_revenue"), F.col(after).alias("revenue"))
         for step, (before, after) in STEPS.items()
     ]
     # These windows see one row per day, however many orders there are.
-    by_day = Window.partitionBy("step").orderBy(F.unix_date("order_day"))
+    by_day = Window.partitionBy("step").orderBy("day_number")
     history, last_week = by_day.rangeBetween(-history_days, -1), by_day.rangeBetween(1 - DRIFT_DAYS, 0)
 
-    def usual(value: Column) -> Column:
-        is_known = F.count(value).over(history) >= MIN_HISTORY_DAYS
-        return F.when(is_known, F.median(value).over(history))
+    def usual(value: Column, quantile: float) -> Column:
+        seen = F.sort_array(F.collect_list(value).over(history))
+        return F.when(F.size(seen) >= MIN_HISTORY_DAYS, F.get(seen, (F.size(seen) * quantile).cast("int")))
 
     base, revenue = F.col("base_revenue").cast("double"), F.col("revenue").cast("double")
     expected, gap, score = F.col("expected_revenue"), F.col("gap"), F.col("score")
     # The scatter of a sum of orders grows with the square root of the sum.
-    size = F.sqrt(F.greatest(F.abs(expected), F.abs(revenue)))
-    scatter = F.greatest(DEVIATION_FACTOR * F.col("unit_scatter") * size, MIN_SCATTER * size * size)
+    size = F.greatest(F.abs(expected), F.abs(revenue))
+    scatter = F.greatest(F.col("unit_gap") / SCATTER_DEVIATIONS * F.sqrt(size), MIN_SCATTER * size)
     # A day adds no more than the threshold to the drift, so one spike does not raise a week of alerts.
     capped = F.signum(score) * F.least(F.abs(score), F.lit(threshold))
     return (
         revenue_by_stage(spark, source)
-        .select("order_day", F.inline(F.array(*steps)))
-        .withColumn("usual_ratio", usual(F.try_divide(revenue, base)))
+        .select("order_day", F.inline(F.array(*steps)), F.unix_date("order_day").alias("day_number"))
+        .withColumn("weekly_ratio", F.try_divide(F.sum(revenue).over(last_week), F.sum(base).over(last_week)))
+        .withColumn("usual_ratio", usual(F.col("weekly_ratio"), 0.5))
         .withColumn("expected_revenue", base * F.col("usual_ratio"))
         .withColumn("gap", revenue - expected)
-        .withColumn("unit_scatter", usual(F.try_divide(F.abs(gap), size)))
-        .withColumn("score", F.when(F.col("unit_scatter").isNotNull(), F.try_divide(gap, scatter)))
+        .withColumn("unit_gap", usual(F.try_divide(F.abs(gap), F.sqrt(size)), SCATTER_QUANTILE))
+        .withColumn("score", F.when(F.col("unit_gap").isNotNull(), F.try_divide(gap, scatter)))
         .withColumn("drift_score", F.sum(capped).over(last_week) / DRIFT_DAYS**0.5)
         .withColumn("alert", (F.greatest(F.abs(score), F.abs("drift_score")) > threshold).eqNullSafe(True))
-        .drop("unit_scatter")
+        .drop("day_number", "weekly_ratio", "unit_gap")
     )

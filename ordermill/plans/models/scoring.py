@@ -4,16 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.sources.scratch import materialize_measured
 
-FEATURE_SLOTS = 2**14
-MAX_ITERATIONS = 40
+# The most common category values get a coefficient each. Rarer and unseen ones count as average.
+MAX_VALUES = 1000
 
 # How strongly each coefficient is drawn towards 0. The pull is the same for any amount of data, so it
 # holds back values that are seen a few times and hardly touches common ones.
@@ -22,43 +22,63 @@ SHRINKAGE = 4.0
 
 def log_steps(amount: Column) -> Column:
     """The order of magnitude of an amount, in steps of about a quarter of its size."""
-    return F.round(F.log1p(F.abs(amount.cast("double"))) * 4) / 4
+    return F.rint(F.log1p(F.abs(amount.cast("double"))) * 4) / 4
+
+
+def _values(categories: Sequence[str]) -> Column:
+    """A case's category values, each tagged with its column. Null is a value like any other."""
+    return F.array(*[F.concat_ws("=", F.lit(column), F.col(column).cast("string")) for column in categories])
+
+
+def _weighted_mean(column: str) -> Column:
+    return F.sum(F.col(column) * F.col("cases")) / F.sum(F.when(F.col(column).isNotNull(), F.col("cases")))
 
 
 def with_probability(
-    cases: DataFrame, history: DataFrame, label: str, categories: Sequence[str], numbers: Sequence[str], name: str
+    cases: DataFrame,
+    history: DataFrame,
+    label: str,
+    categories: Sequence[str],
+    numbers: Sequence[str],
+    name: str,
 ) -> DataFrame:
     """Learn the 0/1 ``label`` from ``history``, and add its probability to ``cases`` as ``name``.
 
-    The history is first counted per combination of traits. With coarse ``numbers`` the optimizer's passes
-    then go over a table that stops growing with the history. Categories are hashed, so there is no
-    vocabulary to gather and an unseen value is harmless. A missing value is a trait of its own.
+    The history is first counted per combination of traits. With coarse ``numbers``, the few passes of
+    the fit then go over a table that stops growing with the history.
     """
-    weight = F.col("count")
-    counted, totals = materialize_measured(
-        history.groupBy(label, *categories, *numbers).count(),
-        cases=F.sum(weight),
-        **{
-            column: F.sum(F.col(column) * weight) / F.sum(F.when(F.col(column).isNotNull(), weight))
-            for column in [label, *numbers]
-        },
+    counted, means = materialize_measured(
+        history.groupBy(*categories, *numbers).agg(F.count("*").alias("cases"), F.avg(label).alias(label)),
+        cases=F.sum("cases"),
+        **{column: _weighted_mean(column) for column in [label, *numbers]},
     )
-    if totals[label] in (None, 0, 1):
+    seen, rate = means["cases"] or 0, means[label] or 0.0
+    if rate in (0, 1):
         # With no history, or only one outcome in it, all that can be learned is the overall rate.
-        seen = totals["cases"] or 0
-        return cases.withColumn(name, F.lit((seen * (totals[label] or 0) + 1) / (seen + 2)))
+        return cases.withColumn(name, F.lit((seen * rate + 1) / (seen + 2)))
 
-    traits = {f"_{column}": F.to_json(F.struct(column)) for column in categories}
+    common = (
+        counted.withColumn("value", F.explode(_values(categories)))
+        .groupBy("value")
+        .agg(F.sum("cases").alias("cases"))
+        .orderBy(F.desc("cases"), "value")
+        .take(MAX_VALUES)
+    )
+    numeric = {}
     for column in numbers:
-        traits[f"_{column}"] = F.coalesce(F.col(column) - totals[column], F.lit(0.0))
-        traits[f"_{column}_missing"] = F.col(column).isNull().cast("double")
-    hasher = FeatureHasher(inputCols=list(traits), outputCol="features", numFeatures=FEATURE_SLOTS)
-    model = LogisticRegression(
-        labelCol=label,
-        weightCol="count",
-        regParam=SHRINKAGE / totals["cases"],
-        standardization=False,
-        maxIter=MAX_ITERATIONS,
-    ).fit(hasher.transform(counted.withColumns(traits)))
-    scored = model.transform(hasher.transform(cases.withColumns(traits)))
-    return scored.select(*cases.columns, vector_to_array(F.col("probability"))[1].alias(name))
+        numeric[f"_{column}"] = F.coalesce(F.col(column) - means[column], F.lit(0.0))
+        numeric[f"_{column}_missing"] = F.col(column).isNull()
+    encoder = PipelineModel([
+        CountVectorizerModel.from_vocabulary([row.value for row in common], "_values", "_flags"),
+        VectorAssembler(inputCols=["_flags", *numeric], outputCol="features"),
+    ])
+
+    def encode(rows: DataFrame) -> DataFrame:
+        return encoder.transform(rows.withColumns({"_values": _values(categories), **numeric}))
+
+    # Spark scales the penalty by the total weight of each step of the fit, which is about this variance.
+    penalty = SHRINKAGE / (seen * rate * (1 - rate))
+    regression = GeneralizedLinearRegression(
+        family="binomial", labelCol=label, weightCol="cases", predictionCol=name, regParam=penalty, tol=1e-4
+    )
+    return regression.fit(encode(counted)).transform(encode(cases)).select(*cases.columns, name)
