@@ -37,7 +37,8 @@ def or_zero(value: Column | str) -> Column:
 
 
 def _signed_sum(terms: Mapping[str, int], amount: Callable[[str], Column]) -> Column:
-    return reduce(operator.add, (amount(name) if sign > 0 else -amount(name) for name, sign in terms.items()))
+    added = reduce(operator.add, (amount(name) for name, sign in terms.items() if sign > 0))
+    return reduce(operator.sub, (amount(name) for name, sign in terms.items() if sign < 0), added)
 
 
 def checkout_total(terms: Mapping[str, int] = ALL_TERMS, *, null_as_zero: bool = False) -> Column:

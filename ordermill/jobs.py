@@ -14,7 +14,7 @@ from ordermill.plans.catalogue import categories, quick_quote
 from ordermill.plans.checkouts import carts, conversion, listings, revenue, styles, trade
 from ordermill.plans.estimates import distributions, funnel_sketches
 from ordermill.plans.fulfilment import eligibility, feed, instructions, labels, logistics, transfer
-from ordermill.plans.funnel import history, month_to_date
+from ordermill.plans.funnel import channels, history, month_to_date
 from ordermill.plans.loads import (
     daily_run,
     extracts,
@@ -25,7 +25,7 @@ from ordermill.plans.loads import (
     visibility,
 )
 from ordermill.plans.models import anomalies, cancellations, forecast, opportunities
-from ordermill.plans.reconciliation import checkout_gap, drilldown, dropped_lines, links
+from ordermill.plans.reconciliation import checkout_gap, drilldown, dropped_lines, links, near_misses
 from ordermill.plans.samples import delivery, leads
 from ordermill.plans.samples import feed as sample_feed
 from ordermill.streaming import appends, entry_match, funnel
@@ -61,6 +61,7 @@ _ALL: list[Job] = [
     replacements.replacement_order_chains,
     checkout_gap.order_total_reconciliation,
     checkout_gap.revenue_gap_by_cause,
+    checkout_gap.card_payment_gaps,
     dropped_lines.web_order_totals,
     dropped_lines.submitted_order_totals,
     dropped_lines.current_order_totals,
@@ -69,6 +70,7 @@ _ALL: list[Job] = [
     drilldown.orders_by_customer,
     drilldown.orders_by_user,
     links.order_link_audit,
+    near_misses.near_miss_codes,
     feed.approved_order_lines,
     feed.approved_build_comments,
     feed.approved_carrier_routing,
@@ -83,6 +85,7 @@ _ALL: list[Job] = [
     logistics.order_cart_items,
     logistics.lineup_item_types,
     logistics.shipping_lineup,
+    logistics.shipping_punctuality,
     sample_feed.sample_order_feed,
     sample_feed.sample_feed_excluding_skus,
     delivery.deliver_new_samples,
@@ -103,6 +106,7 @@ _ALL: list[Job] = [
     month_to_date.mtd_sold_by_checkout_date,
     month_to_date.mtd_funnel_report,
     history.mtd_funnel_history,
+    channels.channel_funnel,
     funnel_sketches.approx_funnel_counts,
     distributions.approx_order_value_quantiles,
     distributions.approx_frequent_items,

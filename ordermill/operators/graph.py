@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.operators.joins import join_grouped
+from ordermill.operators.joins import skew_join
 from ordermill.sources.scratch import materialize_measured
 
 JUMPS_PER_PASS = 3
@@ -38,7 +38,7 @@ def resolve_roots(links: DataFrame) -> DataFrame:
             F.col("node").alias("root"), F.struct("root", "depth", "done").alias("onward")
         )
         for _ in range(JUMPS_PER_PASS):
-            unsettled = join_grouped(unsettled, onward, "root", "left").select(
+            unsettled = skew_join(unsettled, onward, "root", "left").select(
                 "node",
                 F.coalesce("onward.root", "root").alias("root"),
                 (F.col("depth") + F.coalesce("onward.depth", F.lit(0))).alias("depth"),
@@ -93,7 +93,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         roots = resolve_roots(links.groupBy("node").agg(F.min("parent").alias("parent"))).drop("depth")
         phases.append(roots)
         edges = (
-            join_grouped(links, roots.toDF("node", "a"), "node")
+            skew_join(links, roots.toDF("node", "a"), "node")
             .join(roots.toDF("parent", "b"), "parent", "left")
             .select("a", F.coalesce("b", "parent").alias("b"))
         )

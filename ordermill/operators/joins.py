@@ -12,14 +12,19 @@ from pyspark.sql import functions as F
 BROADCAST_ROWS = 500_000
 
 
-def join_grouped(rows: DataFrame, grouped: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join ``rows`` to the result of a ``groupBy(key)`` in such a way that a hot key can be split.
+def skew_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join ``rows`` to a ``lookup`` with one row per key, such that a hot key can always be split.
 
-    Adaptive execution splits a skewed join only if both sides come straight out of a shuffle. A side
-    that was grouped by the key is already in place and gets none, which would leave all rows of a hot
-    key in one task. Recomputing the key, to the same value, gives the grouped side a shuffle of its own.
+    Adaptive execution splits a skewed join only if both sides come straight out of a shuffle and no later
+    step relies on its partitioning. A side that was just grouped or joined by the same key is already in
+    place and gets no shuffle, which would leave all rows of a hot key in one task. Recomputing the key,
+    to the same value, hides the partitioning on the way in and out. A small lookup is still broadcast.
     """
-    return rows.join(grouped.withColumn(key, F.greatest(key, key)), key, how)
+
+    def rekeyed(frame: DataFrame) -> DataFrame:
+        return frame.withColumn(key, F.greatest(key, key))
+
+    return rekeyed(rekeyed(rows).join(rekeyed(lookup), key, how))
 
 
 def broadcast_if_small(codes: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:

@@ -45,8 +45,9 @@ def fold_earlier(
     stretched = _with_stretch(keyed)
 
     def over_earlier(column: str, partition: list[str], by: str) -> Column:
-        window = Window.partitionBy(*partition).orderBy(by).rowsBetween(Window.unboundedPreceding, -1)
-        return fold.aggregate(column).over(window)
+        # Leading with a hash lets the sort tell partitions apart without comparing structs.
+        window = Window.partitionBy(F.xxhash64(*partition), *partition).orderBy(by)
+        return fold.aggregate(column).over(window.rowsBetween(Window.unboundedPreceding, -1))
 
     # Only groups that were cut have something to carry, so there are at most two rows per cut.
     carried = (

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.money import sum_amount
 from ordermill.operators.graph import resolve_roots
-from ordermill.operators.joins import join_grouped
+from ordermill.operators.joins import skew_join
 from ordermill.sources.scratch import materialize
 from ordermill.sources.tables import Source, read_table
 
@@ -38,6 +38,6 @@ def replacement_order_chains(spark: SparkSession, source: Source) -> DataFrame:
     families = placed.groupBy("root_order_number").agg(
         F.count("*").alias("family_orders"), sum_amount("cost").alias("family_cost")
     )
-    return join_grouped(placed, families, "root_order_number", "left").select(
+    return skew_join(placed, families, "root_order_number", "left").select(
         "order_number", "root_order_number", "depth", "family_orders", "family_cost"
     )

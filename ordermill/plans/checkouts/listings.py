@@ -10,6 +10,8 @@ from ordermill.plans.checkouts.revenue import checkouts_since
 from ordermill.sources.schemas import CUSTOMER_ACCOUNTS, SOLD_ORDERS, flat_columns
 from ordermill.sources.tables import Source, read_table
 
+PHONE_PAYMENT = "By Phone"
+
 HEADER_COLUMNS = flat_columns(SOLD_ORDERS)
 IDENTIFYING_COLUMNS = [
     "sold_order_id", "order_type", "order_number", "order_name", "customer_number", "user_id", "create_date",
@@ -27,7 +29,7 @@ def non_phone_sold_orders(
     *,
     since: Moment = "2017-12-31",
     until: Moment = "2018-01-31",
-    phone_payment: str = "By Phone",
+    phone_payment: str = PHONE_PAYMENT,
 ) -> DataFrame:
     """A period's checkouts that name a payment option other than the phone.
 

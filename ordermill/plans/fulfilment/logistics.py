@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ordermill.functions.codes import chosen, is_accessory, is_live, line_role
 from ordermill.functions.dates import Moment, moment
 from ordermill.functions.money import or_zero, sum_amount
+from ordermill.operators.fiscal import FISCAL_MONTH, with_fiscal_periods
 from ordermill.sources.tables import Source, read_table
 
 REQUESTED_SINCE = "2018-03-01"
@@ -137,3 +138,32 @@ def shipping_lineup(
     return open_orders.join(pieces, "order_number", "left").withColumns(
         {name: or_zero(name) for name in PIECE_COUNTS}
     )
+
+
+def shipping_punctuality(spark: SparkSession, source: Source) -> DataFrame:
+    """How many orders left complete by their promised day, per branch and fiscal month of the promise.
+
+    An order's standing goods lines count: it is promised for their last promise date and has shipped on
+    their last ship date, once all have one. ``mean_days_late`` is taken over the late orders.
+    """
+    orders = (
+        read_table(spark, source, "sales_details")
+        .where(F.col("cancel_date").isNull() & ~F.col("item").startswith(ERP_SERVICE_PREFIX))
+        .groupBy("order_number", "branch")
+        .agg(
+            F.max("promise_date").alias("promised"),
+            F.when(F.every(F.col("ship_date").isNotNull()), F.max("ship_date")).alias("shipped"),
+        )
+    )
+    days_late = F.datediff("shipped", "promised")
+    return (
+        with_fiscal_periods(orders, read_table(spark, source, "fiscal_calendar"), "promised")
+        .groupBy(*FISCAL_MONTH, "branch")
+        .agg(
+            F.count("*").alias("promised_orders"),
+            F.count_if(days_late <= 0).alias("on_time"),
+            F.count_if(days_late > 0).alias("late"),
+            F.count_if(days_late.isNull()).alias("unshipped"),
+            F.avg(F.when(days_late > 0, days_late)).alias("mean_days_late"),
+        )
+    )

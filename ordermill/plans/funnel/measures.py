@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordermill.functions.money import or_zero
 from ordermill.operators.fiscal import MonthToDate, on_days
 
 # The CRM's statuses of opportunities that are not real, and its stand-in for a missing owner.
@@ -29,12 +30,14 @@ class Measure:
         dated_by: the column that gives its day.
         member: the id that is counted once per period. Without one, ``sessions`` is summed instead.
         by_business_day: whether 'so far' runs through today's business day rather than up to yesterday.
+        needs_designers: whether the records must first go through ``with_designer_flag``.
     """
 
     applies: Column
     dated_by: str
     member: str | None = None
     by_business_day: bool = False
+    needs_designers: bool = False
 
     def within(self, month: MonthToDate) -> Measure:
         days = month.through_business_day if self.by_business_day else month.before_today
@@ -64,8 +67,7 @@ def assigned_to_designer() -> Measure:
 
 
 def created_by_designer() -> Measure:
-    """Needs records that went through ``with_designer_flag``."""
-    return Measure(_is_with_designer() & F.col("by_designer"), "created_date", "opportunity_id")
+    return Measure(_is_with_designer() & F.col("by_designer"), "created_date", "opportunity_id", needs_designers=True)
 
 
 def designed() -> Measure:
@@ -88,11 +90,11 @@ def with_designer_flag(facts: DataFrame, designer_creators: DataFrame) -> DataFr
     return facts.join(names, "creator_name", "left")
 
 
-def contributions(facts: DataFrame, measures: Mapping[str, Measure]) -> DataFrame:
+def contributions(facts: DataFrame, measures: Mapping[str, Measure], keep: Sequence[str] = ()) -> DataFrame:
     """One row ``(measure, day, member, amount)`` for each record and each measure that it counts towards.
 
     All measures share one scan, to which their conditions are pushed down. ``member`` is null for a
-    summed measure and ``amount`` is null for a counted one.
+    summed measure and ``amount`` is null for a counted one. The columns in ``keep`` are passed on.
     """
     conditions, rows = [], []
     for name, measure in measures.items():
@@ -108,7 +110,7 @@ def contributions(facts: DataFrame, measures: Mapping[str, Measure]) -> DataFram
         rows.append(F.when(conditions[-1], row))
     return (
         facts.where(reduce(operator.or_, conditions))
-        .select(F.inline(F.array(*rows)))
+        .select(*keep, F.inline(F.array(*rows)))
         .where(F.col("measure").isNotNull())
     )
 
@@ -116,3 +118,10 @@ def contributions(facts: DataFrame, measures: Mapping[str, Measure]) -> DataFram
 def weight() -> Column:
     """What a contribution adds to its figure, once each member is left only once."""
     return F.coalesce("amount", F.lit(1))
+
+
+def figures(contributed: DataFrame, names: Iterable[str], group: Sequence[str] = ()) -> DataFrame:
+    """Add up contributions to one row per group, with a column per named measure."""
+    once = contributed.groupBy(*group, "measure", "member").agg(F.sum("amount").alias("amount"))
+    totals = [or_zero(F.sum(F.when(F.col("measure") == name, weight()))).alias(name) for name in names]
+    return once.groupBy(*group).agg(*totals)

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from ordermill.defaults import TODAY
 from ordermill.functions.dates import Moment, to_day
-from ordermill.functions.money import or_zero
 from ordermill.operators.fiscal import months_to_date, this_and_last_year
 from ordermill.plans.funnel import measures
 from ordermill.plans.funnel.measures import MIN_SALE, Measure
@@ -19,18 +18,11 @@ from ordermill.sources.tables import Source, read_codes, read_table
 
 
 def _figures(spark: SparkSession, source: Source, wanted: Mapping[str, Measure]) -> DataFrame:
-    """One row with a column per measure. Spark drops the join to the designers if no measure needs it."""
-    facts = measures.with_designer_flag(
-        read_table(spark, source, "funnel_facts"), read_codes(spark, source, "designer_creator")
-    )
-    return (
-        measures.contributions(facts, wanted)
-        .groupBy("measure", "member")
-        .agg(F.sum("amount").alias("amount"))
-        .agg(*[
-            or_zero(F.sum(F.when(F.col("measure") == name, measures.weight()))).alias(name) for name in wanted
-        ])
-    )
+    """One row with a column per measure."""
+    facts = read_table(spark, source, "funnel_facts")
+    if any(measure.needs_designers for measure in wanted.values()):
+        facts = measures.with_designer_flag(facts, read_codes(spark, source, "designer_creator"))
+    return measures.figures(measures.contributions(facts, wanted), wanted)
 
 
 def _so_far(spark: SparkSession, source: Source, today: Moment, **wanted: Measure) -> DataFrame:

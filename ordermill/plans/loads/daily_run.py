@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,23 +36,26 @@ def daily_report_run(
 ) -> DataFrame:
     """Write the daily reports for one moment, and return the number of rows stored for each.
 
-    The inputs' columns and types are checked before anything is written. Each report appears whole as
+    The inputs' columns and types are checked before anything is written. The reports then run side by
+    side, and one that fails does not hold up the others. Each appears whole as
     ``<output>/<moment>/<report>``, and a second run for the same moment skips those that are there.
     """
     check_tables(spark, source, DAILY_INPUTS)
     folder = output_folder(spark, output, "daily-reports") / to_moment(now).isoformat().replace(":", "")
     outbox = Outbox(spark, folder, file_format)
-    finished, counts = outbox.delivered(), []
-    for name, report in DAILY_REPORTS.items():
-        rows = report(spark, source, now=now)
+    finished = outbox.delivered()
+
+    def produce(name: str) -> DataFrame:
+        rows = DAILY_REPORTS[name](spark, source, now=now)
         if name in finished:
-            log.info("%s is already in %s", name, folder)
+            log.info("%s is already in %s with %d rows", name, folder, outbox.receipt(name)["rows"])
         else:
             parcel, count = outbox.pack(rows)
             outbox.send(parcel, name, rows=count)
-        counts.append(
-            outbox.read(rows.schema, [name]).agg(
-                F.lit(name).alias("report"), moment(now).alias("as_of"), F.count("*").alias("row_count")
-            )
+        return outbox.read(rows.schema, [name]).agg(
+            F.lit(name).alias("report"), moment(now).alias("as_of"), F.count("*").alias("row_count")
         )
-    return reduce(DataFrame.unionByName, counts)
+
+    with ThreadPoolExecutor(len(DAILY_REPORTS)) as pool:
+        counts = [pool.submit(inheritable_thread_target(spark)(produce), name) for name in DAILY_REPORTS]
+    return reduce(DataFrame.unionByName, (count.result() for count in counts))

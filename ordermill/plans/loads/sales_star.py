@@ -6,13 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.operators.fiscal import on_days, with_fiscal_periods
-from ordermill.operators.joins import join_grouped
+from ordermill.operators.joins import skew_join
 from ordermill.sources.formats import ControlTotalError
 from ordermill.sources.scratch import Output, output_folder
 from ordermill.sources.stored import StoredTable
 from ordermill.sources.tables import Source, read_table
 
-MONTH_SLICE = "%04d-%02d"
 UNDATED_SLICE = "undated"
 
 
@@ -26,16 +25,19 @@ def sales_facts(spark: SparkSession, source: Source, lines: DataFrame) -> DataFr
     )
     dated = with_fiscal_periods(lines, read_table(spark, source, "fiscal_calendar"), "effective_date", "left")
     sold_to = dated.join(read_table(spark, source, "customer_accounts"), "customer_number", "left")
-    return join_grouped(sold_to, products, "item", "left").select(
+    return skew_join(sold_to, products, "item", "left").select(
         "order_number", "line_number", "branch", "customer_number", "item", "quantity", "sales", "cost",
         "effective_date", "fiscal_year", "fiscal_month", "week_seq", "customer_type", "designer_location",
         "designer_name", "product.*",
     )
 
 
+def _month_key(year: int | Column, month: int | Column) -> int | Column:
+    return year * 100 + month
+
+
 def _month_slice() -> Column:
-    month = F.format_string(MONTH_SLICE, "fiscal_year", "fiscal_month")
-    return F.when(F.col("fiscal_year").isNull(), UNDATED_SLICE).otherwise(month)
+    return F.coalesce(_month_key(F.col("fiscal_year"), F.col("fiscal_month")).cast("string"), F.lit(UNDATED_SLICE))
 
 
 def _check_totals(lines: DataFrame, written: DataFrame) -> None:
@@ -60,7 +62,7 @@ def sales_star_load(
             (F.col("fiscal_year") == year) & (F.col("fiscal_month") == number)
         )
         lines = lines.where(on_days("effective_date", (day.fiscal_date for day in days.collect())))
-        replaced = [MONTH_SLICE % (year, number)]
+        replaced = [str(_month_key(year, number))]
     draft = table.draft(sales_facts(spark, source, lines), _month_slice())
     _check_totals(lines, table.read_draft(draft))
     return table.publish(draft, drop=replaced).read()
@@ -68,4 +70,4 @@ def sales_star_load(
 
 def read_sales_month(table: StoredTable, fiscal_year: int, fiscal_month: int) -> DataFrame:
     """Read one month of the stored fact table without listing the files of any other."""
-    return table.read([MONTH_SLICE % (fiscal_year, fiscal_month)])
+    return table.read([str(_month_key(fiscal_year, fiscal_month))])

@@ -1,12 +1,12 @@
-"""Why revenue from entered orders differs from revenue at checkout."""
+"""Why revenue at checkout differs from what is entered as orders and from what is paid."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.functions.dates import Moment, moment
-from ordermill.functions.money import CHARGES, INCENTIVES, checkout_total, or_zero, sum_amount
+from ordermill.functions.money import CHARGES, INCENTIVES, TOTAL, checkout_total, or_zero, sum_amount
 from ordermill.sources.tables import Source, read_table
 
 
@@ -82,3 +82,33 @@ def revenue_gap_by_cause(spark: SparkSession, source: Source) -> DataFrame:
             sum_amount(gap).alias("gap"),
         )
     )
+
+
+def card_payment_gaps(spark: SparkSession, source: Source) -> DataFrame:
+    """Checkouts paid by card whose payments do not add up to their total, with the likely reason.
+
+    ``finding`` is repeated_payment where the total is met once equal payments count once, and otherwise
+    overpaid or underpaid. Null amounts count as 0.
+    """
+
+    def amount_of(cards: Column) -> Column:
+        return F.aggregate(cards, F.lit(0).cast(TOTAL), lambda paid, card: paid + or_zero(card.card_amount))
+
+    due, paid = F.col("sold_order_total"), F.col("card_total")
+    finding = (
+        F.when(amount_of(F.array_distinct("cards")) == due, "repeated_payment")
+        .when(paid > due, "overpaid")
+        .otherwise("underpaid")
+    )
+    return (
+        read_table(spark, source, "sold_orders")
+        .withColumns({
+            "payments": F.array_size(F.array_compact("cards")),
+            "sold_order_total": checkout_total(null_as_zero=True),
+            "card_total": amount_of(F.col("cards")),
+        })
+        .where((F.col("payments") > 0) & (paid != due))
+        .select(
+            "sold_order_id", "create_date", "payments", due, paid, (paid - due).alias("gap"), finding.alias("finding")
+        )
+    )

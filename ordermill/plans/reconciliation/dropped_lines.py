@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ordermill.functions.codes import NOT_SUBMITTED
 from ordermill.functions.dates import Moment, moment
 from ordermill.functions.money import TOTAL, or_zero, sum_hundredths
-from ordermill.operators.joins import join_grouped
+from ordermill.operators.joins import skew_join
 from ordermill.sources.tables import Source, read_table
 
 ENTERED_SINCE = "2017-11-15"
@@ -63,13 +63,13 @@ def submitted_order_totals(
 ) -> DataFrame:
     """Each order's total as submitted to the ERP. ``truncate`` drops the hundredths of every line."""
     orders = _entered_since(spark, source, since).select("order_number", "order_id", "date_entered")
-    return join_grouped(orders, _submitted(spark, source, truncate), "order_number")
+    return skew_join(orders, _submitted(spark, source, truncate), "order_number")
 
 
 def current_order_totals(spark: SparkSession, source: Source, *, since: Moment = ENTERED_SINCE) -> DataFrame:
     """Each web order's total as its uncancelled lines stand in the ERP now."""
     orders = _entered_since(spark, source, since).select("order_number", "order_id", "date_entered")
-    return join_grouped(orders, _current(spark, source), "order_number")
+    return skew_join(orders, _current(spark, source), "order_number")
 
 
 def dropped_line_orders(
@@ -91,7 +91,7 @@ def dropped_line_orders(
         .when(~F.equal_null("submitted_total", "current_total"), "erp")
     )
     return (
-        join_grouped(orders, totals, "order_number", "left")
+        skew_join(orders, totals, "order_number", "left")
         .select(
             *orders.columns,
             "submitted_total",
@@ -131,4 +131,4 @@ def dropped_line_items(spark: SparkSession, source: Source) -> DataFrame:
         .withColumn("finding", finding)
         .where(F.col("finding").isNotNull())
     )
-    return join_grouped(findings, sent.select("order_number").distinct(), "order_number")
+    return skew_join(findings, sent.select("order_number").distinct(), "order_number")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.functions.money import or_zero
@@ -25,22 +25,32 @@ LINKS = {
 
 
 def order_link_audit(spark: SparkSession, source: Source) -> DataFrame:
-    """For each link that the reports rely on, count the rows in which it is null or leads nowhere."""
-    audits = [_audit(spark, source, link, target) for link, target in LINKS.items()]
-    return reduce(DataFrame.unionByName, audits)
-
-
-def _audit(spark: SparkSession, source: Source, link: str, target: str) -> DataFrame:
-    table, column = link.split(".")
-    # Counting per value first leaves one row per key, so the join has no hot key to deal with.
-    uses = read_table(spark, source, table).groupBy(F.col(column).alias("used")).count()
-    keys = read_table(spark, source, target).select(F.col(*KEYS[target]).alias("known"))
-    is_null = F.col("used").isNull()
-    is_orphan = ~is_null & F.col("known").isNull()
-    return uses.join(keys, F.col("used") == F.col("known"), "left").agg(
-        F.lit(link).alias("link"),
-        or_zero(F.sum("count")).alias("row_count"),
-        or_zero(F.sum(F.when(is_null, F.col("count")))).alias("null_rows"),
-        or_zero(F.sum(F.when(is_orphan, F.col("count")))).alias("orphan_rows"),
-        F.count_if(is_orphan).alias("orphan_keys"),
+    """For each link that the reports rely on, count the rows in which it is null or leads nowhere.
+
+    The uses of a key and the key itself meet in one grouping rather than in a join, so a hot key shrinks
+    to one row per task before anything is shuffled.
+    """
+
+    def mentions(rows: DataFrame, link: Column, key: Column, uses: int) -> DataFrame:
+        return rows.select(link.alias("link"), key.alias("key"), F.lit(uses).alias("uses"))
+
+    # A mention without key or use makes a link appear even if both its tables are empty.
+    parts = [mentions(spark.range(0, 1, 1, 1), F.explode(F.lit(list(LINKS))), F.lit(None), uses=0)]
+    for link, target in LINKS.items():
+        table, column = link.split(".")
+        parts.append(mentions(read_table(spark, source, table), F.lit(link), F.col(column), uses=1))
+        parts.append(mentions(read_table(spark, source, target), F.lit(link), F.col(*KEYS[target]), uses=0))
+    is_null = F.col("key").isNull()
+    is_orphan = ~is_null & ~F.col("is_known")
+    return (
+        reduce(DataFrame.unionByName, parts)
+        .groupBy("link", "key")
+        .agg(F.sum("uses").alias("rows"), F.bool_or(F.col("uses") == 0).alias("is_known"))
+        .groupBy("link")
+        .agg(
+            F.sum("rows").alias("row_count"),
+            or_zero(F.sum(F.when(is_null, F.col("rows")))).alias("null_rows"),
+            or_zero(F.sum(F.when(is_orphan, F.col("rows")))).alias("orphan_rows"),
+            F.count_if(is_orphan).alias("orphan_keys"),
+        )
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.text import normal_email, normal_phone
 from ordermill.operators.graph import connected_components
-from ordermill.operators.joins import join_grouped
+from ordermill.operators.joins import skew_join
 from ordermill.operators.ordered import with_next_event
 from ordermill.sources.tables import Source, read_table
 
@@ -27,13 +27,13 @@ def sample_households(spark: SparkSession, source: Source) -> DataFrame:
     contacts = orders.select("order_id", F.explode(details).alias("contact")).dropna()
     # Each order is tied only to the first order with the same contact, not to all the others.
     first_orders = contacts.groupBy("contact").agg(F.min("order_id").alias("first_order"))
-    edges = join_grouped(contacts, first_orders, "contact").select("order_id", "first_order")
+    edges = skew_join(contacts, first_orders, "contact").select("order_id", "first_order")
     roots = connected_components(edges.toDF("a", "b")).withColumnRenamed("node", "order_id")
     members = orders.join(roots, "order_id", "left").select(
         "order_id", F.coalesce("root", "order_id").alias("household_id")
     )
     others = roots.groupBy(F.col("root").alias("household_id")).count()
-    return join_grouped(members, others, "household_id", "left").select(
+    return skew_join(members, others, "household_id", "left").select(
         "order_id", "household_id", (F.coalesce("count", F.lit(0)) + 1).alias("household_orders")
     )
 

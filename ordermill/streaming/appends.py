@@ -10,7 +10,8 @@ from ordermill.plans.bookings.ledger import ENTRY_COLUMNS, ledger_entries
 from ordermill.plans.checkouts.trade import customers_of_type
 from ordermill.sources.scratch import Output, output_folder
 from ordermill.sources.tables import Source, stream_table
-from ordermill.streaming.runner import FILES_PER_BATCH, append_to_files, state_on_disk
+from ordermill.streaming.repeats import first_arrivals
+from ordermill.streaming.runner import FILES_PER_BATCH, StreamRun
 
 
 def stream_booked_ledger(
@@ -26,9 +27,8 @@ def stream_booked_ledger(
     A line may be sent again at any time, so the state remembers every entry and is kept on disk.
     """
     lines = stream_table(spark, source, "sales_details", files_per_batch)
-    entries = ledger_entries(lines).select(ENTRY_COLUMNS).dropDuplicates()
-    with state_on_disk(spark):
-        return append_to_files(entries, output_folder(spark, output, "ledger-stream"), every)
+    run = StreamRun(spark, output_folder(spark, output, "ledger-stream"), every, large_state=True)
+    return run.append_to_table(first_arrivals(ledger_entries(lines).select(ENTRY_COLUMNS)))
 
 
 def stream_pro_orders(
@@ -49,4 +49,4 @@ def stream_pro_orders(
             checkout_total().alias("sold_order_total"), "account_manager", "account_manager_name",
         )
     )
-    return append_to_files(listed, output_folder(spark, output, "trade-checkouts"), every)
+    return StreamRun(spark, output_folder(spark, output, "trade-checkouts"), every).append_to_files(listed)

@@ -8,6 +8,7 @@ appended to a stored log of arrivals and joined to the part of that log which is
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from ordermill.sources.paths import StoragePath
 from ordermill.sources.scratch import Output, output_folder
 from ordermill.sources.stored import StoredTable
 from ordermill.sources.tables import Source, stream_table
-from ordermill.streaming.runner import FILES_PER_BATCH, is_stored, run
+from ordermill.streaming.runner import FILES_PER_BATCH, StreamRun, is_stored
 
 
 def _checkouts(arrivals: DataFrame) -> DataFrame:
@@ -30,11 +31,7 @@ def _checkouts(arrivals: DataFrame) -> DataFrame:
 def _pairs(checkouts_in: DataFrame, orders_in: DataFrame, allowed: timedelta) -> DataFrame:
     orders = orders_in.where(F.col("order_id").isNotNull()).withColumnRenamed("create_date", "order_create_date")
     delay = F.col("order_create_date") - F.col("sold_create_date")
-    return (
-        orders.join(_checkouts(checkouts_in), "sold_order_id")
-        .where(delay.between(timedelta(0), allowed))
-        .drop("sold_create_date")
-    )
+    return orders.join(_checkouts(checkouts_in), "sold_order_id").where(delay.between(timedelta(0), allowed))
 
 
 def _store_batch(batch: DataFrame, batch_id: int, folder: StoragePath, allowed: timedelta) -> None:
@@ -75,12 +72,14 @@ def stream_checkout_entry_match(
     orders = stream_table(spark, source, "web_orders", files_per_batch).select(*link, "order_id", "order_total")
     arrivals = checkouts.unionByName(orders, allowMissingColumns=True).dropna(subset=link)
     folder = output_folder(spark, output, "entry-match")
-    run(arrivals.writeStream.foreachBatch(lambda *batch: _store_batch(*batch, folder, allowed)), folder, every)
+    StreamRun(spark, folder, every).for_each_batch(arrivals, partial(_store_batch, folder=folder, allowed=allowed))
 
     log, matches = (StoredTable(spark, folder / name) for name in ("arrivals", "matches"))
     arrived = log.read() if log.exists else no_rows(spark, arrivals.schema)
     matched = matches.read() if matches.exists else _pairs(arrived, arrived, allowed)
     outcome = F.when(F.col("order_id").isNull(), "not_entered").otherwise("entered")
-    return _checkouts(arrived).join(matched, "sold_order_id", "left").select(
+    # An outer join would do, but Spark cannot split its optional side, where a hot checkout would be.
+    waiting = _checkouts(arrived).join(matched.select("sold_order_id").distinct(), "sold_order_id", "left_anti")
+    return matched.unionByName(waiting, allowMissingColumns=True).select(
         "sold_order_id", "order_id", "sold_create_date", "order_create_date", "order_total", outcome.alias("outcome")
     )

@@ -9,7 +9,8 @@ from ordermill.operators.fiscal import FISCAL_MONTH, with_fiscal_periods
 from ordermill.plans.funnel import measures
 from ordermill.sources.scratch import Output, output_folder
 from ordermill.sources.tables import Source, read_table, stream_table
-from ordermill.streaming.runner import FILES_PER_BATCH, merge_into_table, replacing, state_on_disk
+from ordermill.streaming.repeats import first_arrivals
+from ordermill.streaming.runner import FILES_PER_BATCH, StreamRun, adding
 
 
 def stream_funnel_counts(
@@ -31,13 +32,9 @@ def stream_funnel_counts(
         measures.contributions(facts, measures.main_stages()), read_table(spark, source, "fiscal_calendar"), "day"
     ).select(*figure, "member", "amount")
     is_counted = F.col("member").isNotNull()
-    totals = (
-        records.where(is_counted)
-        .dropDuplicates([*figure, "member"])
-        .unionByName(records.where(~is_counted))
-        .groupBy(figure)
-        .agg(F.sum(measures.weight()).alias("total"))
+    return StreamRun(spark, output_folder(spark, output, "funnel-counts"), every, large_state=True).merge_into_table(
+        first_arrivals(records.where(is_counted)).unionByName(records.where(~is_counted)),
+        F.col("fiscal_year"),
+        adding(figure),
+        summarize=lambda batch: batch.groupBy(figure).agg(F.sum(measures.weight()).alias("total")),
     )
-    folder = output_folder(spark, output, "funnel-counts")
-    with state_on_disk(spark):
-        return merge_into_table(totals, folder, F.col("fiscal_year"), replacing(figure), every)

@@ -11,7 +11,7 @@ from ordermill.functions.money import ALL_TERMS, checkout_total, sum_amount, tot
 from ordermill.plans.checkouts.revenue import order_day
 from ordermill.sources.scratch import Output, output_folder
 from ordermill.sources.tables import Source, stream_table
-from ordermill.streaming.runner import FILES_PER_BATCH, merge_into_table, replacing
+from ordermill.streaming.runner import FILES_PER_BATCH, StreamRun, adding, replacing
 
 ONE_HOUR = timedelta(hours=1)
 
@@ -34,8 +34,8 @@ def stream_daily_web_order_total(
         .groupBy(order_day())
         .agg(F.count("*").alias("checkouts"), total_of_sums().alias("web_order_daily_total"))
     )
-    folder = output_folder(spark, output, "daily-totals")
-    return merge_into_table(days, folder, F.year("order_day"), replacing(["order_day"]), every)
+    run = StreamRun(spark, output_folder(spark, output, "daily-totals"), every)
+    return run.merge_into_table(days, F.year("order_day"), replacing(["order_day"]))
 
 
 def _window_increments(checkouts: DataFrame, hours: int) -> DataFrame:
@@ -50,14 +50,6 @@ def _window_increments(checkouts: DataFrame, hours: int) -> DataFrame:
     )
 
 
-def _add_increments(stored: DataFrame, increments: DataFrame) -> DataFrame:
-    return (
-        stored.unionByName(increments)
-        .groupBy("window_start", "window_end")
-        .agg(F.sum("checkouts").alias("checkouts"), sum_amount("revenue").alias("revenue"))
-    )
-
-
 def stream_rolling_order_total(
     spark: SparkSession,
     source: Source,
@@ -68,11 +60,9 @@ def stream_rolling_order_total(
     every: str | None = None,
 ) -> DataFrame:
     """Keep the checkouts and revenue current for the window of ``hours`` that starts at each full hour."""
-    return merge_into_table(
+    return StreamRun(spark, output_folder(spark, output, "rolling-totals"), every).merge_into_table(
         _dated_checkouts(spark, source, files_per_batch).select("create_date", *ALL_TERMS),
-        output_folder(spark, output, "rolling-totals"),
         F.year("window_start"),
-        _add_increments,
-        every,
-        prepare=lambda batch: _window_increments(batch, hours),
+        adding(["window_start", "window_end"]),
+        summarize=lambda batch: _window_increments(batch, hours),
     )

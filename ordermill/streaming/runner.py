@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from ordermill.sources.formats import no_rows
@@ -14,73 +15,113 @@ from ordermill.sources.stored import StoredTable
 
 FILES_PER_BATCH = 1000
 
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 
-@contextmanager
-def state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Give streams started here RocksDB for state that outgrows memory, unless the session has chosen."""
-    if spark.conf.get(STATE_STORE, None) is not None:
-        yield
-        return
-    spark.conf.set(STATE_STORE, ROCKSDB)
-    try:
-        yield
-    finally:
-        spark.conf.unset(STATE_STORE)
+def replacing(keys: Sequence[str]) -> Combine:
+    """The way to merge running totals: a changed row takes the place of the stored one with its keys."""
+    return lambda stored, changes: stored.join(changes, list(keys), "left_anti").unionByName(changes)
 
 
-def run(writer: DataStreamWriter, folder: StoragePath, every: str | None) -> None:
-    """Run a stream with its checkpoint in ``folder``: until it has caught up, or for good with ``every``."""
-    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    query = writer.option("checkpointLocation", str(folder / "checkpoint")).start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+def adding(keys: Sequence[str]) -> Combine:
+    """The way to merge increments: all other columns are added to those of the stored row with the keys."""
 
+    def combine(stored: DataFrame, increments: DataFrame) -> DataFrame:
+        sums = [F.sum(name).alias(name) for name in increments.columns if name not in keys]
+        return stored.unionByName(increments).groupBy(*keys).agg(*sums)
 
-def append_to_files(rows: DataFrame, folder: StoragePath, every: str | None) -> DataFrame:
-    """Append a stream to ``folder/result``, whose log of finished files hides those of failed batches."""
-    result = str(folder / "result")
-    run(rows.writeStream.format("parquet").option("path", result), folder, every)
-    return rows.sparkSession.read.schema(rows.schema).parquet(result)
+    return combine
 
 
 def is_stored(table: StoredTable, batch_id: int) -> bool:
     """Whether the table has this batch already, as it may if Spark stopped just after storing it."""
-    return batch_id <= table.progress.get("batch", -1)
-
-
-def merge_into_table(
-    stream: DataFrame,
-    folder: StoragePath,
-    slice_by: Column,
-    combine: Combine,
-    every: str | None,
-    prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch,
-) -> DataFrame:
-    """Merge each prepared batch of a stream into the stored table ``folder/result``, and return it."""
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        table, changes = StoredTable(batch.sparkSession, folder / "result"), prepare(batch).persist()
-        try:
+    last = table.progress.get("batch", -1)
+    if batch_id < last:
+        raise RuntimeError(f"{table.folder} is at batch {last}, but its stream's checkpoint is at {batch_id}")
+    return batch_id == last
+
+
+@dataclass(frozen=True)
+class StreamRun:
+    """One run of a stream, whose checkpoint and result lie side by side in ``folder``.
+
+    Attributes:
+        every: the pause between batches of a run that goes on for good. Without it, the run ends once
+            it has caught up.
+        large_state: keep the state in RocksDB rather than in memory, unless the session says otherwise.
+    """
+
+    spark: SparkSession
+    folder: StoragePath
+    every: str | None = None
+    large_state: bool = False
+
+    def for_each_batch(self, stream: DataFrame, store: Callable[[DataFrame, int], None]) -> None:
+        """Hand each batch of new or changed rows to ``store``. After a stop, the last one may come again."""
+        self._run(stream.writeStream.outputMode("update").foreachBatch(store))
+
+    def append_to_files(self, stream: DataFrame) -> DataFrame:
+        """Append to a folder of Parquet files, whose log hides those of failed batches, and return it."""
+        result = str(self.folder / "result")
+        self._run(stream.writeStream.format("parquet").option("path", result))
+        return self.spark.read.schema(stream.schema).parquet(result)
+
+    def append_to_table(self, stream: DataFrame) -> DataFrame:
+        """Append to a stored table, and return it."""
+        table = self._store_once(stream, StoredTable.append)
+        return table.read() if table.exists else no_rows(self.spark, stream.schema)
+
+    def merge_into_table(
+        self,
+        stream: DataFrame,
+        slice_by: Column,
+        combine: Combine,
+        summarize: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+    ) -> DataFrame:
+        """Merge the summary of each batch into the slices of a stored table that it touches, and return it."""
+
+        def merge(table: StoredTable, batch: DataFrame, progress: dict) -> None:
+            changes = summarize(batch).persist()
+            try:
+                table.merge(changes, slice_by, combine, progress)
+            finally:
+                changes.unpersist()
+
+        table = self._store_once(stream, merge)
+        return table.read() if table.exists else summarize(no_rows(self.spark, stream.schema))
+
+    def _store_once(self, stream: DataFrame, store: Callable[[StoredTable, DataFrame, dict], object]) -> StoredTable:
+        def store_if_new(batch: DataFrame, batch_id: int) -> None:
+            table = StoredTable(batch.sparkSession, self.folder / "result")
             if is_stored(table, batch_id):
                 # The batch must still be computed, or the stream's state would not take it in.
-                changes.count()
+                batch.count()
             else:
-                table.merge(changes, slice_by, combine, progress={"batch": batch_id})
-        finally:
-            changes.unpersist()
+                store(table, batch, {"batch": batch_id})
 
-    run(stream.writeStream.outputMode("update").foreachBatch(merge), folder, every)
-    table = StoredTable(stream.sparkSession, folder / "result")
-    return table.read() if table.exists else prepare(no_rows(stream.sparkSession, stream.schema))
+        self.for_each_batch(stream, store_if_new)
+        return StoredTable(self.spark, self.folder / "result")
 
-
-def replacing(keys: Sequence[str]) -> Combine:
-    """The way to merge running totals: a changed row takes the place of the stored one with its keys."""
-    return lambda stored, changes: stored.join(changes, list(keys), "left_anti").unionByName(changes)
+    def _run(self, writer: DataStreamWriter) -> None:
+        writer = writer.trigger(processingTime=self.every) if self.every else writer.trigger(availableNow=True)
+        # A stream copies the session's settings when it starts, so they are changed only for that instant.
+        settings = self.spark.conf
+        borrowed = [key for key in STATE_ON_DISK if self.large_state and settings.get(key, None) is None]
+        try:
+            for key in borrowed:
+                settings.set(key, STATE_ON_DISK[key])
+            query = writer.option("checkpointLocation", str(self.folder / "checkpoint")).start()
+        finally:
+            for key in borrowed:
+                settings.unset(key)
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()

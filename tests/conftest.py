@@ -11,6 +11,11 @@ from ordermill import build_session
 from tests.awkward import awkward_tables
 from tests.support import write_tables
 
+# Tests run many small plans once each, for which the optimizing compiler only costs time.
+JVM_OPTIONS = [
+    "-XX:TieredStopAtLevel=1", "-XX:ReservedCodeCacheSize=512m", "-XX:+UseParallelGC", "-XX:+UseTransparentHugePages",
+]
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -19,8 +24,9 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
-            # Tests run many small plans once each, for which the optimizing JIT compiler only costs time.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": " ".join(JVM_OPTIONS),
+            "spark.buffer.pageSize": "1m",
+            "spark.sql.codegen.cache.maxEntries": "4000",
             # A zone with clock changes, to show that zoneless timestamps never pass through it.
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),

@@ -100,9 +100,10 @@ def bag(rows: DataFrame | pa.Table, *columns: str) -> Counter:
     )
 
 
-def assert_matches_sql(result: DataFrame, job, source: str) -> int:
+def assert_matches_sql(result: DataFrame | pa.Table, job, source: str) -> int:
     """Hold a result to the statement beside ``job``: same columns, types and rows. Returns the row count."""
-    found, expected = result.toArrow(), duck(source, equivalent_sql(job))
+    found = result.toArrow() if isinstance(result, DataFrame) else result
+    expected = duck(source, equivalent_sql(job))
     assert [(c.name, c.type) for c in found.schema] == [(c.name, c.type) for c in expected.schema]
     surplus, lacking = bag(found) - bag(expected), bag(expected) - bag(found)
     assert (list(surplus)[:3], list(lacking)[:3]) == ([], [])

@@ -1,5 +1,7 @@
 """Every job that SQL can state gives exactly the rows, columns and types of the statement beside it."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from ordermill.jobs import JOBS, equivalent_sql
@@ -14,21 +16,25 @@ SORTED = [
 ]
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_typical_tables(spark, typical, name):
-    assert assert_matches_sql(JOBS[name](spark, typical), JOBS[name], typical) > 0
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """Start all selected cases at once. On tables this small a job leaves most cores idle."""
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    sources = {case["kind"]: request.getfixturevalue(case["kind"]) for case in cases}
 
+    def run(name: str, kind: str):
+        return JOBS[name](spark.newSession(), sources[kind]).toArrow()
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_awkward_tables(spark, awkward, name):
-    assert assert_matches_sql(JOBS[name](spark, awkward), JOBS[name], awkward) > 0
+    pool = ThreadPoolExecutor(6)
+    yield {(case["name"], case["kind"]): pool.submit(run, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_empty_tables(spark, empty, name):
-    assert_matches_sql(JOBS[name](spark, empty), JOBS[name], empty)
-
-
-@pytest.mark.parametrize("name", SORTED)
-def test_sorted_reports_come_in_the_stated_order(spark, awkward, name):
-    assert tuples(JOBS[name](spark, awkward)) == tuples(duck(awkward, equivalent_sql(JOBS[name])))
+@pytest.mark.parametrize("kind", ["typical", "awkward", "empty"])
+def test_job_matches_its_statement(request, results, name, kind):
+    source, result = request.getfixturevalue(kind), results[name, kind].result()
+    rows = assert_matches_sql(result, JOBS[name], source)
+    assert rows > 0 or kind == "empty"
+    if name in SORTED:
+        assert tuples(result) == tuples(duck(source, equivalent_sql(JOBS[name])))
