@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.functions.money import checkout_total
@@ -48,23 +48,20 @@ def approx_frequent_items(
     if not 0 < 2 * error < min_share:
         raise ValueError("error must be positive and less than half of min_share")
     counters = F.lit(math.ceil(SKETCH_ERROR_FACTOR / error))
+
+    def sketched(step: str, column: str) -> Column:
+        return F.call_function(f"approx_top_k_{step}", column, counters)
+
     # The tasks' sketches are merged in two levels, so that no task has to take in all of them.
-    sketch = (
+    return (
         read_table(spark, source, "sales_details")
         .where(F.col("item").isNotNull())
         .select("item")
         .groupBy(F.spark_partition_id() % MERGE_GROUPS)
-        .agg(F.call_function("approx_top_k_accumulate", "item", counters).alias("sketch"), F.count("*").alias("lines"))
-        .agg(
-            F.call_function("approx_top_k_combine", "sketch", counters).alias("sketch"),
-            F.sum("lines").alias("total_lines"),
-        )
-        .where(F.col("total_lines") > 0)
-    )
-    return (
-        sketch.select(
-            F.inline(F.call_function("approx_top_k_estimate", "sketch", counters)).alias("item", "estimated_lines"),
-            "total_lines",
-        )
+        .agg(sketched("accumulate", "item").alias("sketch"), F.count("*").alias("lines"))
+        # Without a grouping key, a task with no rows would emit a blank sketch, on which Spark fails.
+        .groupBy(F.lit("all"))
+        .agg(sketched("combine", "sketch").alias("sketch"), F.sum("lines").alias("total_lines"))
+        .select(F.inline(sketched("estimate", "sketch")).alias("item", "estimated_lines"), "total_lines")
         .where(F.col("estimated_lines") >= (min_share - error) * F.col("total_lines"))
     )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.defaults import TODAY
@@ -30,6 +30,14 @@ def _so_far(spark: SparkSession, source: Source, today: Moment, **wanted: Measur
     return _figures(spark, source, {name: measure.within(month) for name, measure in wanted.items()})
 
 
+def _assigned_parts() -> dict[str, Measure]:
+    return {"by_assignment": measures.assigned_to_designer(), "by_creation": measures.created_by_designer()}
+
+
+def _assigned() -> Column:
+    return (F.col("by_assignment") + F.col("by_creation")).alias("assigned")
+
+
 def mtd_sessions(spark: SparkSession, source: Source, *, today: Moment = TODAY) -> DataFrame:
     """The web sessions of the fiscal month up to yesterday."""
     return _so_far(spark, source, today, sessions=measures.sessions())
@@ -45,9 +53,7 @@ def mtd_assigned_opportunities(spark: SparkSession, source: Source, *, today: Mo
 
     The two counts are added, so an opportunity that is in both counts twice.
     """
-    wanted = {"by_assignment": measures.assigned_to_designer(), "by_creation": measures.created_by_designer()}
-    counts = _so_far(spark, source, today, **wanted)
-    return counts.withColumn("assigned", F.col("by_assignment") + F.col("by_creation"))
+    return _so_far(spark, source, today, **_assigned_parts()).select("*", _assigned())
 
 
 def mtd_designed_opportunities(spark: SparkSession, source: Source, *, today: Moment = TODAY) -> DataFrame:
@@ -69,30 +75,27 @@ def mtd_sold_by_checkout_date(
     return _so_far(spark, source, today, sold=measures.sold(min_amount, "sold_order_date"))
 
 
-def mtd_funnel_report(
-    spark: SparkSession,
-    source: Source,
-    *,
-    today: Moment = TODAY,
-    output: Output = None,
-    file_format: str = "parquet",
-) -> DataFrame:
-    """Store and return the daily funnel sheet for this year and last year, from one pass over the records."""
+def funnel_sheet(spark: SparkSession, source: Source, *, today: Moment = TODAY) -> DataFrame:
+    """All month-to-date figures, in a row for this year and one for last year, from one pass over the records."""
     months = months_to_date(read_table(spark, source, "fiscal_calendar"), this_and_last_year(today))
-    lines = {
-        "sessions": [measures.sessions()],
-        "leads": [measures.leads()],
-        "assigned": [measures.assigned_to_designer(), measures.created_by_designer()],
-        "designed": [measures.designed()],
-        "sold": [measures.sold()],
+    parts = {**measures.main_stages(), **_assigned_parts()}
+    wanted = {
+        f"{period}_{name}": measure.within(month) for period, month in months.items() for name, measure in parts.items()
     }
-    wanted, rows = {}, []
-    for period, month in months.items():
-        cells = []
-        for line, parts in lines.items():
-            named = {f"{period}_{line}_{index}": part.within(month) for index, part in enumerate(parts)}
-            wanted.update(named)
-            cells.append(sum(F.col(name) for name in named).alias(line))
-        rows.append(F.struct(F.lit(period).alias("period"), *cells))
-    sheet = _figures(spark, source, wanted).select(F.inline(F.array(*rows)))
-    return StoredTable(spark, output_folder(spark, output, "funnel-sheet"), file_format).replace(sheet).read()
+    rows = [
+        F.struct(F.lit(period).alias("period"), *[F.col(f"{period}_{name}").alias(name) for name in parts])
+        for period in months
+    ]
+    return (
+        _figures(spark, source, wanted)
+        .select(F.inline(F.array(*rows)))
+        .select("period", "sessions", "leads", _assigned(), "designed", "sold")
+    )
+
+
+def mtd_funnel_report(
+    spark: SparkSession, source: Source, *, today: Moment = TODAY, output: Output = None, file_format: str = "parquet"
+) -> DataFrame:
+    """Store and return the daily funnel sheet, from sessions to sold opportunities, this year and last year."""
+    table = StoredTable(spark, output_folder(spark, output, "funnel-sheet"), file_format)
+    return table.replace(funnel_sheet(spark, source, today=today)).read()

@@ -60,11 +60,14 @@ def daily_revenue_forecast(
         ),
         # A day weighs as much as it has checkouts, which favours the recent and busy ones.
         value=F.percentile(F.when(is_past, mean_checkout), 0.5, F.col("checkouts")),
+        checkouts=F.sum(F.when(is_past, F.col("checkouts"))),
     )
     series = series.withColumn("features", _features(F.col("order_day"), origin))
     future, forecast = series.where(~is_past), F.lit(0.0)
     if (learned["value"] or 0) > 0:
-        regression = GeneralizedLinearRegression(family="poisson", labelCol="checkouts", regParam=1e-4)
+        # The penalty keeps a handful of checkouts from being read as steep growth, and fades with more.
+        penalty = 1 / learned["checkouts"]
+        regression = GeneralizedLinearRegression(family="poisson", labelCol="checkouts", regParam=penalty)
         future = regression.fit(series.where(is_past)).transform(future)
         forecast = F.col("prediction") * learned["value"]
     return future.select("order_day", "actual_revenue", forecast.alias("forecast_revenue"))

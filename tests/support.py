@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import itertools
 from collections import Counter
+from collections.abc import Iterable
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -10,7 +12,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -68,6 +70,13 @@ def write_tables(folder: Path, **rows: list[dict]) -> str:
     return str(folder)
 
 
+def frame(spark: SparkSession, columns: str, rows: Iterable[tuple]) -> DataFrame:
+    """A small DataFrame, sent through Arrow so that reading it starts no Python workers."""
+    schema = T.StructType.fromDDL(columns)
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
 def read_rows(source: str, table: str) -> list[dict]:
     return pq.read_table(f"{source}/{table}.parquet").to_pylist()
 
@@ -110,6 +119,15 @@ def assert_matches_sql(result: DataFrame | pa.Table, job, source: str) -> int:
     return found.num_rows
 
 
+def lowest_connected(edges: list[tuple[int, int]]) -> dict[int, int]:
+    """For each node the lowest one that it is connected to, by passing numbers along until nothing changes."""
+    lowest = {node: node for edge in edges for node in edge}
+    while any(lowest[a] != lowest[b] for a, b in edges):
+        for a, b in edges:
+            lowest[a] = lowest[b] = min(lowest[a], lowest[b])
+    return lowest
+
+
 def physical_plan(rows: DataFrame) -> str:
     """The plan as it stands: the final one once ``rows`` has been collected."""
     return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
@@ -121,14 +139,14 @@ def files_under(folder: Path) -> set[Path]:
 
 def stop_at_call(monkeypatch, owner, method: str, call: int = 1, after: bool = False) -> None:
     """Make the ``call``-th use of a method raise ``Stopped``, either before or after it does its work."""
-    original, calls = getattr(owner, method), []
+    original, calls = getattr(owner, method), itertools.count(1)
 
     def stopping(*arguments, **named):
-        calls.append(method)
-        if len(calls) == call and not after:
+        stops = next(calls) == call
+        if stops and not after:
             raise Stopped
         result = original(*arguments, **named)
-        if len(calls) == call:
+        if stops:
             raise Stopped
         return result
 
