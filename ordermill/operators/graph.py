@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.operators.joins import skew_join
+from ordermill.operators.joins import rekeyed
 from ordermill.sources.scratch import materialize_measured
 
 JUMPS_PER_PASS = 3
@@ -26,30 +26,31 @@ def resolve_roots(links: DataFrame) -> DataFrame:
 
     Returns ``(node, root, depth)`` for each link. Root and depth are null in and below a cycle.
 
-    Every open node repeatedly jumps to where its current ancestor points. Of the open nodes that have a
-    root, the shallowest always arrives in the next pass, so a pass without arrivals leaves only cycles.
+    Every open node repeatedly jumps to where its current ancestor points. The depths in a tree have no
+    gaps, so once the open nodes have gone further than any settled node could lead, only cycles are left.
     """
+    done, depth = F.col("done"), F.col("depth")
+    as_target = [F.col("node").alias("root"), F.struct("root", depth, done).alias("onward")]
+    after_jump = [
+        F.col("node"),
+        F.coalesce("onward.root", "root").alias("root"),
+        (depth + F.coalesce("onward.depth", F.lit(0))).alias("depth"),
+        F.coalesce("onward.done", F.lit(True)).alias("done"),
+    ]
+    depths = {"deepest_settled": F.max(F.when(done, depth)), "shallowest_open": F.min(F.when(~done, depth))}
+
     settled: list[DataFrame] = []
-    unsettled = links.select(
-        "node", F.col("parent").alias("root"), F.lit(1).cast("long").alias("depth"), F.lit(False).alias("done")
-    )
+    unsettled = rekeyed(links.selectExpr("node", "parent AS root", "1L AS depth", "false AS done"), "root")
     while True:
-        onward = _union([unsettled, *settled]).select(
-            F.col("node").alias("root"), F.struct("root", "depth", "done").alias("onward")
-        )
+        targets = rekeyed(_union([unsettled, *settled]).select(as_target), "root")
         for _ in range(JUMPS_PER_PASS):
-            unsettled = skew_join(unsettled, onward, "root", "left").select(
-                "node",
-                F.coalesce("onward.root", "root").alias("root"),
-                (F.col("depth") + F.coalesce("onward.depth", F.lit(0))).alias("depth"),
-                F.coalesce("onward.done", F.lit(True)).alias("done"),
-            )
-        moved, counts = materialize_measured(unsettled, nodes=F.count("*"), arrived=F.count_if("done"))
-        if counts["arrived"] in (0, counts["nodes"]):
-            found = [F.when(F.col("done"), F.col(name)).alias(name) for name in ("root", "depth")]
+            unsettled = unsettled.join(targets, "root", "left").select(after_jump)
+        moved, seen = materialize_measured(unsettled, **depths)
+        if None in seen.values() or seen["deepest_settled"] + 1 < seen["shallowest_open"]:
+            found = [F.when(done, F.col(name)).alias(name) for name in ("root", "depth")]
             return _union([moved, *settled]).select("node", *found)
-        settled.append(moved.where(F.col("done")))
-        unsettled = moved.where(~F.col("done"))
+        settled.append(moved.where(done))
+        unsettled = moved.where(~done)
 
 
 def ancestors(links: DataFrame) -> DataFrame:
@@ -93,7 +94,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         roots = resolve_roots(links.groupBy("node").agg(F.min("parent").alias("parent"))).drop("depth")
         phases.append(roots)
         edges = (
-            skew_join(links, roots.toDF("node", "a"), "node")
+            links.join(roots.toDF("node", "a"), "node")
             .join(roots.toDF("parent", "b"), "parent", "left")
             .select("a", F.coalesce("b", "parent").alias("b"))
         )

@@ -12,19 +12,20 @@ from pyspark.sql import functions as F
 BROADCAST_ROWS = 500_000
 
 
+def rekeyed(rows: DataFrame, key: str) -> DataFrame:
+    """Recompute ``key`` to the same value, which makes Spark forget that the rows are partitioned by it."""
+    return rows.withColumn(key, F.greatest(key, key))
+
+
 def skew_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join ``rows`` to a ``lookup`` with one row per key, such that a hot key can always be split.
 
     Adaptive execution splits a skewed join only if both sides come straight out of a shuffle and no later
     step relies on its partitioning. A side that was just grouped or joined by the same key is already in
-    place and gets no shuffle, which would leave all rows of a hot key in one task. Recomputing the key,
-    to the same value, hides the partitioning on the way in and out. A small lookup is still broadcast.
+    place and gets no shuffle, which would leave all rows of a hot key in one task. So the partitioning is
+    hidden on the way in and out. A small lookup is still broadcast.
     """
-
-    def rekeyed(frame: DataFrame) -> DataFrame:
-        return frame.withColumn(key, F.greatest(key, key))
-
-    return rekeyed(rekeyed(rows).join(rekeyed(lookup), key, how))
+    return rekeyed(rekeyed(rows, key).join(rekeyed(lookup, key), key, how), key)
 
 
 def broadcast_if_small(codes: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:

@@ -2,7 +2,8 @@ WITH amounts AS (
     SELECT sold_order_id, coalesce(order_total, 0) AS web FROM web_orders WHERE sold_order_id IS NOT NULL
     UNION ALL BY NAME
     SELECT sold_order_id, date_trunc('month', create_date)::DATE AS checkout_month,
-           list_sum([0, total_price, adjust_amount, -discount_amount, shipping_surcharge, delivery_charge, tax]) AS sold,
+           list_sum([0, total_price, adjust_amount, -discount_amount, shipping_surcharge, delivery_charge,
+                     tax]) AS sold,
            list_sum([0, special_promotion_value, -total_coupon_discounted]) AS incentives
     FROM sold_orders
 ), cases AS (

@@ -1,5 +1,6 @@
 WITH logins AS (
-    SELECT user_id, translate(trim(user_name, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS person
+    SELECT user_id,
+           translate(trim(user_name, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS person
     FROM site_users
 ), checkouts AS (
     SELECT person, sold_order_id, create_date AS sold_create_date, total_price

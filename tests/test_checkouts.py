@@ -23,7 +23,8 @@ def test_the_three_totals_treat_a_null_differently(spark, tables):
         (date(2018, 3, 22), 1, 1, None, None, 118),
     ]
     assert values(revenue.daily_web_order_total(spark, source), "web_order_daily_total") == [None, 234]
-    assert values(revenue.daily_web_order_total(spark, source, null_as_zero=True), "web_order_daily_total") == [119, 234]
+    lenient = revenue.daily_web_order_total(spark, source, null_as_zero=True)
+    assert values(lenient, "web_order_daily_total") == [119, 234]
 
 
 def test_the_daily_total_looks_back_whole_multiples_of_24_hours(spark, tables):

@@ -57,7 +57,8 @@ def test_a_days_sketch_stays_small_and_returning_ids_count_once(spark, tables, t
 
 def test_quantiles(spark, source):
     exact = {(year, kind): totals for year, kind, totals in tuples(duck(source, SORTED_TOTALS))}
-    found = {(year, kind): rest for year, kind, *rest in tuples(distributions.approx_order_value_quantiles(spark, source))}
+    estimates = distributions.approx_order_value_quantiles(spark, source)
+    found = {(year, kind): rest for year, kind, *rest in tuples(estimates)}
     assert found.keys() == exact.keys()
     for group, (count, *quantiles) in found.items():
         totals = exact[group]

@@ -65,7 +65,8 @@ def test_branch_and_ship_to_come_from_the_lines_own_customer(spark, shop):
     assert sorted(tuples(lines, "cart_item_id", "branch_number", "customer_ship_to_number", "warehouse")) == [
         (7, "00005", 7, "        MN"), (8, "00052", 3, "        MN"), (9, "0005200", 4, "        MN"),
     ]
-    assert tuples(eligibility.approved_order_exceptions(spark, source), "cart_item_id", "reason") == [(10, "no_ship_to")]
+    exceptions = eligibility.approved_order_exceptions(spark, source)
+    assert tuples(exceptions, "cart_item_id", "reason") == [(10, "no_ship_to")]
 
 
 def test_segments_and_categories_multiply_a_line(spark, shop):
@@ -104,7 +105,8 @@ def test_comment_and_routing_rules_are_options_of_the_feed(spark, shop):
         ],
     )
     shown = ["cart_item_id", "build_comments", "shipping_service_code", "shipping_carrier_id"]
-    assert sorted(tuples(feed.approved_order_lines(spark, source), *shown)) == [(n, "note", "OPT", 1) for n in (1, 2, 3)]
+    plain = feed.approved_order_lines(spark, source)
+    assert sorted(tuples(plain, *shown)) == [(n, "note", "OPT", 1) for n in (1, 2, 3)]
     varied = feed.approved_order_lines(spark, source, comments_on_main_lines=True, route_carriers=True)
     assert varied.columns == feed.FEED_COLUMNS
     assert sorted(tuples(varied, *shown)) == [(1, "note", "HOME", 2), (2, None, "HOME", 2), (3, None, "HOME", 2)]
@@ -183,7 +185,8 @@ def test_instructions_are_sorted_and_kept_whole(spark, tables):
 
 def test_components_are_hidden_from_the_lineup(spark, shop):
     kinds = [(1, None), (1, "WO"), (None, None), (None, "")]
-    source = shop(cart_items=[item(n, quantity=n, system_number=s, work_order_type=w) for n, (s, w) in enumerate(kinds)])
+    items = [item(n, quantity=n, system_number=s, work_order_type=w) for n, (s, w) in enumerate(kinds)]
+    source = shop(cart_items=items)
     lineup = logistics.lineup_item_types(spark, source, order_numbers=[11, 12])
     assert dict(tuples(lineup, "quantity", "item_types")) == {1: "parentline", 2: "accessory", 3: "other"}
     assert logistics.order_cart_items(spark, source, order_numbers=[12]).isEmpty()
@@ -200,6 +203,7 @@ def test_an_order_ships_with_its_last_line(spark, tables):
 
 def test_labels_look_back_the_given_days(spark, tables):
     changes = ["2018-01-07 23:59", "2018-01-08", "2018-01-10"]
-    source = tables(web_orders=[{"order_id": n, "order_status": "OO", "update_date": at} for n, at in enumerate(changes)])
+    orders = [{"order_id": n, "order_status": "OO", "update_date": at} for n, at in enumerate(changes)]
+    source = tables(web_orders=orders)
     assert sorted(values(labels.label_orders(spark, source, now="2018-01-10", days=2), "order_id")) == [1, 2]
     assert values(labels.orders_updated_since(spark, source, now="2018-01-10"), "order_id") == [2]

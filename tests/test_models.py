@@ -51,7 +51,8 @@ def checked_scores(spark, model, source: str):
 
 
 @pytest.mark.parametrize(
-    ("model", "least_area", "largest_bias"), [(opportunity_win_model, 0.68, 0.08), (line_cancellation_model, 0.64, 0.04)]
+    ("model", "least_area", "largest_bias"),
+    [(opportunity_win_model, 0.68, 0.08), (line_cancellation_model, 0.64, 0.04)],
 )
 def test_later_cases_are_ranked_well_and_without_bias(spark, large, model, least_area, largest_bias):
     scored = checked_scores(spark, model, large).to_pandas()
@@ -112,11 +113,12 @@ def test_the_forecast_beats_the_mean_of_the_past(spark, large):
 def test_the_forecast_does_not_see_later_checkouts(spark, awkward, tables):
     cut = datetime(2018, 2, 15)
     earlier = [row for row in read_rows(awkward, "sold_orders") if row["create_date"] and row["create_date"] < cut]
-    with_later, without = ([row[2] for row in checked_forecast(spark, s)] for s in (awkward, tables(sold_orders=earlier)))
+    sources = (awkward, tables(sold_orders=earlier))
+    with_later, without = ([forecast for _, _, forecast in checked_forecast(spark, source)] for source in sources)
     assert max(with_later) > 0 and with_later == pytest.approx(without, rel=1e-9)
 
 
-@pytest.mark.parametrize("days", [[], ["2018-02-14"], ["2015-10-01"]], ids=["none", "on the last day", "on the first day"])
+@pytest.mark.parametrize("days", [[], ["2018-02-14"], ["2015-10-01"]], ids=["none", "last day", "first day"])
 def test_the_forecast_copes_with_hardly_any_checkouts(spark, tables, days):
     source = tables(sold_orders=[{"sold_order_id": 1, "create_date": day, "total_price": 100} for day in days])
     assert max(forecast for _, _, forecast in checked_forecast(spark, source)) < 1000
@@ -133,7 +135,9 @@ def test_alerts_find_a_bad_day_and_a_slow_leak_but_not_a_busy_day(spark, tables)
             booked = round(entered * chance.uniform(0.7, 0.9) * (0.93 if day >= leak_start else 1))
             bought, keyed_in = (str(first_day + timedelta(days=day + delay)) for delay in (0, chance.randrange(3)))
             checkouts.append({"sold_order_id": number, "create_date": bought, "total_price": price})
-            orders.append({"order_id": number, "sold_order_id": number, "create_date": keyed_in, "order_total": entered})
+            orders.append(
+                {"order_id": number, "sold_order_id": number, "create_date": keyed_in, "order_total": entered}
+            )
             lines.append({"order_number": number, "line_number": 1, "web_order_number": number, "sales": booked})
     source = tables(sold_orders=checkouts, web_orders=orders, sales_details=lines + lines[900:930])
     alerts = revenue_anomaly_alerts(spark, source).where("alert")

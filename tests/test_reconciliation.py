@@ -11,12 +11,14 @@ def entered(number: int, **columns) -> dict:
 
 def test_a_difference_is_blamed_on_the_first_stage_that_shows_it(spark, tables):
     source = tables(
-        web_orders=[entered(1, order_total="3.98"), entered(2, order_total="3.98"), entered(3, order_total=9), entered(4)],
+        web_orders=[entered(n, order_total=total) for n, total in enumerate(["3.98", "3.98", 9, None], start=1)],
         cart_items=[{"cart_item_id": n, "document_number": n % 3 + 1, "extended_price": 199} for n in range(6)],
         sales_details=[{"order_number": n, "line_number": 1, "sales": "1.99"} for n in (1, 1, 2)],
     )
     found = dropped_lines.dropped_line_orders(spark, source)
-    assert sorted(tuples(found, "order_id", "stage", "difference")) == [(2, "erp", Decimal("-1.99")), (3, "submission", -9)]
+    assert sorted(tuples(found, "order_id", "stage", "difference")) == [
+        (2, "erp", Decimal("-1.99")), (3, "submission", -9),
+    ]
     assert values(dropped_lines.submitted_order_totals(spark, source, truncate=True), "submitted_total") == [2] * 3
 
 
