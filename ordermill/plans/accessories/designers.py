@@ -15,19 +15,17 @@ from ordermill.sources.tables import Source, read_table
 
 DESIGNER = ["designer_location", "designer_name"]
 
-# The accessories that the scorecard counts: each family of item codes with its sizes.
-SCORED_FAMILIES = {
-    "0-WTCD-": (15, 18, 21, 24),
-    "0-CT": (15, 18, 21, 24),
-    "0-UT": (15, 18, 21, 24),
-    "0-KB": (15, 18, 21, 24),
-    "0-WBT": (15, 18),
-    "0-TO": (18, 21, 24, 27, 30, 33, 36),
-    "0-SBL-": (30, 33, 36),
-    "0-TBR-": ("C",),
-    "0-PWB-": ("C",),
-}
-SCORED_ITEMS = tuple(f"{family}{size}" for family, sizes in SCORED_FAMILIES.items() for size in sizes)
+# The item codes of the accessories that the scorecard counts.
+SCORED_ITEMS = (
+    "0-WTCD-15", "0-WTCD-18", "0-WTCD-21", "0-WTCD-24",
+    "0-CT15", "0-CT18", "0-CT21", "0-CT24",
+    "0-UT15", "0-UT18", "0-UT21", "0-UT24",
+    "0-KB15", "0-KB18", "0-KB21", "0-KB24",
+    "0-WBT15", "0-WBT18",
+    "0-TO18", "0-TO21", "0-TO24", "0-TO27", "0-TO30", "0-TO33", "0-TO36",
+    "0-SBL-30", "0-SBL-33", "0-SBL-36",
+    "0-TBR-C", "0-PWB-C",
+)
 
 
 def _designers(spark: SparkSession, source: Source) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.sources.paths import StoragePath
@@ -56,14 +56,21 @@ def _find(source: Source, table: str) -> str | DataFrame:
     return found if isinstance(found, DataFrame) else str(found)
 
 
+def _open(spark: SparkSession, source: Source, table: str, reader: DataFrameReader) -> DataFrame:
+    found = _find(source, table)
+    if isinstance(found, DataFrame):
+        return found
+    try:
+        return spark.table(found.removeprefix(CATALOG)) if found.startswith(CATALOG) else reader.parquet(found)
+    except AnalysisException as error:
+        raise InputError(f"{table} cannot be read from {found} ({error.getCondition()})") from error
+
+
 def read_table(spark: SparkSession, source: Source, table: str) -> DataFrame:
     """Read an input table with its declared schema, which spares Spark a job to infer one."""
-    found, schema = _find(source, table), SCHEMAS[table]
-    if isinstance(found, DataFrame):
-        return found.select(schema.names)
-    if found.startswith(CATALOG):
-        return spark.table(found.removeprefix(CATALOG)).select(schema.names)
-    return spark.read.schema(schema).parquet(found)
+    schema = SCHEMAS[table]
+    rows = _open(spark, source, table, spark.read.schema(schema))
+    return rows if rows.columns == schema.names else rows.select(schema.names)
 
 
 def read_codes(spark: SparkSession, source: Source, kind: str) -> DataFrame:
@@ -100,14 +107,10 @@ def check_tables(spark: SparkSession, source: Source, tables: Iterable[str]) ->
 
 
 def _problems(spark: SparkSession, source: Source, table: str) -> list[str]:
-    found = _find(source, table)
     try:
-        if isinstance(found, str):
-            in_catalog = found.startswith(CATALOG)
-            found = spark.table(found.removeprefix(CATALOG)) if in_catalog else spark.read.parquet(found)
-    except AnalysisException as error:
-        return [f"{table} cannot be read ({error.getCondition()})"]
-    actual = dict(found.dtypes)
+        actual = dict(_open(spark, source, table, spark.read).dtypes)
+    except InputError as error:
+        return [str(error)]
     declared = {column.name: column.dataType.simpleString() for column in SCHEMAS[table]}
     return [
         f"{table}.{name} is {actual.get(name, 'missing')}, expected {kind}"

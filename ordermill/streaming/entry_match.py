@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.dates import moment
 from ordermill.sources.formats import no_rows
-from ordermill.sources.paths import StoragePath
 from ordermill.sources.scratch import Output, output_folder
 from ordermill.sources.stored import StoredTable
 from ordermill.sources.tables import Source, stream_table
@@ -34,9 +33,8 @@ def _pairs(checkouts_in: DataFrame, orders_in: DataFrame, allowed: timedelta) ->
     return orders.join(_checkouts(checkouts_in), "sold_order_id").where(delay.between(timedelta(0), allowed))
 
 
-def _store_batch(batch: DataFrame, batch_id: int, folder: StoragePath, allowed: timedelta) -> None:
+def _store_batch(batch: DataFrame, batch_id: int, log: StoredTable, matches: StoredTable, allowed: timedelta) -> None:
     """Log a batch, then store the pairs that it completes. After a stop, a finished step is skipped."""
-    log, matches = (StoredTable(batch.sparkSession, folder / name) for name in ("arrivals", "matches"))
     name, progress = f"batch-{batch_id}", {"batch": batch_id}
     if not is_stored(log, batch_id):
         log.publish(log.draft(batch, name), progress=progress)
@@ -72,9 +70,10 @@ def stream_checkout_entry_match(
     orders = stream_table(spark, source, "web_orders", files_per_batch).select(*link, "order_id", "order_total")
     arrivals = checkouts.unionByName(orders, allowMissingColumns=True).dropna(subset=link)
     folder = output_folder(spark, output, "entry-match")
-    StreamRun(spark, folder, every).for_each_batch(arrivals, partial(_store_batch, folder=folder, allowed=allowed))
+    log, matches = StoredTable(spark, folder / "arrivals"), StoredTable(spark, folder / "matches")
+    store = partial(_store_batch, log=log, matches=matches, allowed=allowed)
+    StreamRun(spark, folder, every).for_each_batch(arrivals, store)
 
-    log, matches = (StoredTable(spark, folder / name) for name in ("arrivals", "matches"))
     arrived = log.read() if log.exists else no_rows(spark, arrivals.schema)
     matched = matches.read() if matches.exists else _pairs(arrived, arrived, allowed)
     outcome = F.when(F.col("order_id").isNull(), "not_entered").otherwise("entered")

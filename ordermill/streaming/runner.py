@@ -98,8 +98,9 @@ class StreamRun:
         return table.read() if table.exists else summarize(no_rows(self.spark, stream.schema))
 
     def _store_once(self, stream: DataFrame, store: Callable[[StoredTable, DataFrame, dict], object]) -> StoredTable:
+        table = StoredTable(self.spark, self.folder / "result")
+
         def store_if_new(batch: DataFrame, batch_id: int) -> None:
-            table = StoredTable(batch.sparkSession, self.folder / "result")
             if is_stored(table, batch_id):
                 # The batch must still be computed, or the stream's state would not take it in.
                 batch.count()
@@ -107,7 +108,7 @@ class StreamRun:
                 store(table, batch, {"batch": batch_id})
 
         self.for_each_batch(stream, store_if_new)
-        return StoredTable(self.spark, self.folder / "result")
+        return table
 
     def _run(self, writer: DataStreamWriter) -> None:
         writer = writer.trigger(processingTime=self.every) if self.every else writer.trigger(availableNow=True)
