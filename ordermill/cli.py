@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 import sys
 import types
 import typing
@@ -14,11 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.functions.dates import to_moment
 from ordermill.jobs import JOBS, parameters
+from ordermill.plans.reconciliation.near_misses import with_corrected_codes
 from ordermill.session import build_session
 from ordermill.sources.formats import WRITE_OPTIONS, ControlTotalError, write_files
 from ordermill.sources.schemas import SCHEMAS
 from ordermill.sources.tables import InputError, Locations, Source, check_tables
-from ordermill.views import create_views
+from ordermill.views import TABLE_VIEWS, create_views
 
 
 def _main_type(annotation):
@@ -58,6 +60,7 @@ def build_parser() -> argparse.ArgumentParser:
     inputs.add_argument("--source", required=True, help="folder of the input, or catalog:<database>")
     inputs.add_argument("--erp-source", help="location of the ERP's tables, if they lie elsewhere")
     results = argparse.ArgumentParser(add_help=False)
+    results.add_argument("--correct-codes", action="store_true", help="overlook case and spaces in known codes")
     results.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print; default: 20")
     results.add_argument("--save", metavar="FOLDER", help="write the result to this new folder instead")
     results.add_argument("--save-format", choices=list(WRITE_OPTIONS), default="parquet")
@@ -67,7 +70,7 @@ def build_parser() -> argparse.ArgumentParser:
     commands.add_parser("check", parents=[inputs], help="Check the columns and types of all input tables.")
     sql = commands.add_parser("sql", parents=[inputs, results], help="Run Spark SQL over tables and reports.")
     sql.add_argument("statement")
-    sql.add_argument("--views", nargs="+", default=list(SCHEMAS), help="tables and reports; default: all tables")
+    sql.add_argument("--views", nargs="+", default=TABLE_VIEWS, help="tables and reports; default: all tables")
     sql.add_argument("--bind", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"), help="for :NAME")
     for name, job in JOBS.items():
         description = inspect.getdoc(job)
@@ -88,6 +91,8 @@ def _run(spark: SparkSession, source: Source, options: argparse.Namespace) -> Da
         check_tables(spark, source, SCHEMAS)
         print(f"All {len(SCHEMAS)} input tables have their declared columns.")
         return None
+    if options.correct_codes:
+        source = with_corrected_codes(spark, source)
     if options.command == "sql":
         create_views(spark, source, options.views)
         return spark.sql(options.statement, args=dict(options.bind))
@@ -98,6 +103,8 @@ def _run(spark: SparkSession, source: Source, options: argparse.Namespace) -> Da
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command. The exit status is 1 if the input or a control total is wrong, else 0."""
     options = build_parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("ordermill").setLevel(logging.INFO)
     source = Locations(options.source, options.erp_source) if options.erp_source else options.source
     try:
         result = _run(build_session(), source, options)
@@ -107,5 +114,5 @@ def main(arguments: Sequence[str] | None = None) -> int:
     if result is not None and options.save:
         print(f"Wrote {write_files(result, options.save, options.save_format)} rows to {options.save}.")
     elif result is not None and options.show:
-        result.show(options.show)
+        result.show(options.show, truncate=40)
     return 0

@@ -40,6 +40,7 @@ def fold_earlier(
 
     ``order`` is ascending with nulls first, and should tell all rows of a group apart, since rows that
     tie stay in one stretch. The first row of a group gets null. Null is a group like any other.
+    ``rows`` is read three times, so it must be deterministic, and it should hold only the columns needed.
     """
     keyed = rows.withColumns({"_group": F.struct(*group), "_order": F.struct(*order), "_value": value})
     stretched = _with_stretch(keyed)
@@ -81,11 +82,14 @@ def _with_stretch(keyed: DataFrame) -> DataFrame:
         .agg(F.sort_array(F.collect_list("_order")).alias("_cuts"))
     )
     placed = keyed.join(F.broadcast(cuts), "_group", "left").withColumn("_stretch", F.lit(0))
-    # A binary search over the sorted cuts, unrolled so that it stays in generated code.
+    # A binary search, unrolled so that it runs in generated code, which reads the cuts without copying them.
     for bit in reversed(range(max_cuts.bit_length())):
         is_past = F.get("_cuts", F.col("_stretch") + (2**bit - 1)) < F.col("_order")
         placed = placed.withColumn("_stretch", F.col("_stretch") + F.when(is_past, 2**bit).otherwise(0))
-    return placed.withColumn("_is_cut", F.col("_cuts").isNotNull()).drop("_cuts")
+    placed = placed.withColumn("_is_cut", F.col("_cuts").isNotNull()).drop("_cuts")
+    # The optimizer traces a join key back through all its steps, in time that doubles with each of them.
+    # It stops at a generator, which here only passes the one value on.
+    return placed.withColumn("_stretch", F.explode(F.array("_stretch")))
 
 
 def number_rows(rows: DataFrame, group: list[str], order: list[Column], name: str) -> DataFrame:

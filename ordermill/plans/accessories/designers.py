@@ -72,7 +72,10 @@ def accessories_scorecard(
         "since_yesterday": F.col("fiscal_date") >= to_day(today) - ONE_DAY,
     }
     scored_days = calendar.where(F.greatest(*periods.values()))
-    lines = read_table(spark, source, "sales_details").where(F.col("item").isin(list(items)))
+    first_day = scored_days.agg(F.min("fiscal_date")).first()[0]
+    lines = read_table(spark, source, "sales_details").where(
+        F.col("item").isin(list(items)) & (F.col("effective_date") >= F.lit(first_day))
+    )
     return (
         with_fiscal_periods(lines, scored_days, "effective_date")
         # Counting per customer first leaves the largest customer one row to bring to the join.

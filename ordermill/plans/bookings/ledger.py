@@ -65,4 +65,5 @@ def full_ledger(spark: SparkSession, source: Source) -> DataFrame:
 def booked_order_ledger(spark: SparkSession, source: Source, *, output: Output = None) -> DataFrame:
     """Rebuild the stored bookings ledger from all ERP lines and return it. A rerun replaces it."""
     table = StoredTable(spark, output_folder(spark, output, "ledger"))
-    return table.replace(full_ledger(spark, source)).read()
+    # Sorting each file needs no further shuffle, and lets readers of a period skip most of it.
+    return table.replace(full_ledger(spark, source).sortWithinPartitions("order_date", "order_number")).read()

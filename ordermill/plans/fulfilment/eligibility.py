@@ -26,7 +26,7 @@ def _requirements() -> dict[str, Column]:
         "site_customer": F.col("is_site").isNull(),
         "no_branch": F.col("has_branch"),
         "no_ship_to": F.col("default_ship_to").isNotNull(),
-        "no_address": F.array_contains("addresses.address_is_ship_to", 1),
+        "no_address": F.col("has_address"),
         "no_shipping_option": F.col("has_shipping"),
     }
 
@@ -45,6 +45,7 @@ def _approved_orders(spark: SparkSession, source: Source, shipping_kind: str) ->
         read_table(spark, source, "web_orders")
         .where(F.col("order_status") == APPROVED)
         .withColumnRenamed("create_date", "order_create_date")
+        .withColumn("has_address", F.array_contains("addresses.address_is_ship_to", 1))
         .drop("user_id", "branch_number")
         .join(shipping, "shipping_service_id", "left")
     )

@@ -30,14 +30,14 @@ class Measure:
         dated_by: the column that gives its day.
         member: the id that is counted once per period. Without one, ``sessions`` is summed instead.
         by_business_day: whether 'so far' runs through today's business day rather than up to yesterday.
-        needs_designers: whether the records must first go through ``with_designer_flag``.
+        by_designer: whether only records created by a listed designer count.
     """
 
     applies: Column
     dated_by: str
     member: str | None = None
     by_business_day: bool = False
-    needs_designers: bool = False
+    by_designer: bool = False
 
     def within(self, month: MonthToDate) -> Measure:
         days = month.through_business_day if self.by_business_day else month.before_today
@@ -67,7 +67,7 @@ def assigned_to_designer() -> Measure:
 
 
 def created_by_designer() -> Measure:
-    return Measure(_is_with_designer() & F.col("by_designer"), "created_date", "opportunity_id", needs_designers=True)
+    return Measure(_is_with_designer(), "created_date", "opportunity_id", by_designer=True)
 
 
 def designed() -> Measure:
@@ -84,35 +84,33 @@ def main_stages() -> dict[str, Measure]:
     return {"sessions": sessions(), "leads": leads(), "designed": designed(), "sold": sold()}
 
 
-def with_designer_flag(facts: DataFrame, designer_creators: DataFrame) -> DataFrame:
-    """Add ``by_designer``, which is true where the record's creator is a listed designer."""
-    names = designer_creators.select("creator_name", F.lit(True).alias("by_designer")).distinct()
-    return facts.join(names, "creator_name", "left")
-
-
-def contributions(facts: DataFrame, measures: Mapping[str, Measure], keep: Sequence[str] = ()) -> DataFrame:
+def contributions(
+    facts: DataFrame, measures: Mapping[str, Measure], designers: DataFrame | None = None, keep: Sequence[str] = ()
+) -> DataFrame:
     """One row ``(measure, day, member, amount)`` for each record and each measure that it counts towards.
 
     All measures share one scan, to which their conditions are pushed down. ``member`` is null for a
-    summed measure and ``amount`` is null for a counted one. The columns in ``keep`` are passed on.
+    summed measure and ``amount`` is null for a counted one. ``designers`` lists the ``creator_name`` of
+    designers, for measures that ask for them. The columns in ``keep`` are passed on.
     """
     conditions, rows = [], []
     for name, measure in measures.items():
         day, value = F.col(measure.dated_by), F.col(measure.member or "sessions")
         member, amount = (value, F.lit(None)) if measure.member else (F.lit(None), value)
-        conditions.append(measure.applies & day.isNotNull() & value.isNotNull())
         row = F.struct(
             F.lit(name).alias("measure"),
             day.alias("day"),
             member.cast("string").alias("member"),
             amount.cast("long").alias("amount"),
         )
-        rows.append(F.when(conditions[-1], row))
-    return (
-        facts.where(reduce(operator.or_, conditions))
-        .select(*keep, F.inline(F.array(*rows)))
-        .where(F.col("measure").isNotNull())
-    )
+        counts = measure.applies & day.isNotNull() & value.isNotNull()
+        conditions.append(counts)
+        rows.append(F.when(counts & F.col("is_designer") if measure.by_designer else counts, row))
+    facts = facts.where(reduce(operator.or_, conditions))
+    if designers is not None:
+        listed = designers.select("creator_name", F.lit(True).alias("is_designer")).distinct()
+        facts = facts.join(listed, "creator_name", "left")
+    return facts.select(*keep, F.inline(F.array(*rows))).where(F.col("measure").isNotNull())
 
 
 def weight() -> Column:

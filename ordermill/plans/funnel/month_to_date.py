@@ -19,10 +19,10 @@ from ordermill.sources.tables import Source, read_codes, read_table
 
 def _figures(spark: SparkSession, source: Source, wanted: Mapping[str, Measure]) -> DataFrame:
     """One row with a column per measure."""
-    facts = read_table(spark, source, "funnel_facts")
-    if any(measure.needs_designers for measure in wanted.values()):
-        facts = measures.with_designer_flag(facts, read_codes(spark, source, "designer_creator"))
-    return measures.figures(measures.contributions(facts, wanted), wanted)
+    needs_designers = any(measure.by_designer for measure in wanted.values())
+    designers = read_codes(spark, source, "designer_creator") if needs_designers else None
+    contributed = measures.contributions(read_table(spark, source, "funnel_facts"), wanted, designers)
+    return measures.figures(contributed, wanted)
 
 
 def _so_far(spark: SparkSession, source: Source, today: Moment, **wanted: Measure) -> DataFrame:

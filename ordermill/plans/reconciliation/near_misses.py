@@ -1,10 +1,10 @@
-"""Finding the rows that reports overlook because a code is written slightly differently."""
+"""Finding and correcting the rows that reports overlook because a code is written slightly differently."""
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.functions.codes import APPROVED, DELETED, NOT_SUBMITTED, OPEN_IN_ERP, TRADE_CUSTOMER
@@ -12,7 +12,7 @@ from ordermill.functions.text import normal_code
 from ordermill.plans.checkouts.carts import ORDER_CART_TYPES, QUOTE_CART_TYPES
 from ordermill.plans.checkouts.listings import PHONE_PAYMENT
 from ordermill.plans.funnel.measures import NO_OWNER, VOID_STATUSES
-from ordermill.sources.tables import Source, read_table
+from ordermill.sources.tables import Source, read_table, with_tables
 
 # The columns that reports filter on, and the codes that they look for.
 EXPECTED_CODES = {
@@ -27,20 +27,38 @@ EXPECTED_CODES = {
 }
 
 
+def _intended(written: str, codes: tuple[str, ...]) -> Column:
+    """The code from which a text differs at most in case and surrounding spaces, else null."""
+    return F.coalesce(*[F.when(normal_code(F.col(written)) == code.upper(), code) for code in codes])
+
+
 def near_miss_codes(spark: SparkSession, source: Source) -> DataFrame:
     """Count the rows whose code differs only in case or surrounding spaces from one that reports look for.
 
     Reports compare codes exactly, while a source database may not. These are the rows on which they
-    would disagree, and which should be corrected at the source or normalised on loading.
+    would disagree, and which should be corrected at the source.
     """
     findings = []
     for field, codes in EXPECTED_CODES.items():
         table, column = field.split(".")
-        found = normal_code(F.col("found"))
-        expected = F.coalesce(*[F.when(found == code.upper(), code) for code in codes])
-        spellings = read_table(spark, source, table).groupBy(F.col(column).alias("found")).count()
         findings.append(
-            spellings.select(F.lit(field).alias("field"), expected.alias("expected"), "found", "count")
+            read_table(spark, source, table)
+            .groupBy(F.col(column).alias("found"))
+            .agg(F.count("*").alias("row_count"))
+            .select(F.lit(field).alias("field"), _intended("found", codes).alias("expected"), "found", "row_count")
         )
-    near_misses = reduce(DataFrame.unionByName, findings).where(F.col("found") != F.col("expected"))
-    return near_misses.withColumnRenamed("count", "row_count")
+    # Naming the count keeps this filter above the grouping, so that it looks at spellings instead of rows.
+    is_near_miss = F.when(F.col("row_count") > 0, F.col("found") != F.col("expected"))
+    return reduce(DataFrame.unionByName, findings).where(is_near_miss)
+
+
+def with_corrected_codes(spark: SparkSession, source: Source) -> Source:
+    """A source for batch jobs in which the near misses read as the codes that were meant.
+
+    Filters on these codes can then no longer be pushed down to the files.
+    """
+    for field, codes in EXPECTED_CODES.items():
+        table, column = field.split(".")
+        corrected = read_table(spark, source, table).withColumn(column, F.coalesce(_intended(column, codes), column))
+        source = with_tables(source, **{table: corrected})
+    return source

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import os
 import uuid
 from collections.abc import Sequence
@@ -12,6 +13,8 @@ from pyspark.sql.types import StructType
 from ordermill.sources.formats import ControlTotalError, check_format, read_files, write_files
 from ordermill.sources.paths import StoragePath
 
+log = logging.getLogger(__name__)
+
 RECEIPT = "_receipt.json"
 
 
@@ -54,6 +57,7 @@ class Outbox:
         if not (parcel / RECEIPT).exists():
             (parcel / RECEIPT).create_json({"file_format": self.file_format, **receipt})
         parcel.move_to(self.folder / name)
+        log.info("delivered %s", self.folder / name)
 
     def read(self, schema: StructType, names: Sequence[str] | None = None) -> DataFrame:
         """Read all deliveries, or the named ones."""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import os
 import uuid
 from collections.abc import Callable, Collection
@@ -13,6 +14,8 @@ from pyspark.sql.types import StructType
 from ordermill.sources.formats import check_format, no_rows, read_files, write_files
 from ordermill.sources.paths import StoragePath
 
+log = logging.getLogger(__name__)
+
 SLICE = "slice"
 
 
@@ -105,6 +108,7 @@ class StoredTable:
         )
         self._version_file(version.number).create_json(vars(version))
         self._version = version
+        log.info("%s is at version %d, with %d rows newly written", self.folder, version.number, draft.rows)
         return self
 
     def replace(self, rows: DataFrame, slice_by: Column | str = "all") -> StoredTable:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterable, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -51,8 +51,17 @@ class Locations:
 Source = str | os.PathLike | Locations
 
 
+def _locations(source: Source) -> Locations:
+    return source if isinstance(source, Locations) else Locations(str(source))
+
+
+def with_tables(source: Source, **tables: str | DataFrame) -> Locations:
+    """The same source with some of its tables taken from elsewhere."""
+    return replace(_locations(source), tables={**_locations(source).tables, **tables})
+
+
 def _find(source: Source, table: str) -> str | DataFrame:
-    found = (source if isinstance(source, Locations) else Locations(str(source))).find(table)
+    found = _locations(source).find(table)
     return found if isinstance(found, DataFrame) else str(found)
 
 
@@ -82,6 +91,8 @@ def stream_table(spark: SparkSession, source: Source, table: str, files_per_batc
     """Read an input table as a stream of arriving files. A streaming DataFrame is passed through."""
     found, schema = _find(source, table), SCHEMAS[table]
     if isinstance(found, DataFrame):
+        if not found.isStreaming:
+            raise InputError(f"{table} is given as a DataFrame that is not a stream")
         return found.select(schema.names)
     reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
     # By default Spark skips files that are a week older than the newest one, which would lose a backfill.

@@ -11,7 +11,7 @@ from ordermill.plans.checkouts.trade import customers_of_type
 from ordermill.sources.scratch import Output, output_folder
 from ordermill.sources.tables import Source, stream_table
 from ordermill.streaming.repeats import first_arrivals
-from ordermill.streaming.runner import FILES_PER_BATCH, StreamRun
+from ordermill.streaming.runner import FILES_PER_BATCH, StreamRun, large_state
 
 
 def stream_booked_ledger(
@@ -27,7 +27,7 @@ def stream_booked_ledger(
     A line may be sent again at any time, so the state remembers every entry and is kept on disk.
     """
     lines = stream_table(spark, source, "sales_details", files_per_batch)
-    run = StreamRun(spark, output_folder(spark, output, "ledger-stream"), every, large_state=True)
+    run = StreamRun(spark, output_folder(spark, output, "ledger-stream"), every, large_state(spark))
     return run.append_to_table(first_arrivals(ledger_entries(lines).select(ENTRY_COLUMNS)))
 
 

@@ -10,7 +10,7 @@ from ordermill.plans.funnel import measures
 from ordermill.sources.scratch import Output, output_folder
 from ordermill.sources.tables import Source, read_table, stream_table
 from ordermill.streaming.repeats import first_arrivals
-from ordermill.streaming.runner import FILES_PER_BATCH, StreamRun, adding
+from ordermill.streaming.runner import FILES_PER_BATCH, StreamRun, adding, large_state
 
 
 def stream_funnel_counts(
@@ -32,7 +32,8 @@ def stream_funnel_counts(
         measures.contributions(facts, measures.main_stages()), read_table(spark, source, "fiscal_calendar"), "day"
     ).select(*figure, "member", "amount")
     is_counted = F.col("member").isNotNull()
-    return StreamRun(spark, output_folder(spark, output, "funnel-counts"), every, large_state=True).merge_into_table(
+    run = StreamRun(spark, output_folder(spark, output, "funnel-counts"), every, large_state(spark))
+    return run.merge_into_table(
         first_arrivals(records.where(is_counted)).unionByName(records.where(~is_counted)),
         F.col("fiscal_year"),
         adding(figure),

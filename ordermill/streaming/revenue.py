@@ -11,7 +11,7 @@ from ordermill.functions.money import ALL_TERMS, checkout_total, sum_amount, tot
 from ordermill.plans.checkouts.revenue import order_day
 from ordermill.sources.scratch import Output, output_folder
 from ordermill.sources.tables import Source, stream_table
-from ordermill.streaming.runner import FILES_PER_BATCH, StreamRun, adding, replacing
+from ordermill.streaming.runner import FILES_PER_BATCH, StreamRun, adding, replacing, small_state
 
 ONE_HOUR = timedelta(hours=1)
 
@@ -34,7 +34,7 @@ def stream_daily_web_order_total(
         .groupBy(order_day())
         .agg(F.count("*").alias("checkouts"), total_of_sums().alias("web_order_daily_total"))
     )
-    run = StreamRun(spark, output_folder(spark, output, "daily-totals"), every)
+    run = StreamRun(spark, output_folder(spark, output, "daily-totals"), every, small_state())
     return run.merge_into_table(days, F.year("order_day"), replacing(["order_day"]))
 
 

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from ordermill.session import changed_settings
 from ordermill.sources.formats import no_rows
 from ordermill.sources.paths import StoragePath
 from ordermill.sources.stored import StoredTable
@@ -21,10 +22,22 @@ STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+PARTITIONS = "spark.sql.shuffle.partitions"
+SMALL_STATE_PARTITIONS = 4
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 
+def large_state(spark: SparkSession) -> dict[str, str]:
+    """Settings for state that grows with the data: RocksDB, unless the session has made its own choice."""
+    return {key: spark.conf.get(key, value) for key, value in STATE_ON_DISK.items()}
+
+
+def small_state() -> dict[str, str]:
+    """Settings for state of a row per day, so that a batch does not have to commit thousands of empty stores."""
+    return {PARTITIONS: str(SMALL_STATE_PARTITIONS)}
+
+
 def replacing(keys: Sequence[str]) -> Combine:
     """The way to merge running totals: a changed row takes the place of the stored one with its keys."""
     return lambda stored, changes: stored.join(changes, list(keys), "left_anti").unionByName(changes)
@@ -55,13 +68,13 @@ class StreamRun:
     Attributes:
         every: the pause between batches of a run that goes on for good. Without it, the run ends once
             it has caught up.
-        large_state: keep the state in RocksDB rather than in memory, unless the session says otherwise.
+        settings: Spark settings for this stream alone.
     """
 
     spark: SparkSession
     folder: StoragePath
     every: str | None = None
-    large_state: bool = False
+    settings: Mapping[str, str] = field(default_factory=dict)
 
     def for_each_batch(self, stream: DataFrame, store: Callable[[DataFrame, int], None]) -> None:
         """Hand each batch of new or changed rows to ``store``. After a stop, the last one may come again."""
@@ -113,15 +126,8 @@ class StreamRun:
     def _run(self, writer: DataStreamWriter) -> None:
         writer = writer.trigger(processingTime=self.every) if self.every else writer.trigger(availableNow=True)
         # A stream copies the session's settings when it starts, so they are changed only for that instant.
-        settings = self.spark.conf
-        borrowed = [key for key in STATE_ON_DISK if self.large_state and settings.get(key, None) is None]
-        try:
-            for key in borrowed:
-                settings.set(key, STATE_ON_DISK[key])
+        with changed_settings(self.spark, self.settings):
             query = writer.option("checkpointLocation", str(self.folder / "checkpoint")).start()
-        finally:
-            for key in borrowed:
-                settings.unset(key)
         try:
             query.awaitTermination()
         finally:

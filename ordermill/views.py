@@ -4,17 +4,41 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ordermill.jobs import JOBS
-from ordermill.sources.schemas import SCHEMAS
+from ordermill.sources.schemas import KEYS, SCHEMAS
 from ordermill.sources.tables import Source, read_table
 
+# The nested lists as flat tables: the table, its list, and a name for the elements unless they are records.
+LISTS = {
+    "order_addresses": ("web_orders", "addresses", None),
+    "item_segments": ("cart_items", "segments", None),
+    "item_instructions": ("cart_items", "instructions", None),
+    "card_payments": ("sold_orders", "cards", None),
+    "sample_order_lines": ("sample_orders", "details", None),
+    "customer_ship_tos": ("customer_accounts", "ship_to_numbers", "ship_to_number"),
+    "product_categories": ("products", "category_ids", "category_id"),
+}
+TABLE_VIEWS = (*SCHEMAS, *LISTS)
 
-def create_views(spark: SparkSession, source: Source, names: Iterable[str] = tuple(SCHEMAS)) -> None:
-    """Publish input tables, and reports with their default parameters, as views under their own names."""
+
+def _flattened(spark: SparkSession, source: Source, table: str, column: str, element: str | None) -> DataFrame:
+    """One row per non-null element of a list, with the key of the row that holds it."""
+    elements = read_table(spark, source, table).withColumn("element", F.explode(F.array_compact(column)))
+    return elements.select(*KEYS[table], F.col("element").alias(element) if element else "element.*")
+
+
+def create_views(spark: SparkSession, source: Source, names: Iterable[str] = TABLE_VIEWS) -> None:
+    """Publish input tables, their lists, and reports with their default parameters under their own names."""
     for name in names:
-        if name not in SCHEMAS and name not in JOBS:
-            raise ValueError(f"{name!r} is neither an input table nor a report")
-        rows = read_table(spark, source, name) if name in SCHEMAS else JOBS[name](spark, source)
+        if name in SCHEMAS:
+            rows = read_table(spark, source, name)
+        elif name in LISTS:
+            rows = _flattened(spark, source, *LISTS[name])
+        elif name in JOBS:
+            rows = JOBS[name](spark, source)
+        else:
+            raise ValueError(f"{name!r} is neither a table nor a report")
         rows.createOrReplaceTempView(name)

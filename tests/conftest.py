@@ -3,18 +3,25 @@
 from __future__ import annotations
 
 import os
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 
-from ordermill import build_session
+from ordermill.session import build_session, changed_settings
 from tests.awkward import awkward_tables
 from tests.support import write_tables
 
-# Tests run many small plans once each, for which the optimizing compiler only costs time.
-JVM_OPTIONS = [
-    "-XX:TieredStopAtLevel=1", "-XX:ReservedCodeCacheSize=512m", "-XX:+UseParallelGC", "-XX:+UseTransparentHugePages",
-]
+# Tests run very many small jobs, whose fixed costs these settings lower.
+SMALL_JOBS = {
+    "spark.driver.memory": "4g",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:ReservedCodeCacheSize=512m",
+    "spark.buffer.pageSize": "1m",
+    "spark.sql.shuffle.partitions": "8",
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.streaming.checkpointFileManagerClass":
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager",
+}
 
 
 @pytest.fixture(scope="session")
@@ -22,11 +29,7 @@ def spark(tmp_path_factory):
     session = build_session(
         "local[*]",
         {
-            "spark.sql.shuffle.partitions": "8",
-            "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": " ".join(JVM_OPTIONS),
-            "spark.buffer.pageSize": "1m",
-            "spark.sql.codegen.cache.maxEntries": "4000",
+            **SMALL_JOBS,
             # A zone with clock changes, to show that zoneless timestamps never pass through it.
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
@@ -71,16 +74,5 @@ def tables(tmp_path_factory):
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""
-    before = {}
-
-    def change(settings: dict[str, str]) -> None:
-        for key, value in settings.items():
-            before.setdefault(key, spark.conf.get(key, None))
-            spark.conf.set(key, value)
-
-    yield change
-    for key, value in before.items():
-        if value is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, value)
+    with ExitStack() as changes:
+        yield lambda settings: changes.enter_context(changed_settings(spark, settings))

@@ -6,7 +6,7 @@ import pytest
 from ordermill.cli import build_parser, main
 from ordermill.jobs import JOBS
 from ordermill.views import create_views
-from tests.support import assert_matches_sql, values
+from tests.support import assert_matches_sql, tuples, values
 
 
 @pytest.mark.parametrize("name", JOBS)
@@ -65,3 +65,21 @@ def test_sql_joins_reports_to_tables_with_bound_parameters(spark, tables, tmp_pa
     assert values(spark.read.parquet(str(tmp_path / "out")), "quote_id") == [2]
     with pytest.raises(ValueError, match="neither"):
         create_views(spark, source, ["unknown"])
+
+
+def test_nested_lists_are_views_of_their_own(spark, tables):
+    source = tables(
+        products=[{"product_number": 1, "category_ids": [7, None, 7]}],
+        cart_items=[{"cart_item_id": 2, "instructions": [{"seq": 1, "text": "glue"}, None]}],
+    )
+    create_views(spark, source)
+    assert tuples(spark.table("product_categories"), "product_number", "category_id") == [(1, 7), (1, 7)]
+    assert tuples(spark.table("item_instructions"), "cart_item_id", "seq", "text") == [(2, 1, "glue")]
+
+
+def test_codes_can_be_corrected_for_batch_jobs_only(spark, tables, tmp_path, capsys):
+    source = tables(web_orders=[{"order_id": 1, "order_status": "oo ", "update_date": "2018-03-21"}])
+    assert main(["label_orders", "--source", source, "--correct-codes", "--save", str(tmp_path / "out")]) == 0
+    assert values(spark.read.parquet(str(tmp_path / "out")), "order_status") == ["OO"]
+    assert main(["stream_pro_orders", "--source", source, "--correct-codes"]) == 1
+    assert "not a stream" in capsys.readouterr().err

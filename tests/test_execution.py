@@ -49,7 +49,9 @@ def test_reports_use_only_equi_joins_and_no_python(spark, awkward, configure, na
         ("approved_order_lines", "cart_items", "EqualTo(cart_item_status,AO)"),
         ("approved_order_lines", "web_orders", "EqualTo(order_status,AO)"),
         ("accessories_scorecard", "sales_details", "In(item, [0-CT15"),
+        ("accessories_scorecard", "sales_details", "GreaterThanOrEqual(effective_date,2017-01-01)"),
         ("mtd_sessions", "funnel_facts", "GreaterThanOrEqual(activity_date,2018-02-25)"),
+        ("mtd_assigned_opportunities", "funnel_facts", "GreaterThanOrEqual(created_date,2018-02-25)"),
         ("mtd_erp_orders_and_shipments", "sales_details", "GreaterThanOrEqual(ship_date,2018-02-25T00:00)"),
         ("open_logistics_lines", "sales_details", "GreaterThanOrEqual(request_date,2018-03-01T00:00)"),
         ("dropped_line_orders", "web_orders", "GreaterThanOrEqual(date_entered,2017-11-15T00:00)"),

@@ -1,6 +1,7 @@
 """The ordered operators give what a plain window or a brute-force search gives, however groups are cut."""
 
 import random
+import time
 from collections import Counter
 from datetime import datetime, timedelta
 
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ordermill.jobs import JOBS
 from ordermill.operators import ordered
-from tests.support import assert_matches_sql, bag, frame
+from tests.support import assert_matches_sql, bag, frame, physical_plan
 
 
 @pytest.fixture(params=[1, 50, 10**15], ids=["all cuts used", "some cuts", "no cuts"])
@@ -43,8 +44,8 @@ def test_with_next_event_equals_a_search_of_all_events(spark, cutting):
     rows = [(chance.choice([*keys, 4]), chance.choice(times)) for _ in range(400)]
     events = [(chance.choice(keys), chance.choice(times), number) for number in range(150)]
 
-    def next_id(key, time):
-        later = [(at, number) for of, at, number in events if None not in (key, time, at) and of == key and at >= time]
+    def next_id(key, then):
+        later = [(at, number) for of, at, number in events if None not in (key, then, at) and of == key and at >= then]
         return min(later)[1] if later else None
 
     found = ordered.with_next_event(
@@ -65,6 +66,17 @@ def test_one_huge_group_is_spread_over_the_tasks(spark, monkeypatch, configure):
     assert sum(tasks.values()) == 40_000 and max(tasks.values()) < 40_000 / 3
 
 
+def test_planning_stays_quick_with_a_clusters_number_of_partitions(visits, configure):
+    def planning_seconds() -> float:
+        start = time.monotonic()
+        physical_plan(ordered.number_rows(visits, ["user"], [F.col("id")], "position"))
+        return time.monotonic() - start
+
+    with_few = planning_seconds()
+    configure({"spark.sql.shuffle.partitions": "20000"})
+    assert min(planning_seconds(), planning_seconds()) < 3 + 4 * with_few
+
+
 @pytest.mark.parametrize("name", ["cart_history", "duplicate_checkouts", "quote_conversion", "sample_conversion"])
 def test_reports_do_not_change_when_their_groups_are_cut(spark, awkward, monkeypatch, name):
     monkeypatch.setattr(ordered, "ROWS_PER_STRETCH", 3)

@@ -1,6 +1,7 @@
 from decimal import Decimal
 
 from ordermill.plans.reconciliation import checkout_gap, drilldown, dropped_lines, near_misses
+from ordermill.sources.tables import read_table
 from tests.support import tuples, values
 
 
@@ -73,3 +74,5 @@ def test_only_other_spellings_of_known_codes_are_near_misses(spark, tables):
     assert sorted(tuples(near_misses.near_miss_codes(spark, source))) == [
         ("web_orders.order_status", "AO", "ao", 2), ("web_orders.order_status", "OO", "OO ", 1),
     ]
+    corrected = read_table(spark, near_misses.with_corrected_codes(spark, source), "web_orders").orderBy("order_id")
+    assert values(corrected, "order_status") == ["AO", "AO", "AO", "OO", "A O", "cl", None]

@@ -1,6 +1,8 @@
 """Streams end with the batch result, however their input arrives and wherever they are stopped."""
 
 import os
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -35,9 +37,11 @@ class Landing:
 
     def arrive(self, part: int, modified: int | None = None) -> None:
         for table, folder in self.folders.items():
-            write_rows(folder / f"{part}.parquet", table, read_rows(self._origin, table)[part::PARTS])
+            hidden = folder / "_arriving"
+            write_rows(hidden, table, read_rows(self._origin, table)[part::PARTS])
             if modified is not None:
-                os.utime(folder / f"{part}.parquet", (modified, modified))
+                os.utime(hidden, (modified, modified))
+            hidden.rename(folder / f"{part}.parquet")
 
 
 @pytest.mark.parametrize("name", [name for name in STREAMED_TABLES if name != "stream_pro_orders"])
@@ -87,6 +91,23 @@ def test_a_checkout_is_not_entered_until_its_order_arrives(spark, empty, tmp_pat
     assert outcomes_after("web_orders", {"order_id": 5, "create_date": "2018-03-11 12:00"}) == [(5, "entered")]
 
 
+def test_a_running_stream_follows_its_input_until_it_is_stopped(spark, awkward, tmp_path):
+    job, landing = JOBS["stream_daily_web_order_total"], Landing(tmp_path, awkward, ["sold_orders"])
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(job, spark, landing.source, output=tmp_path / "out", every="200 milliseconds")
+        try:
+            for part in range(PARTS):
+                landing.arrive(part)
+                deadline = time.monotonic() + 120
+                while not (tmp_path / f"out/checkpoint/commits/{part}").exists():
+                    assert time.monotonic() < deadline and not running.done()
+                    time.sleep(0.1)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert_matches_sql(running.result(), job, awkward)
+
+
 def test_a_result_that_is_ahead_of_its_checkpoint_is_refused(spark, tmp_path):
     table = StoredTable(spark, tmp_path).append(spark.range(1), {"batch": 4})
     assert [is_stored(table, batch) for batch in (4, 5)] == [True, False]
