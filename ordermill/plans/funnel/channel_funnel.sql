@@ -5,7 +5,13 @@ WITH counting AS (
     UNION ALL
     SELECT *, packet_sent_date FROM funnel_facts WHERE kind = 'opportunity' AND opportunity_id IS NOT NULL
     UNION ALL
-    SELECT *, erp_order_date FROM funnel_facts
+    SELECT * REPLACE (
+               (SELECT channel FROM funnel_facts AS origin
+                WHERE kind = 'opportunity' AND origin.opportunity_id = sale.opportunity_id AND channel IS NOT NULL
+                ORDER BY created_date NULLS LAST, channel LIMIT 1) AS channel
+           ),
+           erp_order_date
+    FROM funnel_facts AS sale
     WHERE kind = 'conversion' AND checkout_amount >= 1000 AND opportunity_id IS NOT NULL
 )
 SELECT fiscal_year, fiscal_month, channel,

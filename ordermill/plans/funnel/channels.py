@@ -13,9 +13,19 @@ from ordermill.sources.tables import Source, read_table
 def channel_funnel(spark: SparkSession, source: Source) -> DataFrame:
     """Sessions, leads, designed and sold opportunities per fiscal month and channel, with the yield per lead.
 
-    Each record counts for the channel that it names, and an id counts once per month and channel.
+    A record counts for the channel that it names, and an id counts once per month and channel. A sale names
+    none, so it goes to the first channel on record for its opportunity.
     """
-    wanted, group = measures.main_stages(), [*FISCAL_MONTH, "channel"]
-    records = measures.contributions(read_table(spark, source, "funnel_facts"), wanted, keep=["channel"])
+    facts, wanted = read_table(spark, source, "funnel_facts"), measures.main_stages()
+    first_record = F.min(F.struct(F.col("created_date").isNull(), "created_date", "channel"))
+    origins = (
+        facts.where((F.col("kind") == "opportunity") & F.col("channel").isNotNull())
+        .groupBy(F.col("opportunity_id").alias("member"))
+        .agg(first_record.channel.alias("channel"))
+    )
+    sales = measures.contributions(facts, {"sold": wanted["sold"]}).distinct().join(origins, "member", "left")
+    earlier_stages = {name: measure for name, measure in wanted.items() if name != "sold"}
+    records = measures.contributions(facts, earlier_stages, keep=["channel"]).unionByName(sales)
     dated = with_fiscal_periods(records, read_table(spark, source, "fiscal_calendar"), "day")
-    return measures.figures(dated, wanted, group).withColumn("sold_per_lead", F.try_divide("sold", "leads"))
+    figures = measures.figures(dated, wanted, [*FISCAL_MONTH, "channel"])
+    return figures.withColumn("sold_per_lead", F.try_divide("sold", "leads"))

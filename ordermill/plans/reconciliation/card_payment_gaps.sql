@@ -14,9 +14,9 @@ WITH payments AS (
     GROUP BY ALL
 )
 SELECT * EXCLUDE (without_repeats), card_total - sold_order_total AS gap,
-       CASE WHEN without_repeats = sold_order_total THEN 'repeated_payment'
+       CASE WHEN abs(without_repeats - sold_order_total) <= 0.01 THEN 'repeated_payment'
             WHEN gap > 0 THEN 'overpaid'
             ELSE 'underpaid'
        END AS finding
 FROM compared
-WHERE gap <> 0
+WHERE abs(gap) > 0.01

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -84,19 +86,20 @@ def revenue_gap_by_cause(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def card_payment_gaps(spark: SparkSession, source: Source) -> DataFrame:
+def card_payment_gaps(spark: SparkSession, source: Source, *, tolerated_cents: int = 1) -> DataFrame:
     """Checkouts paid by card whose payments do not add up to their total, with the likely reason.
 
     ``finding`` is repeated_payment where the total is met once equal payments count once, and otherwise
-    overpaid or underpaid. Null amounts count as 0.
+    overpaid or underpaid. Null amounts count as 0. The cent that splitting a total can lose is tolerated.
     """
 
     def amount_of(cards: Column) -> Column:
         return F.aggregate(cards, F.lit(0).cast(TOTAL), lambda paid, card: paid + or_zero(card.card_amount))
 
     due, paid = F.col("sold_order_total"), F.col("card_total")
+    tolerance = Decimal(tolerated_cents) / 100
     finding = (
-        F.when(amount_of(F.array_distinct("cards")) == due, "repeated_payment")
+        F.when(F.abs(amount_of(F.array_distinct("cards")) - due) <= tolerance, "repeated_payment")
         .when(paid > due, "overpaid")
         .otherwise("underpaid")
     )
@@ -107,7 +110,7 @@ def card_payment_gaps(spark: SparkSession, source: Source) -> DataFrame:
             "sold_order_total": checkout_total(null_as_zero=True),
             "card_total": amount_of(F.col("cards")),
         })
-        .where((F.col("payments") > 0) & (paid != due))
+        .where((F.col("payments") > 0) & (F.abs(paid - due) > tolerance))
         .select(
             "sold_order_id", "create_date", "payments", due, paid, (paid - due).alias("gap"), finding.alias("finding")
         )

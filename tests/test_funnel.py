@@ -1,6 +1,6 @@
 from datetime import date
 
-from ordermill.plans.funnel import history, month_to_date
+from ordermill.plans.funnel import channels, history, month_to_date
 from ordermill.sources.stored import StoredTable
 from tests.support import tuples
 
@@ -49,3 +49,18 @@ def test_the_history_agrees_with_the_sheet_of_another_day(spark, typical, tmp_pa
     sheet = tuples(StoredTable(spark, tmp_path).read(), "period", "sessions", "leads", "designed", "sold")
     backfill = {day: tuple(figures) for day, *figures in tuples(history.mtd_funnel_history(spark, typical))}
     assert sheet == [("this_year", *backfill[date(2017, 9, 22)]), ("last_year", *backfill[date(2016, 9, 23)])]
+
+
+def test_a_sale_counts_for_the_first_channel_of_its_opportunity(spark, tables):
+    opportunity = {"kind": "opportunity", "opportunity_id": "a"}
+    source = tables(
+        funnel_facts=[
+            *[{**contact(number, "2018-03-01"), "channel": "search"} for number in (1, 2)],
+            {**opportunity, "created_date": "2018-01-01", "channel": "search"},
+            {**opportunity, "created_date": "2018-02-01", "channel": "ads", "packet_sent_date": "2018-03-02"},
+            *[sale("a", "2018-03-05"), sale("a", "2018-03-06"), sale("unknown", "2018-03-05")],
+        ]
+    )
+    assert set(tuples(channels.channel_funnel(spark, source))) == {
+        (2018, 3, "search", 0, 2, 0, 1, 0.5), (2018, 3, "ads", 0, 0, 1, 0, None), (2018, 3, None, 0, 0, 0, 1, None),
+    }

@@ -47,7 +47,7 @@ def test_every_part_of_the_gap_has_one_cause(spark, tables):
 
 
 def test_card_payments_are_held_to_the_total(spark, tables):
-    payments = [[60, 40], [100, 100], [60, 50], [None], []]
+    payments = [[60, "39.99"], [100, 100], [60, 50], [None], []]
     source = tables(
         sold_orders=[
             {"sold_order_id": n, "total_price": 100, "cards": [{"card_amount": amount} for amount in amounts]}

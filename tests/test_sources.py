@@ -1,3 +1,4 @@
+import itertools
 from collections import Counter
 from datetime import date, datetime
 from decimal import Decimal
@@ -33,6 +34,15 @@ def test_every_value_survives_every_format(spark, tmp_path, file_format):
     assert bag(read_files(spark, [str(tmp_path / "out")], written.schema, file_format)) == Counter(rows)
 
 
+def test_csv_keeps_every_short_mix_of_troublesome_characters(spark, tmp_path):
+    texts = ["".join(mix) for length in range(5) for mix in itertools.product('a ,"\\\n\r\t\x00#', repeat=length)]
+    rows = [(text, text, text) for text in texts]
+    written = frame(spark, "first string, middle string, last string", rows)
+    write_files(written, str(tmp_path / "out"), "csv")
+    found = bag(read_files(spark, [str(tmp_path / "out")], written.schema, "csv"))
+    assert (list(found - Counter(rows))[:5], list(Counter(rows) - found)[:5]) == ([], [])
+
+
 def test_erp_and_web_tables_may_lie_apart(spark, awkward, tables):
     erp = tables(sales_details=read_rows(awkward, "sales_details"))
     web = tables(**{name: read_rows(awkward, name) for name in ("web_orders", "cart_items", "products")})

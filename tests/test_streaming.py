@@ -79,16 +79,24 @@ def test_before_anything_arrives_the_result_is_empty(spark, empty, tmp_path, nam
     assert assert_matches_sql(JOBS[name](spark, landing.source), JOBS[name], empty) == 0
 
 
-def test_a_checkout_is_not_entered_until_its_order_arrives(spark, empty, tmp_path):
-    landing = Landing(tmp_path, empty, ["sold_orders", "web_orders"])
-
-    def outcomes_after(table: str, row: dict) -> list[tuple]:
-        write_rows(landing.folders[table] / "new.parquet", table, [{"sold_order_id": 1, **row}])
+@pytest.mark.parametrize(
+    ("first", "second", "meanwhile"),
+    [("sold_orders", "web_orders", [(None, "not_entered")]), ("web_orders", "sold_orders", [])],
+)
+def test_a_match_is_made_whichever_side_arrives_first(spark, empty, tmp_path, first, second, meanwhile):
+    landing = Landing(tmp_path, empty, [first, second])
+    rows = {
+        "sold_orders": {"sold_order_id": 1, "create_date": "2018-03-10 12:00"},
+        "web_orders": {"sold_order_id": 1, "order_id": 5, "create_date": "2018-03-11 12:00"},
+    }
+
+    def outcomes_after(table: str) -> list[tuple]:
+        write_rows(landing.folders[table] / "new.parquet", table, [rows[table]])
         matches = JOBS["stream_checkout_entry_match"](spark, landing.source, output=tmp_path / "out")
         return tuples(matches, "order_id", "outcome")
 
-    assert outcomes_after("sold_orders", {"create_date": "2018-03-10 12:00"}) == [(None, "not_entered")]
-    assert outcomes_after("web_orders", {"order_id": 5, "create_date": "2018-03-11 12:00"}) == [(5, "entered")]
+    assert outcomes_after(first) == meanwhile
+    assert outcomes_after(second) == [(5, "entered")]
 
 
 def test_a_running_stream_follows_its_input_until_it_is_stopped(spark, awkward, tmp_path):
