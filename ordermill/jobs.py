@@ -72,6 +72,7 @@ _ALL: list[Job] = [
     links.order_link_audit,
     near_misses.near_miss_codes,
     feed.approved_order_lines,
+    feed.approved_lines_for_orders,
     feed.approved_build_comments,
     feed.approved_carrier_routing,
     eligibility.approved_order_exceptions,

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.functions.dates import Moment, moment
+from ordermill.operators.top import first_rows
 from ordermill.plans.checkouts.revenue import checkouts_since
 from ordermill.sources.schemas import CUSTOMER_ACCOUNTS, SOLD_ORDERS, flat_columns
 from ordermill.sources.tables import Source, read_table
@@ -87,15 +88,10 @@ def sold_orders_with_customer(
 def sold_order_preview(spark: SparkSession, source: Source, *, rows: int = 1000) -> DataFrame:
     """A repeatable preview of the checkout headers: those with the lowest ids."""
     headers = read_table(spark, source, "sold_orders").select(HEADER_COLUMNS)
-    return headers.orderBy("sold_order_id").limit(rows)
+    return first_rows(headers, ["sold_order_id"], rows)
 
 
 def typed_customers(spark: SparkSession, source: Source, *, rows: int = 100) -> DataFrame:
     """A repeatable preview of the customers that have a type: those with the lowest numbers."""
-    return (
-        read_table(spark, source, "customer_accounts")
-        .where(F.col("customer_type").isNotNull())
-        .select(flat_columns(CUSTOMER_ACCOUNTS))
-        .orderBy("customer_number")
-        .limit(rows)
-    )
+    typed = read_table(spark, source, "customer_accounts").where(F.col("customer_type").isNotNull())
+    return first_rows(typed.select(flat_columns(CUSTOMER_ACCOUNTS)), ["customer_number"], rows)

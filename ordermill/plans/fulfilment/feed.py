@@ -7,7 +7,9 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordermill.defaults import NOW
 from ordermill.functions.codes import chosen
+from ordermill.functions.dates import Moment, days_before, moment
 from ordermill.operators.joins import broadcast_if_small
 from ordermill.plans.fulfilment.eligibility import eligible_lines
 from ordermill.plans.fulfilment.instructions import instruction_text
@@ -137,12 +139,7 @@ def _erp_fields() -> dict[str, Column]:
 
 
 def approved_order_lines(
-    spark: SparkSession,
-    source: Source,
-    *,
-    order_ids: Collection[int] | None = None,
-    comments_on_main_lines: bool = False,
-    route_carriers: bool = False,
+    spark: SparkSession, source: Source, *, comments_on_main_lines: bool = False, route_carriers: bool = False
 ) -> DataFrame:
     """The whole feed of approved order lines in the ERP's layout, in no particular order.
 
@@ -150,11 +147,10 @@ def approved_order_lines(
     category, top production category and matching sequence. Absent ones give nulls.
 
     Args:
-        order_ids: feed only these orders.
         comments_on_main_lines: leave the build comments off components and freight lines.
         route_carriers: choose carriers by warehouse and service instead of by shipping option.
     """
-    lines = addressed_lines(spark, source, route_carriers).where(chosen("order_id", order_ids))
+    lines = addressed_lines(spark, source, route_carriers)
     if comments_on_main_lines:
         lines = _with_comments_on_main_lines(spark, source, lines)
     own_segments = F.filter("segments", lambda segment: segment.prodcat == F.col("product_category"))
@@ -166,6 +162,14 @@ def approved_order_lines(
     )
 
 
+def approved_lines_for_orders(
+    spark: SparkSession, source: Source, *, order_ids: Collection[int] | None = None, now: Moment = NOW, days: int = 1
+) -> DataFrame:
+    """The feed for orders that must be sent again: the given ones, or else all changed in the last ``days``."""
+    is_changed = F.col("update_date") >= moment(days_before(now, days))
+    return approved_order_lines(spark, source).where(is_changed if order_ids is None else chosen("order_id", order_ids))
+
+
 def approved_build_comments(spark: SparkSession, source: Source) -> DataFrame:
     """The build comments that each eligible line gets under the feed's ``comments_on_main_lines``."""
     lines = _with_comments_on_main_lines(spark, source, eligible_lines(spark, source))

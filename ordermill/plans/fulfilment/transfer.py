@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ordermill.functions.money import TOTAL
+from ordermill.operators.top import first_rows
 from ordermill.plans.fulfilment.feed import addressed_lines, approved_order_lines
 from ordermill.sources.formats import ControlTotalError
 from ordermill.sources.outbox import Outbox
@@ -32,13 +33,10 @@ def approved_order_batch(
 
     The cut is by rows, so it may fall inside the batch's last order.
     """
-    # A pass over the keys alone finds the batch's last order. The wide feed is then built only up to there.
-    order_ids = addressed_lines(spark, source, route_carriers).select("order_id")
-    last_order = order_ids.orderBy("order_id").limit(batch_size).agg(F.max("order_id")).first()[0]
     feed = approved_order_lines(
         spark, source, comments_on_main_lines=comments_on_main_lines, route_carriers=route_carriers
     )
-    batch = feed.where(F.col("order_id") <= F.lit(last_order)).orderBy(BATCH_ORDER).limit(batch_size)
+    batch = first_rows(feed, BATCH_ORDER, batch_size, keys=addressed_lines(spark, source, route_carriers))
     table = StoredTable(spark, output_folder(spark, output, "approved-batch"), file_format)
     return table.replace(batch).read().select(BATCH_ORDER).orderBy(BATCH_ORDER).limit(batch_size)
 

@@ -11,7 +11,6 @@ from ordermill.sources.stored import StoredTable
 # Runs of 2^20 neighbouring ids share a slice. Changes mostly concern recent orders, so a batch touches
 # few slices, while the number of slices stays bounded however the ids are spread.
 RUN_BITS = 20
-SLICES = 1024
 
 
 def _highest_versions(stored: DataFrame, changes: DataFrame) -> DataFrame:
@@ -24,14 +23,18 @@ def _highest_versions(stored: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
-def merge_order_changes(spark: SparkSession, changes: DataFrame | str, *, output: Output = None) -> DataFrame:
+def merge_order_changes(
+    spark: SparkSession, changes: DataFrame | str, *, output: Output = None, slices: int = 64
+) -> DataFrame:
     """Merge a batch of changes, a DataFrame or a Parquet path, into the stored orders and return them.
 
     ``changes`` has ``order_id``, ``version`` and any other columns. Each order keeps all values of its
     highest version, nulls included, so neither the order of batches nor their repetition matters.
+    A merge rewrites the slices that it touches, so give a large table many. The first merge fixes their number.
     """
     if not isinstance(changes, DataFrame):
         changes = spark.read.parquet(str(changes))
     table = StoredTable(spark, output_folder(spark, output, "order-copy"))
-    run = F.shiftright("order_id", RUN_BITS)
-    return table.merge(changes, F.pmod(F.xxhash64(run), SLICES), _highest_versions).read()
+    slices = table.progress.get("slices", slices)
+    slice_by = F.pmod(F.xxhash64(F.shiftright("order_id", RUN_BITS)), slices)
+    return table.merge(changes, slice_by, _highest_versions, progress={"slices": slices}).read()

@@ -35,7 +35,7 @@ class Outbox:
         self.file_format = check_format(file_format)
 
     def delivered(self) -> list[str]:
-        return self.folder.names()
+        return [name for name in self.folder.names() if (self.folder / name / RECEIPT).exists()]
 
     def receipt(self, name: str) -> dict:
         receipt = (self.folder / name / RECEIPT).read_json()

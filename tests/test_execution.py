@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ordermill.jobs import JOBS, parameters
 from ordermill.operators.joins import broadcast_if_small, skew_join
+from ordermill.operators.top import first_rows
 from ordermill.plans.bookings.ledger import full_ledger
 from ordermill.plans.funnel.month_to_date import funnel_sheet
 from tests.support import physical_plan
@@ -50,6 +51,7 @@ def test_reports_use_only_equi_joins_and_no_python(spark, awkward, configure, na
         ("approved_order_lines", "web_orders", "EqualTo(order_status,AO)"),
         ("accessories_scorecard", "sales_details", "In(item, [0-CT15"),
         ("accessories_scorecard", "sales_details", "GreaterThanOrEqual(effective_date,2017-01-01)"),
+        ("sold_order_preview", "sold_orders", "LessThanOrEqual(sold_order_id,399)"),
         ("mtd_sessions", "funnel_facts", "GreaterThanOrEqual(activity_date,2018-02-25)"),
         ("mtd_assigned_opportunities", "funnel_facts", "GreaterThanOrEqual(created_date,2018-02-25)"),
         ("mtd_erp_orders_and_shipments", "sales_details", "GreaterThanOrEqual(ship_date,2018-02-25T00:00)"),
@@ -72,6 +74,13 @@ def test_the_ledger_needs_one_scan_and_one_shuffle(spark, awkward):
     assert len(scans(ledger, "sales_details")) == physical_plan(ledger).count("Exchange") == 1
 
 
+def test_the_reach_of_a_batch_limits_the_scans_of_orders_and_lines(spark, awkward):
+    batch = first_rows(JOBS["approved_order_lines"](spark, awkward), ["order_id", "cart_item_id"], 5)
+    for table in ("web_orders", "cart_items"):
+        (scan,) = scans(batch, table)
+        assert "LessThanOrEqual(order_id," in scan
+
+
 def test_narrow_views_of_the_feed_do_not_read_its_wide_columns(spark, awkward):
     plan = physical_plan(JOBS["approved_carrier_routing"](spark, awkward))
     assert not re.search("comments|segments|instructions|first_name", plan)

@@ -1,4 +1,5 @@
 from collections import Counter
+from datetime import datetime
 
 import pytest
 
@@ -112,11 +113,14 @@ def test_comment_and_routing_rules_are_options_of_the_feed(spark, shop):
     assert sorted(tuples(varied, *shown)) == [(1, "note", "HOME", 2), (2, None, "HOME", 2), (3, None, "HOME", 2)]
 
 
-def test_the_feed_can_be_limited_to_chosen_orders(spark, awkward, whole_feed):
-    orders = Counter(values(whole_feed[1], "order_id"))
-    chosen = sorted(orders)[1:3]
-    found = Counter(values(feed.approved_order_lines(spark, awkward, order_ids=chosen), "order_id"))
-    assert found == {order: orders[order] for order in chosen}
+def test_orders_are_sent_again_by_id_or_when_they_have_changed(spark, awkward, whole_feed):
+    rows = whole_feed[1].to_pylist()
+    order_ids = sorted({row["order_id"] for row in rows})[1:3]
+    by_id = [row for row in rows if row["order_id"] in order_ids]
+    changed = [row for row in rows if row["update_date"] and row["update_date"] >= datetime(2018, 3, 20, 12)]
+    for options, expected in (({"order_ids": order_ids}, by_id), ({}, changed)):
+        found = bag(feed.approved_lines_for_orders(spark, awkward, **options))
+        assert 0 < found.total() < len(rows) and found == Counter(tuple(row.values()) for row in expected)
 
 
 def test_every_approved_line_is_either_fed_or_explained(spark, awkward, whole_feed):

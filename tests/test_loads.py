@@ -79,7 +79,7 @@ def test_the_highest_version_wins_in_any_order_of_batches(spark, tmp_path, arriv
     batches = [[(1, 1, "O"), (1, 2, "AO"), (-(2**40), 5, "CL")], [(1, 3, None), (-(2**40), 4, "OO"), (2, 1, "O")]]
     for batch in arrivals:
         changes = frame(spark, "order_id long, version int, order_status string", batches[batch])
-        stored = merge_order_changes(spark, changes, output=tmp_path)
+        stored = merge_order_changes(spark, changes, output=tmp_path, slices=50 + batch)
     assert sorted(tuples(stored)) == [(-(2**40), 5, "CL"), (1, 3, None), (2, 1, "O")]
 
 

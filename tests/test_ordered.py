@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from ordermill.jobs import JOBS
 from ordermill.operators import ordered
-from tests.support import assert_matches_sql, bag, frame, physical_plan
+from ordermill.operators.top import first_rows
+from tests.support import assert_matches_sql, bag, frame, physical_plan, tuples
 
 
 @pytest.fixture(params=[1, 50, 10**15], ids=["all cuts used", "some cuts", "no cuts"])
@@ -56,6 +57,14 @@ def test_with_next_event_equals_a_search_of_all_events(spark, cutting):
     assert bag(found, "key", "at", "next.id") == Counter((*row, next_id(*row)) for row in rows)
 
 
+@pytest.mark.parametrize("count", [0, 1, 300, 5000])
+def test_first_rows_equals_a_sorted_limit(visits, count):
+    timed, order = visits.dropna(subset="minute"), ["minute", "id"]
+    expected = tuples(timed.orderBy(order).limit(count))
+    assert tuples(first_rows(timed, order, count)) == expected
+    assert tuples(first_rows(timed, order, count, keys=timed.select("minute").distinct())) == expected
+
+
 def test_one_huge_group_is_spread_over_the_tasks(spark, monkeypatch, configure):
     monkeypatch.setattr(ordered, "ROWS_PER_STRETCH", 500)
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})

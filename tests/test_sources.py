@@ -14,8 +14,9 @@ from ordermill.sources import scratch
 from ordermill.sources.formats import WRITE_OPTIONS, read_files, write_files
 from ordermill.sources.outbox import Outbox
 from ordermill.sources.paths import StoragePath
+from ordermill.sources.schemas import SCHEMAS
 from ordermill.sources.stored import StoredTable
-from ordermill.sources.tables import InputError, check_tables, read_table
+from ordermill.sources.tables import ERP_TABLES, InputError, check_tables, read_table
 from tests.awkward import TEXTS
 from tests.support import Stopped, assert_matches_sql, bag, files_under, frame, read_rows, stop_at_call, values
 
@@ -43,10 +44,10 @@ def test_csv_keeps_every_short_mix_of_troublesome_characters(spark, tmp_path):
     assert (list(found - Counter(rows))[:5], list(Counter(rows) - found)[:5]) == ([], [])
 
 
-def test_erp_and_web_tables_may_lie_apart(spark, awkward, tables):
-    erp = tables(sales_details=read_rows(awkward, "sales_details"))
-    web = tables(**{name: read_rows(awkward, name) for name in ("web_orders", "cart_items", "products")})
-    job = JOBS["shipping_lineup"]
+@pytest.mark.parametrize("job", [JOBS["shipping_lineup"], JOBS["sales_star_load"]])
+def test_erp_and_web_tables_may_lie_apart(spark, awkward, tables, job):
+    erp = tables(**{name: read_rows(awkward, name) for name in ERP_TABLES})
+    web = tables(**{name: read_rows(awkward, name) for name in SCHEMAS.keys() - ERP_TABLES})
     assert assert_matches_sql(job(spark, Locations(web=web, erp=erp)), job, awkward) > 0
 
 
@@ -56,6 +57,8 @@ def test_tables_may_come_from_the_catalog_or_from_frames(spark, awkward):
     checkouts.write.saveAsTable("shop.sold_orders")
     for source in ("catalog:shop", Locations(tables={"sold_orders": checkouts.withColumn("extra", F.lit(1))})):
         assert_matches_sql(job(spark, source), job, awkward)
+    stream = JOBS["stream_daily_web_order_total"]
+    assert_matches_sql(stream(spark, "catalog:shop"), stream, awkward)
     with pytest.raises(InputError, match="no location is given for sold_orders"):
         job(spark, Locations())
 
@@ -140,3 +143,5 @@ def test_a_plain_reader_sees_only_finished_deliveries(spark, tmp_path):
     assert ids(spark.read.parquet(str(tmp_path))) == [0, 1, 2]
     with pytest.raises(FileExistsError):
         outbox.send(waiting, "run=1")
+    (tmp_path / "put there by hand").mkdir()
+    assert outbox.delivered() == ["run=1"]
