@@ -19,7 +19,8 @@ from ordermill.plans.reconciliation.near_misses import with_corrected_codes
 from ordermill.session import build_session
 from ordermill.sources.formats import WRITE_OPTIONS, ControlTotalError, write_files
 from ordermill.sources.schemas import SCHEMAS
-from ordermill.sources.tables import InputError, Locations, Source, check_tables
+from ordermill.sources.stored import StoredTable
+from ordermill.sources.tables import InputError, Locations, check_tables
 from ordermill.views import TABLE_VIEWS, create_views
 
 
@@ -59,8 +60,8 @@ def build_parser() -> argparse.ArgumentParser:
     inputs = argparse.ArgumentParser(add_help=False)
     inputs.add_argument("--source", required=True, help="folder of the input, or catalog:<database>")
     inputs.add_argument("--erp-source", help="location of the ERP's tables, if they lie elsewhere")
+    inputs.add_argument("--correct-codes", action="store_true", help="overlook case and spaces in known codes")
     results = argparse.ArgumentParser(add_help=False)
-    results.add_argument("--correct-codes", action="store_true", help="overlook case and spaces in known codes")
     results.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print; default: 20")
     results.add_argument("--save", metavar="FOLDER", help="write the result to this new folder instead")
     results.add_argument("--save-format", choices=list(WRITE_OPTIONS), default="parquet")
@@ -72,6 +73,10 @@ def build_parser() -> argparse.ArgumentParser:
     sql.add_argument("statement")
     sql.add_argument("--views", nargs="+", default=TABLE_VIEWS, help="tables and reports; default: all tables")
     sql.add_argument("--bind", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"), help="for :NAME")
+    table = commands.add_parser("table", parents=[results], help="Show, export or tidy up a stored table.")
+    table.add_argument("folder")
+    table.add_argument("--compact", action="store_true", help="gather appended files; stop the table's stream first")
+    table.add_argument("--superseded", action="store_true", help="list the folders that it no longer uses")
     for name, job in JOBS.items():
         description = inspect.getdoc(job)
         command = commands.add_parser(
@@ -86,7 +91,23 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _run(spark: SparkSession, source: Source, options: argparse.Namespace) -> DataFrame | None:
+def _stored_table(spark: SparkSession, options: argparse.Namespace) -> DataFrame | None:
+    table = StoredTable(spark, options.folder)
+    if not table.exists:
+        raise InputError(f"no table is stored in {options.folder}")
+    if options.compact:
+        table.compact()
+    if not options.superseded:
+        return table.read()
+    for folder in table.superseded():
+        print(folder)
+    return None
+
+
+def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame | None:
+    if options.command == "table":
+        return _stored_table(spark, options)
+    source = Locations(options.source, options.erp_source) if options.erp_source else options.source
     if options.command == "check":
         check_tables(spark, source, SCHEMAS)
         print(f"All {len(SCHEMAS)} input tables have their declared columns.")
@@ -105,9 +126,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("ordermill").setLevel(logging.INFO)
-    source = Locations(options.source, options.erp_source) if options.erp_source else options.source
     try:
-        result = _run(build_session(), source, options)
+        result = _run(build_session(), options)
     except (InputError, ControlTotalError) as error:
         print(f"ordermill: {error}", file=sys.stderr)
         return 1

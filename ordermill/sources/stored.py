@@ -17,6 +17,7 @@ from ordermill.sources.paths import StoragePath
 log = logging.getLogger(__name__)
 
 SLICE = "slice"
+APPENDED = "appended-"
 
 
 @dataclass(frozen=True)
@@ -75,7 +76,8 @@ class StoredTable:
         """Read the whole table, or only the files of the named slices."""
         if not self.exists:
             raise FileNotFoundError(f"no table is stored in {self.folder}")
-        chosen = [path for name, path in self._version.slices.items() if slices is None or name in slices]
+        wanted = set(self.slices if slices is None else slices)
+        chosen = [path for name, path in self._version.slices.items() if name in wanted]
         return self._read(chosen, StructType.fromJson(self._version.schema))
 
     def draft(self, rows: DataFrame, slice_by: Column | str = "all") -> Draft:
@@ -98,7 +100,7 @@ class StoredTable:
 
     def publish(self, draft: Draft, drop: Collection[str] = (), progress: dict | None = None) -> StoredTable:
         """In one step, drop the named slices, put the draft's slices in place and record ``progress``."""
-        kept = {name: path for name, path in self._version.slices.items() if name not in drop}
+        kept = {name: self._version.slices[name] for name in sorted(set(self.slices) - set(drop))}
         version = _Version(
             number=self._version.number + 1,
             file_format=self.file_format,
@@ -116,8 +118,8 @@ class StoredTable:
         return self.publish(self.draft(rows, slice_by), drop=self.slices)
 
     def append(self, rows: DataFrame, progress: dict | None = None) -> StoredTable:
-        """Add ``rows`` without reading or rewriting the stored ones. Columns are matched by name."""
-        draft = self.draft(self._conform(rows), f"append-{self._version.number + 1}")
+        """Add ``rows`` as a slice that sorts after those appended before. Columns are matched by name."""
+        draft = self.draft(self._conform(rows), f"{APPENDED}{self._version.number + 1:010d}")
         return self.publish(draft, progress=progress)
 
     def merge(
@@ -136,8 +138,18 @@ class StoredTable:
         merged = combine(self.read(touched), changes).select(changes.columns)
         return self.publish(self.draft(merged, slice_by), drop=touched, progress=progress)
 
+    def compact(self) -> StoredTable:
+        """Gather the many small appended slices into one. The latest stays apart, as a stream may resume on it."""
+        older = [name for name in self.slices if name.startswith(APPENDED)][:-1]
+        return self.publish(self.draft(self.read(older), older[-1]), drop=older) if len(older) > 1 else self
+
     def superseded(self) -> list[str]:
-        """The data folders that this version does not use: those of older versions and stopped jobs."""
+        """The data folders that this version does not use: those of older versions and stopped jobs.
+
+        The files of a job that is still writing are among them, so ask only while none is.
+        """
+        if not self.exists:
+            return []
         used = {path.split("/")[1] for path in self._version.slices.values()}
         data = self.folder / "data"
         return [str(data / name) for name in data.names() if name not in used]

@@ -35,12 +35,13 @@ def _pairs(checkouts_in: DataFrame, orders_in: DataFrame, allowed: timedelta) ->
 
 def _store_batch(batch: DataFrame, batch_id: int, log: StoredTable, matches: StoredTable, allowed: timedelta) -> None:
     """Log a batch, then store the pairs that it completes. After a stop, a finished step is skipped."""
-    name, progress = f"batch-{batch_id}", {"batch": batch_id}
+    progress = {"batch": batch_id}
     if not is_stored(log, batch_id):
-        log.publish(log.draft(batch, name), progress=progress)
+        log.append(batch, progress)
     if is_stored(matches, batch_id):
         return
-    new, earlier_batches = log.read([name]), set(log.slices) - {name}
+    *earlier_batches, this_batch = log.slices
+    new = log.read([this_batch])
     pairs = _pairs(new, new, allowed)
     if earlier_batches:
         first, last = new.agg(F.min("create_date"), F.max("create_date")).first()

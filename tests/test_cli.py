@@ -5,6 +5,7 @@ import pytest
 
 from ordermill.cli import build_parser, main
 from ordermill.jobs import JOBS
+from ordermill.sources.stored import StoredTable
 from ordermill.views import create_views
 from tests.support import assert_matches_sql, tuples, values
 
@@ -83,3 +84,17 @@ def test_codes_can_be_corrected_for_batch_jobs_only(spark, tables, tmp_path, cap
     assert values(spark.read.parquet(str(tmp_path / "out")), "order_status") == ["OO"]
     assert main(["stream_pro_orders", "--source", source, "--correct-codes"]) == 1
     assert "not a stream" in capsys.readouterr().err
+
+
+def test_a_stored_table_can_be_compacted_and_exported(spark, tmp_path, capsys):
+    folder, export = str(tmp_path / "table"), str(tmp_path / "export")
+    assert main(["table", folder]) == 1
+    for batch in range(4):
+        StoredTable(spark, folder).append(spark.range(batch, batch + 1), {"batch": batch})
+    assert main(["table", folder, "--compact", "--superseded"]) == 0
+    assert sorted(values(spark.read.parquet(*capsys.readouterr().out.split()), "id")) == [0, 1, 2]
+    assert main(["table", folder, "--save", export]) == 0
+    assert sorted(values(spark.read.parquet(export), "id")) == [0, 1, 2, 3]
+    table = StoredTable(spark, folder)
+    assert (len(table.slices), table.progress) == (2, {"batch": 3})
+    assert values(table.read(table.slices[-1:]), "id") == [3]
