@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 Moment = datetime | date | str
 
 # The notations in use: 2018-03-01, 2018-3-1 and 3/1/2018, optionally with a time and between # marks.
-_YEAR_FIRST = "([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})"
+_YEAR_FIRST = "(?!0000)([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})"
 _MONTH_FIRST = "([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})"
 _TIME = "(?:[ T]((?:[01][0-9]|2[0-3]):[0-5][0-9](?::[0-5][0-9](?:[.][0-9]{1,6})?)?))?"
 _BETWEEN_MARKS = "^#(.*)#$"

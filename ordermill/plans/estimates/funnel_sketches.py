@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordermill.functions.dates import Moment
 from ordermill.operators.fiscal import FISCAL_MONTH, with_fiscal_periods
 from ordermill.plans.funnel import measures
 from ordermill.sources.scratch import Output, output_folder
@@ -17,15 +18,18 @@ from ordermill.sources.tables import Source, read_table
 
 # A sketch of 2^14 buckets takes at most 16 KB and has a standard error of 0.8%.
 SKETCH_BITS = 14
+SKETCH_KEY = ["measure", "day", *FISCAL_MONTH]
 
 
-def daily_sketches(spark: SparkSession, source: Source) -> DataFrame:
+def daily_sketches(spark: SparkSession, source: Source, since: Moment | None = None) -> DataFrame:
     """One sketch of the leads and one of the designed opportunities per day, with its fiscal month."""
     wanted = {"leads": measures.leads(), "designed": measures.designed()}
+    if since is not None:
+        wanted = {name: measure.since(since) for name, measure in wanted.items()}
     records = measures.contributions(read_table(spark, source, "funnel_facts"), wanted)
     return (
         with_fiscal_periods(records, read_table(spark, source, "fiscal_calendar"), "day")
-        .groupBy("measure", "day", *FISCAL_MONTH)
+        .groupBy(SKETCH_KEY)
         # The sketch would ignore an empty id, but not its hash.
         .agg(F.hll_sketch_agg(F.xxhash64("member"), SKETCH_BITS).alias("sketch"))
     )
@@ -39,7 +43,22 @@ def period_estimates(sketches: DataFrame) -> DataFrame:
     )
 
 
-def approx_funnel_counts(spark: SparkSession, source: Source, *, output: Output = None) -> DataFrame:
-    """Store the daily sketches and estimate leads and designed opportunities per month and year from them."""
+def _united(stored: DataFrame, new: DataFrame) -> DataFrame:
+    return stored.unionByName(new).groupBy(SKETCH_KEY).agg(F.hll_union_agg("sketch").alias("sketch"))
+
+
+def approx_funnel_counts(
+    spark: SparkSession, source: Source, *, since: Moment | None = None, output: Output = None
+) -> DataFrame:
+    """Store the daily sketches and estimate leads and designed opportunities per month and year from them.
+
+    With ``since``, only records from that day on are read and added to the stored sketches. Ids that
+    these have seen already do not count again, so successive runs may overlap to catch late records.
+    """
     table = StoredTable(spark, output_folder(spark, output, "funnel-sketches"))
-    return period_estimates(table.replace(daily_sketches(spark, source)).read())
+    sketches, by_year = daily_sketches(spark, source, since), F.col("fiscal_year")
+    if since is None:
+        table.replace(sketches, by_year)
+    else:
+        table.merge(sketches, by_year, _united)
+    return period_estimates(table.read())

@@ -10,6 +10,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordermill.functions.dates import Moment, to_day
 from ordermill.functions.money import or_zero
 from ordermill.operators.fiscal import MonthToDate, on_days
 
@@ -43,6 +44,9 @@ class Measure:
         days = month.through_business_day if self.by_business_day else month.before_today
         return replace(self, applies=self.applies & on_days(self.dated_by, days))
 
+    def since(self, day: Moment) -> Measure:
+        return replace(self, applies=self.applies & (F.col(self.dated_by) >= to_day(day)))
+
 
 def _of_kind(kind: str) -> Column:
     return F.col("kind") == kind

@@ -109,8 +109,8 @@ def stream_table(spark: SparkSession, source: Source, table: str, files_per_batc
 def check_tables(spark: SparkSession, source: Source, tables: Iterable[str]) -> None:
     """Raise one ``InputError`` that lists every missing table, missing column and wrong type.
 
-    A declared schema turns a missing column into nulls without complaint, so jobs that publish results
-    call this first. It reads metadata only. Extra columns are allowed.
+    A declared schema turns a missing column into nulls without complaint, so call this before a job
+    whose results go to others, as the daily run does. It reads metadata only. Extra columns are allowed.
     """
     problems = [problem for table in tables for problem in _problems(spark, source, table)]
     if problems:

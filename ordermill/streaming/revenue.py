@@ -1,4 +1,4 @@
-"""Web revenue, kept current as checkouts arrive. The state is a row per day or hour, not per checkout."""
+"""Web revenue, kept current as checkouts arrive. What is kept is a row per day or hour, not per checkout."""
 
 from __future__ import annotations
 
@@ -60,7 +60,7 @@ def stream_rolling_order_total(
     every: str | None = None,
 ) -> DataFrame:
     """Keep the checkouts and revenue current for the window of ``hours`` that starts at each full hour."""
-    return StreamRun(spark, output_folder(spark, output, "rolling-totals"), every).merge_into_table(
+    return StreamRun(spark, output_folder(spark, output, "rolling-totals"), every, small_state()).merge_into_table(
         _dated_checkouts(spark, source, files_per_batch).select("create_date", *ALL_TERMS),
         F.year("window_start"),
         adding(["window_start", "window_end"]),

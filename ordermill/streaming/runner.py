@@ -34,7 +34,7 @@ def large_state(spark: SparkSession) -> dict[str, str]:
 
 
 def small_state() -> dict[str, str]:
-    """Settings for state of a row per day, so that a batch does not have to commit thousands of empty stores."""
+    """Settings for a row per day or hour, so that a batch does not run and commit thousands of empty tasks."""
     return {PARTITIONS: str(SMALL_STATE_PARTITIONS)}
 
 

@@ -55,6 +55,17 @@ def test_a_days_sketch_stays_small_and_returning_ids_count_once(spark, tables, t
     assert max(map(len, values(StoredTable(spark, tmp_path).read(), "sketch"))) < 17_000
 
 
+def test_a_later_run_adds_to_the_stored_sketches_and_may_overlap(spark, tables, tmp_path):
+    def contacts(*created: tuple[int, str]) -> str:
+        return tables(funnel_facts=[{"kind": "contact", "contact_id": n, "created_date": day} for n, day in created])
+
+    funnel_sketches.approx_funnel_counts(spark, contacts((1, "2018-01-10"), (2, "2018-02-10")), output=tmp_path)
+    later = contacts((9, "2018-01-10"), (2, "2018-02-10"), (1, "2018-02-10"))
+    estimates = funnel_sketches.approx_funnel_counts(spark, later, since="2018-02-01", output=tmp_path)
+    assert dict(tuples(estimates, "fiscal_month", "estimate")) == {1: 1, 2: 2, None: 2}
+    assert StoredTable(spark, tmp_path).read().count() == 2
+
+
 def test_quantiles(spark, source):
     exact = {(year, kind): totals for year, kind, totals in tuples(duck(source, SORTED_TOTALS))}
     estimates = distributions.approx_order_value_quantiles(spark, source)
