@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.dates import parse_day
 from ordermill.functions.text import normal_code
-from ordermill.sources.formats import ControlTotalError, read_files
+from ordermill.sources.formats import ControlTotalError
+from ordermill.sources.large_csv import ONE_TASK_BYTES, read_csv
 from ordermill.sources.schemas import AMOUNT, LONG, TEXT, record
 from ordermill.sources.scratch import Output, output_folder
 from ordermill.sources.stored import StoredTable
@@ -22,11 +23,12 @@ ORDER_COLUMNS = ["order_id", "create_day", "order_status", "order_total", "comme
 LOADED = "loaded"
 
 
-def judge_records(records: DataFrame) -> DataFrame:
+def with_outcomes(records: DataFrame) -> DataFrame:
     """Type and normalise export records, and add the ``outcome``: malformed, bad_date, no_total or loaded."""
     typed = records.withColumns({
         "raw_day": F.col("create_day"),
-        "create_day": parse_day(F.col("create_day")),
+        # As the last field, the day is left with the carriage return where lines end the Windows way.
+        "create_day": parse_day(F.rtrim("create_day", F.lit("\r"))),
         "order_status": normal_code(F.col("order_status")),
     })
     return typed.withColumn(
@@ -38,25 +40,27 @@ def judge_records(records: DataFrame) -> DataFrame:
     )
 
 
-def load_order_export(spark: SparkSession, export: str | os.PathLike, *, output: Output = None) -> DataFrame:
+def load_order_export(
+    spark: SparkSession, export: str | os.PathLike, *, output: Output = None, one_task_bytes: int = ONE_TASK_BYTES
+) -> DataFrame:
     """Load the export in the folder ``export``, and return every record with its outcome, as stored.
 
     Good records replace the table ``orders`` under ``output``. The others replace ``quarantine``, with
-    their reason and original text. Neither is published unless both add up to the records read. As notes
-    may hold line breaks, a file is read by one task, so a large export should come as many files.
+    their reason and original text. Neither is published unless both add up to the records read. A file
+    of more than ``one_task_bytes`` is spread over many tasks, although its notes may hold line breaks.
     """
     folder = output_folder(spark, output, "order-export")
     orders, quarantine = StoredTable(spark, folder / "orders"), StoredTable(spark, folder / "quarantine")
-    records = read_files(spark, [export], EXPORT_SCHEMA, "csv", columnNameOfCorruptRecord="raw_record")
+    records = read_csv(spark, str(export), EXPORT_SCHEMA, one_task_bytes, columnNameOfCorruptRecord="raw_record")
     # Caching parses the text once, and with all columns, without which Spark overlooks malformed records.
-    judged = judge_records(records).persist()
+    checked = with_outcomes(records).persist()
     try:
         is_loaded = F.col("outcome") == LOADED
-        good = orders.draft(judged.where(is_loaded).select(ORDER_COLUMNS))
-        bad = quarantine.draft(judged.where(~is_loaded))
-        if good.rows + bad.rows != (read := judged.count()):
+        good = orders.draft(checked.where(is_loaded).select(ORDER_COLUMNS))
+        bad = quarantine.draft(checked.where(~is_loaded))
+        if good.rows + bad.rows != (read := checked.count()):
             raise ControlTotalError(f"{read} records were read, but {good.rows} loaded and {bad.rows} set aside")
     finally:
-        judged.unpersist()
+        checked.unpersist()
     set_aside = quarantine.publish(bad).read().select(*ORDER_COLUMNS, "outcome")
     return orders.publish(good).read().withColumn("outcome", F.lit(LOADED)).unionByName(set_aside)

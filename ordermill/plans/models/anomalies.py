@@ -65,7 +65,7 @@ def revenue_anomaly_alerts(
 
     There is one row per day and ``step``: entry compares entered with checkout revenue, booking compares
     booked with entered revenue. ``usual_ratio`` and the usual scatter are quantiles over the preceding
-    ``history_days``, so a day is judged without hindsight and past incidents do not become the norm.
+    ``history_days``, so a day is scored without hindsight and past incidents do not become the norm.
     ``score`` is the day's ``gap`` in units of that scatter, and ``drift_score`` is the same for the last
     seven days together, which shows a leak too small for any single day. ``alert`` is true where either
     passes ``threshold``. The first six weeks only serve as history and have no scores.

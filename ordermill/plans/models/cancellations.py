@@ -17,7 +17,7 @@ CATEGORIES = ["credit_hold", "order_method", "term", "branch", "line_type"]
 def line_cancellation_model(spark: SparkSession, source: Source, *, cutoff: Moment = "2017-10-01") -> DataFrame:
     """Learn from the lines booked before ``cutoff``, and score those booked since.
 
-    A line is judged only by what its earliest row knew at booking: credit hold, order method, payment
+    A line is scored only on what its earliest row knew at booking: credit hold, order method, payment
     term, branch, line type and the wait until the promised date. ``cancelled`` is the outcome so far.
     """
     wait = log_steps(F.datediff("promise_date", "order_date")).alias("wait")

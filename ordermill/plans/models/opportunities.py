@@ -17,7 +17,7 @@ CATEGORIES = ["channel", "creator_name", "designer_owner"]
 def opportunity_win_model(spark: SparkSession, source: Source, *, cutoff: Moment = "2017-10-01") -> DataFrame:
     """Learn from the opportunities created before ``cutoff``, and score those created since.
 
-    An opportunity is judged by its earliest record: channel, budget, creator and owner. Its status and
+    An opportunity is scored on its earliest record: channel, budget, creator and owner. Its status and
     conversions, which would give the outcome away, are not used. ``sold`` is the outcome so far.
     """
     is_record = (F.col("kind") == "opportunity") & F.col("created_date").isNotNull()

@@ -1,0 +1,86 @@
+"""Reading CSV files of any size whose values may hold line breaks.
+
+Spark gives each such file to one task, because it cannot tell from the middle of a file which line breaks
+end a record. Those are the ones with an even number of quotes before them, and that can be worked out
+block by block: count the quotes of each block, and carry the count on to the next.
+"""
+
+from __future__ import annotations
+
+import logging
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from ordermill.sources.formats import READ_OPTIONS, read_files
+from ordermill.sources.scratch import materialize_measured
+
+log = logging.getLogger(__name__)
+
+ONE_TASK_BYTES = 2**30
+BLOCK = ["file", "block"]
+
+
+def read_csv(
+    spark: SparkSession, path: str, schema: StructType, one_task_bytes: int = ONE_TASK_BYTES, **options: str
+) -> DataFrame:
+    """Read CSV files with a header line, splitting them if one is too large for a task. That costs a shuffle."""
+    largest = spark.read.format("binaryFile").load(path).agg(F.max("length")).first()[0] or 0
+    records = _split_into_records(spark, path) if largest > one_task_bytes else None
+    if records is None:
+        return read_files(spark, [path], schema, "csv", **options)
+    parsed = F.from_csv("text", schema.toDDL(), {**READ_OPTIONS["csv"], **options})
+    return records.where(F.col("text") != "").select(F.inline(F.array(parsed)))
+
+
+def _sum_before(value: Column | str, partition: list[str], order: list[str]) -> Column:
+    earlier = Window.partitionBy(partition).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    return F.coalesce(F.sum(value).over(earlier), F.lit(0))
+
+
+def _joined_text(order: list[str]) -> Column:
+    return F.array_join(F.sort_array(F.collect_list(F.struct(*order, "text"))).text, "\n").alias("text")
+
+
+def _split_into_records(spark: SparkSession, path: str) -> DataFrame | None:
+    """The text of every record but the headers, or None if some file's quotes do not pair up."""
+    lines = spark.read.text(path, lineSep="\n").select(
+        F.col("value").alias("text"),
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("line"),
+        F.regexp_count("value", F.lit('"')).alias("quotes"),
+    )
+    blocks, found = materialize_measured(
+        lines.groupBy(BLOCK).agg(F.sum("quotes").alias("quotes")).select(
+            *BLOCK,
+            _sum_before("quotes", ["file"], ["block"]).alias("carried"),
+            (F.sum("quotes").over(Window.partitionBy("file")) % 2 == 1).alias("is_unpaired"),
+        ),
+        unpaired=F.max(F.when(F.col("is_unpaired"), F.col("file"))),
+    )
+    if found["unpaired"]:
+        log.warning("%s has a stray quote, so each file is read by a single task", found["unpaired"])
+        return None
+
+    # The same listing gives the same blocks. Should it ever not, the job must fail rather than lose lines.
+    carried = F.coalesce("carried", F.raise_error("the files were split differently on the second pass"))
+    quotes_so_far = carried + _sum_before("quotes", BLOCK, ["line"]) + F.col("quotes")
+    pieces = (
+        lines.join(blocks, BLOCK, "left")
+        .withColumn("ends", 1 - quotes_so_far % 2)
+        .withColumn("piece", _sum_before("ends", BLOCK, ["line"]))
+        .groupBy(*BLOCK, "piece")
+        .agg(_joined_text(["line"]), F.max("ends").alias("ends"))
+    )
+    # Only a block's first and last piece can be part of a record that reaches into another block.
+    at_edge = (F.col("piece") == 0) | (F.col("ends") == 0)
+    stitched = (
+        pieces.where(at_edge)
+        .withColumn("record", _sum_before("ends", ["file"], ["block", "piece"]))
+        .where(F.col("record") > 0)
+        .groupBy("file", "record")
+        .agg(_joined_text(["block", "piece"]))
+    )
+    return pieces.where(~at_edge).select("text").unionByName(stitched.select("text"))

@@ -49,19 +49,20 @@ def test_a_fact_table_that_lost_rows_is_not_published(spark, tables, tmp_path, m
     assert not StoredTable(spark, tmp_path).exists
 
 
-def test_bad_export_records_go_to_quarantine_with_their_reason(spark, tmp_path):
+@pytest.mark.parametrize("one_task_bytes", [10**6, 0], ids=["whole", "split"])
+def test_bad_export_records_go_to_quarantine_with_their_reason(spark, tmp_path, one_task_bytes):
     # The records are made up for the test, and those from 3 on are broken on purpose.
     (tmp_path / "export.csv").write_text(
         "order_id,order_status,order_total,comments,create_day\n"
         '1, ao ,10.5,"two\nlines, ""quoted"" \\",3/1/2018\n'
-        '2,,0,"",#2018-03-01 00:00:00#\n'
+        '2,,0,"",#2018-03-01 00:00:00#\r\n'
         "3,OO,,,2018-02-30\n"
-        "4,OO,,,2018-3-1\n"
+        '4,OO,,,"2018-3-1"\r\n'
         "5,OO,ten,,2018-03-01\n"
         "6,OO,1,too,many,2018-03-01\n"
         ",OO,1,no id,2018-03-01\n"
     )
-    outcomes = load_order_export(spark, tmp_path / "export.csv", output=tmp_path / "out")
+    outcomes = load_order_export(spark, tmp_path / "export.csv", output=tmp_path / "out", one_task_bytes=one_task_bytes)
     assert dict(tuples(outcomes, "order_id", "outcome")) == {
         1: "loaded", 2: "loaded", 3: "bad_date", 4: "no_total", 5: "malformed", 6: "malformed", None: "malformed",
     }

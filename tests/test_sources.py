@@ -12,9 +12,10 @@ from ordermill import Locations
 from ordermill.jobs import JOBS
 from ordermill.sources import scratch
 from ordermill.sources.formats import WRITE_OPTIONS, read_files, write_files
+from ordermill.sources.large_csv import read_csv
 from ordermill.sources.outbox import Outbox
 from ordermill.sources.paths import StoragePath
-from ordermill.sources.schemas import SCHEMAS
+from ordermill.sources.schemas import LONG, SCHEMAS, TEXT, record
 from ordermill.sources.stored import StoredTable
 from ordermill.sources.tables import ERP_TABLES, InputError, check_tables, read_table
 from tests.awkward import TEXTS
@@ -35,15 +36,32 @@ def test_every_value_survives_every_format(spark, tmp_path, file_format):
     assert bag(read_files(spark, [str(tmp_path / "out")], written.schema, file_format)) == Counter(rows)
 
 
-def test_csv_keeps_every_short_mix_of_troublesome_characters(spark, tmp_path):
+@pytest.mark.parametrize("one_task_bytes", [10**9, 0], ids=["whole", "split"])
+def test_csv_keeps_every_short_mix_of_troublesome_characters(spark, tmp_path, configure, one_task_bytes):
     texts = ["".join(mix) for length in range(5) for mix in itertools.product('a ,"\\\n\r\t\x00#', repeat=length)]
-    rows = [(text, text, text) for text in texts]
+    longer_than_a_block = ["é" * 9000, 'a "line"\n' * 2000, "\n" * 9000]
+    rows = [(text, text, text) for text in [*longer_than_a_block, None, *texts]]
     written = frame(spark, "first string, middle string, last string", rows)
-    write_files(written, str(tmp_path / "out"), "csv")
-    found = bag(read_files(spark, [str(tmp_path / "out")], written.schema, "csv"))
+    write_files(written.repartition(2), str(tmp_path / "out"), "csv")
+    configure({"spark.sql.files.maxPartitionBytes": "4099", "spark.sql.files.openCostInBytes": "0"})
+    found = bag(read_csv(spark, str(tmp_path / "out"), written.schema, one_task_bytes))
     assert (list(found - Counter(rows))[:5], list(Counter(rows) - found)[:5]) == ([], [])
 
 
+def test_one_large_csv_file_is_read_by_many_tasks(spark, tmp_path, configure):
+    (tmp_path / "large.csv").write_text("id,note\n" + "".join(f'{n},"two\nlines"\n' for n in range(3000)))
+    configure({"spark.sql.files.maxPartitionBytes": "1000", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    rows = read_csv(spark, str(tmp_path), record(id=LONG, note=TEXT), one_task_bytes=10_000)
+    per_task = bag(rows.select(F.spark_partition_id()))
+    assert per_task.total() == 3000 and max(per_task.values()) < 1000
+
+
+def test_a_stray_quote_does_not_swallow_the_records_after_it(spark, tmp_path, caplog):
+    (tmp_path / "large.csv").write_text('id,note\n1,a 12" door\n2,plain\n3,plain\n')
+    assert ids(read_csv(spark, str(tmp_path), record(id=LONG, note=TEXT), one_task_bytes=0)) == [1, 2, 3]
+    assert "stray quote" in caplog.text
+
+
 @pytest.mark.parametrize("job", [JOBS["shipping_lineup"], JOBS["sales_star_load"]])
 def test_erp_and_web_tables_may_lie_apart(spark, awkward, tables, job):
     erp = tables(**{name: read_rows(awkward, name) for name in ERP_TABLES})
