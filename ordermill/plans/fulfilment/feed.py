@@ -138,6 +138,19 @@ def _erp_fields() -> dict[str, Column]:
     }
 
 
+def to_feed(spark: SparkSession, source: Source, lines: DataFrame, comments_on_main_lines: bool) -> DataFrame:
+    """Turn ``addressed_lines`` into rows of the ERP's layout, at least one for each."""
+    if comments_on_main_lines:
+        lines = _with_comments_on_main_lines(spark, source, lines)
+    own_segments = F.filter("segments", lambda segment: segment.prodcat == F.col("product_category"))
+    return (
+        _with_production_sequence(spark, source, lines)
+        .select("*", F.inline_outer(own_segments))
+        .withColumns(_erp_fields())
+        .select(FEED_COLUMNS)
+    )
+
+
 def approved_order_lines(
     spark: SparkSession, source: Source, *, comments_on_main_lines: bool = False, route_carriers: bool = False
 ) -> DataFrame:
@@ -150,16 +163,7 @@ def approved_order_lines(
         comments_on_main_lines: leave the build comments off components and freight lines.
         route_carriers: choose carriers by warehouse and service instead of by shipping option.
     """
-    lines = addressed_lines(spark, source, route_carriers)
-    if comments_on_main_lines:
-        lines = _with_comments_on_main_lines(spark, source, lines)
-    own_segments = F.filter("segments", lambda segment: segment.prodcat == F.col("product_category"))
-    return (
-        _with_production_sequence(spark, source, lines)
-        .select("*", F.inline_outer(own_segments))
-        .withColumns(_erp_fields())
-        .select(FEED_COLUMNS)
-    )
+    return to_feed(spark, source, addressed_lines(spark, source, route_carriers), comments_on_main_lines)
 
 
 def approved_lines_for_orders(

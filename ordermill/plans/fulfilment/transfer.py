@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from ordermill.functions.money import TOTAL
 from ordermill.operators.top import first_rows
-from ordermill.plans.fulfilment.feed import addressed_lines, approved_order_lines
+from ordermill.plans.fulfilment.feed import addressed_lines, approved_order_lines, to_feed
 from ordermill.sources.formats import ControlTotalError
 from ordermill.sources.outbox import Outbox
 from ordermill.sources.scratch import Output, output_folder
@@ -33,10 +33,8 @@ def approved_order_batch(
 
     The cut is by rows, so it may fall inside the batch's last order.
     """
-    feed = approved_order_lines(
-        spark, source, comments_on_main_lines=comments_on_main_lines, route_carriers=route_carriers
-    )
-    batch = first_rows(feed, BATCH_ORDER, batch_size, keys=addressed_lines(spark, source, route_carriers))
+    lines = addressed_lines(spark, source, route_carriers)
+    batch = first_rows(to_feed(spark, source, lines, comments_on_main_lines), BATCH_ORDER, batch_size, keys=lines)
     table = StoredTable(spark, output_folder(spark, output, "approved-batch"), file_format)
     return table.replace(batch).read().select(BATCH_ORDER).orderBy(BATCH_ORDER).limit(batch_size)
 

@@ -27,7 +27,8 @@ def revenue_by_stage(spark: SparkSession, source: Source) -> DataFrame:
     """Per day, the revenue at ``checkout``, as ``entered`` in the web shop and as ``booked`` in the ERP.
 
     An order counts at every stage on the day of its checkout, or of its entry if it has none, so the
-    delays between the systems do not show up as differences. ERP lines that are sent twice count once.
+    delays between the systems do not show up as differences. ERP lines that are sent twice count once,
+    and a line that was cancelled later still counts as booked.
     """
     checkouts = read_table(spark, source, "sold_orders").select(
         "sold_order_id", order_day(), checkout_total(null_as_zero=True).alias("checkout")
