@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.functions.codes import APPROVED, DELETED
+from ordermill.operators.joins import skew_join
 from ordermill.sources.tables import Source, read_codes, read_table
 
 
@@ -70,8 +71,9 @@ def _buyers(spark: SparkSession, source: Source) -> DataFrame:
             own_else_lowest.alias("default_ship_to"), _flag("has_customer"),
         )
         .join(branches, "branch_number", "left")
-        .join(sites.distinct(), "customer_number", "left")
     )
+    # A plain join would leave the customers in place, and the logins of a hot customer could not be split.
+    customers = skew_join(customers, sites.distinct(), "customer_number", "left")
     users = read_table(spark, source, "site_users").select("*", _flag("has_user"))
     return users.join(customers, "customer_number", "left")
 

@@ -27,6 +27,33 @@ STEPWISE = {
 }
 REPORTS = [name for name, job in JOBS.items() if "output" not in parameters(job) and name not in STEPWISE]
 
+# Joins that cannot be split and need not be: on both sides a key has one row, or one per day, accessory or employee.
+EVEN_JOINS = {
+    "accessories_scorecard": {"customer_number"},
+    "accessory_affinity": {"model_number"},
+    "channel_funnel": {"member"},
+    "dropped_line_orders": {"order_number"},
+    "mtd_funnel_history": {"fiscal_date"},
+    "revenue_anomaly_alerts": {"order_id"},
+    "revenue_gap_by_cause": {"sold_order_id"},
+    "shipping_lineup": {"order_id", "order_number"},
+    "style_launch_weekly": {"fiscal_date"},
+    "visible_order_totals": {"account_manager", "customer_number"},
+}
+
+
+def unsplittable_join_keys(node) -> set[str]:
+    """The keys of the shuffled joins in a physical plan of which a side has no shuffle of its own."""
+    kind, listed = node.nodeName(), node.children()
+    if kind == "AdaptiveSparkPlan":
+        return unsplittable_join_keys(node.executedPlan())
+    children = [listed.apply(index) for index in range(listed.size())]
+    keys = set().union(*map(unsplittable_join_keys, children))
+    if kind == "SortMergeJoin":
+        if not all(side.nodeName() == "Sort" and side.child().nodeName() == "Exchange" for side in children):
+            keys.add(node.leftKeys().head().references().head().name())
+    return keys
+
 
 def scans(rows, table: str) -> list[str]:
     return [line for line in physical_plan(rows).splitlines() if "FileScan" in line and f"/{table}.parquet" in line]
@@ -38,9 +65,11 @@ def whole_plans(configure):
 
 
 @pytest.mark.parametrize("name", REPORTS)
-def test_reports_use_only_equi_joins_and_no_python(spark, awkward, configure, name):
+def test_reports_use_only_splittable_equi_joins_and_no_python(spark, awkward, configure, name):
     configure(NO_BROADCASTS)
-    assert not re.search("Cartesian|NestedLoop|Python|InPandas|InArrow", physical_plan(JOBS[name](spark, awkward)))
+    report = JOBS[name](spark, awkward)
+    assert not re.search("Cartesian|NestedLoop|Python|InPandas|InArrow", physical_plan(report))
+    assert unsplittable_join_keys(report._jdf.queryExecution().executedPlan()) == EVEN_JOINS.get(name, set())
 
 
 @pytest.mark.parametrize(
