@@ -1,4 +1,4 @@
-"""The spread of checkout values and the most common items, each in one pass and without sorting."""
+"""The spread of checkout values and the most common items, from sketches instead of sorting or counting all."""
 
 from __future__ import annotations
 
@@ -9,10 +9,15 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.money import checkout_total
 from ordermill.operators.fiscal import with_fiscal_periods
+from ordermill.operators.joins import skew_join
+from ordermill.sources.scratch import materialize_measured
 from ordermill.sources.tables import Source, read_table
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
+# Spark's quantile sketch holds doubles. From this amount on they lose digits, which a second pass restores.
+EXACT_AS_DOUBLE = 10**11
+
 # A frequent-items sketch with m counters miscounts by at most 3.5 / m of all rows.
 SKETCH_ERROR_FACTOR = 3.5
 MERGE_GROUPS = 512
@@ -21,20 +26,30 @@ MERGE_GROUPS = 512
 def approx_order_value_quantiles(spark: SparkSession, source: Source, *, rank_error: float = 0.001) -> DataFrame:
     """Typical and extreme checkout totals per fiscal year and customer type.
 
-    Each quantile is the total of an actual checkout (to 15 digits) whose rank is off by at most
-    ``rank_error`` of the group. Checkouts with a null amount have no total and are left out.
+    Each quantile is the total of an actual checkout whose rank is off by at most ``rank_error`` of the
+    group. Checkouts with a null amount have no total and are left out.
     """
     checkouts = read_table(spark, source, "sold_orders").select(
         "customer_number", "create_date", checkout_total().alias("total")
     )
-    quantiles = F.percentile_approx("total", list(QUANTILES.values()), math.ceil(1 / rank_error))
-    return (
+    totals = (
         with_fiscal_periods(checkouts, read_table(spark, source, "fiscal_calendar"), "create_date")
         .where(F.col("total").isNotNull())
         .join(read_table(spark, source, "customer_accounts"), "customer_number", "left")
-        .groupBy("fiscal_year", "customer_type")
-        .agg(F.count("*").alias("checkouts"), *[quantiles[i].alias(name) for i, name in enumerate(QUANTILES)])
+        .select(F.struct("fiscal_year", "customer_type").alias("group"), "total")
+    )
+    quantiles = F.percentile_approx("total", list(QUANTILES.values()), math.ceil(1 / rank_error))
+    summary, seen = materialize_measured(
+        totals.groupBy("group").agg(
+            F.count("*").alias("checkouts"), *[quantiles[index].alias(name) for index, name in enumerate(QUANTILES)]
+        ),
+        largest=F.max(F.greatest(*map(F.abs, QUANTILES))),
     )
+    if (seen["largest"] or 0) >= EXACT_AS_DOUBLE:
+        total = F.col("total")
+        actual = [F.min(F.when(total.cast("double") == F.col(name), total)).alias(name) for name in QUANTILES]
+        summary = skew_join(totals, summary, "group").groupBy("group", "checkouts").agg(*actual)
+    return summary.select("group.*", "checkouts", *QUANTILES)
 
 
 def approx_frequent_items(

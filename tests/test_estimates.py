@@ -2,9 +2,11 @@
 
 from bisect import bisect_left, bisect_right
 from collections import Counter
+from decimal import Decimal
 
 import pytest
 
+from ordermill.functions.money import ALL_TERMS
 from ordermill.plans.estimates import distributions, funnel_sketches
 from ordermill.sources.stored import StoredTable
 from tests.support import duck, tuples, values
@@ -80,6 +82,14 @@ def test_quantiles(spark, source):
             assert bisect_right(totals, value) >= (share - 0.005) * count - 1
 
 
+def test_a_quantile_keeps_all_digits_of_a_huge_total(spark, tables):
+    prices = [Decimal("0.0001"), Decimal("19.99"), Decimal("987654321098765.4321")]
+    usual = {**dict.fromkeys(ALL_TERMS, 0), "create_date": "2018-03-01"}
+    source = tables(sold_orders=[{**usual, "sold_order_id": n, "total_price": price} for n, price in enumerate(prices)])
+    found = distributions.approx_order_value_quantiles(spark, source)
+    assert tuples(found) == [(2018, None, 3, prices[1], prices[2], prices[2])]
+
+
 def assert_frequent_items(spark, source: str) -> set[str]:
     exact = Counter(values(duck(source, "SELECT item FROM sales_details WHERE item IS NOT NULL"), "item"))
     found, lines = tuples(distributions.approx_frequent_items(spark, source)), exact.total()

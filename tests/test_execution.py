@@ -22,8 +22,8 @@ EAGER_SPLITTING = {
 
 # These jobs run their main steps before they return, so their final plans show little.
 STEPWISE = {
-    "category_sales_rollup", "category_tree", "daily_revenue_forecast", "line_cancellation_model",
-    "opportunity_win_model", "replacement_order_chains", "sample_households",
+    "approx_order_value_quantiles", "category_sales_rollup", "category_tree", "daily_revenue_forecast",
+    "line_cancellation_model", "opportunity_win_model", "replacement_order_chains", "sample_households",
 }
 REPORTS = [name for name, job in JOBS.items() if "output" not in parameters(job) and name not in STEPWISE]
 
