@@ -35,6 +35,11 @@ class StoragePath:
     def _files(self):
         return self._path.getFileSystem(self._spark._jsparkSession.sessionState().newHadoopConf())
 
+    @property
+    def qualified(self) -> str:
+        """The absolute path with its file system, which means the same on every machine."""
+        return self._files.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
@@ -63,11 +68,14 @@ class StoragePath:
             stream.close()
 
     def create_json(self, content: dict) -> None:
+        self.create(json.dumps(content, indent=1).encode())
+
+    def create(self, content: bytes) -> None:
         """Create a small file that appears whole or not at all."""
         draft = StoragePath(self._spark, self._text.rpartition("/")[0]) / f"_draft-{uuid.uuid4().hex}"
         stream = self._files.create(draft._path, False)
         try:
-            stream.write(json.dumps(content, indent=1).encode())
+            stream.write(content)
         finally:
             stream.close()
         draft.move_to(self)
