@@ -9,7 +9,8 @@ Every report is a function of a Spark session and a source, and returns a DataFr
 """
 
 from ordermill.session import build_session
+from ordermill.sources.export import Export
 from ordermill.sources.stored import StoredTable
 from ordermill.sources.tables import Locations
 
-__all__ = ["Locations", "StoredTable", "build_session"]
+__all__ = ["Export", "Locations", "StoredTable", "build_session"]

@@ -12,8 +12,8 @@ from ordermill.functions.dates import Moment, to_day
 from ordermill.operators.fiscal import months_to_date, this_and_last_year
 from ordermill.plans.funnel import measures
 from ordermill.plans.funnel.measures import MIN_SALE, Measure
-from ordermill.sources.scratch import Output, output_folder
-from ordermill.sources.stored import StoredTable
+from ordermill.sources.export import Export
+from ordermill.sources.scratch import Output
 from ordermill.sources.tables import Source, read_codes, read_table
 
 
@@ -96,6 +96,5 @@ def funnel_sheet(spark: SparkSession, source: Source, *, today: Moment = TODAY)
 def mtd_funnel_report(
     spark: SparkSession, source: Source, *, today: Moment = TODAY, output: Output = None, file_format: str = "parquet"
 ) -> DataFrame:
-    """Store and return the daily funnel sheet, from sessions to sold opportunities, this year and last year."""
-    table = StoredTable(spark, output_folder(spark, output, "funnel-sheet"), file_format)
-    return table.replace(funnel_sheet(spark, source, today=today)).read()
+    """Export and return the daily funnel sheet, from sessions to sold opportunities, this year and last year."""
+    return Export(spark, output, "funnel-sheet").replace(funnel_sheet(spark, source, today=today), file_format)

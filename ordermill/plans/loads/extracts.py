@@ -1,4 +1,4 @@
-"""Plain extracts for other teams. Each is stored, replaces the last one, and is returned as read back."""
+"""Plain extracts for other teams. Each replaces the last one in ``<output>/current``, and is returned as read back."""
 
 from __future__ import annotations
 
@@ -6,14 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.plans.checkouts.listings import HEADER_COLUMNS
-from ordermill.sources.scratch import Output, output_folder
-from ordermill.sources.stored import StoredTable
+from ordermill.sources.export import Export
+from ordermill.sources.scratch import Output
 from ordermill.sources.tables import Source, read_table
 
 
 def _export(rows: DataFrame, output: Output, file_format: str) -> DataFrame:
-    spark = rows.sparkSession
-    return StoredTable(spark, output_folder(spark, output, "extract"), file_format).replace(rows).read()
+    return Export(rows.sparkSession, output, "extract").replace(rows, file_format)
 
 
 def order_extract(

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from ordermill.defaults import NOW
 from ordermill.functions.dates import Moment, days_before, moment
-from ordermill.sources.scratch import Output, output_folder
-from ordermill.sources.stored import StoredTable
+from ordermill.sources.export import Export
+from ordermill.sources.scratch import Output
 from ordermill.sources.tables import Source, read_table
 
 FEED_START = "2018-02-16"
@@ -19,6 +19,12 @@ OLDEST_FIRST = ["header_create_date", "order_id"]
 ADDRESS_FIELDS = ["first_name", "last_name", "address", "apt_suite", "city", "state", "zip"]
 
 
+def samples_created(spark: SparkSession, source: Source, since: Moment, before: Moment) -> DataFrame:
+    """The sample orders created from ``since`` until just ``before``."""
+    created = F.col("create_date")
+    return read_table(spark, source, "sample_orders").where((created >= moment(since)) & (created < moment(before)))
+
+
 def sample_lines(
     spark: SparkSession, source: Source, since: Moment, before: Moment, excluded_prefix: str | None = None
 ) -> DataFrame:
@@ -26,10 +32,8 @@ def sample_lines(
 
     The order's totals repeat on each of its lines, and still include any lines that are left out.
     """
-    created = F.col("create_date")
     lines = (
-        read_table(spark, source, "sample_orders")
-        .where((created >= moment(since)) & (created < moment(before)))
+        samples_created(spark, source, since, before)
         .withColumn("line", F.explode("details"))
         .where(F.col("line").isNotNull())
     )
@@ -41,7 +45,7 @@ def sample_lines(
         "line.id", "order_id", "line.line_number", "line.sku",
         unknown.alias("style"), unknown.alias("finish"),
         "line.part_category", "line.quantity", "line.price", "line.create_date",
-        created.alias("header_create_date"), "update_date", F.col("order_id").alias("header_order_id"),
+        F.col("create_date").alias("header_create_date"), "update_date", F.col("order_id").alias("header_order_id"),
         "email", "phone", "alt_phone",
         *[f"{address}_{name}" for address in ("bill", "ship") for name in ADDRESS_FIELDS],
         "total_price", "tax", "freight_cost", "discount_total",
@@ -71,13 +75,12 @@ def sample_order_feed(
     output: Output = None,
     file_format: str = "parquet",
 ) -> DataFrame:
-    """Store the due sample lines with contact, billing, shipping and totals, and return them as stored.
+    """Export the due sample lines with contact, billing, shipping and totals, and return them as read back.
 
     ``excluded_prefix`` leaves out one family of SKUs, and with it the lines that have no SKU.
     """
     feed = due_sample_lines(spark, source, since=since, now=now, excluded_prefix=excluded_prefix)
-    table = StoredTable(spark, output_folder(spark, output, "sample-feed"), file_format)
-    return table.replace(feed).read().orderBy(OLDEST_FIRST)
+    return Export(spark, output, "sample-feed").replace(feed, file_format).orderBy(OLDEST_FIRST)
 
 
 def sample_feed_excluding_skus(

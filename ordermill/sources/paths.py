@@ -54,9 +54,10 @@ class StoragePath:
         return sorted(name for name in entries if not name.startswith(("_", ".")))
 
     def move_to(self, target: StoragePath) -> None:
-        """Rename this path. An existing target is never replaced."""
+        """Rename this path, making the target's folder if need be. An existing target is never replaced."""
         if target.exists():
             raise FileExistsError(f"{target} already exists; is another run writing there?")
+        self._files.mkdirs(target._path.getParent())
         if not self._files.rename(self._path, target._path):
             raise OSError(f"could not move {self} to {target}")
 
