@@ -10,15 +10,12 @@ from pyspark.sql import functions as F
 from ordermill.functions.dates import parse_day
 from ordermill.functions.text import normal_code
 from ordermill.sources.formats import ControlTotalError
-from ordermill.sources.large_csv import ONE_TASK_BYTES, read_csv
+from ordermill.sources.line_csv import RAW_RECORD, count_records, read_line_csv
 from ordermill.sources.schemas import AMOUNT, LONG, TEXT, record
 from ordermill.sources.scratch import Output, output_folder
 from ordermill.sources.stored import StoredTable
 
-# The export is CSV with a header line. raw_record is filled only for records that do not fit the schema.
-EXPORT_SCHEMA = record(
-    order_id=LONG, order_status=TEXT, order_total=AMOUNT, comments=TEXT, create_day=TEXT, raw_record=TEXT
-)
+EXPORT_SCHEMA = record(order_id=LONG, order_status=TEXT, order_total=AMOUNT, comments=TEXT, create_day=TEXT)
 ORDER_COLUMNS = ["order_id", "create_day", "order_status", "order_total", "comments"]
 LOADED = "loaded"
 
@@ -27,40 +24,37 @@ def with_outcomes(records: DataFrame) -> DataFrame:
     """Type and normalise export records, and add the ``outcome``: malformed, bad_date, no_total or loaded."""
     typed = records.withColumns({
         "raw_day": F.col("create_day"),
-        # As the last field, the day is left with the carriage return where lines end the Windows way.
-        "create_day": parse_day(F.rtrim("create_day", F.lit("\r"))),
+        "create_day": parse_day(F.col("create_day")),
         "order_status": normal_code(F.col("order_status")),
     })
     return typed.withColumn(
         "outcome",
-        F.when(F.col("raw_record").isNotNull() | F.col("order_id").isNull(), "malformed")
+        F.when(F.col(RAW_RECORD).isNotNull() | F.col("order_id").isNull(), "malformed")
         .when(F.col("create_day").isNull(), "bad_date")
         .when(F.col("order_total").isNull(), "no_total")
         .otherwise(LOADED),
     )
 
 
-def load_order_export(
-    spark: SparkSession, export: str | os.PathLike, *, output: Output = None, one_task_bytes: int = ONE_TASK_BYTES
-) -> DataFrame:
+def load_order_export(spark: SparkSession, export: str | os.PathLike, *, output: Output = None) -> DataFrame:
     """Load the export in the folder ``export``, and return every record with its outcome, as stored.
 
-    Good records replace the table ``orders`` under ``output``. The others replace ``quarantine``, with
-    their reason and original text. Neither is published unless both add up to the records read. A file
-    of more than ``one_task_bytes`` is spread over many tasks, although its notes may hold line breaks.
+    The files are CSV with one record per line, as ``sources.line_csv`` describes. Good records replace the
+    table ``orders`` under ``output``. The others replace ``quarantine``, with their reason and original text.
+    Neither is published unless both add up to the export's lines, which are counted separately.
     """
     folder = output_folder(spark, output, "order-export")
     orders, quarantine = StoredTable(spark, folder / "orders"), StoredTable(spark, folder / "quarantine")
-    records = read_csv(spark, str(export), EXPORT_SCHEMA, one_task_bytes, columnNameOfCorruptRecord="raw_record")
+    records = read_line_csv(spark, str(export), EXPORT_SCHEMA)
     # Caching parses the text once, and with all columns, without which Spark overlooks malformed records.
     checked = with_outcomes(records).persist()
     try:
         is_loaded = F.col("outcome") == LOADED
         good = orders.draft(checked.where(is_loaded).select(ORDER_COLUMNS))
         bad = quarantine.draft(checked.where(~is_loaded))
-        if good.rows + bad.rows != (read := checked.count()):
-            raise ControlTotalError(f"{read} records were read, but {good.rows} loaded and {bad.rows} set aside")
     finally:
         checked.unpersist()
+    if good.rows + bad.rows != (lines := count_records(spark, str(export), EXPORT_SCHEMA.names)):
+        raise ControlTotalError(f"{export} has {lines} records, but {good.rows} were loaded and {bad.rows} set aside")
     set_aside = quarantine.publish(bad).read().select(*ORDER_COLUMNS, "outcome")
     return orders.publish(good).read().withColumn("outcome", F.lit(LOADED)).unionByName(set_aside)

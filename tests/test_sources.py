@@ -5,14 +5,16 @@ from decimal import Decimal
 from pathlib import Path
 from types import SimpleNamespace
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
 from ordermill import Locations
 from ordermill.jobs import JOBS
 from ordermill.sources import scratch
+from ordermill.sources.export import Export
 from ordermill.sources.formats import WRITE_OPTIONS, read_files, write_files
-from ordermill.sources.large_csv import read_csv
+from ordermill.sources.line_csv import count_records, read_line_csv, write_line_csv
 from ordermill.sources.outbox import Outbox
 from ordermill.sources.paths import StoragePath
 from ordermill.sources.schemas import LONG, SCHEMAS, TEXT, record
@@ -36,30 +38,59 @@ def test_every_value_survives_every_format(spark, tmp_path, file_format):
     assert bag(read_files(spark, [str(tmp_path / "out")], written.schema, file_format)) == Counter(rows)
 
 
-@pytest.mark.parametrize("one_task_bytes", [10**9, 0], ids=["whole", "split"])
-def test_csv_keeps_every_short_mix_of_troublesome_characters(spark, tmp_path, configure, one_task_bytes):
-    texts = ["".join(mix) for length in range(5) for mix in itertools.product('a ,"\\\n\r\t\x00#', repeat=length)]
+def test_csv_keeps_every_short_mix_of_troublesome_characters(spark, tmp_path, configure):
+    texts = ["".join(mix) for length in range(5) for mix in itertools.product('n ,"\\\n\r\t\x00#', repeat=length)]
     longer_than_a_block = ["é" * 9000, 'a "line"\n' * 2000, "\n" * 9000]
     rows = [(text, text, text) for text in [*longer_than_a_block, None, *texts]]
     written = frame(spark, "first string, middle string, last string", rows)
-    write_files(written.repartition(2), str(tmp_path / "out"), "csv")
+    plain, by_line = tmp_path / "plain", tmp_path / "by_line"
+    write_files(written.repartition(2), str(plain), "csv")
+    write_line_csv(written.repartition(2), str(by_line))
+    assert count_records(spark, str(by_line), written.columns) == len(rows)
     configure({"spark.sql.files.maxPartitionBytes": "4099", "spark.sql.files.openCostInBytes": "0"})
-    found = bag(read_csv(spark, str(tmp_path / "out"), written.schema, one_task_bytes))
-    assert (list(found - Counter(rows))[:5], list(Counter(rows) - found)[:5]) == ([], [])
+    for read in (read_files(spark, [plain], written.schema, "csv"), read_line_csv(spark, str(by_line), written.schema)):
+        found = bag(read, *written.columns)
+        assert (list(found - Counter(rows))[:5], list(Counter(rows) - found)[:5]) == ([], [])
 
 
 def test_one_large_csv_file_is_read_by_many_tasks(spark, tmp_path, configure):
-    (tmp_path / "large.csv").write_text("id,note\n" + "".join(f'{n},"two\nlines"\n' for n in range(3000)))
-    configure({"spark.sql.files.maxPartitionBytes": "1000", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    rows = read_csv(spark, str(tmp_path), record(id=LONG, note=TEXT), one_task_bytes=10_000)
-    per_task = bag(rows.select(F.spark_partition_id()))
-    assert per_task.total() == 3000 and max(per_task.values()) < 1000
-
-
-def test_a_stray_quote_does_not_swallow_the_records_after_it(spark, tmp_path, caplog):
-    (tmp_path / "large.csv").write_text('id,note\n1,a 12" door\n2,plain\n3,plain\n')
-    assert ids(read_csv(spark, str(tmp_path), record(id=LONG, note=TEXT), one_task_bytes=0)) == [1, 2, 3]
-    assert "stray quote" in caplog.text
+    (tmp_path / "large.csv").write_text("id,note\n" + "".join(f'{n},two\\nlines 12"\n' for n in range(3000)))
+    configure({"spark.sql.files.maxPartitionBytes": "4000"})
+    rows = read_line_csv(spark, str(tmp_path), record(id=LONG, note=TEXT))
+    per_task = bag(rows.where(F.col("note") == 'two\nlines 12"').select(F.spark_partition_id()))
+    assert per_task.total() == 3000 and max(per_task.values()) < 300
+
+
+def test_a_plain_reader_finds_exactly_the_last_finished_export(spark, tmp_path, monkeypatch):
+    def plainly_read() -> list[int]:
+        by_duckdb = duckdb.read_parquet(f"{tmp_path}/current/*.parquet").to_arrow_table()
+        assert ids(by_duckdb) == ids(spark.read.parquet(f"{tmp_path}/current"))
+        return ids(by_duckdb)
+
+    (tmp_path / "notes.txt").write_text("not part of the export")
+    Export(spark, tmp_path).replace(spark.range(3))
+    assert ids(Export(spark, tmp_path).replace(spark.range(5, 7))) == plainly_read() == [5, 6]
+    for rename in (1, 2, 3):
+        stop_at_call(monkeypatch, StoragePath, "move_to", rename)
+        with pytest.raises(Stopped):
+            Export(spark, tmp_path).replace(spark.range(9))
+        assert plainly_read() == [5, 6]
+    assert (tmp_path / "notes.txt").read_text() == "not part of the export"
+
+
+def test_an_export_that_was_killed_between_its_renames_is_restored(spark, tmp_path, monkeypatch):
+    Export(spark, tmp_path).replace(spark.range(3))
+    with monkeypatch.context() as killed, pytest.raises(Stopped):
+        killed.setattr(Export, "_restore", lambda export: None)
+        stop_at_call(killed, StoragePath, "move_to", 3)
+        Export(spark, tmp_path).replace(spark.range(9))
+    assert ids(Export(spark, tmp_path).read()) == [0, 1, 2]
+
+
+def test_an_export_does_not_replace_a_folder_that_is_not_its_own(spark, tmp_path):
+    (tmp_path / "current").mkdir()
+    with pytest.raises(FileExistsError, match="not an export"):
+        Export(spark, tmp_path).replace(spark.range(3))
 
 
 @pytest.mark.parametrize("job", [JOBS["shipping_lineup"], JOBS["sales_star_load"]])
