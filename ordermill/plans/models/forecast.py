@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import date, timedelta
 
 from pyspark.ml.functions import array_to_vector
@@ -15,14 +16,10 @@ from ordermill.plans.checkouts.revenue import checkouts_since, order_day
 from ordermill.sources.scratch import materialize_measured
 from ordermill.sources.tables import Source
 
-# The shop's sales peak on the 20th to 22nd of every third month.
-PEAK_MONTHS = (3, 6, 9, 12)
-PEAK_DAYS = (20, 21, 22)
 
-
-def _features(day: Column, origin: date) -> Column:
+def _features(day: Column, origin: date, peak_months: Collection[int], peak_days: Collection[int]) -> Column:
     years = F.datediff(day, F.lit(origin)) / 365
-    is_peak = F.month(day).isin(*PEAK_MONTHS) & F.dayofmonth(day).isin(*PEAK_DAYS)
+    is_peak = F.month(day).isin(list(peak_months)) & F.dayofmonth(day).isin(list(peak_days))
     weekdays = [F.weekday(day) == weekday for weekday in range(1, 7)]
     return array_to_vector(F.array(*[feature.cast("double") for feature in (years, is_peak, *weekdays)]))
 
@@ -34,12 +31,16 @@ def daily_revenue_forecast(
     learn_since: Moment = "2015-10-01",
     first_day: Moment = "2018-02-15",
     days: int = 28,
+    peak_months: Collection[int] = (3, 6, 9, 12),
+    peak_days: Collection[int] = (20, 21, 22),
 ) -> DataFrame:
     """Forecast revenue for ``days`` days from ``first_day``, from the checkouts before that day only.
 
     Revenue is the number of checkouts times their value. The number is steady and follows growth, the
     weekday and the sales peaks, which a Poisson regression learns. The value is at the mercy of single
     large orders, so it is taken as the median over past days of a day's mean checkout.
+
+    The shop's promotions run on the ``peak_days`` of the ``peak_months``. How much they add is learned.
     """
     start, origin = to_day(learn_since), to_day(first_day)
     end = origin + timedelta(days=days)
@@ -62,7 +63,7 @@ def daily_revenue_forecast(
         value=F.percentile(F.when(is_past, mean_checkout), 0.5, F.col("checkouts")),
         checkouts=F.sum(F.when(is_past, F.col("checkouts"))),
     )
-    series = series.withColumn("features", _features(F.col("order_day"), origin))
+    series = series.withColumn("features", _features(F.col("order_day"), origin, peak_months, peak_days))
     future, forecast = series.where(~is_past), F.lit(0.0)
     if (learned["value"] or 0) > 0:
         # The penalty keeps a handful of checkouts from being read as steep growth, and fades with more.

@@ -1,21 +1,22 @@
-"""A logistic model that turns a few traits of a case into a probability."""
+"""A logistic model that turns a few traits of a case into a probability.
+
+Every value of every category has its own effect on the log-odds. The effects are tables that are joined to the
+cases, so there may be any number of values.
+"""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.sources.scratch import materialize_measured
-
-# The most common category values get a coefficient each. Rarer and unseen ones count as average.
-MAX_VALUES = 1000
+from ordermill.sources.scratch import materialize, materialize_measured
 
-# How strongly each coefficient is drawn towards 0. The pull is the same for any amount of data, so it
+# How strongly each effect is drawn towards 0. The pull is the same for any amount of data, so it
 # holds back values that are seen a few times and hardly touches common ones.
 SHRINKAGE = 4.0
 
@@ -25,13 +26,30 @@ def log_steps(amount: Column) -> Column:
     return F.rint(F.log1p(F.abs(amount.cast("double"))) * 4) / 4
 
 
-def _values(categories: Sequence[str]) -> Column:
-    """A case's category values, each tagged with its column. Null is a value like any other."""
-    return F.array(*[F.concat_ws("=", F.lit(column), F.col(column).cast("string")) for column in categories])
+def _weighted_mean(value: Column) -> Column:
+    return F.sum(value * F.col("cases")) / F.sum(F.when(value.isNotNull(), F.col("cases")))
+
+
+def _log_odds(rate: Column) -> Column:
+    return F.log(rate / (1 - rate))
 
 
-def _weighted_mean(column: str) -> Column:
-    return F.sum(F.col(column) * F.col("cases")) / F.sum(F.when(F.col(column).isNotNull(), F.col("cases")))
+def _effects(counted: DataFrame, category: str, label: str) -> DataFrame:
+    """Per value, how far its smoothed rate lies from the rate that ``_log_odds`` predicts for its cases."""
+    observed, expected = _weighted_mean(F.col(label)), _weighted_mean(1 / (1 + F.exp(-F.col("_log_odds"))))
+    evidence = F.sum("cases") * expected * (1 - expected)
+    smoothed = expected + (observed - expected) * evidence / (evidence + SHRINKAGE)
+    effect = _log_odds(smoothed) - _log_odds(expected)
+    return counted.groupBy(F.col(category).alias("_value")).agg(effect.alias("_effect"))
+
+
+def _with_effect(rows: DataFrame, category: str, effects: DataFrame) -> DataFrame:
+    """Add a category's effects to ``_log_odds``. Null is a value like any other, and an unseen one has none."""
+    return (
+        rows.join(effects, F.col(category).eqNullSafe(F.col("_value")), "left")
+        .withColumn("_log_odds", F.col("_log_odds") + F.coalesce("_effect", F.lit(0.0)))
+        .drop("_value", "_effect")
+    )
 
 
 def with_probability(
@@ -44,41 +62,32 @@ def with_probability(
 ) -> DataFrame:
     """Learn the 0/1 ``label`` from ``history``, and add its probability to ``cases`` as ``name``.
 
+    Each category explains what those before it have left, and a regression on the ``numbers`` comes last.
     The history is first counted per combination of traits. With coarse ``numbers``, the few passes of
     the fit then go over a table that stops growing with the history.
     """
     counted, means = materialize_measured(
         history.groupBy(*categories, *numbers).agg(F.count("*").alias("cases"), F.avg(label).alias(label)),
         cases=F.sum("cases"),
-        **{column: _weighted_mean(column) for column in [label, *numbers]},
+        **{column: _weighted_mean(F.col(column)) for column in [label, *numbers]},
     )
     seen, rate = means["cases"] or 0, means[label] or 0.0
     if rate in (0, 1):
         # With no history, or only one outcome in it, all that can be learned is the overall rate.
         return cases.withColumn(name, F.lit((seen * rate + 1) / (seen + 2)))
 
-    common = (
-        counted.withColumn("value", F.explode(_values(categories)))
-        .groupBy("value")
-        .agg(F.sum("cases").alias("cases"))
-        .orderBy(F.desc("cases"), "value")
-        .take(MAX_VALUES)
-    )
-    numeric = {}
-    for column in numbers:
-        numeric[f"_{column}"] = F.coalesce(F.col(column) - means[column], F.lit(0.0))
-        numeric[f"_{column}_missing"] = F.col(column).isNull()
-    encoder = PipelineModel([
-        CountVectorizerModel.from_vocabulary([row.value for row in common], "_values", "_flags"),
-        VectorAssembler(inputCols=["_flags", *numeric], outputCol="features"),
-    ])
-
-    def encode(rows: DataFrame) -> DataFrame:
-        return encoder.transform(rows.withColumns({"_values": _values(categories), **numeric}))
+    counted, scored = (rows.withColumn("_log_odds", F.lit(math.log(rate / (1 - rate)))) for rows in (counted, cases))
+    for category in categories:
+        effects = materialize(_effects(counted, category, label))
+        counted, scored = (_with_effect(rows, category, effects) for rows in (counted, scored))
 
+    centred = [F.coalesce(F.col(column) - means[column], F.lit(0.0)) for column in numbers]
+    features = array_to_vector(F.array(*centred, *[F.col(column).isNull().cast("double") for column in numbers]))
     # Spark scales the penalty by the total weight of each step of the fit, which is about this variance.
     penalty = SHRINKAGE / (seen * rate * (1 - rate))
     regression = GeneralizedLinearRegression(
-        family="binomial", labelCol=label, weightCol="cases", predictionCol=name, regParam=penalty, tol=1e-4
+        family="binomial", labelCol=label, weightCol="cases", offsetCol="_log_odds", predictionCol=name,
+        regParam=penalty, tol=1e-4,
     )
-    return regression.fit(encode(counted)).transform(encode(cases)).select(*cases.columns, name)
+    model = regression.fit(counted.withColumn("features", features))
+    return model.transform(scored.withColumn("features", features)).select(*cases.columns, name)

@@ -10,7 +10,8 @@ from ordermill.plans.models.anomalies import revenue_anomaly_alerts
 from ordermill.plans.models.cancellations import line_cancellation_model
 from ordermill.plans.models.forecast import daily_revenue_forecast
 from ordermill.plans.models.opportunities import opportunity_win_model
-from tests.support import bag, duck, read_rows, tuples, values
+from ordermill.plans.models.scoring import with_probability
+from tests.support import bag, duck, frame, read_rows, tuples, values
 
 OUTCOMES = {
     opportunity_win_model: """
@@ -87,6 +88,15 @@ def test_cancel_scores_ignore_what_happened_after_booking(spark, awkward, tables
     assert len(set(scores.values())) > 1 and rescored == pytest.approx(scores, abs=1e-9)
 
 
+def test_good_and_bad_owners_are_told_apart_among_five_thousand_busier_ones(spark):
+    owner = "CASE WHEN id < 100 THEN 'good' WHEN id < 200 THEN 'bad' ELSE string(id div 110) END AS owner"
+    sold = "int(id % 10 < CASE WHEN id < 100 THEN 9 WHEN id < 200 THEN 1 ELSE 5 END) AS sold"
+    history = spark.range(5_002 * 110).selectExpr(owner, sold, "1.0D AS budget")
+    cases = frame(spark, "owner string, budget double", [(name, 1.0) for name in ("good", "bad", "4000", "new", None)])
+    found = dict(tuples(with_probability(cases, history, "sold", ["owner"], ["budget"], "chance"), "owner", "chance"))
+    assert found == pytest.approx({"good": 0.85, "bad": 0.15, "4000": 0.5, "new": 0.5, None: 0.5}, abs=0.02)
+
+
 @pytest.mark.parametrize(("past_cases", "probability"), [(0, 0.5), (8, 0.1)])
 def test_without_both_outcomes_in_the_history_all_get_the_smoothed_rate(spark, tables, past_cases, probability):
     days = ["2018-01-01"] + ["2017-01-01"] * past_cases
