@@ -6,10 +6,13 @@ be united, so a month or a year needs a few kilobytes per day instead of the rec
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermill.functions.dates import Moment
+from ordermill.defaults import TODAY
+from ordermill.functions.dates import Moment, to_day
 from ordermill.operators.fiscal import FISCAL_MONTH, with_fiscal_periods
 from ordermill.plans.funnel import measures
 from ordermill.sources.scratch import Output, output_folder
@@ -47,18 +50,25 @@ def _united(stored: DataFrame, new: DataFrame) -> DataFrame:
     return stored.unionByName(new).groupBy(SKETCH_KEY).agg(F.hll_union_agg("sketch").alias("sketch"))
 
 
+def _covered_before(table: StoredTable) -> date | None:
+    """The day before which the sketches have no gap: that of their last run or last record, whichever is earlier."""
+    last_record = table.read().agg(F.max("day")).first()[0] if "run_on" in table.progress else None
+    return last_record and min(last_record, to_day(table.progress["run_on"]))
+
+
 def approx_funnel_counts(
-    spark: SparkSession, source: Source, *, since: Moment | None = None, output: Output = None
+    spark: SparkSession, source: Source, *, since: Moment | None = None, today: Moment = TODAY, output: Output = None
 ) -> DataFrame:
     """Store the daily sketches and estimate leads and designed opportunities per month and year from them.
 
-    With ``since``, only records from that day on are read and added to the stored sketches. Ids that
-    these have seen already do not count again, so successive runs may overlap to catch late records.
+    With ``since``, the records from that day on are added to the stored sketches. Ids that these have seen
+    already do not count again, so successive runs may overlap to catch late records. A run starts earlier
+    where the sketches would otherwise have a gap, and reads everything if there are none.
     """
     table = StoredTable(spark, output_folder(spark, output, "funnel-sketches"))
-    sketches, by_year = daily_sketches(spark, source, since), F.col("fiscal_year")
-    if since is None:
-        table.replace(sketches, by_year)
+    by_year, progress = F.col("fiscal_year"), {"run_on": to_day(today).isoformat()}
+    if since is not None and (covered_before := _covered_before(table)):
+        table.merge(daily_sketches(spark, source, min(to_day(since), covered_before)), by_year, _united, progress)
     else:
-        table.merge(sketches, by_year, _united)
+        table.publish(table.draft(daily_sketches(spark, source), by_year), drop=table.slices, progress=progress)
     return period_estimates(table.read())

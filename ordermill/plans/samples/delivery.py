@@ -14,11 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.defaults import NOW
-from ordermill.functions.dates import Moment, days_before, moment, to_day, to_moment
-from ordermill.plans.samples.feed import FEED_START, WAIT_DAYS, sample_lines
+from ordermill.functions.dates import Moment, days_before, to_day, to_moment
+from ordermill.plans.samples.feed import FEED_START, WAIT_DAYS, sample_lines, samples_created
 from ordermill.sources.outbox import Outbox
-from ordermill.sources.scratch import Output, output_folder
-from ordermill.sources.tables import Source
+from ordermill.sources.schemas import LONG, record
+from ordermill.sources.scratch import Output, materialize, output_folder
+from ordermill.sources.tables import Source, with_tables
 
 WEEKLY_RUNS = tuple(days_before(NOW, days) for days in (21, 14, 7, 0))
 DELIVERY_COLUMNS = [
@@ -32,10 +33,14 @@ def _mark(outbox: Outbox) -> datetime | None:
 
 
 def _undelivered(spark: SparkSession, source: Source, outbox: Outbox, since: Moment, now: Moment) -> DataFrame:
-    due = sample_lines(spark, source, since, days_before(now, WAIT_DAYS))
-    due = due.withColumn("run_date", F.lit(to_day(now)))
-    sent = outbox.read(due.schema).where(F.col("header_create_date") >= moment(since))
-    return due.join(sent.select(F.col("order_id").alias("sent")), F.col("order_id") == F.col("sent"), "left_anti")
+    """The due lines of the orders that are in no delivery. The history is compared by order ids alone."""
+    before = days_before(now, WAIT_DAYS)
+    due = samples_created(spark, source, since, before)
+    sent = outbox.read(record(order_id=LONG)).distinct()
+    # Storing the ids tells Spark how few they are, before it would shuffle whole orders to meet them.
+    waiting = materialize(due.select("order_id").join(sent, "order_id", "left_anti"))
+    narrowed = with_tables(source, sample_orders=due.join(waiting, "order_id", "left_semi"))
+    return sample_lines(spark, narrowed, since, before).withColumn("run_date", F.lit(to_day(now)))
 
 
 def deliver_new_samples(
@@ -44,19 +49,16 @@ def deliver_new_samples(
     *,
     since: Moment = FEED_START,
     now: Moment = NOW,
-    look_back_days: int | None = None,
     output: Output = None,
     file_format: str = "parquet",
 ) -> DataFrame:
     """Deliver the due sample lines that no earlier run has delivered, and return all deliveries so far.
 
-    A run whose ``now`` is no later than that of the last finished run changes nothing. Where orders are
-    known to arrive within some days, ``look_back_days`` spares a run from reading what is older.
+    A run whose ``now`` is no later than that of the last finished run changes nothing. An order that
+    reaches the table late, by however much, goes out with the next run.
     """
     outbox = Outbox(spark, output_folder(spark, output, "sample-deliveries"), file_format)
     mark, before = _mark(outbox), days_before(now, WAIT_DAYS)
-    if mark is not None and look_back_days is not None:
-        since = max(to_moment(since), days_before(mark, look_back_days))
     lines = _undelivered(spark, source, outbox, since, now)
     if mark is None or before > mark:
         parcel, rows = outbox.pack(lines)

@@ -3,6 +3,7 @@
 from bisect import bisect_left, bisect_right
 from collections import Counter
 from decimal import Decimal
+from functools import partial
 
 import pytest
 
@@ -68,6 +69,17 @@ def test_a_later_run_adds_to_the_stored_sketches_and_may_overlap(spark, tables,
     assert StoredTable(spark, tmp_path).read().count() == 2
 
 
+@pytest.mark.parametrize("known", [None, 0, 1, 2], ids=["no run", "no records", "january", "dated ahead"])
+def test_days_that_the_sketches_lack_are_filled_in(spark, tables, tmp_path, known):
+    days = ["2018-01-10", "2018-06-10", "2018-02-10", "2018-03-16"]
+    facts = [{"kind": "contact", "contact_id": n, "created_date": day} for n, day in enumerate(days)]
+    run = partial(funnel_sketches.approx_funnel_counts, spark, output=tmp_path)
+    if known is not None:
+        run(tables(funnel_facts=facts[:known]), today="2018-01-11")
+    estimates = run(tables(funnel_facts=facts), since="2018-03-15")
+    assert dict(tuples(estimates, "fiscal_month", "estimate")) == {1: 1, 2: 1, 3: 1, 6: 1, None: 4}
+
+
 def test_quantiles(spark, source):
     exact = {(year, kind): totals for year, kind, totals in tuples(duck(source, SORTED_TOTALS))}
     estimates = distributions.approx_order_value_quantiles(spark, source)

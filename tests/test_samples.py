@@ -62,8 +62,8 @@ def test_the_stored_feed_can_leave_out_a_family_and_is_oldest_first(spark, awkwa
 
 
 def test_each_line_goes_out_once_despite_stops_repeats_and_late_orders(spark, tables, tmp_path, monkeypatch):
-    def run(orders: list[dict], now: str, **options) -> list[tuple]:
-        lines = delivery.deliver_new_samples(spark, tables(sample_orders=orders), now=now, output=tmp_path, **options)
+    def run(orders: list[dict], now: str) -> list[tuple]:
+        lines = delivery.deliver_new_samples(spark, tables(sample_orders=orders), now=now, output=tmp_path)
         return sorted((order, day.day) for order, day in tuples(lines, "order_id", "run_date"))
 
     orders = [sample(1, "2018-03-01", details=[{"sku": "CHIP"}] * 2), sample(2, "2018-03-04"), sample(3, None)]
@@ -73,6 +73,6 @@ def test_each_line_goes_out_once_despite_stops_repeats_and_late_orders(spark, ta
     stop_at_call(monkeypatch, StoragePath, "move_to", 2)
     with pytest.raises(Stopped):
         run(orders, "2018-03-06")
-    assert run(orders, "2018-03-07", look_back_days=3) == [(1, 5), (1, 5), (2, 7)]
-    assert run(orders, "2018-03-08") == run(orders, "2018-03-06") == [(1, 5), (1, 5), (2, 7), (4, 8)]
-    assert values(spark.read.parquet(str(max(tmp_path.glob("run=*")))), "run_date") == [date(2018, 3, 8)]
+    assert run(orders, "2018-03-07") == run(orders, "2018-03-06") == [(1, 5), (1, 5), (2, 7), (4, 7)]
+    assert run([*orders, sample(5, "2018-02-16")], "2018-09-08")[4:] == [(5, 8)]
+    assert values(spark.read.parquet(str(max(tmp_path.glob("run=*")))), "run_date") == [date(2018, 9, 8)]
