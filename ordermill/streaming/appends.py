@@ -25,10 +25,11 @@ def stream_booked_ledger(
     """Append bookings and reversals to the ledger as ERP lines arrive, ignoring lines that are sent again.
 
     A line may be sent again at any time, so the state remembers every entry and is kept on disk.
+    Each batch adds one folder of plain files to ``<output>/result`` and touches no other.
     """
     lines = stream_table(spark, source, "sales_details", files_per_batch)
     run = StreamRun(spark, output_folder(spark, output, "ledger-stream"), every, large_state(spark))
-    return run.append_to_table(first_arrivals(ledger_entries(lines).select(ENTRY_COLUMNS)))
+    return run.append_batches(first_arrivals(ledger_entries(lines).select(ENTRY_COLUMNS)))
 
 
 def stream_pro_orders(

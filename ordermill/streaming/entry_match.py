@@ -1,24 +1,32 @@
 """Matching arriving checkouts with arriving entered orders.
 
 Spark's own stream-stream join cannot do this: it needs a watermark to report a checkout as unmatched,
-which loses late records, and it keeps all orders of one checkout in one task's state. Here each batch is
-appended to a stored log of arrivals and joined to the part of that log which is near it in time.
+which loses late records, and it keeps all orders of one checkout in one task's state. Here earlier arrivals
+are filed by the day of their creation, and a batch is joined only to the days that can hold its partners.
+Each batch's arrivals and matches are delivered together, in a folder of their own.
 """
 
 from __future__ import annotations
 
+import uuid
 from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermill.functions.dates import moment
-from ordermill.sources.formats import no_rows
+from ordermill.sources.formats import read_files, write_files
+from ordermill.sources.outbox import Outbox
+from ordermill.sources.paths import StoragePath
+from ordermill.sources.schemas import AMOUNT, LONG, MOMENT, record
 from ordermill.sources.scratch import Output, output_folder
-from ordermill.sources.stored import StoredTable
 from ordermill.sources.tables import Source, stream_table
-from ordermill.streaming.runner import FILES_PER_BATCH, StreamRun, is_stored
+from ordermill.streaming.runner import FILES_PER_BATCH, StreamRun, batch_name, is_delivered
+
+ARRIVALS = record(sold_order_id=LONG, create_date=MOMENT, order_id=LONG, order_total=AMOUNT)
+MATCHES = record(
+    sold_order_id=LONG, order_id=LONG, sold_create_date=MOMENT, order_create_date=MOMENT, order_total=AMOUNT
+)
 
 
 def _checkouts(arrivals: DataFrame) -> DataFrame:
@@ -33,23 +41,55 @@ def _pairs(checkouts_in: DataFrame, orders_in: DataFrame, allowed: timedelta) ->
     return orders.join(_checkouts(checkouts_in), "sold_order_id").where(delay.between(timedelta(0), allowed))
 
 
-def _store_batch(batch: DataFrame, batch_id: int, log: StoredTable, matches: StoredTable, allowed: timedelta) -> None:
-    """Log a batch, then store the pairs that it completes. After a stop, a finished step is skipped."""
-    progress = {"batch": batch_id}
-    if not is_stored(log, batch_id):
-        log.append(batch, progress)
-    if is_stored(matches, batch_id):
+def _file_by_day(spark: SparkSession, batch: StoragePath, days: StoragePath) -> None:
+    """Copy a delivered batch's arrivals to ``<day>/<batch>``. After a stop, finished days are skipped."""
+    arrivals = read_files(spark, [batch / "arrivals"], ARRIVALS).withColumn("day", F.col("create_date").cast("date"))
+    parcel = days / "_packing" / uuid.uuid4().hex
+    write_files(arrivals.hint("rebalance", "day"), parcel, partition_by=["day"])
+    for day in parcel.names():
+        if not (days / day / batch.name).exists():
+            (parcel / day).move_to(days / day / batch.name)
+
+
+def _filed_near(new: DataFrame, days: StoragePath, allowed: timedelta) -> DataFrame:
+    """The filed arrivals of the days on which a partner of a new one may have been created."""
+    created = F.col("create_date")
+    earliest = F.when(F.col("order_id").isNull(), created).otherwise(created - allowed)
+    near = F.explode(F.sequence(earliest.cast("date"), (earliest + allowed).cast("date")))
+    wanted = new.select(near.alias("day")).distinct().select(F.col("day").cast("string")).collect()
+    folders = [folder for row in wanted if (folder := days / f"day={row.day}").exists()]
+    return read_files(new.sparkSession, folders, ARRIVALS, recursiveFileLookup="true")
+
+
+def _store_batch(batch: DataFrame, batch_id: int, results: Outbox, days: StoragePath, allowed: timedelta) -> None:
+    """Deliver a batch with the pairs that it completes. A batch is filed only once the next one needs it."""
+    if is_delivered(results, batch_id):
         return
-    *earlier_batches, this_batch = log.slices
-    new = log.read([this_batch])
+    spark, parcel = batch.sparkSession, results.packing / uuid.uuid4().hex
+    arrivals = write_files(batch, parcel / "arrivals")
+    new = read_files(spark, [parcel / "arrivals"], ARRIVALS)
     pairs = _pairs(new, new, allowed)
-    if earlier_batches:
-        first, last = new.agg(F.min("create_date"), F.max("create_date")).first()
-        if first is not None:
-            near = F.col("create_date").between(moment(first) - allowed, moment(last) + allowed)
-            earlier = log.read(earlier_batches).where(near)
-            pairs = pairs.unionByName(_pairs(new, earlier, allowed)).unionByName(_pairs(earlier, new, allowed))
-    matches.append(pairs, progress)
+    if batch_id > 0:
+        _file_by_day(spark, results.folder / batch_name(batch_id - 1), days)
+        earlier = _filed_near(new, days, allowed)
+        pairs = pairs.unionByName(_pairs(new, earlier, allowed)).unionByName(_pairs(earlier, new, allowed))
+    results.send(parcel, batch_name(batch_id), arrivals=arrivals, matches=write_files(pairs, parcel / "matches"))
+
+
+def read_entry_matches(spark: SparkSession, folder: str | StoragePath) -> DataFrame:
+    """The outcomes so far of the entry match that writes to ``folder``, which may be running.
+
+    Returns a row per match with the outcome entered, and a row with the outcome not_entered for every
+    checkout that has no match so far.
+    """
+    results = StoragePath(spark, folder) / "result"
+    batches = [results / name for name in results.names()]
+    arrived = read_files(spark, [batch / "arrivals" for batch in batches], ARRIVALS)
+    matched = read_files(spark, [batch / "matches" for batch in batches], MATCHES)
+    outcome = F.when(F.col("order_id").isNull(), "not_entered").otherwise("entered")
+    # An outer join would do, but Spark cannot split its optional side, where a hot checkout would be.
+    waiting = _checkouts(arrived).join(matched.select("sold_order_id").distinct(), "sold_order_id", "left_anti")
+    return matched.unionByName(waiting, allowMissingColumns=True).withColumn("outcome", outcome)
 
 
 def stream_checkout_entry_match(
@@ -63,23 +103,13 @@ def stream_checkout_entry_match(
 ) -> DataFrame:
     """Match checkouts with the orders entered for them within ``within_hours``, whichever arrives first.
 
-    Returns a row per match with the outcome entered, and a row with the outcome not_entered for every
-    checkout that has no match so far.
+    Returns what ``read_entry_matches`` gives once the run has ended.
     """
     link, allowed = ["sold_order_id", "create_date"], timedelta(hours=within_hours)
     checkouts = stream_table(spark, source, "sold_orders", files_per_batch).select(link)
-    orders = stream_table(spark, source, "web_orders", files_per_batch).select(*link, "order_id", "order_total")
+    orders = stream_table(spark, source, "web_orders", files_per_batch).select(ARRIVALS.names)
     arrivals = checkouts.unionByName(orders, allowMissingColumns=True).dropna(subset=link)
     folder = output_folder(spark, output, "entry-match")
-    log, matches = StoredTable(spark, folder / "arrivals"), StoredTable(spark, folder / "matches")
-    store = partial(_store_batch, log=log, matches=matches, allowed=allowed)
+    store = partial(_store_batch, results=Outbox(spark, folder / "result"), days=folder / "days", allowed=allowed)
     StreamRun(spark, folder, every).for_each_batch(arrivals, store)
-
-    arrived = log.read() if log.exists else no_rows(spark, arrivals.schema)
-    matched = matches.read() if matches.exists else _pairs(arrived, arrived, allowed)
-    outcome = F.when(F.col("order_id").isNull(), "not_entered").otherwise("entered")
-    # An outer join would do, but Spark cannot split its optional side, where a hot checkout would be.
-    waiting = _checkouts(arrived).join(matched.select("sold_order_id").distinct(), "sold_order_id", "left_anti")
-    return matched.unionByName(waiting, allowMissingColumns=True).select(
-        "sold_order_id", "order_id", "sold_create_date", "order_create_date", "order_total", outcome.alias("outcome")
-    )
+    return read_entry_matches(spark, folder)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from ordermill.session import changed_settings
 from ordermill.sources.formats import no_rows
+from ordermill.sources.outbox import Outbox
 from ordermill.sources.paths import StoragePath
 from ordermill.sources.stored import StoredTable
 
@@ -61,6 +63,17 @@ def is_stored(table: StoredTable, batch_id: int) -> bool:
     return batch_id == last
 
 
+def batch_name(batch_id: int) -> str:
+    return f"batch={batch_id:010d}"
+
+
+def is_delivered(outbox: Outbox, batch_id: int) -> bool:
+    """The same for a result with a folder per batch. It takes two lookups, however many batches there are."""
+    if (outbox.folder / batch_name(batch_id + 1)).exists():
+        raise RuntimeError(f"{outbox.folder} is past batch {batch_id}, where its stream's checkpoint is")
+    return (outbox.folder / batch_name(batch_id)).exists()
+
+
 @dataclass(frozen=True)
 class StreamRun:
     """One run of a stream, whose checkpoint and result lie side by side in ``folder``.
@@ -86,10 +99,16 @@ class StreamRun:
         self._run(stream.writeStream.format("parquet").option("path", result))
         return self.spark.read.schema(stream.schema).parquet(result)
 
-    def append_to_table(self, stream: DataFrame) -> DataFrame:
-        """Append to a stored table, and return it."""
-        table = self._store_once(stream, StoredTable.append)
-        return table.read() if table.exists else no_rows(self.spark, stream.schema)
+    def append_batches(self, stream: DataFrame) -> DataFrame:
+        """Deliver each batch of a stateful stream as a folder of Parquet files, and return all of them."""
+        outbox = Outbox(self.spark, self.folder / "result")
+
+        def deliver(batch: DataFrame, batch_id: int) -> None:
+            parcel, rows = outbox.pack(batch)
+            outbox.send(parcel, batch_name(batch_id), rows=rows)
+
+        self._store_once(stream, deliver, partial(is_delivered, outbox))
+        return outbox.read(stream.schema, outbox.folder.names())
 
     def merge_into_table(
         self,
@@ -99,29 +118,29 @@ class StreamRun:
         summarize: Callable[[DataFrame], DataFrame] = lambda batch: batch,
     ) -> DataFrame:
         """Merge the summary of each batch into the slices of a stored table that it touches, and return it."""
+        table = StoredTable(self.spark, self.folder / "result")
 
-        def merge(table: StoredTable, batch: DataFrame, progress: dict) -> None:
+        def merge(batch: DataFrame, batch_id: int) -> None:
             changes = summarize(batch).persist()
             try:
-                table.merge(changes, slice_by, combine, progress)
+                table.merge(changes, slice_by, combine, {"batch": batch_id})
             finally:
                 changes.unpersist()
 
-        table = self._store_once(stream, merge)
+        self._store_once(stream, merge, partial(is_stored, table))
         return table.read() if table.exists else summarize(no_rows(self.spark, stream.schema))
 
-    def _store_once(self, stream: DataFrame, store: Callable[[StoredTable, DataFrame, dict], object]) -> StoredTable:
-        table = StoredTable(self.spark, self.folder / "result")
-
+    def _store_once(
+        self, stream: DataFrame, store: Callable[[DataFrame, int], None], is_done: Callable[[int], bool]
+    ) -> None:
         def store_if_new(batch: DataFrame, batch_id: int) -> None:
-            if is_stored(table, batch_id):
+            if is_done(batch_id):
                 # The batch must still be computed, or the stream's state would not take it in.
                 batch.count()
             else:
-                store(table, batch, {"batch": batch_id})
+                store(batch, batch_id)
 
         self.for_each_batch(stream, store_if_new)
-        return table
 
     def _run(self, writer: DataStreamWriter) -> None:
         writer = writer.trigger(processingTime=self.every) if self.every else writer.trigger(availableNow=True)

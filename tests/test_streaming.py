@@ -1,6 +1,7 @@
 """Streams end with the batch result, however their input arrives and wherever they are stopped."""
 
 import os
+import re
 import time
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
@@ -10,8 +11,10 @@ from pyspark.errors import StreamingQueryException
 
 from ordermill import Locations
 from ordermill.jobs import JOBS
+from ordermill.sources.outbox import Outbox
 from ordermill.sources.stored import StoredTable
-from ordermill.streaming.runner import STATE_ON_DISK, is_stored
+from ordermill.streaming import entry_match
+from ordermill.streaming.runner import STATE_ON_DISK, batch_name, is_delivered, is_stored
 from tests.support import assert_matches_sql, read_rows, stop_at_call, tuples, write_rows
 
 STREAMED_TABLES = {
@@ -23,6 +26,7 @@ STREAMED_TABLES = {
     "stream_pro_orders": ["sold_orders"],
 }
 PARTS = 3
+FOLDER_PER_BATCH = ["stream_booked_ledger", "stream_checkout_entry_match"]
 
 
 class Landing:
@@ -47,16 +51,17 @@ class Landing:
 @pytest.mark.parametrize("name", [name for name in STREAMED_TABLES if name != "stream_pro_orders"])
 def test_stops_before_and_after_storing_a_batch_change_nothing(spark, awkward, tmp_path, monkeypatch, name):
     landing = Landing(tmp_path, awkward, STREAMED_TABLES[name])
+    commit = (Outbox, "send") if name in FOLDER_PER_BATCH else (StoredTable, "publish")
 
     def run():
         return JOBS[name](spark, landing.source, output=tmp_path / "out", files_per_batch=1)
 
     landing.arrive(0)
-    stop_at_call(monkeypatch, StoredTable, "publish", after=True)
+    stop_at_call(monkeypatch, *commit, after=True)
     with pytest.raises(StreamingQueryException, match="Stopped"):
         run()
     landing.arrive(1)
-    stop_at_call(monkeypatch, StoredTable, "publish")
+    stop_at_call(monkeypatch, *commit)
     with pytest.raises(StreamingQueryException, match="Stopped"):
         run()
     landing.arrive(2, modified=1)
@@ -99,21 +104,68 @@ def test_a_match_is_made_whichever_side_arrives_first(spark, empty, tmp_path, fi
     assert outcomes_after(second) == [(5, "entered")]
 
 
-def test_a_running_stream_follows_its_input_until_it_is_stopped(spark, awkward, tmp_path):
-    job, landing = JOBS["stream_daily_web_order_total"], Landing(tmp_path, awkward, ["sold_orders"])
+def test_a_batch_with_one_very_late_row_reads_only_the_days_it_needs(spark, empty, tmp_path, monkeypatch):
+    landing, days_read = Landing(tmp_path, empty, ["sold_orders", "web_orders"]), set()
+    filed_near = entry_match._filed_near
+
+    def watched(*arguments):
+        earlier = filed_near(*arguments)
+        days_read.update(re.findall(r"day=([\d-]+)", " ".join(earlier.inputFiles())))
+        return earlier
+
+    monkeypatch.setattr(entry_match, "_filed_near", watched)
+    checkouts = [{"sold_order_id": month, "create_date": f"2017-{month:02}-01 12:00"} for month in range(1, 13)]
+    orders = [{"order_id": month, "sold_order_id": month, "create_date": f"2017-{month:02}-02"} for month in (1, 12)]
+    for table, rows in (("sold_orders", checkouts), ("web_orders", orders)):
+        write_rows(landing.folders[table] / "new.parquet", table, rows)
+        matches = entry_match.stream_checkout_entry_match(spark, landing.source, output=tmp_path / "out")
+    assert sorted(tuples(matches.where("outcome = 'entered'"), "order_id")) == [(1,), (12,)]
+    assert days_read == {"2017-01-01", "2017-12-01"}
+
+
+def test_each_ledger_batch_is_a_plain_folder_with_a_record_of_constant_size(spark, awkward, tmp_path):
+    job, landing = JOBS["stream_booked_ledger"], Landing(tmp_path, awkward, ["sales_details"])
+    for part in range(PARTS):
+        landing.arrive(part)
+    job(spark, landing.source, output=tmp_path / "out", files_per_batch=1)
+    assert [path.stat().st_size < 60 for path in tmp_path.glob("out/result/**/*.json")] == [True] * PARTS
+    assert_matches_sql(spark.read.parquet(f"{tmp_path}/out/result").drop("batch"), job, awkward)
+
+
+@pytest.mark.parametrize(
+    ("name", "read"),
+    [
+        ("stream_daily_web_order_total", lambda spark, output: StoredTable(spark, output / "result").read()),
+        ("stream_checkout_entry_match", entry_match.read_entry_matches),
+    ],
+)
+def test_a_running_stream_follows_its_input_and_can_be_read_meanwhile(spark, awkward, tables, tmp_path, name, read):
+    source = tables(sold_orders=read_rows(awkward, "sold_orders"))
+    job, landing = JOBS[name], Landing(tmp_path, source, ["sold_orders"])
+    landing.arrive(0)
     with ThreadPoolExecutor(1) as pool:
         running = pool.submit(job, spark, landing.source, output=tmp_path / "out", every="200 milliseconds")
         try:
             for part in range(PARTS):
-                landing.arrive(part)
+                if part:
+                    landing.arrive(part)
                 deadline = time.monotonic() + 120
                 while not (tmp_path / f"out/checkpoint/commits/{part}").exists():
                     assert time.monotonic() < deadline and not running.done()
                     time.sleep(0.1)
+            assert assert_matches_sql(read(spark, tmp_path / "out"), job, source) > 0
         finally:
             for query in spark.streams.active:
                 query.stop()
-    assert_matches_sql(running.result(), job, awkward)
+    assert_matches_sql(running.result(), job, source)
+
+
+def test_batch_folders_that_are_ahead_of_their_checkpoint_are_refused(spark, tmp_path):
+    for batch in (0, 1):
+        (tmp_path / batch_name(batch)).mkdir()
+    assert [is_delivered(Outbox(spark, tmp_path), batch) for batch in (1, 2)] == [True, False]
+    with pytest.raises(RuntimeError, match="checkpoint"):
+        is_delivered(Outbox(spark, tmp_path), 0)
 
 
 def test_a_result_that_is_ahead_of_its_checkpoint_is_refused(spark, tmp_path):
