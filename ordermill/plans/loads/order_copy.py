@@ -1,40 +1,68 @@
-"""A stored copy of the orders, kept current from change batches that may come late or twice."""
+"""A stored copy of the orders, kept current from change batches that may come late or twice.
+
+The table is sliced into ranges of order ids, each named after its first id. A range that grows too large is
+split, so the ranges multiply with the table and keep their size however the ids are spread.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import math
+from collections.abc import Collection
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordermill.operators.ordered import number_rows
 from ordermill.sources.scratch import Output, output_folder
 from ordermill.sources.stored import StoredTable
 
-# Runs of 2^20 neighbouring ids share a slice. Changes mostly concern recent orders, so a batch touches
-# few slices, while the number of slices stays bounded however the ids are spread.
-RUN_BITS = 20
+LOWEST_ID = -(2**63)
+
+
+def _range_of(starts: Collection[int]) -> Column:
+    """The highest of ``starts`` that is not above the order's id, by binary search."""
+    ascending = sorted({LOWEST_ID, *starts})
+    listed = F.from_json(F.lit(str(ascending)), "array<long>")
+
+    def advance(at: Column, step: Column) -> Column:
+        return F.when(F.get(listed, at + step) <= F.col("order_id"), at + step).otherwise(at)
+
+    steps = F.lit([2**bit for bit in reversed(range(len(ascending).bit_length()))])
+    return F.get(listed, F.aggregate(steps, F.lit(0), advance)).cast("string")
+
+
+def _splits(rows: DataFrame, starts: Collection[int], rows_per_slice: int) -> list[int]:
+    """The ids at which to cut the ranges that have too many ``rows`` into ones that are half full."""
+    ids = rows.select(_range_of(starts).alias("range"), "order_id")
+    crowded = [row.range for row in ids.groupBy("range").count().where(F.col("count") > rows_per_slice).collect()]
+    if not crowded:
+        return []
+    numbered = number_rows(ids.where(F.col("range").isin(crowded)).distinct(), ["range"], [F.col("order_id")], "place")
+    cuts = numbered.where(F.col("place") % math.ceil(rows_per_slice / 2) == 0).select("order_id").dropna()
+    return [row.order_id for row in cuts.collect()]
 
 
-def _highest_versions(stored: DataFrame, changes: DataFrame) -> DataFrame:
+def _highest_versions(changes: DataFrame) -> DataFrame:
     values = [name for name in changes.columns if name not in ("order_id", "version")]
-    return (
-        stored.unionByName(changes)
-        .groupBy("order_id")
-        .agg(F.max(F.struct("version", *values)).alias("latest"))
-        .select("order_id", "latest.*")
-    )
+    latest = changes.groupBy("order_id").agg(F.max(F.struct("version", *values)).alias("latest"))
+    return latest.select("order_id", "latest.*")
 
 
 def merge_order_changes(
-    spark: SparkSession, changes: DataFrame | str, *, output: Output = None, slices: int = 64
+    spark: SparkSession, changes: DataFrame | str, *, output: Output = None, rows_per_slice: int = 100_000
 ) -> DataFrame:
     """Merge a batch of changes, a DataFrame or a Parquet path, into the stored orders and return them.
 
     ``changes`` has ``order_id``, ``version`` and any other columns. Each order keeps all values of its
     highest version, nulls included, so neither the order of batches nor their repetition matters.
-    A merge rewrites the slices that it touches, so give a large table many. The first merge fixes their number.
+    A merge rewrites only the slices that it touches. These hold at most ``rows_per_slice`` orders,
+    whatever the size of the table.
     """
     if not isinstance(changes, DataFrame):
         changes = spark.read.parquet(str(changes))
     table = StoredTable(spark, output_folder(spark, output, "order-copy"))
-    slices = table.progress.get("slices", slices)
-    slice_by = F.pmod(F.xxhash64(F.shiftright("order_id", RUN_BITS)), slices)
-    return table.merge(changes, slice_by, _highest_versions, progress={"slices": slices}).read()
+    starts = [int(name) for name in table.slices]
+    touched = changes.agg(F.collect_set(_range_of(starts)).alias("touched")).first().touched
+    known = table.read(touched).unionByName(table.conform(changes)) if table.exists else changes
+    draft = table.draft(_highest_versions(known), _range_of([*starts, *_splits(known, starts, rows_per_slice)]))
+    return table.publish(draft, drop=touched).read()

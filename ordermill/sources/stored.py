@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 import os
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Collection
 from dataclasses import dataclass, field
 
@@ -119,7 +120,7 @@ class StoredTable:
 
     def append(self, rows: DataFrame, progress: dict | None = None) -> StoredTable:
         """Add ``rows`` as a slice that sorts after those appended before. Columns are matched by name."""
-        draft = self.draft(self._conform(rows), f"{APPENDED}{self._version.number + 1:010d}")
+        draft = self.draft(self.conform(rows), f"{APPENDED}{self._version.number + 1:010d}")
         return self.publish(draft, progress=progress)
 
     def merge(
@@ -130,7 +131,7 @@ class StoredTable:
         progress: dict | None = None,
     ) -> StoredTable:
         """Rewrite only the slices that ``changes`` fall into, as ``combine(their rows, changes)``."""
-        changes = self._conform(changes)
+        changes = self.conform(changes)
         if not self.exists:
             first_rows = combine(no_rows(self._spark, changes.schema), changes)
             return self.publish(self.draft(first_rows, slice_by), progress=progress)
@@ -139,7 +140,7 @@ class StoredTable:
         return self.publish(self.draft(merged, slice_by), drop=touched, progress=progress)
 
     def compact(self) -> StoredTable:
-        """Gather the many small appended slices into one. The latest stays apart, as a stream may resume on it."""
+        """Gather the many small appended slices into one, except for the latest."""
         older = [name for name in self.slices if name.startswith(APPENDED)][:-1]
         return self.publish(self.draft(self.read(older), older[-1]), drop=older) if len(older) > 1 else self
 
@@ -154,7 +155,8 @@ class StoredTable:
         data = self.folder / "data"
         return [str(data / name) for name in data.names() if name not in used]
 
-    def _conform(self, rows: DataFrame) -> DataFrame:
+    def conform(self, rows: DataFrame) -> DataFrame:
+        """Give ``rows`` the table's column order and types. They must have the same column names."""
         if not self.exists:
             return rows
         schema = StructType.fromJson(self._version.schema)
@@ -169,5 +171,9 @@ class StoredTable:
         return self.folder / f"_versions/{number:010d}.json"
 
     def _latest_version(self) -> _Version:
-        names = (self.folder / "_versions").names()
-        return _Version(**(self.folder / "_versions" / names[-1]).read_json()) if names else _Version()
+        """Versions are numbered without gaps, so the last is found by bisection instead of by listing them all."""
+        beyond = 1
+        while self._version_file(beyond).exists():
+            beyond *= 2
+        latest = bisect_left(range(1, beyond), True, key=lambda number: not self._version_file(number).exists())
+        return _Version(**self._version_file(latest).read_json()) if latest else _Version()
