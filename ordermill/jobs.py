@@ -4,21 +4,23 @@ from __future__ import annotations
 
 import inspect
 from collections.abc import Callable
+from datetime import datetime
 from pathlib import Path
 
 from pyspark.sql import DataFrame
 
 from ordermill.plans.accessories import affinity, designers
-from ordermill.plans.bookings import ledger, periods, replacements
+from ordermill.plans.bookings import ledger, margins, periods, replacements
 from ordermill.plans.catalogue import categories, quick_quote
 from ordermill.plans.checkouts import carts, conversion, listings, revenue, styles, trade
 from ordermill.plans.estimates import distributions, funnel_sketches
-from ordermill.plans.fulfilment import eligibility, feed, instructions, labels, logistics, transfer
+from ordermill.plans.fulfilment import eligibility, feed, instructions, labels, logistics, resend, transfer
 from ordermill.plans.funnel import channels, history, month_to_date
 from ordermill.plans.loads import (
     daily_run,
     extracts,
     ledger_merge,
+    lifecycle,
     order_copy,
     order_export,
     sales_star,
@@ -58,6 +60,7 @@ _ALL: list[Job] = [
     periods.net_bookings_by_period,
     periods.mtd_erp_orders_and_shipments,
     periods.daily_open_backlog,
+    margins.invoiced_margin_statement,
     replacements.replacement_order_chains,
     checkout_gap.order_total_reconciliation,
     checkout_gap.revenue_gap_by_cause,
@@ -80,6 +83,7 @@ _ALL: list[Job] = [
     transfer.approved_order_batch,
     transfer.transfer_approved_orders,
     transfer.approved_order_transfer,
+    resend.resend_orders,
     labels.orders_updated_since,
     labels.label_orders,
     logistics.open_logistics_lines,
@@ -123,7 +127,9 @@ _ALL: list[Job] = [
     order_export.load_order_export,
     order_copy.merge_order_changes,
     ledger_merge.merge_ledger_load,
+    lifecycle.order_lifecycle_load,
     visibility.append_grants,
+    visibility.publish_access_list,
     visibility.visible_order_totals,
     daily_run.daily_report_run,
     revenue_streams.stream_daily_web_order_total,
@@ -131,6 +137,7 @@ _ALL: list[Job] = [
     appends.stream_booked_ledger,
     appends.stream_pro_orders,
     entry_match.stream_checkout_entry_match,
+    entry_match.read_entry_matches,
     funnel.stream_funnel_counts,
 ]
 
@@ -143,6 +150,16 @@ def parameters(job: Job) -> dict[str, inspect.Parameter]:
     return {parameter.name: parameter for parameter in listed if parameter.kind is parameter.KEYWORD_ONLY}
 
 
+def reads_source(job: Job) -> bool:
+    """Whether a job's input is a source of tables, rather than one path of its own."""
+    return "source" in inspect.signature(job).parameters
+
+
+def clock_arguments(job: Job, now: datetime) -> dict[str, datetime]:
+    """The arguments that make a job report as of ``now``."""
+    return {name: now for name in ("now", "today") if name in parameters(job)}
+
+
 def equivalent_sql(job: Job) -> str | None:
     """The DuckDB statement that lies beside a job's code and states its default result, if there is one."""
     path = Path(inspect.getfile(job)).with_name(f"{job.__name__}.sql")

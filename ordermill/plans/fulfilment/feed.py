@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.defaults import NOW
-from ordermill.functions.codes import chosen
+from ordermill.functions.codes import APPROVED
 from ordermill.functions.dates import Moment, days_before, moment
-from ordermill.operators.joins import broadcast_if_small
+from ordermill.operators.joins import broadcast_if_small, skew_join
 from ordermill.plans.fulfilment.eligibility import eligible_lines
 from ordermill.plans.fulfilment.instructions import instruction_text
-from ordermill.sources.tables import Source, read_codes, read_table
+from ordermill.sources.tables import Source, read_codes, read_table, with_tables
+
+OrderIds = Collection[int] | DataFrame
+
+FEED_INPUTS = ["web_orders", "cart_items", "products", "site_users", "customer_accounts", "setup_codes"]
 
 # The record layout that the ERP's import expects.
 FEED_COLUMNS = [
@@ -166,12 +171,38 @@ def approved_order_lines(
     return to_feed(spark, source, addressed_lines(spark, source, route_carriers), comments_on_main_lines)
 
 
+def requested_orders(spark: SparkSession, order_ids: OrderIds) -> DataFrame:
+    """The distinct ids of a list, or of a DataFrame's column ``order_id``."""
+    if not isinstance(order_ids, DataFrame):
+        listed = F.from_json(F.lit(json.dumps([*map(int, order_ids)])), "array<long>")
+        order_ids = spark.tvf.explode(listed).toDF("order_id")
+    return order_ids.select(F.col("order_id").cast("long")).distinct()
+
+
+def only_orders(spark: SparkSession, source: Source, order_ids: OrderIds) -> Source:
+    """A source whose orders and cart items are narrowed to the given orders before any other join."""
+    wanted = requested_orders(spark, order_ids)
+    tables = {name: read_table(spark, source, name) for name in ("web_orders", "cart_items")}
+    narrowed = {name: skew_join(rows, wanted, "order_id", "left_semi") for name, rows in tables.items()}
+    return with_tables(source, **narrowed)
+
+
 def approved_lines_for_orders(
-    spark: SparkSession, source: Source, *, order_ids: Collection[int] | None = None, now: Moment = NOW, days: int = 1
+    spark: SparkSession,
+    source: Source,
+    *,
+    order_ids: OrderIds | None = None,
+    now: Moment = NOW,
+    days: int = 1,
+    comments_on_main_lines: bool = False,
+    route_carriers: bool = False,
 ) -> DataFrame:
     """The feed for orders that must be sent again: the given ones, or else all changed in the last ``days``."""
-    is_changed = F.col("update_date") >= moment(days_before(now, days))
-    return approved_order_lines(spark, source).where(is_changed if order_ids is None else chosen("order_id", order_ids))
+    if order_ids is None:
+        is_changed = F.col("update_date") >= moment(days_before(now, days))
+        order_ids = read_table(spark, source, "web_orders").where(is_changed & (F.col("order_status") == APPROVED))
+    narrowed = only_orders(spark, source, order_ids)
+    return to_feed(spark, source, addressed_lines(spark, narrowed, route_carriers), comments_on_main_lines)
 
 
 def approved_build_comments(spark: SparkSession, source: Source) -> DataFrame:

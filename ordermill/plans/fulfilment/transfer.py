@@ -8,11 +8,11 @@ from pyspark.sql.types import StructType
 
 from ordermill.functions.money import TOTAL
 from ordermill.operators.top import first_rows
-from ordermill.plans.fulfilment.feed import addressed_lines, approved_order_lines, to_feed
+from ordermill.plans.fulfilment.feed import OrderIds, addressed_lines, approved_order_lines, only_orders, to_feed
+from ordermill.sources.export import Export
 from ordermill.sources.formats import ControlTotalError
 from ordermill.sources.outbox import Outbox
 from ordermill.sources.scratch import Output, output_folder
-from ordermill.sources.stored import StoredTable
 from ordermill.sources.tables import Source
 
 BATCH_ORDER = ["order_id", "system_number", "cart_item_id", "scfid", "category_code", "item_sequence"]
@@ -29,20 +29,21 @@ def approved_order_batch(
     comments_on_main_lines: bool = False,
     route_carriers: bool = False,
 ) -> DataFrame:
-    """Store the feed's first ``batch_size`` rows by order and system, and return their sort columns.
+    """Export the feed's first ``batch_size`` rows by order and system, and return their sort columns.
 
     The cut is by rows, so it may fall inside the batch's last order.
     """
     lines = addressed_lines(spark, source, route_carriers)
     batch = first_rows(to_feed(spark, source, lines, comments_on_main_lines), BATCH_ORDER, batch_size, keys=lines)
-    table = StoredTable(spark, output_folder(spark, output, "approved-batch"), file_format)
-    return table.replace(batch).read().select(BATCH_ORDER).orderBy(BATCH_ORDER).limit(batch_size)
+    exported = Export(spark, output, "approved-batch").replace(batch, file_format)
+    return exported.select(BATCH_ORDER).orderBy(BATCH_ORDER).limit(batch_size)
 
 
 def transfer_approved_orders(
     spark: SparkSession,
     source: Source,
     *,
+    order_ids: OrderIds | None = None,
     output: Output = None,
     file_format: str = "parquet",
     parts: int = 4,
@@ -50,7 +51,7 @@ def transfer_approved_orders(
     comments_on_main_lines: bool = False,
     route_carriers: bool = False,
 ) -> DataFrame:
-    """Deliver the whole feed to a folder as files, and return control totals of what has arrived there.
+    """Deliver the feed, for all orders or the given ones, as files, and return control totals of what has arrived.
 
     The feed is packed once, in ``parts`` that each hold whole orders, and the parts then appear one by
     one. A run that finds a packing list in the folder only sends what is still missing, so a restart
@@ -59,6 +60,8 @@ def transfer_approved_orders(
     """
     outbox = Outbox(spark, output_folder(spark, output, "approved-transfer"), file_format)
     if not (outbox.folder / PACKING_LIST).exists():
+        if order_ids is not None:
+            source = only_orders(spark, source, order_ids)
         feed = approved_order_lines(
             spark, source, comments_on_main_lines=comments_on_main_lines, route_carriers=route_carriers
         )

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from ordermill.functions.money import or_zero, sum_amount
+from ordermill.sources.export import Export
 from ordermill.sources.schemas import LONG, TEXT, record
 from ordermill.sources.scratch import Output, output_folder
 from ordermill.sources.stored import StoredTable
-from ordermill.sources.tables import Source, read_codes, read_table
+from ordermill.sources.tables import InputError, Source, read_codes, read_table
 
 Grant = tuple[str, int, str]
 
@@ -30,7 +31,8 @@ def append_grants(
     """Add (employee, account manager, visibility type) grants to the stored grant table, and return it.
 
     A table that does not exist yet starts as a copy of the source's grants, which are never changed. The
-    columns of a DataFrame are matched by name. Grants are not checked for repeats.
+    columns of a DataFrame are matched by name. Grants are not checked for repeats. The reports below
+    use the table when they are given its folder as ``grant_table``.
     """
     if not isinstance(grants, DataFrame):
         rows = F.array(*[F.struct(*map(F.lit, grant)).cast(GRANT_SCHEMA) for grant in grants])
@@ -41,7 +43,39 @@ def append_grants(
     return table.append(grants).read()
 
 
-def visible_order_totals(spark: SparkSession, source: Source) -> DataFrame:
+def _full_grants(spark: SparkSession, source: Source, grant_table: Output) -> DataFrame:
+    """The distinct full grants of the stored table, or of the source if none is named."""
+    if grant_table is None:
+        grants = read_grants(spark, source)
+    elif (table := StoredTable(spark, grant_table)).exists:
+        grants = table.read()
+    else:
+        raise InputError(f"no grants are stored in {grant_table}")
+    return grants.where((F.col("visibility_type") == FULL_VISIBILITY) & F.col("erp_user").isNotNull()).distinct()
+
+
+def publish_access_list(
+    spark: SparkSession, source: Source, *, grant_table: Output = None, output: Output = None
+) -> DataFrame:
+    """Export which checkouts each employee may see under the grants as they stand, replacing the last list.
+
+    Runs are numbered from 1. A pair keeps as ``first_run`` the run since which it has been listed.
+    """
+    pair, export = ["erp_user", "sold_order_id"], Export(spark, output, "access-list")
+    access = (
+        read_table(spark, source, "sold_orders")
+        .join(read_table(spark, source, "customer_accounts"), "customer_number")
+        .join(_full_grants(spark, source, grant_table), "account_manager")
+        .select(*pair, "customer_number", "account_manager", "create_date", "total_price")
+    )
+    first_run = F.lit(export.runs + 1)
+    if export.runs:
+        access = access.join(export.read().select(*pair, "first_run"), pair, "left")
+        first_run = F.coalesce("first_run", first_run)
+    return export.replace(access.withColumn("first_run", first_run))
+
+
+def visible_order_totals(spark: SparkSession, source: Source, *, grant_table: Output = None) -> DataFrame:
     """How many customers and checkouts each employee can see through their full grants.
 
     Everything is totalled per account manager before it meets the grants, so a checkout is not repeated
@@ -63,9 +97,7 @@ def visible_order_totals(spark: SparkSession, source: Source) -> DataFrame:
         )
     )
     return (
-        read_grants(spark, source)
-        .where((F.col("visibility_type") == FULL_VISIBILITY) & F.col("erp_user").isNotNull())
-        .distinct()
+        _full_grants(spark, source, grant_table)
         .join(per_manager, "account_manager", "left")
         .groupBy("erp_user")
         .agg(

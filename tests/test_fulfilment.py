@@ -1,13 +1,15 @@
 from collections import Counter
 from datetime import datetime
+from functools import partial
 
 import pytest
 
-from ordermill.plans.fulfilment import eligibility, feed, instructions, labels, logistics, transfer
+from ordermill.plans.fulfilment import eligibility, feed, instructions, labels, logistics, resend, transfer
+from ordermill.sources.export import Export
 from ordermill.sources.formats import ControlTotalError
 from ordermill.sources.outbox import Outbox
 from ordermill.sources.paths import StoragePath
-from ordermill.sources.stored import StoredTable
+from ordermill.sources.tables import InputError, read_table, with_tables
 from tests.support import Stopped, assert_matches_sql, bag, duck, files_under, stop_at_call, tuples, values
 
 HOME = {"address_is_ship_to": 1, "default_mot": "GRR"}
@@ -70,6 +72,63 @@ def test_branch_and_ship_to_come_from_the_lines_own_customer(spark, shop):
     assert tuples(exceptions, "cart_item_id", "reason") == [(10, "no_ship_to")]
 
 
+def test_the_fields_that_the_erp_wants_in_its_own_form(spark, shop):
+    def configured(number: int, category: str, **columns) -> dict:
+        segments = [{"prodcat": category, "forwo": 0, "segno": 30}]
+        return item(number, user_id=number, product_category=category, segments=segments, **columns)
+
+    people = [("Ann", "Ash", "5550100001"), ("Bo", None, "55"), ("", "Oak", "1234" * 7)]
+    source = shop(
+        cart_items=[
+            configured(0, "UNK", selected=1, order_sort=2000, elite_style="elite", multi_option="multi"),
+            configured(1, "C", selected=0, order_sort=0, multi_option="multi"),
+            item(2, user_id=2, selected=1, elite_style="", multi_option="multi"),
+        ],
+        site_users=[
+            {"user_id": n, "customer_number": 7, "first_name": first, "last_name": last, "phone_number": phone}
+            for n, (first, last, phone) in enumerate(people)
+        ],
+    )
+    fields = ["cart_item_id", "forwo", "segno", "order_sort", "multi_option", "rdwho", "phone_prefix", "phone"]
+    assert sorted(tuples(feed.approved_order_lines(spark, source), *fields)) == [
+        (0, 1, 30, 2000, "elite", "Ann Ash", "555", "0100001"),
+        (1, 0, None, -1, "multi", None, "55", ""),
+        (2, None, None, -1, "", " Oak", "123", "41234123412341234123"),
+    ]
+
+
+def test_a_resend_delivers_only_the_chosen_orders_and_accounts_for_each(spark, shop, tmp_path, monkeypatch):
+    statuses = {1: "AO", 2: "AO", 3: "AO", 4: None}
+    source = shop(
+        web_orders=[
+            {"order_id": n, "order_status": status, "shipping_service_id": 1, "addresses": [HOME, HOME]}
+            for n, status in statuses.items()
+        ],
+        cart_items=[item(1, quantity=3), item(2), item(3, order_id=2), item(4, order_id=3, build_warehouse="W2")],
+        more_codes=[
+            code("shipping_service", 1, service_code="GND"),
+            code("carrier_route", 1, build_warehouse="W1", service_code="GND", carrier_id=2),
+        ],
+    )
+    earlier_totals = transfer.transfer_approved_orders(spark, source, order_ids=[1, 2], output=tmp_path)
+    assert sorted(values(earlier_totals, "order_id")) == [1, 2]
+    earlier = files_under(tmp_path)
+
+    run = partial(resend.resend_orders, spark, order_ids=[1, 1, 3, 4, 9], route_carriers=True, output=tmp_path)
+    with pytest.raises(InputError, match="cart_items.quantity"):
+        run(with_tables(source, cart_items=read_table(spark, source, "cart_items").drop("quantity")))
+    assert files_under(tmp_path) == earlier
+    stop_at_call(monkeypatch, Outbox, "send")
+    with pytest.raises(Stopped):
+        run(source)
+    assert sorted(tuples(run(source))) == [
+        (1, "resent", 2, 3), (3, "no_lines", 0, 0), (4, "not_approved", 0, 0), (9, "unknown", 0, 0),
+    ]
+    (folder,) = tmp_path.glob("resend-*")
+    assert bag(spark.read.parquet(str(folder)), "order_id", "shipping_carrier_id") == {(1, 2): 4}
+    assert files_under(tmp_path) - files_under(folder) == earlier
+
+
 def test_segments_and_categories_multiply_a_line(spark, shop):
     segments = [{"scfid": 1, "prodcat": "C"}, {"scfid": 2, "prodcat": "C"}, {"scfid": 3, "prodcat": "other"}, None]
     source = shop(
@@ -137,7 +196,7 @@ def test_every_approved_line_is_either_fed_or_explained(spark, awkward, whole_fe
 def test_a_batch_is_the_start_of_the_feed_with_all_its_columns(spark, awkward, whole_feed, tmp_path):
     keys = sorted(tuples(whole_feed[1], *transfer.BATCH_ORDER), key=lambda row: [(v is not None, v) for v in row])
     assert tuples(transfer.approved_order_batch(spark, awkward, batch_size=25, output=tmp_path)) == keys[:25]
-    stored = bag(StoredTable(spark, tmp_path).read())
+    stored = bag(Export(spark, tmp_path).read())
     assert stored.total() == 25 and stored <= bag(whole_feed[1])
 
 

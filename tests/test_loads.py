@@ -1,4 +1,4 @@
-from datetime import date
+from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
@@ -7,9 +7,11 @@ from ordermill import Locations
 from ordermill.jobs import JOBS
 from ordermill.plans.loads import daily_run, extracts, sales_star
 from ordermill.plans.loads.ledger_merge import merge_ledger_load
+from ordermill.plans.loads.lifecycle import order_lifecycle_load
 from ordermill.plans.loads.order_copy import merge_order_changes
 from ordermill.plans.loads.order_export import load_order_export
-from ordermill.plans.loads.visibility import append_grants
+from ordermill.plans.loads.visibility import append_grants, publish_access_list, visible_order_totals
+from ordermill.sources.export import Export
 from ordermill.sources.formats import ControlTotalError
 from ordermill.sources.outbox import Outbox
 from ordermill.sources.stored import StoredTable
@@ -25,7 +27,7 @@ def line(number: int, **columns) -> dict:
 def test_an_extract_replaces_the_last_one_in_any_format(spark, typical, awkward, tmp_path, file_format):
     extracts.sold_order_extract(spark, typical, output=tmp_path, file_format=file_format)
     extracts.sold_order_extract(spark, awkward, output=tmp_path, file_format=file_format)
-    assert_matches_sql(StoredTable(spark, tmp_path).read(), extracts.sold_order_extract, awkward)
+    assert_matches_sql(Export(spark, tmp_path).read(), extracts.sold_order_extract, awkward)
 
 
 def test_one_month_of_the_fact_table_is_reloaded_alone(spark, tables, tmp_path):
@@ -49,12 +51,11 @@ def test_a_fact_table_that_lost_rows_is_not_published(spark, tables, tmp_path, m
     assert not StoredTable(spark, tmp_path).exists
 
 
-@pytest.mark.parametrize("one_task_bytes", [10**6, 0], ids=["whole", "split"])
-def test_bad_export_records_go_to_quarantine_with_their_reason(spark, tmp_path, one_task_bytes):
+def test_bad_export_records_go_to_quarantine_with_their_reason(spark, tmp_path):
     # The records are made up for the test, and those from 3 on are broken on purpose.
     (tmp_path / "export.csv").write_text(
         "order_id,order_status,order_total,comments,create_day\n"
-        '1, ao ,10.5,"two\nlines, ""quoted"" \\",3/1/2018\n'
+        '1, ao ,10.5,"two\\nlines, ""quoted"" \\\\",3/1/2018\n'
         '2,,0,"",#2018-03-01 00:00:00#\r\n'
         "3,OO,,,2018-02-30\n"
         '4,OO,,,"2018-3-1"\r\n'
@@ -62,7 +63,7 @@ def test_bad_export_records_go_to_quarantine_with_their_reason(spark, tmp_path,
         "6,OO,1,too,many,2018-03-01\n"
         ",OO,1,no id,2018-03-01\n"
     )
-    outcomes = load_order_export(spark, tmp_path / "export.csv", output=tmp_path / "out", one_task_bytes=one_task_bytes)
+    outcomes = load_order_export(spark, tmp_path / "export.csv", output=tmp_path / "out")
     assert dict(tuples(outcomes, "order_id", "outcome")) == {
         1: "loaded", 2: "loaded", 3: "bad_date", 4: "no_total", 5: "malformed", 6: "malformed", None: "malformed",
     }
@@ -75,12 +76,45 @@ def test_bad_export_records_go_to_quarantine_with_their_reason(spark, tmp_path,
     assert originals[3][0] == "2018-02-30" and "5,OO,ten" in originals[5][1]
 
 
+@pytest.mark.parametrize(
+    ("notes", "malformed"),
+    [({2: 'a 12" door'}, []), ({2: 'a 12" door', 99: 'a 12" door'}, []), ({2: '"never closed'}, [2])],
+    ids=["one inch mark", "two inch marks", "unclosed quote"],
+)
+def test_a_stray_quote_spoils_no_other_record(spark, tmp_path, notes, malformed):
+    # The records are made up for the test, and badly quoted on purpose.
+    records = [f"{n},OO,1,{notes.get(n, 'plain')},2018-03-01\n" for n in range(100)]
+    (tmp_path / "export.csv").write_text("order_id,order_status,order_total,comments,create_day\n" + "".join(records))
+    found = sorted(tuples(load_order_export(spark, tmp_path), "order_id", "outcome", "comments"))
+    assert [row[:2] for row in found] == [(n, "malformed" if n in malformed else "loaded") for n in range(100)]
+    assert all(comments == notes.get(n, "plain") for n, outcome, comments in found if outcome == "loaded")
+
+
+def test_an_export_whose_first_record_is_taken_for_a_header_is_not_published(spark, tmp_path):
+    (tmp_path / "export.csv").write_text("1,OO,1,,2018-03-01\n\n2,OO,1,,2018-03-01\n")
+    with pytest.raises(ControlTotalError, match="has 2 records, but 1 were loaded"):
+        load_order_export(spark, tmp_path / "export.csv", output=tmp_path / "out")
+    assert not StoredTable(spark, tmp_path / "out/orders").exists
+
+
+@pytest.mark.parametrize("order_id", ["id", "xxhash64(id)"])
+def test_a_changed_order_rewrites_as_few_rows_in_a_table_ten_times_as_large(spark, tmp_path, order_id):
+    for orders in (500, 5_000):
+        folder = tmp_path / str(orders)
+        first = spark.range(orders).selectExpr(f"{order_id} AS order_id", "1 AS version")
+        before = set(merge_order_changes(spark, first, output=folder, rows_per_slice=100).inputFiles())
+        change = spark.range(250, 251).selectExpr(f"{order_id} AS order_id", "2 AS version")
+        stored = merge_order_changes(spark, change, output=folder)
+        assert spark.read.parquet(*set(stored.inputFiles()) - before).count() == 50
+        assert sorted(values(stored, "version")) == [1] * (orders - 1) + [2]
+
+
 @pytest.mark.parametrize("arrivals", [(0, 1, 0), (1, 1, 0)])
 def test_the_highest_version_wins_in_any_order_of_batches(spark, tmp_path, arrivals):
     batches = [[(1, 1, "O"), (1, 2, "AO"), (-(2**40), 5, "CL")], [(1, 3, None), (-(2**40), 4, "OO"), (2, 1, "O")]]
     for batch in arrivals:
         changes = frame(spark, "order_id long, version int, order_status string", batches[batch])
-        stored = merge_order_changes(spark, changes, output=tmp_path, slices=50 + batch)
+        stored = merge_order_changes(spark, changes, output=tmp_path, rows_per_slice=1 + batch)
     assert sorted(tuples(stored)) == [(-(2**40), 5, "CL"), (1, 3, None), (2, 1, "O")]
 
 
@@ -123,6 +157,44 @@ def test_grants_are_appended_by_column_name_without_checks(spark, tables, tmp_pa
     assert sorted(tuples(stored)) == [("NEW1", 2, "own"), ("OLD1", 1, "all"), ("OLD1", 1, "all")]
 
 
+def test_an_appended_grant_changes_the_totals_and_the_access_list(spark, tables, tmp_path):
+    # The employee ids are made up for the test.
+    held = [("OLD1", 1, "all"), ("OLD1", 1, "all"), ("OLD1", 2, "own"), ("OLD2", None, "all"), (None, 1, "all")]
+    columns = ["erp_user", "account_manager", "visibility_type"]
+    source = tables(
+        setup_codes=[{"kind": "visibility", "code_number": n, **dict(zip(columns, row))} for n, row in enumerate(held)],
+        customer_accounts=[{"customer_number": n, "account_manager": m} for n, m in enumerate([1, 2, 1, None], 1)],
+        sold_orders=[{"sold_order_id": 10 * n, "customer_number": n, "total_price": n} for n in (1, 2, 4)],
+    )
+    grants, output = tmp_path / "grants", tmp_path / "list"
+    assert sorted(tuples(visible_order_totals(spark, source))) == [("OLD1", 2, 1, 1), ("OLD2", 0, 0, 0)]
+    assert tuples(publish_access_list(spark, source, output=output)) == [("OLD1", 10, 1, 1, None, 1, 1)]
+    with pytest.raises(InputError, match="no grants"):
+        visible_order_totals(spark, source, grant_table=grants)
+
+    append_grants(spark, source, grants=[("OLD1", 2, "all")], output=grants)
+    assert min(tuples(visible_order_totals(spark, source, grant_table=grants))) == ("OLD1", 3, 2, 3)
+    access = publish_access_list(spark, source, grant_table=grants, output=output)
+    assert sorted(tuples(access, "sold_order_id", "first_run")) == [(10, 1), (20, 2)]
+
+
+def test_an_order_reaches_a_stage_once_all_its_standing_lines_have(spark, tables):
+    done = {"ship_date": "2018-01-05", "invoice_date": "2018-01-06", "delivery_date": "2018-01-09 01:00"}
+    cancelled = {"cancel_date": "2018-01-02"}
+    lines = [(1, done), (1, cancelled), (2, done), (2, {"ship_date": "2018-01-07"}), (3, cancelled), (4, {})]
+    source = tables(
+        web_orders=[{"order_id": n, "quote_id": 7, "create_date": "2018-01-01 23:00"} for n in range(1, 6)],
+        quote_headers=[{"order_id": 7, "quote_type": str(day), "create_date": f"2017-12-0{day}"} for day in (2, 1)],
+        sales_details=[line(1, web_order_number=order, **columns) for order, columns in lines],
+    )
+    records = order_lifecycle_load(spark, source)
+    assert set(values(records, "quoted_at")) == {datetime(2017, 12, 1)}
+    assert sorted(tuples(records, "order_id", "stage", "shipped_at", "days_to_deliver")) == [
+        (1, "delivered", datetime(2018, 1, 5), 8), (2, "shipped", datetime(2018, 1, 7), None),
+        (3, "cancelled", None, None), (4, "open", None, None), (5, "not_booked", None, None),
+    ]
+
+
 def test_the_daily_run_resumes_with_the_reports_that_are_missing(spark, awkward, tmp_path, monkeypatch):
     stop_at_call(monkeypatch, Outbox, "send", 2)
     with pytest.raises(Stopped):
