@@ -1,4 +1,8 @@
-"""The command line. Each job is a command, whose options are its function's named parameters."""
+"""The command line. Each job is a command, whose options are its function's named parameters.
+
+It is meant for schedulers: a job reports as of the machine's local time unless ``--now`` or ``--today`` is given,
+and each input table is compared with its declared columns before the job can use it.
+"""
 
 from __future__ import annotations
 
@@ -14,7 +18,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.functions.dates import to_moment
-from ordermill.jobs import JOBS, parameters
+from ordermill.jobs import JOBS, clock_arguments, parameters, reads_source
 from ordermill.plans.reconciliation.near_misses import with_corrected_codes
 from ordermill.session import build_session
 from ordermill.sources.formats import WRITE_OPTIONS, ControlTotalError, write_files
@@ -57,6 +61,7 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
 
 
 def build_parser() -> argparse.ArgumentParser:
+    now = datetime.now().replace(microsecond=0)
     inputs = argparse.ArgumentParser(add_help=False)
     inputs.add_argument("--source", required=True, help="folder of the input, or catalog:<database>")
     inputs.add_argument("--erp-source", help="location of the ERP's tables, if they lie elsewhere")
@@ -72,10 +77,11 @@ def build_parser() -> argparse.ArgumentParser:
     sql = commands.add_parser("sql", parents=[inputs, results], help="Run Spark SQL over tables and reports.")
     sql.add_argument("statement")
     sql.add_argument("--views", nargs="+", default=TABLE_VIEWS, help="tables and reports; default: all tables")
+    sql.add_argument("--now", type=to_moment, default=now, help="the reports' moment; default: %(default)s")
     sql.add_argument("--bind", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"), help="for :NAME")
     table = commands.add_parser("table", parents=[results], help="Show, export or tidy up a stored table.")
     table.add_argument("folder")
-    table.add_argument("--compact", action="store_true", help="gather appended files; stop the table's stream first")
+    table.add_argument("--compact", action="store_true", help="gather appended files, while no job writes to it")
     table.add_argument("--superseded", action="store_true", help="list the folders that it no longer uses")
     for name, job in JOBS.items():
         description = inspect.getdoc(job)
@@ -88,6 +94,7 @@ def build_parser() -> argparse.ArgumentParser:
         )
         for parameter in parameters(job).values():
             _add_option(command, parameter)
+        command.set_defaults(**clock_arguments(job, now))
     return parser
 
 
@@ -107,7 +114,7 @@ def _stored_table(spark: SparkSession, options: argparse.Namespace) -> DataFrame
 def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame | None:
     if options.command == "table":
         return _stored_table(spark, options)
-    source = Locations(options.source, options.erp_source) if options.erp_source else options.source
+    source = Locations(options.source, options.erp_source, checked=True)
     if options.command == "check":
         check_tables(spark, source, SCHEMAS)
         print(f"All {len(SCHEMAS)} input tables have their declared columns.")
@@ -115,10 +122,11 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame | None:
     if options.correct_codes:
         source = with_corrected_codes(spark, source)
     if options.command == "sql":
-        create_views(spark, source, options.views)
+        create_views(spark, source, options.views, options.now)
         return spark.sql(options.statement, args=dict(options.bind))
     job = JOBS[options.command]
-    return job(spark, source, **{name: getattr(options, name) for name in parameters(job)})
+    arguments = {name: getattr(options, name) for name in parameters(job)}
+    return job(spark, source if reads_source(job) else options.source, **arguments)
 
 
 def main(arguments: Sequence[str] | None = None) -> int:

@@ -1,7 +1,8 @@
 """Default reporting dates that several jobs share.
 
 No job reads the wall clock. The reporting moment is always an argument, so a rerun or a backfill gives
-the same rows as the first run. A scheduler passes its own moment; these values apply when it does not.
+the same rows as the first run. The command line passes the current time unless it is given another.
+These values apply to calls from Python that pass none.
 """
 
 from datetime import datetime

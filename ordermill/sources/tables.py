@@ -32,11 +32,13 @@ class Locations:
         web: the location of the web shop's and the CRM's tables.
         erp: the location of the ERP lines and the fiscal calendar; ``web`` if not given.
         tables: single tables that lie elsewhere, each as a path, ``catalog:<table>`` or a DataFrame.
+        checked: whether to compare each table with its declared columns when a job opens it.
     """
 
     web: str | None = None
     erp: str | None = None
     tables: Mapping[str, str | DataFrame] = field(default_factory=dict)
+    checked: bool = False
 
     def find(self, table: str) -> str | DataFrame:
         if table in self.tables:
@@ -77,6 +79,8 @@ def _open(spark: SparkSession, source: Source, table: str, reader: DataFrameRead
 
 def read_table(spark: SparkSession, source: Source, table: str) -> DataFrame:
     """Read an input table with its declared schema, which spares Spark a job to infer one."""
+    if _locations(source).checked:
+        check_tables(spark, source, [table])
     schema = SCHEMAS[table]
     rows = _open(spark, source, table, spark.read.schema(schema))
     return rows if rows.columns == schema.names else rows.select(schema.names)
@@ -94,6 +98,9 @@ def stream_table(spark: SparkSession, source: Source, table: str, files_per_batc
         if not found.isStreaming:
             raise InputError(f"{table} is given as a DataFrame that is not a stream")
         return found.select(schema.names)
+    # A folder in which nothing has arrived yet has no columns to check.
+    if _locations(source).checked and (found.startswith(CATALOG) or StoragePath(spark, found).names()):
+        check_tables(spark, source, [table])
     reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
     # By default Spark skips files that are a week older than the newest one, which would lose a backfill.
     reader = reader.option("maxFileAge", "36500d")
@@ -109,8 +116,8 @@ def stream_table(spark: SparkSession, source: Source, table: str, files_per_batc
 def check_tables(spark: SparkSession, source: Source, tables: Iterable[str]) -> None:
     """Raise one ``InputError`` that lists every missing table, missing column and wrong type.
 
-    A declared schema turns a missing column into nulls without complaint, so call this before a job
-    whose results go to others, as the daily run does. It reads metadata only. Extra columns are allowed.
+    A declared schema turns a missing column into nulls without complaint, so a job whose results go to
+    others should call this or be given ``checked`` locations. It reads metadata only. Extra columns are allowed.
     """
     problems = [problem for table in tables for problem in _problems(spark, source, table)]
     if problems:

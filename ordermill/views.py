@@ -7,7 +7,9 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermill.jobs import JOBS
+from ordermill.defaults import NOW
+from ordermill.functions.dates import Moment, to_moment
+from ordermill.jobs import JOBS, clock_arguments
 from ordermill.sources.schemas import KEYS, SCHEMAS
 from ordermill.sources.tables import Source, read_table
 
@@ -30,15 +32,15 @@ def _flattened(spark: SparkSession, source: Source, table: str, column: str, ele
     return elements.select(*KEYS[table], F.col("element").alias(element) if element else "element.*")
 
 
-def create_views(spark: SparkSession, source: Source, names: Iterable[str] = TABLE_VIEWS) -> None:
-    """Publish input tables, their lists, and reports with their default parameters under their own names."""
+def create_views(spark: SparkSession, source: Source, names: Iterable[str] = TABLE_VIEWS, now: Moment = NOW) -> None:
+    """Publish input tables, their lists, and reports as of ``now`` with default parameters under their own names."""
     for name in names:
         if name in SCHEMAS:
             rows = read_table(spark, source, name)
         elif name in LISTS:
             rows = _flattened(spark, source, *LISTS[name])
         elif name in JOBS:
-            rows = JOBS[name](spark, source)
+            rows = JOBS[name](spark, source, **clock_arguments(JOBS[name], to_moment(now)))
         else:
             raise ValueError(f"{name!r} is neither a table nor a report")
         rows.createOrReplaceTempView(name)

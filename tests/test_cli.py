@@ -1,13 +1,14 @@
 import inspect
-from datetime import datetime
+from datetime import datetime, timedelta
 
+import pyarrow.parquet as pq
 import pytest
 
 from ordermill.cli import build_parser, main
 from ordermill.jobs import JOBS
 from ordermill.sources.stored import StoredTable
 from ordermill.views import create_views
-from tests.support import assert_matches_sql, tuples, values
+from tests.support import assert_matches_sql, files_under, tuples, values
 
 
 @pytest.mark.parametrize("name", JOBS)
@@ -44,8 +45,38 @@ def test_the_daily_run_takes_source_output_and_moment(spark, awkward, tmp_path,
     assert (tmp_path / "2018-03-14T063000" / "label_orders").is_dir()
 
 
+def test_without_a_moment_commands_go_by_the_clock(spark, tables, tmp_path):
+    updates = [datetime.now() - timedelta(hours=hours) for hours in (23, 25)]
+    orders = [{"order_id": n, "order_status": "OO", "update_date": at} for n, at in enumerate(updates)]
+    source = tables(web_orders=orders)
+    for command in (["label_orders"], ["sql", "SELECT * FROM label_orders", "--views", "label_orders"]):
+        assert main([*command, "--source", source, "--save", str(tmp_path / command[0])]) == 0
+        assert values(spark.read.parquet(str(tmp_path / command[0])), "order_id") == [0]
+    today = build_parser().parse_args(["invoiced_margin_statement", "--source", source]).today
+    assert datetime.now() - today < timedelta(minutes=1)
+
+
+@pytest.mark.parametrize(
+    ("command", "table"),
+    [
+        ("product_extract", "products"),
+        ("transfer_approved_orders", "cart_items"),
+        ("booked_order_ledger", "sales_details"),
+        ("stream_booked_ledger", "sales_details"),
+    ],
+)
+def test_a_command_writes_nothing_if_an_input_lacks_a_column(spark, tables, tmp_path, capsys, command, table):
+    path = f"{tables()}/{table}.parquet"
+    whole = pq.read_table(path)
+    pq.write_table(whole.remove_column(1), path)
+    assert main([command, "--source", path.rpartition("/")[0], "--output", str(tmp_path)]) == 1
+    assert f"{table}.{whole.column_names[1]} is missing" in capsys.readouterr().err
+    assert not files_under(tmp_path)
+
+
 def test_any_report_can_be_saved(spark, awkward, tmp_path):
-    assert main(["label_orders", "--source", awkward, "--save", str(tmp_path / "labels")]) == 0
+    options = ["--now", "2018-03-21 12:00", "--save", str(tmp_path / "labels")]
+    assert main(["label_orders", "--source", awkward, *options]) == 0
     assert_matches_sql(spark.read.parquet(str(tmp_path / "labels")), JOBS["label_orders"], awkward)
 
 
@@ -79,7 +110,7 @@ def test_nested_lists_are_views_of_their_own(spark, tables):
 
 
 def test_codes_can_be_corrected_for_batch_jobs_only(spark, tables, tmp_path, capsys):
-    source = tables(web_orders=[{"order_id": 1, "order_status": "oo ", "update_date": "2018-03-21"}])
+    source = tables(web_orders=[{"order_id": 1, "order_status": "oo ", "update_date": datetime.now()}])
     assert main(["label_orders", "--source", source, "--correct-codes", "--save", str(tmp_path / "out")]) == 0
     assert values(spark.read.parquet(str(tmp_path / "out")), "order_status") == ["OO"]
     assert main(["stream_pro_orders", "--source", source, "--correct-codes"]) == 1
