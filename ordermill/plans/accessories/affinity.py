@@ -17,8 +17,8 @@ def accessory_affinity(spark: SparkSession, source: Source, *, top: int = 5) ->
     with the accessory's share of all orders.
 
     An order's lines are never paired with each other. Each order shrinks to its set of models and its
-    set of accessories, which the catalogue bounds however long the order is. Orders are counted per
-    model and accessory set, and only these counts are then credited to the single accessories.
+    set of accessories, which the catalogue bounds however long the order is. Each task counts the
+    combinations of the two as it forms them, so only counts per model and accessory are shuffled.
     """
     model = F.when(line_role() == "parentline", F.col("model_number"))
     accessory = F.when(is_accessory("product_code"), F.col("product_code"))
@@ -29,22 +29,18 @@ def accessory_affinity(spark: SparkSession, source: Source, *, top: int = 5) ->
         .groupBy("order_id")
         .agg(F.collect_set(model).alias("models"), F.sort_array(F.collect_set(accessory)).alias("accessories"))
     )
-    # Every order is also counted under the null model, which stands for all orders.
-    any_model = F.col("model_number").isNull()
-    models = F.explode(F.array_append("models", F.lit(None).cast("string"))).alias("model_number")
-    per_set, totals = materialize_measured(
-        baskets.select(models, "accessories").groupBy("model_number", "accessories").count(),
-        orders=F.sum(F.when(any_model, F.col("count"))),
-    )
-    per_accessory = (
-        per_set.withColumn("accessory_code", F.explode("accessories"))
+    # Every order is also counted under the null model and the null accessory, which stand for any.
+    any_model, any_accessory = F.col("model_number").isNull(), F.col("accessory_code").isNull()
+    counts, totals = materialize_measured(
+        baskets.withColumn("model_number", F.explode(F.array_append("models", F.lit(None).cast("string"))))
+        .withColumn("accessory_code", F.explode(F.array_append("accessories", F.lit(None).cast("string"))))
         .groupBy("model_number", "accessory_code")
-        .agg(F.sum("count").alias("both_orders"))
-    )
-    model_orders = per_set.groupBy("model_number").agg(F.sum("count").alias("model_orders"))
-    accessory_orders = per_accessory.where(any_model).select(
-        "accessory_code", F.col("both_orders").alias("accessory_orders")
+        .count(),
+        orders=F.sum(F.when(any_model & any_accessory, F.col("count"))),
     )
+    per_accessory = counts.where(~any_model & ~any_accessory).withColumnRenamed("count", "both_orders")
+    model_orders = counts.where(any_accessory).select("model_number", F.col("count").alias("model_orders"))
+    accessory_orders = counts.where(any_model).select("accessory_code", F.col("count").alias("accessory_orders"))
     most_ordered = Window.partitionBy("model_number").orderBy(F.desc("both_orders"), "accessory_code")
     confidence = F.col("both_orders") / F.col("model_orders")
     return (

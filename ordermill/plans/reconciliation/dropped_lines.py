@@ -29,6 +29,7 @@ def _entered_since(spark: SparkSession, source: Source, since: Moment) -> DataFr
 def _submitted(spark: SparkSession, source: Source, truncate: bool = False) -> DataFrame:
     return (
         read_table(spark, source, "cart_items")
+        .where(F.col("document_number").isNotNull())
         .groupBy(F.col("document_number").alias("order_number"))
         .agg(sum_hundredths(F.col("extended_price"), truncate=truncate).alias("submitted_total"))
     )

@@ -11,6 +11,7 @@ from ordermill.functions.text import normal_email, normal_phone
 from ordermill.operators.graph import connected_components
 from ordermill.operators.joins import skew_join
 from ordermill.operators.ordered import with_next_event
+from ordermill.sources.scratch import materialize
 from ordermill.sources.tables import Source, read_table
 
 
@@ -46,7 +47,8 @@ def sample_conversion(spark: SparkSession, source: Source, *, within_days: int =
     logins = read_table(spark, source, "site_users").select(
         "user_id", normal_email(F.col("user_name")).alias("email")
     )
-    checkouts = (
+    # The as-of join reads its input three times, so this join is stored.
+    checkouts = materialize(
         read_table(spark, source, "sold_orders")
         .join(logins, "user_id")
         .select("email", "create_date", "sold_order_id", "total_price")

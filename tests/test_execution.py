@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from ordermill.jobs import JOBS, parameters
+from ordermill.jobs import JOBS, parameters, reads_source
 from ordermill.operators.joins import broadcast_if_small, skew_join
 from ordermill.operators.top import first_rows
 from ordermill.plans.bookings.ledger import full_ledger
@@ -25,7 +25,9 @@ STEPWISE = {
     "approx_order_value_quantiles", "category_sales_rollup", "category_tree", "daily_revenue_forecast",
     "line_cancellation_model", "opportunity_win_model", "replacement_order_chains", "sample_households",
 }
-REPORTS = [name for name, job in JOBS.items() if "output" not in parameters(job) and name not in STEPWISE]
+REPORTS = [
+    name for name, job in JOBS.items() if reads_source(job) and "output" not in parameters(job) and name not in STEPWISE
+]
 
 # Joins that cannot be split and need not be: on both sides a key has one row, or one per day, accessory or employee.
 EVEN_JOINS = {
@@ -86,6 +88,7 @@ def test_reports_use_only_splittable_equi_joins_and_no_python(spark, awkward, co
         ("mtd_erp_orders_and_shipments", "sales_details", "GreaterThanOrEqual(ship_date,2018-02-25T00:00)"),
         ("open_logistics_lines", "sales_details", "GreaterThanOrEqual(request_date,2018-03-01T00:00)"),
         ("dropped_line_orders", "web_orders", "GreaterThanOrEqual(date_entered,2017-11-15T00:00)"),
+        ("dropped_line_orders", "cart_items", "IsNotNull(document_number)"),
     ],
 )
 def test_facts_are_scanned_once_with_their_filters(spark, awkward, name, table, pushed):
