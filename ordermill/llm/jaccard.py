@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from ordermill.llm.links import FINDINGS, assign_components, distinct_items
 from ordermill.llm.shingles import GROUP_TYPE, Group, Similarity, compare_groups, set_digest
 from ordermill.llm.workers import prepare_workers, row_function
-from ordermill.operators.joins import broadcast_if_small, skew_join
+from ordermill.operators.graph import connected_components
+from ordermill.operators.joins import broadcast_if_small, rekeyed, skew_join
 from ordermill.sources.scratch import materialize
 
 # Token frequencies are counted in a table of fixed size. They only order the probes, so errors cost no link.
@@ -29,8 +30,13 @@ COUNTERS, STRIPES = 2**22, 64
 
 TOKENS_PER_MEMBER = 512
 
+# With fewer groups than this, comparing all of an anchor's groups is cheaper than looking for families first.
+CROWDED_PARTS = 16
 
-def jaccard_components(docs: DataFrame, words: int = 5, threshold: float = 0.8, group_size: int = 512) -> DataFrame:
+
+def jaccard_components(
+    docs: DataFrame, words: int = 5, threshold: float = 0.8, group_size: int = 512, count_links: bool = True
+) -> DataFrame:
     """Link all of ``docs(doc_id, text)`` whose sets of ``words``-word shingles are ``threshold`` similar or more.
 
     Returns per document ``doc_id``, ``n_shingles``, ``component_id`` (the lowest id it reaches over links),
@@ -42,6 +48,7 @@ def jaccard_components(docs: DataFrame, words: int = 5, threshold: float = 0.8,
 
     A group holds about ``group_size`` distinct texts at most, and fewer long ones. Exact copies cost nothing
     extra. A larger family of near copies fills several groups, which different tasks compare two at a time.
+    Without ``count_links`` there is no ``n_links``, and groups that are known to be connected are spared that.
     """
     if words < 1 or not 0 < threshold <= 1:
         raise ValueError("words must be at least 1, and threshold above 0 and at most 1")
@@ -57,23 +64,32 @@ def jaccard_components(docs: DataFrame, words: int = 5, threshold: float = 0.8,
 
     copies = documents.select("id").join(distinct, "id", "left_anti")
     shared = materialize(_shared_probes(outlines.join(broadcast_if_small(copies), "id", "left_anti")))
-    members = materialize(_partition(distinct, shared, group_size))
+    members = materialize(_partition(_anchored(distinct, shared), group_size))
+    if not count_links:
+        members = _with_families(texts, members, similarity, group_size)
     groups = materialize(_store_groups(texts, members, similarity))
     findings = _open_groups(groups, _candidate_pairs(members, shared, similarity), similarity)
-    return assign_components(documents, distinct, findings).selectExpr(
+    known = members.where(F.col("family").isNotNull()).select("id", "family", F.lit(0))
+    components = assign_components(documents, distinct, findings.union(known)).selectExpr(
         "id AS doc_id", "size AS n_shingles", "component_id", "n_links", "n_rows"
     )
+    return components if count_links else components.drop("n_links")
 
 
 def drop_near_copies(docs: DataFrame, words: int = 5, threshold: float = 0.8) -> DataFrame:
-    """Keep one row of each component, one with its lowest id, with all columns. Rows without an id all stay."""
+    """Keep the row with the lowest id of each component, with all its columns.
+
+    Of rows that share that id, one with the longest text stays. Rows without an id all stay.
+    """
     first, repeated = F.col("doc_id") == F.col("component_id"), F.col("n_rows") > 1
-    affected = materialize(jaccard_components(docs, words, threshold).where(~first | repeated))
+    affected = materialize(jaccard_components(docs, words, threshold, count_links=False).where(~first | repeated))
 
     def match(ids: DataFrame, how: str) -> DataFrame:
         return docs.join(broadcast_if_small(ids.select("doc_id")), docs["doc_id"] == ids["doc_id"], how)
 
-    return match(affected, "left_anti").union(match(affected.where(first), "left_semi").dropDuplicates(["doc_id"]))
+    longest = F.max_by("row", F.struct(F.length("row.text"), "row.text")).alias("row")
+    repeats = match(affected.where(first), "left_semi").select(F.struct("*").alias("row"))
+    return match(affected, "left_anti").union(repeats.groupBy("row.doc_id").agg(longest).select("row.*"))
 
 
 def _token_frequencies(texts: DataFrame, similarity: Similarity) -> np.ndarray:
@@ -126,22 +142,43 @@ def _shared_probes(outlines: DataFrame) -> DataFrame:
     return skew_join(probes, holders.where(F.col("holders") > 1), "token")
 
 
-def _partition(distinct: DataFrame, shared: DataFrame, group_size: int) -> DataFrame:
-    """Give a ``group`` to each document that shares enough probes to have any link.
+def _anchored(distinct: DataFrame, shared: DataFrame) -> DataFrame:
+    """The documents that share enough probes to have any link.
 
-    Documents gather around the most widely held of their probes, which near copies tend to agree on.
-    A gathering that is too large for one group is dealt out over several.
+    The ``anchor`` of each is the most widely held of its probes, which near copies tend to agree on.
     """
-    anchored = (
+    return (
         shared.groupBy("id")
         .agg(F.count("*").alias("hits"), F.max(F.struct("holders", "token"))["token"].alias("anchor"))
         .join(distinct, "id")
         .where(F.col("hits") >= F.col("needed"))
+        .select(*distinct.columns, "anchor", F.lit(None).cast("long").alias("family"))
     )
+
+
+def _partition(anchored: DataFrame, group_size: int) -> DataFrame:
+    """Put the documents of an anchor into one ``group``, or deal them out over as many ``parts`` as they need."""
     load = F.sum(F.greatest("size", F.lit(TOKENS_PER_MEMBER))) / (group_size * TOKENS_PER_MEMBER)
-    gatherings = anchored.groupBy("anchor").agg(F.ceil(load).alias("parts"))
+    anchors = anchored.groupBy("anchor").agg(F.ceil(load).alias("parts"))
     group = F.xxhash64("anchor", F.pmod(F.xxhash64("id"), "parts"))
-    return skew_join(anchored, gatherings, "anchor").select(*distinct.columns, group.alias("group"))
+    return skew_join(anchored.drop("parts"), anchors, "anchor").withColumn("group", group)
+
+
+def _with_families(texts: DataFrame, members: DataFrame, similarity: Similarity, group_size: int) -> DataFrame:
+    """Mark large sets of members that are connected anyway as a ``family``, and give them groups of their own.
+
+    They are found in linear time, by comparing each group of a crowded anchor with itself and with the first.
+    """
+    crowded = members.where(F.col("parts") >= CROWDED_PARTS)
+    if crowded.isEmpty():
+        return members
+    hubs = crowded.groupBy("anchor").agg(F.min("group").alias("other"))
+    spokes = skew_join(crowded.select("anchor", "group").distinct(), hubs, "anchor").where("group <> other")
+    findings = _open_groups(materialize(_store_groups(texts, crowded, similarity)), spokes, similarity)
+    connected = connected_components(findings.selectExpr("id AS a", "root AS b")).toDF("id", "family")
+    large = connected.groupBy("family").count().where(F.col("count") >= group_size)
+    marked = members.drop("family").join(skew_join(connected, large, "family", "left_semi"), "id", "left")
+    return materialize(_partition(marked.withColumn("anchor", F.coalesce("family", "anchor")), group_size))
 
 
 def _store_groups(texts: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
@@ -165,16 +202,20 @@ def _store_groups(texts: DataFrame, members: DataFrame, similarity: Similarity)
 
 
 def _candidate_pairs(members: DataFrame, shared: DataFrame, similarity: Similarity) -> DataFrame:
-    """``(group, other)`` for different groups that share enough probes among members of compatible sizes."""
-    matrix = (
+    """``(group, other)`` for groups that share enough probes among members of compatible sizes.
+
+    A family counts as one ``side``, as does each other group. Only different sides meet in the join.
+    """
+    matrix = materialize(
         shared.join(members, "id")
-        .groupBy("token", "group")
+        .groupBy("token", F.coalesce("family", "group").alias("side"), "group")
         .agg(F.min("needed").alias("needed"), F.min("size").alias("smallest"), F.max("size").alias("largest"))
     )
+    facing = matrix.withColumnRenamed("side", "own_side").join(matrix.select("token", "side").distinct(), "token")
     return (
-        matrix.alias("a")
-        .join(matrix.alias("b"), "token")
-        .where(F.col("a.group") < F.col("b.group"))
+        rekeyed(facing.where(F.col("own_side") < F.col("side")), "token")
+        .alias("a")
+        .join(matrix.alias("b"), ["token", "side"])
         .where(similarity.reached(F.least("a.largest", "b.largest"), F.greatest("a.smallest", "b.smallest")))
         .groupBy("a.group", F.col("b.group").alias("other"))
         .agg((F.count("*") >= F.min(F.greatest("a.needed", "b.needed"))).alias("enough"))

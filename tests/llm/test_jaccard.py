@@ -4,6 +4,7 @@ from fractions import Fraction
 
 import pytest
 
+from ordermill.llm import jaccard
 from ordermill.llm.jaccard import drop_near_copies, jaccard_components
 from ordermill.llm.queries import similar_documents
 from ordermill.llm.shingles import Group, Similarity, compare_groups
@@ -53,6 +54,21 @@ def test_components_and_link_counts_are_exact(spark, words, threshold, group_siz
     assert sorted(tuples(found.drop("n_rows"))) == brute_force(texts, words, Fraction(threshold))
 
 
+def test_a_connected_family_is_not_compared_in_pairs_of_groups_and_loses_no_link(spark, monkeypatch):
+    def counted(*arguments):
+        pairs = candidate_pairs(*arguments)
+        compared.append(pairs.count())
+        return pairs
+
+    words, compared, candidate_pairs = invented_words(200, 0), [], jaccard._candidate_pairs
+    monkeypatch.setattr(jaccard, "_candidate_pairs", counted)
+    texts = [" ".join([*words, str(number)]) for number in range(400)]
+    texts += [" ".join(words[cut:] + invented_words(cut, 1)) for cut in (15, 30, 45, 90)]
+    found = jaccard_components(documents(spark, texts), group_size=4, count_links=False)
+    assert sorted(tuples(found.drop("n_rows"))) == [row[:3] for row in brute_force(texts, 5, Fraction("0.8"))]
+    assert compared[0] < 400
+
+
 def test_a_group_stays_closed_when_its_union_is_too_far_off(monkeypatch):
     similarity = Similarity(1, Fraction(4, 5))
     first = Group.of([1, 2], [1, 1], [similarity.tokens("a b c d e"), similarity.tokens("a b c d f")])
@@ -64,7 +80,7 @@ def test_a_group_stays_closed_when_its_union_is_too_far_off(monkeypatch):
 def test_one_row_of_each_group_stays(spark):
     words = invented_words(100, 1)
     text, near, other = " ".join(words), " ".join(words[1:]), " ".join(words[50:])
-    rows = [(7, text), (3, near), (3, near), (9, text), (9, "shorter"), (5, other), (None, text), (8, None), (6, None)]
+    rows = [(7, text), (3, near), (3, near), (9, text), (5, "short"), (5, other), (None, text), (8, None), (6, None)]
     docs = with_clashing_columns(frame(spark, "doc_id long, text string", rows))
     kept = drop_near_copies(docs)
     assert kept.columns == docs.columns
