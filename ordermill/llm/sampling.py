@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections import Counter
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
@@ -14,11 +13,10 @@ DRAWS = 2**40
 
 @dataclass(frozen=True)
 class Sample:
-    """Whole texts with their labels, in a random but repeatable order, and the share taken of each class."""
+    """Whole texts with their labels, in a random but repeatable order."""
 
     texts: list[str]
     labels: list
-    shares: dict
 
 
 def training_sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int) -> Sample:
@@ -33,7 +31,7 @@ def training_sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes
     if len(sizes) > MAX_CLASSES:
         raise ValueError(f"the labels have more than {MAX_CLASSES} classes")
     if not sizes:
-        return Sample([], [], {})
+        return Sample([], [])
 
     room = max_rows / len(sizes)
     rates = F.create_map(*(F.lit(item) for label, size in sizes.items() for item in (label, room / size)))
@@ -57,5 +55,4 @@ def training_sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes
         .toArrow()
         .to_pydict()
     )
-    shares = {label: count / sizes[label] for label, count in Counter(rows["label"]).items()}
-    return Sample(rows["text"], rows["label"], shares)
+    return Sample(rows["text"], rows["label"])

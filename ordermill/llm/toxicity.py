@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Iterable
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -119,14 +119,11 @@ def fit_toxicity(
     """Learn from ``docs(doc_id, text)`` and ``labels(doc_id, toxic)``, where toxic is 0 or 1.
 
     The model is fitted on at most ``max_rows`` whole texts of together ``max_bytes``, with half the rows
-    set aside for each class, and its bias is then corrected to the true share of toxic texts. Rows with a
-    null id or label teach nothing, and repeated rows count once. Without labels every text scores 0.5.
+    set aside for each class. Where toxic texts are rare, it therefore leans towards catching them. Rows with
+    a null id or label teach nothing, and repeated rows count once. Without labels every text scores 0.5.
     """
     sample = training_sample(docs, labels.selectExpr("doc_id", "int(toxic) AS label"), max_rows, max_bytes)
-    model = optimiser.fit([features(text) for text in sample.texts], sample.labels)
-    if set(sample.shares) != {0, 1}:
-        return model
-    return replace(model, bias=model.bias + math.log(sample.shares[0] / sample.shares[1]))
+    return optimiser.fit([features(text) for text in sample.texts], sample.labels)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:

@@ -41,7 +41,7 @@ def test_a_sample_keeps_its_bounds_and_gives_a_rare_class_room(spark):
     labels = docs.select("doc_id", (F.col("doc_id") >= 980).alias("label"))
     sample = training_sample(docs, labels, max_rows=100, max_bytes=2_000)
     assert 50 < len(sample.texts) <= 100 and set(sample.texts) == {"x" * 10}
-    assert sample.shares[True] == 19 / 20
+    assert sample.labels.count(True) == 19
     assert training_sample(docs.repartition(5), labels, max_rows=100, max_bytes=2_000) == sample
 
 
