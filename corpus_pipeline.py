@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of the corpus tables.
-The two classifiers learn from the labelled documents of that folder, so a stage gives a document the same
-verdict whatever it arrives with. All stages but the last return the columns they are given, extra ones included.
+The two classifiers learn from the labelled documents of that folder, so a stage treats a document the same
+way whatever it arrives with. All stages but the last return the columns they are given, extra ones included.
 
 Texts that are null or have no letter leave at the language stage. Of repeated rows, one passes the near-copy
 stage; rows without an id all do. No other column is looked at, and an empty table stays empty.
