@@ -101,7 +101,7 @@ def test_held_out_languages_are_right_and_their_scores_calibrated(spark, large):
 def test_held_out_toxic_documents_are_caught_and_clean_ones_left(spark, large):
     truth = {row["doc_id"]: row["toxic"] for row in read_rows(large, "labels")}
     rows = tuples(toxicity_scores(spark, large))
-    toxic, predicted = np.array([(truth[doc], verdict) for doc, held, _, verdict in rows if held and doc in truth]).T
+    toxic, predicted = np.array([(truth[doc], flagged) for doc, held, _, flagged in rows if held and doc in truth]).T
     assert predicted[toxic == 1].mean() > 0.85 and predicted[toxic == 0].mean() < 0.01
 
 
