@@ -1,7 +1,7 @@
 from datetime import date
 
 from ordermill.plans.funnel import channels, history, month_to_date
-from ordermill.sources.stored import StoredTable
+from ordermill.sources.export import Export
 from tests.support import tuples
 
 
@@ -46,7 +46,7 @@ def test_a_day_outside_the_calendar_gives_zero_and_a_warning(spark, awkward, cap
 
 def test_the_history_agrees_with_the_sheet_of_another_day(spark, typical, tmp_path):
     month_to_date.mtd_funnel_report(spark, typical, today="2017-09-22", output=tmp_path, file_format="csv")
-    sheet = tuples(StoredTable(spark, tmp_path).read(), "period", "sessions", "leads", "designed", "sold")
+    sheet = tuples(Export(spark, tmp_path).read(), "period", "sessions", "leads", "designed", "sold")
     backfill = {day: tuple(figures) for day, *figures in tuples(history.mtd_funnel_history(spark, typical))}
     assert sheet == [("this_year", *backfill[date(2017, 9, 22)]), ("last_year", *backfill[date(2016, 9, 23)])]
 
