@@ -7,6 +7,7 @@ shards and queries into blocks. A task searches one shard for one block, and the
 from __future__ import annotations
 
 import math
+import operator
 
 import numpy as np
 import pyarrow as pa
@@ -19,41 +20,56 @@ from ordermill.llm.workers import prepare_workers
 
 # No inner product of two vectors below this squared length overflows 64 bits.
 MAX_SQUARED_LENGTH = 2.0**62
-FIRST_DEPTH = 16
+# Up to here, single-precision sums of integers are exact, and much faster than those of 64-bit integers.
+EXACT_IN_FLOAT = 2.0**24
+FIRST_DEPTH = 32
 
 
 class SortedLists:
-    """Integer vectors, with a list of them per dimension that is sorted by that component."""
+    """Integer vectors, with a list of them per dimension that is sorted by that component.
+
+    The lists are kept in ``stretches`` that double in length. For each list, a stretch has the bitmap of its
+    vectors and the component of its last one.
+    """
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray):
-        self.ids, self.vectors = ids, vectors
+        self.ids, self.vectors, self._floats = ids, vectors, vectors.astype(np.float32)
+        self._longest = np.linalg.norm(vectors, axis=1).max()
         ascending = np.argsort(vectors.T, axis=1, kind="stable")
         # A query reads a list from the top where its own component is positive, and otherwise from the bottom.
-        self.lists = np.concatenate([ascending, ascending[:, ::-1]])
+        lists, dimensions = np.concatenate([ascending, ascending[:, ::-1]]), np.tile(np.arange(len(ascending)), 2)
+        self.stretches = []
+        depths = FIRST_DEPTH << np.arange(((len(ids) - 1) // FIRST_DEPTH).bit_length())
+        for rows in np.split(lists, depths, axis=1):
+            holds = np.zeros(lists.shape, bool)
+            np.put_along_axis(holds, rows, True, axis=1)
+            self.stretches.append((np.packbits(holds, axis=1), vectors[rows[:, -1], dimensions]))
 
     def search(self, query: np.ndarray, k: int, skipped_id: int | None = None) -> tuple[np.ndarray, np.ndarray, int]:
         """The ids and scores of the ``k`` best vectors, and how many vectors had to be scored.
 
-        All lists are read to the same depth, which doubles each time, and every newly met vector is scored in
-        full. No unmet vector can score more than the components at that depth would together. The search
-        stops once the k-th score is above this bound; at equality a lower id might still be unmet.
+        All lists are read a stretch at a time, and every newly met vector is scored in full. No unmet vector
+        can score more than the components at the stretch's end would together. The search stops once the
+        k-th score is above this bound; at equality a lower id might still be unmet.
         """
-        dimensions = np.flatnonzero(query)
-        lists = dimensions + len(query) * (query[dimensions] > 0)
-        unmet = self.ids != skipped_id
+        unmet, dimensions = self.ids != skipped_id, np.flatnonzero(query)
+        if not len(dimensions):
+            lowest = np.sort(self.ids[unmet])[:k]
+            return lowest, np.zeros_like(lowest), 0
+        lists, weights = dimensions + len(query) * (query[dimensions] > 0), query[dimensions].tolist()
+        vectors = self._floats if self._longest * np.linalg.norm(query) < EXACT_IN_FLOAT else self.vectors
         best = scores = np.zeros(0, np.int64)
-        depth = scored = 0
-        while unmet.any():
-            start, depth = depth, min(max(2 * depth, FIRST_DEPTH), len(self.ids))
-            met = np.full(len(self.ids), not len(lists))
-            met[self.lists[lists, start:depth]] = True
+        scored = 0
+        for bitmaps, frontier in self.stretches:
+            met = np.unpackbits(np.bitwise_or.reduce(bitmaps[lists]), count=len(unmet)).view(bool)
             fresh = np.flatnonzero(met & unmet)
-            unmet[fresh] = False
+            unmet &= ~met
             scored += len(fresh)
-            best, scores = self._best(np.append(best, fresh), np.append(scores, self.vectors[fresh] @ query), k)
-            frontier = self.vectors[self.lists[lists, depth - 1], dimensions]
+            products = (vectors.take(fresh, axis=0) @ query.astype(vectors.dtype)).astype(np.int64)
+            best, scores = self._best(np.append(best, fresh), np.append(scores, products), k)
             # In Python integers, as the bound mixes components of different vectors and so may exceed 64 bits.
-            if len(best) == k and int(scores[-1]) > frontier.astype(object) @ query[dimensions].astype(object):
+            bound = sum(map(operator.mul, weights, frontier[lists].tolist()))
+            if (len(best) == k and int(scores[-1]) > bound) or not unmet.any():
                 break
         return self.ids[best], scores, scored
 
