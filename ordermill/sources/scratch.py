@@ -36,14 +36,15 @@ def output_folder(spark: SparkSession, output: Output, job: str) -> StoragePath:
     return StoragePath(spark, shared_root(spark)) / f"{job}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, row_group_bytes: int | None = None) -> DataFrame:
     """Write ``rows`` to the shared space and continue from the files.
 
     This cuts the lineage in a way that survives the loss of executors. Unlike ``checkpoint()`` it also
-    gives the optimizer true sizes and lets later steps read single columns.
+    gives the optimizer true sizes and lets later steps read single columns. A task reads a row group
+    at once, so ``row_group_bytes`` bounds the memory that it needs for bulky rows.
     """
     folder = str(output_folder(rows.sparkSession, None, "step"))
-    rows.write.parquet(folder)
+    rows.write.options(**({"parquet.block.size": row_group_bytes} if row_group_bytes else {})).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
