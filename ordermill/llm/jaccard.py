@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ordermill.llm.links import FINDINGS, assign_components, distinct_items
 from ordermill.llm.shingles import GROUP_TYPE, Group, Similarity, compare_groups, set_digest
-from ordermill.llm.workers import prepare_workers, row_function
+from ordermill.llm.workers import BATCH_BYTES, prepare_workers, row_function
 from ordermill.operators.graph import connected_components
 from ordermill.operators.joins import broadcast_if_small, rekeyed, skew_join
 from ordermill.sources.scratch import materialize
@@ -54,7 +54,7 @@ def jaccard_components(
         raise ValueError("words must be at least 1, and threshold above 0 and at most 1")
     similarity = Similarity(words, Fraction(threshold).limit_denominator(1_000_000))
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text").where(F.col("id").isNotNull())
-    outlines = materialize(_outlines(texts, similarity))
+    outlines = materialize(_outlines(texts, similarity), row_group_bytes=BATCH_BYTES)
     documents = materialize(
         outlines.groupBy("id")
         .agg(F.max(F.struct("size", "digest", "needed")).alias("chosen"), F.count("*").alias("n_rows"))
@@ -67,7 +67,7 @@ def jaccard_components(
     members = materialize(_partition(_anchored(distinct, shared), group_size))
     if not count_links:
         members = _with_families(texts, members, similarity, group_size)
-    groups = materialize(_store_groups(texts, members, similarity))
+    groups = _store_groups(texts, members, similarity)
     findings = _open_groups(groups, _candidate_pairs(members, shared, similarity), similarity)
     known = members.where(F.col("family").isNotNull()).select("id", "family", F.lit(0))
     components = assign_components(documents, distinct, findings.union(known)).selectExpr(
@@ -174,7 +174,7 @@ def _with_families(texts: DataFrame, members: DataFrame, similarity: Similarity,
         return members
     hubs = crowded.groupBy("anchor").agg(F.min("group").alias("other"))
     spokes = skew_join(crowded.select("anchor", "group").distinct(), hubs, "anchor").where("group <> other")
-    findings = _open_groups(materialize(_store_groups(texts, crowded, similarity)), spokes, similarity)
+    findings = _open_groups(_store_groups(texts, crowded, similarity), spokes, similarity)
     connected = connected_components(findings.selectExpr("id AS a", "root AS b")).toDF("id", "family")
     large = connected.groupBy("family").count().where(F.col("count") >= group_size)
     marked = members.drop("family").join(skew_join(connected, large, "family", "left_semi"), "id", "left")
@@ -193,12 +193,13 @@ def _store_groups(texts: DataFrame, members: DataFrame, similarity: Similarity)
         return Group.of(*zip(*(sets[member] for member in sorted(sets))))
 
     stored = row_function(texts.sparkSession, token_union, GROUP_TYPE)
-    return (
+    groups = (
         texts.join(broadcast_if_small(members.select("id", "digest", "copies", "group")), "id")
         .groupBy("group")
         .agg(F.collect_set(F.struct("id", "digest", "copies", "text")).alias("rows"))
         .select("group", stored("rows").alias("sets"))
     )
+    return materialize(groups, row_group_bytes=BATCH_BYTES)
 
 
 def _candidate_pairs(members: DataFrame, shared: DataFrame, similarity: Similarity) -> DataFrame:

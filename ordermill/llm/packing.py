@@ -24,7 +24,7 @@ from tokenizers import Tokenizer
 from ordermill.llm.arrays import offsets_of
 from ordermill.llm.patterns import Pattern, plan_sequences
 from ordermill.llm.vocabulary import token_bytes
-from ordermill.llm.workers import batch_function, row_function
+from ordermill.llm.workers import BATCH_BYTES, batch_function, row_function
 from ordermill.sources.scratch import materialize
 
 ID_BYTES = 4
@@ -111,7 +111,8 @@ def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     the documents and gives the same result on every run. Planning takes memory in the square of ``capacity``.
     """
     spark = pieces.sparkSession
-    rows = materialize(pieces.select(F.struct("*").alias("row"), "length", F.xxhash64("*").alias("draw")))
+    drawn = pieces.select(F.struct("*").alias("row"), "length", F.xxhash64("*").alias("draw"))
+    rows = materialize(drawn, row_group_bytes=BATCH_BYTES)
     counts = dict(rows.groupBy("length").count().limit(capacity + 1).collect())
     if not set(counts) <= set(range(1, capacity + 1)):
         raise ValueError(f"every piece must have a length from 1 to {capacity}")

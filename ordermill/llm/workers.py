@@ -20,8 +20,8 @@ from ordermill.sources.scratch import output_folder
 
 LIBRARY = Path(__file__).resolve().parent.parent
 
-# Spark's default batch is eight times this size, and working on a batch takes a multiple of it.
-BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 * 2**20
+# Working on a batch takes many times its size, and Spark's default is 64 MB.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2 * 2**20
 
 ColumnFunction = Callable[..., Column]
 
