@@ -44,8 +44,8 @@ def count_words(docs: DataFrame) -> DataFrame:
 
 
 @dataclass
-class _Tokenizer:
-    """What a worker needs. It is opened on first use and kept for the worker's later tasks."""
+class BatchCodec:
+    """Encodes and decodes Arrow arrays in a worker. It is opened on first use and kept for later tasks."""
 
     definition: str
     lexicon_file: str
@@ -66,38 +66,42 @@ class _Tokenizer:
         places = np.where(known, np.cumsum(known), len(looked_up) + np.cumsum(~known)) - 1
         return join_lists(ids.take(places[words.indices.to_numpy()]), by_text.value_lengths().to_numpy())
 
+    def decode(self, ids: pa.ListArray) -> pa.Array:
+        return self.vocabulary.decode(ids)
+
 
 class Codec:
     """Column functions for a tokenizer file and a lexicon that was compiled for it.
 
     They give what the tokenizers library gives with ``add_special_tokens=False`` and
     ``skip_special_tokens=False``, without truncation or padding, for texts of any length. They work row by row,
-    so repeated rows stay and no other column matters.
+    so repeated rows stay and no other column matters. ``batches`` is the broadcast ``BatchCodec`` behind them.
     """
 
     def __init__(self, spark: SparkSession, tokenizer: str | os.PathLike, lexicon_path: str):
         spark.sparkContext.addFile(lexicon_path)
         self.lexicon_path = lexicon_path
         self._spark = spark
-        self._shared = spark.sparkContext.broadcast(
-            _Tokenizer(Path(tokenizer).read_text("utf-8"), lexicon_path.rpartition("/")[2])
+        self.batches = spark.sparkContext.broadcast(
+            BatchCodec(Path(tokenizer).read_text("utf-8"), lexicon_path.rpartition("/")[2])
         )
 
     def encode(self, text: Column | str) -> Column:
         """A text's ids as ``array<int>``. A null text is empty."""
-        shared = self._shared
+        shared = self.batches
 
         def encode(texts: pa.Array) -> pa.Array:
             return shared.value.encode(texts)
 
-        return batch_function(self._spark, encode, "array<int>")(text)
+        # Without this mark, Spark encodes a text anew for each Python function that uses its ids.
+        return batch_function(self._spark, encode, "array<int>").asNondeterministic()(text)
 
     def decode(self, ids: Column | str) -> Column:
         """The text of an array of ids. A null array is empty, and null or unknown ids are skipped."""
-        shared = self._shared
+        shared = self.batches
 
         def decode(lists: pa.Array) -> pa.Array:
-            return shared.value.vocabulary.decode(lists)
+            return shared.value.decode(lists)
 
         return batch_function(self._spark, decode, "string")(ids)
 

@@ -68,18 +68,20 @@ def predicted_languages(spark: SparkSession, folder: Folder) -> DataFrame:
 
 def token_digests(spark: SparkSession, folder: Folder, tokenizer_folder: Folder | None = None) -> DataFrame:
     """Per document: its number of tokens, and digests of their ids and of the text that they decode to."""
-
-    def ids_sha256(lists: pa.Array) -> pa.Array:
-        return pa.array([hashlib.sha256(ids.values.to_numpy().astype("<u4")).hexdigest() for ids in lists], pa.string())
-
     docs = read_corpus(spark, folder, "documents")
     codec = build_codec(docs, tokenizer_file(WORD_TOKENIZER, tokenizer_folder))
-    return docs.select("doc_id", codec.encode("text").alias("ids")).select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        batch_function(spark, ids_sha256, "string")("ids").alias("ids_sha256"),
-        F.sha2(codec.decode("ids"), 256).alias("decoded_sha256"),
-    )
+    batches = codec.batches
+
+    def decode_and_digest(lists: pa.Array) -> pa.Array:
+        contents = (ids.values.to_numpy().astype("<u4") for ids in lists)
+        texts = (text.as_buffer() for text in batches.value.decode(lists))
+        digests = [[hashlib.sha256(value).hexdigest() for value in values] for values in (contents, texts)]
+        return pa.StructArray.from_arrays(
+            [lists.value_lengths().cast(pa.int64()), *digests], ["n_tokens", "ids_sha256", "decoded_sha256"]
+        )
+
+    digested = batch_function(spark, decode_and_digest, "n_tokens long, ids_sha256 string, decoded_sha256 string")
+    return docs.select("doc_id", digested(codec.encode("text")).alias("digests")).select("doc_id", "digests.*")
 
 
 def similar_documents(spark: SparkSession, folder: Folder, words: int = 3, threshold: float = 0.9) -> DataFrame:
