@@ -18,13 +18,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import SparkFiles
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ordermill.llm.arrays import join_lists
 from ordermill.llm.transducer import Transducer, compile_transducer
 from ordermill.llm.vocabulary import Vocabulary, split_words
 from ordermill.llm.workers import batch_function, prepare_workers, share_file
+from ordermill.sources.scratch import materialize
 
 LONGEST_LEXICON_WORD = 48
 
@@ -43,6 +44,18 @@ def count_words(docs: DataFrame) -> DataFrame:
     return partial.groupBy("word").agg(F.sum("count").alias("count"))
 
 
+def _most_frequent(counted: DataFrame, limit: int) -> DataFrame:
+    """The words whose count at most ``limit`` words reach.
+
+    A sorted limit would send that many words from every task to one. Here only the distinct counts meet.
+    """
+    counted = materialize(counted)
+    reaching = F.sum("words").over(Window.orderBy(F.desc("count")))
+    by_count = counted.groupBy("count").agg(F.count("*").alias("words")).withColumn("reaching", reaching)
+    least = by_count.where(F.col("reaching") <= limit).agg(F.min("count")).first()[0]
+    return counted.where(F.col("count") >= F.lit(least))
+
+
 @dataclass
 class BatchCodec:
     """Encodes and decodes Arrow arrays in a worker. It is opened on first use and kept for later tasks."""
@@ -107,13 +120,13 @@ class Codec:
 
 
 def build_codec(docs: DataFrame, tokenizer: str | os.PathLike, lexicon_size: int = 200_000) -> Codec:
-    """Compile a lexicon of the ``lexicon_size`` most frequent words that occur more than once in ``docs(text)``.
+    """Compile a lexicon of up to ``lexicon_size`` words: the most frequent that ``docs(text)`` has more than once.
 
-    Ties go to the word that sorts first. An empty table gives an empty lexicon, which encodes just as exactly.
+    Words that tie for the last places are left out. An empty table gives an empty lexicon, which is just as exact.
     The lexicon is stored in the shared space, and ``Codec`` can open it again by its ``lexicon_path``.
     """
     vocabulary = Vocabulary(Path(tokenizer).read_text("utf-8"))
-    frequent = count_words(docs).where(F.col("count") > 1).orderBy(F.desc("count"), "word").limit(lexicon_size)
+    frequent = _most_frequent(count_words(docs).where(F.col("count") > 1), lexicon_size)
     words = frequent.select("word").toArrow()["word"].combine_chunks()
     image = io.BytesIO()
     np.save(image, compile_transducer(dict(zip(words.to_pylist(), vocabulary.encode(words).to_pylist()))))
