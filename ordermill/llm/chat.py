@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 START, SEPARATOR, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>\n"
+TURNS_PER_PART = 1_024
 
 
 def escape(text: Column) -> Column:
@@ -27,7 +28,7 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"<\\(\\*\|)", "<$1")
 
 
-def format_chats(turns: DataFrame, trained_role: str = "assistant", turns_per_part: int = 1_024) -> DataFrame:
+def format_chats(turns: DataFrame, trained_role: str = "assistant", turns_per_part: int = TURNS_PER_PART) -> DataFrame:
     """Format ``turns(conv_id, turn, role, text)``. Returns ``(conv_id, part, formatted, loss_spans)``.
 
     ``loss_spans`` lists ``struct(start, end)`` for each text of ``trained_role``, in code points of ``formatted``

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.llm.bpe import build_codec
-from ordermill.llm.chat import format_chats, parse_turns, trained_texts
+from ordermill.llm.chat import TURNS_PER_PART, format_chats, parse_turns, trained_texts
 from ordermill.llm.credentials import CERTAIN, find_credentials
 from ordermill.llm.forest import cosine_components
 from ordermill.llm.jaccard import jaccard_components
@@ -24,6 +24,7 @@ from ordermill.llm.top_k import top_inner_products
 from ordermill.llm.toxicity import fit_toxicity, score_toxicity
 from ordermill.llm.vectors import quantize
 from ordermill.llm.workers import batch_function
+from ordermill.operators.joins import broadcast_if_small, rekeyed
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 PACKING_TOKENIZER, END_ID, SEQUENCE_LENGTH = "byte_bpe_50k.json", 2, 1_024
@@ -102,14 +103,18 @@ def toxicity_scores(spark: SparkSession, folder: Folder, threshold: float = 0.7)
 def chat_digests(turns: DataFrame) -> DataFrame:
     """Format ``turns``, read them back, and give digests of each conversation's turns and of its masked text.
 
-    A digest needs all of a conversation in one row, so its parts are put together here.
+    A digest needs all of a conversation in one row, so the few that have several parts are put together here.
     """
+    beyond_first_part = turns.where(~F.col("turn").between(0, TURNS_PER_PART - 1))
+    long_ids = broadcast_if_small(rekeyed(beyond_first_part.select("conv_id").distinct(), "conv_id"))
+    part = F.struct("part", "formatted", "loss_spans")
+    whole = format_chats(turns.join(long_ids, "conv_id", "left_anti")).select("conv_id", F.array(part).alias("parts"))
+    in_parts = format_chats(turns.join(long_ids, "conv_id", "left_semi")).groupBy("conv_id")
+
     lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
     trained = F.transform("parts", lambda part: trained_texts(part["formatted"], part["loss_spans"]))
     return (
-        format_chats(turns)
-        .groupBy("conv_id")
-        .agg(F.sort_array(F.collect_list(F.struct("part", "formatted", "loss_spans"))).alias("parts"))
+        whole.union(in_parts.agg(F.sort_array(F.collect_list(part))))
         .withColumns({"formatted": F.array_join("parts.formatted", ""), "loss": F.array_join(F.flatten(trained), "")})
         .withColumn("turns", parse_turns("formatted"))
         .select(
