@@ -237,3 +237,13 @@ def test_the_funnel_stream_sums_sessions_and_counts_an_id_once_a_month(run):
     facts += [{"kind": "conversion", "opportunity_id": "a", "erp_order_date": "2018-03-01", "checkout_amount": 999}]
     expected = [(2018, 2, "leads", 1), (2018, 2, "sessions", 10), (2018, 3, "leads", 1)]
     assert sorted(tuples(run("stream_funnel_counts", funnel_facts=facts))) == expected
+
+
+def test_the_ledger_stream_reverses_later_cancellations_and_ignores_repeats(run):
+    booked = {"order_date": "2018-03-01", "quantity": 2, "sales": 10}
+    lines = [erp_line(1, **booked), erp_line(1, **booked, serial_number="again"), erp_line(2)]
+    lines += [erp_line(3, **booked, cancel_date="2018-03-01 09:00"), erp_line(4, **booked, cancel_date="2018-03-01")]
+    ledger, day = run("stream_booked_ledger", sales_details=lines), datetime(2018, 3, 1)
+    assert bag(ledger, "order_number", "entry_date", "quantity", "sales") == Counter(
+        [(1, day, 2, 10), (2, None, None, None), (3, day, 2, 10), (3, day.replace(hour=9), -2, -10)]
+    )
