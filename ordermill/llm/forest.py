@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 from functools import reduce
+from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +35,7 @@ def cosine_components(
     spill: float = 0.25,
     block_size: int = 1_024,
     seed: int = 0,
+    recall: float = 0.95,
 ) -> DataFrame:
     """Link ``embeddings(vec_id, embedding, label)`` with equal labels and a cosine of ``threshold`` or more.
 
@@ -42,14 +44,16 @@ def cosine_components(
 
     The overlap at a split reaches ``spill`` times the distance of two vectors at the threshold to either side.
     With the defaults such a pair is parted by about 6% of the splits, and is missed only if every tree parts it.
-    A leaf that cannot be split is compared in full, in blocks of ``block_size`` that go to different tasks.
+    Deeper trees part more pairs, so a large label gets more than ``trees`` of them: as many as it takes to find
+    such a pair with the probability ``recall``. A leaf that cannot be split is compared in full, in blocks of
+    ``block_size`` that go to different tasks.
 
     A vector that is null, zero, not finite or without a label is linked with nothing, and vectors of different
     lengths are not compared. Rows with a null id are left out. Of rows that share an id, the one that sorts last
     counts. Other columns are ignored.
     """
-    if not 0 < threshold <= 1:
-        raise ValueError("threshold must be above 0 and at most 1")
+    if not (0 < threshold <= 1 and 0 <= recall < 1):
+        raise ValueError("threshold must be above 0 and at most 1, and recall at least 0 and below 1")
     usable = F.col("label").isNotNull() & is_finite("embedding") & F.exists("embedding", lambda x: x != 0)
     items = materialize(
         embeddings.where(F.col("vec_id").isNotNull())
@@ -61,13 +65,27 @@ def cosine_components(
     distinct = materialize(distinct_items(items).join(items.drop("digest"), "id"))
     largest = distinct.groupBy("label").count().agg(F.max("count")).first()[0] or 1
     depth = 1 + math.ceil(1.5 * math.log2(max(largest / leaf_size, 1)))
-    leaves = _grow(_roots(distinct, trees, depth, seed), leaf_size, spill * math.sqrt(2 - 2 * threshold))
+    distance = math.sqrt(2 - 2 * threshold)
+    trees = max(trees, trees_needed(depth, distance, spill, recall))
+    leaves = _grow(_roots(distinct, trees, depth, seed), leaf_size, spill * distance)
     findings = _compare_leaves(distinct, leaves, threshold, block_size)
     return assign_components(items, distinct, findings).selectExpr(
         "id AS vec_id", "n_links", "component_id", "id = component_id AS kept"
     )
 
 
+def trees_needed(depth: int, distance: float, spill: float, recall: float) -> int:
+    """How many trees of ``depth`` levels find two unit vectors ``distance`` apart with the probability ``recall``.
+
+    The heights of evenly spread vectors are standard normal, and those of the pair differ by a normal amount with
+    the deviation ``distance``. A split parts the pair if its whole overlap falls between the two.
+    """
+    normal, overlap = NormalDist(), 2 * spill
+    parted = 2 * distance * normal.pdf(0) * (normal.pdf(overlap) - overlap * normal.cdf(-overlap))
+    missed = 1 - (1 - parted) ** depth
+    return math.ceil(math.log(1 - recall, missed)) if missed > 0 else 1
+
+
 def _scaled(vectors: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The vectors as doubles, scaled by powers of two such that their squares stay in range, and their lengths."""
     matrix = to_matrix(vectors).astype(np.float64)

@@ -2,7 +2,7 @@ import math
 
 import numpy as np
 
-from ordermill.llm.forest import cosine_components
+from ordermill.llm.forest import cosine_components, trees_needed
 from ordermill.llm.queries import similar_vectors
 from tests.llm.support import expected_components, with_clashing_columns
 from tests.support import frame, read_rows, tuples
@@ -34,6 +34,22 @@ def test_deep_trees_find_pairs_at_the_threshold_and_link_nothing_below_it(spark)
     assert true_links > 1_000 and links >= 0.98 * true_links
 
 
+def test_too_few_trees_are_made_up_to_the_recall(spark):
+    random = np.random.default_rng(2)
+    originals = random.standard_normal((500, 64))
+    vectors = np.concatenate([originals, originals + 0.39 * random.standard_normal(originals.shape)])
+    labels = np.zeros(1_000, int)
+    expected, found = brute_force(vectors, labels, 0.93), components(spark, vectors, labels, trees=1, leaf_size=16)
+    links, true_links = (sum(links for _, links in result.values()) for result in (found, expected))
+    assert true_links > 400 and links >= 0.95 * true_links
+
+
+def test_deeper_trees_are_planted_in_greater_numbers():
+    distance = math.sqrt(2 - 2 * 0.93)
+    assert [trees_needed(depth, distance, 0.25, 0.95) for depth in (12, 19, 34)] == [5, 8, 23]
+    assert trees_needed(34, 0.0, 0.25, 0.95) == 1
+
+
 def test_a_crowd_of_near_and_exact_copies_is_counted_exactly_in_blocks(spark):
     random = np.random.default_rng(1)
     crowd = random.standard_normal(32) + 0.05 * random.standard_normal((120, 32))
