@@ -15,7 +15,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermill.llm.links import FINDINGS, assign_components, distinct_items
@@ -27,6 +27,11 @@ from ordermill.sources.scratch import materialize
 
 # Token frequencies are counted in a table of fixed size. They only order the probes, so errors cost no link.
 COUNTERS, STRIPES = 2**22, 64
+TOP_FREQUENCY = np.iinfo(np.uint16).max
+
+# A token has no more holders than its counter shows. It is "rare", and cannot be a hot key, if that is less than
+# twice the lowest counter and this margin.
+RARE_MARGIN = 1_024
 
 TOKENS_PER_MEMBER = 512
 
@@ -93,7 +98,7 @@ def drop_near_copies(docs: DataFrame, words: int = 5, threshold: float = 0.8) ->
 
 
 def _token_frequencies(texts: DataFrame, similarity: Similarity) -> np.ndarray:
-    """How many documents have a token that falls on each counter, beyond the least such number."""
+    """How many documents have a token that falls on each counter."""
 
     def stripes(counts: np.ndarray) -> Iterator[pa.RecordBatch]:
         for stripe in np.flatnonzero(counts.any(axis=1)):
@@ -117,29 +122,43 @@ def _token_frequencies(texts: DataFrame, similarity: Similarity) -> np.ndarray:
     schema = "stripe long, counts binary"
     partial = texts.select("text").mapInArrow(count, schema)
     summed = partial.repartition("stripe").mapInArrow(lambda batches: stripes(add_up(batches)), schema)
-    totals = add_up(summed.toArrow().to_batches()).ravel()
-    return np.minimum(totals - totals.min(), np.iinfo(np.uint16).max).astype(np.uint16)
+    return add_up(summed.toArrow().to_batches()).ravel()
 
 
 def _outlines(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each row's set size, set digest, probes, and the number of them that a similar document shares."""
-    frequencies = texts.sparkSession.sparkContext.broadcast(_token_frequencies(texts, similarity))
+    """Each row's set size and digest, its ``rare`` and ``common`` probes, and how many a similar document shares."""
+    totals = _token_frequencies(texts, similarity)
+    lowest = int(totals.min())
+    beyond_lowest = np.minimum(totals - lowest, TOP_FREQUENCY).astype(np.uint16)
+    frequencies = texts.sparkSession.sparkContext.broadcast(beyond_lowest)
+    common_from = min(lowest + RARE_MARGIN, TOP_FREQUENCY)
 
     def outline(text: str | None) -> tuple:
         tokens = similarity.tokens(text)
-        rarest_first = np.argsort(frequencies.value[tokens & (COUNTERS - 1)], kind="stable")
-        probes = tokens[rarest_first[: similarity.probe_count(len(tokens))]]
-        return len(tokens), set_digest(tokens), similarity.hits_needed(len(tokens)), probes
+        counts = frequencies.value[tokens & (COUNTERS - 1)]
+        chosen = np.argsort(counts, kind="stable")[: similarity.probe_count(len(tokens))]
+        probes, rare = tokens[chosen], np.count_nonzero(counts[chosen] < common_from)
+        return len(tokens), set_digest(tokens), similarity.hits_needed(len(tokens)), probes[:rare], probes[rare:]
 
-    outlined = row_function(texts.sparkSession, outline, "size long, digest binary, needed long, probes array<long>")
+    outlined = row_function(
+        texts.sparkSession, outline, "size long, digest binary, needed long, rare array<long>, common array<long>"
+    )
     return texts.select("id", outlined("text").alias("outline")).select("id", "outline.*")
 
 
 def _shared_probes(outlines: DataFrame) -> DataFrame:
-    """``(token, id, holders)`` for the probes that more than one document has."""
-    probes = outlines.select("id", F.explode("probes").alias("token"))
-    holders = probes.groupBy("token").agg(F.count("*").alias("holders"))
-    return skew_join(probes, holders.where(F.col("holders") > 1), "token")
+    """``(token, id, holders)`` for the probes that more than one document has.
+
+    Nearly all probes are rare, and are shuffled just once. Common ones are counted before they are shuffled,
+    and meet their count in a join that can be split.
+    """
+    rare, common = (outlines.select(F.explode(kind).alias("token"), "id") for kind in ("rare", "common"))
+    holders = F.count("*")
+    return (
+        rare.withColumn("holders", holders.over(Window.partitionBy("token")))
+        .unionByName(skew_join(common, common.groupBy("token").agg(holders.alias("holders")), "token"))
+        .where(F.col("holders") > 1)
+    )
 
 
 def _anchored(distinct: DataFrame, shared: DataFrame) -> DataFrame:
@@ -235,6 +254,10 @@ def _open_groups(groups: DataFrame, pairs: DataFrame, similarity: Similarity) ->
             if found:
                 yield from pa.concat_tables(found).combine_chunks().to_batches()
 
+    # Most groups are in no pair, and need not be shuffled.
+    pairs = materialize(pairs)
+    named = pairs.select(F.explode(F.array("group", "other")).alias("group")).distinct()
+    paired = groups.join(broadcast_if_small(named), "group", "left_semi")
     within = groups.where(F.size("sets.ids") > 1).select("sets", F.col("sets").alias("other_sets"))
-    between = pairs.join(groups, "group").join(groups.toDF("other", "other_sets"), "other")
+    between = skew_join(skew_join(pairs, paired, "group"), paired.toDF("other", "other_sets"), "other")
     return within.union(between.select(within.columns)).mapInArrow(compare, FINDINGS)

@@ -45,8 +45,13 @@ def edited_texts(seed: int) -> list[str]:
     return texts
 
 
-@pytest.mark.parametrize("words, threshold, group_size", [(3, "0.9", 512), (5, "0.8", 7), (1, "0.5", 1)])
-def test_components_and_link_counts_are_exact(spark, words, threshold, group_size):
+@pytest.mark.parametrize(
+    "words, threshold, group_size, rare_margin",
+    [(3, "0.9", 512, jaccard.RARE_MARGIN), (5, "0.8", 7, 8), (1, "0.5", 1, 0)],
+    ids=["rare probes", "rare and common probes", "common probes"],
+)
+def test_components_and_link_counts_are_exact(spark, monkeypatch, words, threshold, group_size, rare_margin):
+    monkeypatch.setattr(jaccard, "RARE_MARGIN", rare_margin)
     long = invented_words(150_000, 0)
     texts = [*edited_texts(words), *ODD_TEXTS, *ODD_TEXTS, "A  b\tC", "a b c", "É b c", "é b c", *["much copied"] * 90]
     texts += [" ".join(long), " ".join(long[100:]), " ".join(long[:12]), " ".join(long[:11])]
