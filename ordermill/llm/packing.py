@@ -2,7 +2,8 @@
 
 Spark cuts the documents into pieces and counts their lengths. ``patterns`` plans the sequences from that
 histogram alone. Each piece then takes the slot that matches its rank among the pieces of its length, so no
-step holds more than a histogram's worth of state. Ids travel as little-endian unsigned 32-bit integers.
+step holds more than a histogram's worth of state. A piece that fills a sequence needs no partner and is not
+shuffled. Ids travel as little-endian unsigned 32-bit integers.
 """
 
 from __future__ import annotations
@@ -25,10 +26,15 @@ from ordermill.llm.arrays import offsets_of
 from ordermill.llm.patterns import Pattern, plan_sequences
 from ordermill.llm.vocabulary import token_bytes
 from ordermill.llm.workers import BATCH_BYTES, batch_function, row_function
+from ordermill.operators.joins import broadcast_if_small
 from ordermill.sources.scratch import materialize
 
 ID_BYTES = 4
 
+# Spark's increasing ids count a task's rows in this many bits, and hold the task's number above them.
+POSITION_BITS = 33
+BROADCAST_TASKS = 4_000_000
+
 # The pattern by which byte-level BPE tokenizers split a text.
 BYTE_LEVEL_SPLIT = r"""(?:'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+)|\s+(?!\S)|\s+"""
 
@@ -108,16 +114,19 @@ def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
 
     Sequences are numbered from 0 and filled without gaps from offset 0. Every row is placed, repeated or not,
     and all other columns are passed on. Ties between equal lengths are broken by a hash of the row, which mixes
-    the documents and gives the same result on every run. Planning takes memory in the square of ``capacity``.
+    the documents and gives the same sequences on every run. Pieces that fill a sequence get the last numbers, in
+    the order in which they arrive. Planning takes memory in the square of ``capacity``.
     """
-    spark = pieces.sparkSession
-    drawn = pieces.select(F.struct("*").alias("row"), "length", F.xxhash64("*").alias("draw"))
+    spark, is_full = pieces.sparkSession, F.col("length") == capacity
+    draw = F.when(is_full, F.monotonically_increasing_id()).otherwise(F.xxhash64("*"))
+    drawn = pieces.select(F.struct("*").alias("row"), "length", draw.alias("draw"))
     rows = materialize(drawn, row_group_bytes=BATCH_BYTES)
     counts = dict(rows.groupBy("length").count().limit(capacity + 1).collect())
     if not set(counts) <= set(range(1, capacity + 1)):
         raise ValueError(f"every piece must have a length from 1 to {capacity}")
     histogram = np.array([counts.get(length, 0) for length in range(capacity + 1)])
-    slots = spark.sparkContext.broadcast(_slot_runs(plan_sequences(histogram)))
+    plan = plan_sequences(histogram)
+    slots = spark.sparkContext.broadcast(_slot_runs(plan))
 
     def slot(ranks: pa.Array) -> pa.Array:
         first_rank, first_sequence, offset = slots.value
@@ -126,8 +135,20 @@ def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
         return pa.StructArray.from_arrays([sequence, offset[run]], ["sequence_id", "offset"])
 
     found = batch_function(spark, slot, "sequence_id long, offset long")("rank")
-    placed = F.col("row").withField("sequence_id", found["sequence_id"]).withField("offset", found["offset"])
-    return _ranked(rows, histogram).select(placed.alias("row")).select("row.*")
+    sharing = _ranked(rows.where(~is_full), histogram).select("row", found.alias("slot")).select("row", "slot.*")
+    alone = _numbered_in_place(rows.where(is_full), first=int(plan.total() - histogram[capacity]))
+    placed = F.col("row").withField("sequence_id", F.col("sequence_id")).withField("offset", F.col("offset"))
+    return sharing.unionByName(alone).select(placed.alias("row")).select("row.*")
+
+
+def _numbered_in_place(rows: DataFrame, first: int) -> DataFrame:
+    """Give each row a sequence of its own, from ``first`` on. Only one count per writing task is shuffled."""
+    rows = rows.withColumns({"task": F.shiftright("draw", POSITION_BITS), "position": F.col("draw") % 2**POSITION_BITS})
+    before = F.sum("count").over(Window.orderBy("task")) - F.col("count")
+    tasks = rows.groupBy("task").agg((F.max("position") + 1).alias("count")).select("task", before.alias("before"))
+    return rows.join(broadcast_if_small(tasks, BROADCAST_TASKS), "task").select(
+        "row", (first + F.col("before") + F.col("position")).alias("sequence_id"), F.lit(0).alias("offset")
+    )
 
 
 def _slot_runs(plan: Counter[Pattern]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -5,6 +5,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ordermill.llm.packing import assemble_sequences, pack_documents, place_pieces, tokenize
@@ -85,6 +86,13 @@ def test_odd_rows_are_all_packed_and_can_be_read_back_from_their_sequences(spark
         assert sequences[sequence].startswith(ids, 4 * offset)
 
 
+@pytest.mark.parametrize(("length", "sequences"), [("8", 900), ("if(id % 3 = 0, 8, 4)", 600), ("4", 450)])
+def test_full_pieces_from_many_tasks_are_numbered_without_gaps(spark, length, sequences):
+    placed = place_pieces(spark.range(900, numPartitions=7).withColumn("length", F.expr(length)), 8).toArrow()
+    assert sorted(placed["id"].to_pylist()) == list(range(900))
+    assert count_sequences(placed, 8) == sequences and set(placed["sequence_id"].to_pylist()) == set(range(sequences))
+
+
 def test_an_empty_table_stays_empty_and_oversized_pieces_are_refused(spark):
     assert pack_documents(documents(spark, []), tokenizer_file(BYTE_LEVEL), 2).count() == 0
     with pytest.raises(ValueError, match="from 1 to 8"):
