@@ -77,6 +77,17 @@ DOCUMENT = ["doc_id", "text_hash"]
 PAGE = 1_024
 
 
+def _occurs(text: Column, rule: Rule) -> Column:
+    has_clue = reduce(operator.or_, map(text.contains, rule.clues)) if rule.clues else F.lit(True)
+    return has_clue & text.rlike(rule.pattern)
+
+
+def _is_suspect(text: Column) -> Column:
+    """Whether a text can have a finding at all. Of two parts that complete each other, one is always a secret."""
+    telling = (rule for rule in RULES if rule in CERTAIN or rule.role == SECRET)
+    return text.isNotNull() & reduce(operator.or_, (_occurs(text, rule) for rule in telling))
+
+
 def _matches(text: Column, rule: Rule) -> Column:
     """A rule's leftmost, non-overlapping matches: how far each ends after the one before, and its part's length."""
     pattern = F.lit(rule.pattern)
@@ -94,8 +105,7 @@ def _matches(text: Column, rule: Rule) -> Column:
             F.length(match["part"]).alias("length"),
         ),
     )
-    has_clue = reduce(operator.or_, map(text.contains, rule.clues)) if rule.clues else F.lit(True)
-    return F.when(has_clue & text.rlike(rule.pattern), measured).otherwise(F.array())
+    return F.when(_occurs(text, rule), measured).otherwise(F.array())
 
 
 def _of_rule(values: list, rule: str = "rule") -> Column:
@@ -185,7 +195,15 @@ def find_credentials(docs: DataFrame, reach: int = 200) -> DataFrame:
 
 
 def redact_credentials(docs: DataFrame, replacement: str = "[REDACTED]", reach: int = 200) -> DataFrame:
-    """Replace each run of overlapping spans in ``text``. Every row stays, and all other columns are unchanged."""
+    """Replace each run of overlapping spans in ``text``. Every row stays, and all other columns are unchanged.
+
+    Texts that cannot have a finding, null and empty ones among them, pass straight through and are not shuffled.
+    """
+    is_suspect = _is_suspect(F.col("text"))
+    return docs.where(~is_suspect).union(_redacted(docs.where(is_suspect), replacement, reach))
+
+
+def _redacted(docs: DataFrame, replacement: str, reach: int) -> DataFrame:
     spans = find_credentials(docs, reach).select(F.struct(*DOCUMENT).alias("document"), F.inline("spans"))
     earlier = Window.partitionBy("document").orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)
     opens_run = F.col("covered").isNull() | (F.col("start") > F.col("covered"))
