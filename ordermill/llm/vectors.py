@@ -7,10 +7,13 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Doubles of this magnitude have no fraction.
+ALWAYS_WHOLE = 2.0**52
+
 
 def is_finite(vector: Column | str) -> Column:
     """Whether a vector is there and has no null, infinite or NaN component."""
-    return F.coalesce(F.forall(vector, lambda x: F.abs(x) < math.inf), F.lit(False))
+    return F.coalesce(F.forall(vector, lambda x: (x > -math.inf) & (x < math.inf)), F.lit(False))
 
 
 def squared_length(vector: Column | str) -> Column:
@@ -19,5 +22,13 @@ def squared_length(vector: Column | str) -> Column:
 
 
 def quantize(vector: Column | str, scale: int) -> Column:
-    """Each component x as the integer ``floor(scale * x)``; null unless the vector is finite."""
-    return F.when(is_finite(vector), F.transform(vector, lambda x: F.floor(x.cast("double") * scale)))
+    """Each component x as the whole number ``floor(scale * x)``; null unless the vector is finite.
+
+    The numbers are doubles, which hold the result exactly also where a long could not.
+    """
+
+    def floored(x: Column) -> Column:
+        scaled = x.cast("double") * scale
+        return F.when(F.abs(scaled) < ALWAYS_WHOLE, F.floor(scaled).cast("double")).otherwise(scaled)
+
+    return F.when(is_finite(vector), F.transform(vector, floored))
