@@ -8,23 +8,17 @@ shuffled. Ids travel as little-endian unsigned 32-bit integers.
 
 from __future__ import annotations
 
-import json
 import os
 from collections import Counter
-from dataclasses import dataclass
-from functools import cached_property
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import tiktoken
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from ordermill.llm.arrays import offsets_of
+from ordermill.llm.encoders import JsonEncoder
 from ordermill.llm.patterns import Pattern, plan_sequences
-from ordermill.llm.vocabulary import token_bytes
 from ordermill.llm.workers import BATCH_BYTES, batch_function, row_function
 from ordermill.operators.joins import broadcast_if_small
 from ordermill.sources.scratch import materialize
@@ -35,55 +29,13 @@ ID_BYTES = 4
 POSITION_BITS = 33
 BROADCAST_TASKS = 4_000_000
 
-# The pattern by which byte-level BPE tokenizers split a text.
-BYTE_LEVEL_SPLIT = r"""(?:'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+)|\s+(?!\S)|\s+"""
-
-
-@dataclass
-class _Tokenizer:
-    """The ids that the tokenizers library gives. Plain byte-level BPE is run by tiktoken, which is much faster."""
-
-    definition: str
-
-    @cached_property
-    def general(self) -> Tokenizer:
-        tokenizer = Tokenizer.from_str(self.definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        return tokenizer
-
-    @cached_property
-    def fast(self) -> tiktoken.Encoding | None:
-        described = json.loads(self.definition)
-        model, splitter = described["model"], described["pre_tokenizer"] or {}
-        plain = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
-        options = [model.get(option) for option in ("dropout", "continuing_subword_prefix", "end_of_word_suffix")]
-        if model["type"] != "BPE" or described["normalizer"] or any(options) or not plain.items() <= splitter.items():
-            return None
-        # tiktoken takes a token's id for the rank of the merge that makes it.
-        merged = [model["vocab"]["".join(merge).replace(" ", "")] for merge in model["merges"]]
-        added = {token["content"]: token["id"] for token in described["added_tokens"]}
-        ranks = {token_bytes(token): number for token, number in model["vocab"].items() if token not in added}
-        if merged != sorted(set(merged)) or len(ranks) != 256 + len(merged):
-            return None
-        return tiktoken.Encoding("packing", pat_str=BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens=added)
-
-    def encode(self, text: str) -> np.ndarray | list[int]:
-        if self.fast:
-            try:
-                return self.fast.encode_to_numpy(text, allowed_special="all")
-            except ValueError:
-                # Its pattern matcher gives up on about a million blanks in a row.
-                pass
-        return self.general.encode(text, add_special_tokens=False).ids
-
 
 def tokenize(docs: DataFrame, tokenizer: str | os.PathLike, end_id: int) -> DataFrame:
     """``(doc_id, ids)`` for each row of ``docs(doc_id, text)``: the ids of its whole text, then ``end_id``.
 
     A null text is empty. Repeated rows and null ids stay as they are, and other columns are ignored.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(_Tokenizer(Path(tokenizer).read_text("utf-8")))
+    shared = docs.sparkSession.sparkContext.broadcast(JsonEncoder.load(tokenizer))
 
     def ids(text: str | None) -> bytes:
         return np.asarray(shared.value.encode(text or ""), "<u4").tobytes() + end_id.to_bytes(ID_BYTES, "little")
