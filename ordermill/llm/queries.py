@@ -12,10 +12,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordermill.llm.alignment import Alignment, Summary, TokenizerPair, align_corpus
 from ordermill.llm.bpe import build_codec
 from ordermill.llm.chat import TURNS_PER_PART, format_chats, parse_turns, trained_texts
+from ordermill.llm.clustering import cluster_vectors
 from ordermill.llm.credentials import CERTAIN, find_credentials
+from ordermill.llm.extraction import extract_articles
 from ordermill.llm.forest import cosine_components
+from ordermill.llm.integers import LONG
 from ordermill.llm.jaccard import jaccard_components
 from ordermill.llm.language import fit_languages, identify_languages
 from ordermill.llm.packing import cut_pieces, place_pieces, tokenize
@@ -25,9 +29,11 @@ from ordermill.llm.toxicity import fit_toxicity, score_toxicity
 from ordermill.llm.vectors import quantize
 from ordermill.llm.workers import batch_function
 from ordermill.operators.joins import broadcast_if_small, rekeyed
+from ordermill.sources.scratch import materialize
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 PACKING_TOKENIZER, END_ID, SEQUENCE_LENGTH = "byte_bpe_50k.json", 2, 1_024
+ALIGNED_TOKENIZERS = "byte_bpe_50k.json", "piece_bpe_32k.model"
 PIECE_COLUMNS = ["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"]
 
 
@@ -139,3 +145,39 @@ def packed_pieces(spark: SparkSession, folder: Folder, tokenizer_folder: Folder
 def similar_vectors(spark: SparkSession, folder: Folder, threshold: float = 0.93) -> DataFrame:
     """Each embedding's group of near duplicates within its label, and whether it is the one to keep."""
     return cosine_components(read_corpus(spark, folder, "embeddings"), threshold)
+
+
+def page_articles(spark: SparkSession, folder: Folder) -> DataFrame:
+    """The main text of every page, its length, and the path of the container that it was taken from."""
+    articles = extract_articles(read_corpus(spark, folder, "pages"))
+    return articles.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"), "selector")
+
+
+def vector_clusters(spark: SparkSession, folder: Folder, k: int = 8, rounds: int = 10, seed: int = 3) -> DataFrame:
+    """The cluster of each embedding of 64 components, taken in 1,024ths, with the clusters' inertia and digests."""
+    vectors = read_corpus(spark, folder, "embeddings").select("vec_id", quantize("embedding", 1_024).alias("vector"))
+    clustering = cluster_vectors(vectors, 64, k, rounds, seed)
+    assigned = materialize(clustering.assignments)
+    inertia = dict(assigned.groupBy("cluster").agg(F.sum(F.col("distance").cast("decimal(28, 0)"))).collect())
+    if (total := int(sum(inertia.values()))) > LONG.max:
+        raise OverflowError(f"the inertia of {total} does not fit a long")
+    inertias = F.lit([int(inertia.get(cluster, 0)) for cluster in range(k)]).cast("array<long>")
+    spelled = F.lit([",".join(map(str, centroid)) for centroid in clustering.centroids]).cast("array<string>")
+    return assigned.select(
+        "*",
+        F.get(inertias, "cluster").alias("cluster_inertia"),
+        F.lit(total).cast("long").alias("inertia"),
+        F.sha2(F.get(spelled, "cluster"), 256).alias("centroid_sha256"),
+    )
+
+
+def token_alignments(spark: SparkSession, folder: Folder, tokenizer_folder: Folder | None = None) -> DataFrame:
+    """Per document: how its two tokenizations line up, how usual its links are, and a digest of its groups."""
+
+    def digest(aligned: Alignment) -> str:
+        return hashlib.sha256(groups).hexdigest() if (groups := aligned.spelled()) else ""
+
+    pair = TokenizerPair.load(*(tokenizer_file(name, tokenizer_folder) for name in ALIGNED_TOKENIZERS))
+    return align_corpus(read_corpus(spark, folder, "documents"), pair, Summary(digest, "string")).documents.selectExpr(
+        "doc_id", "n_a", "n_b", "n_links AS n_groups", "n_links", "n_best", "count_sum", "alignment AS groups_sha256"
+    )

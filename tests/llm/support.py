@@ -27,6 +27,7 @@ ODD_TEXTS = [
 CLASHING = (
     "id", "row", "rank", "score", "size", "count", "digest", "group", "document", "spans", "found", "ids", "part",
     "blocks", "turns", "length", "offset", "start", "draw", "component_id", "n_links", "kept", "lang_pred", "shard",
+    "host", "path", "winners", "fixed", "article", "selector", "cluster", "distance", "alignment", "runs", "n_best",
 )
 
 
