@@ -1,84 +1,91 @@
 """Exact top-k inner product search with the threshold algorithm.
 
-See Fagin, Lotem and Naor, "Optimal Aggregation Algorithms for Middleware" (2001). Candidates are dealt into
-shards and queries into blocks. A task searches one shard for one block, and the shards' results are merged.
+The candidates are shuffled once, into shards whose sorted lists are built once and stored. They never move again:
+compact blocks of queries are broadcast, a bounded number at a time, and stream past the stored lists. The shards
+are searched in growing waves. Each query takes its k-th score so far into the next wave, where it lets the search
+stop earlier and keeps all weaker results out of the shuffle.
 """
 
 from __future__ import annotations
 
 import math
-import operator
+from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermill.llm.arrays import to_matrix
-from ordermill.llm.vectors import squared_length
-from ordermill.llm.workers import prepare_workers
-
-# No inner product of two vectors below this squared length overflows 64 bits.
-MAX_SQUARED_LENGTH = 2.0**62
-# Up to here, single-precision sums of integers are exact, and much faster than those of 64-bit integers.
-EXACT_IN_FLOAT = 2.0**24
-FIRST_DEPTH = 32
-
-
-class SortedLists:
-    """Integer vectors, with a list of them per dimension that is sorted by that component.
-
-    The lists are kept in ``stretches`` that double in length. For each list, a stretch has the bitmap of its
-    vectors and the component of its last one.
-    """
-
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray):
-        self.ids, self.vectors, self._floats = ids, vectors, vectors.astype(np.float32)
-        self._longest = np.linalg.norm(vectors, axis=1).max()
-        ascending = np.argsort(vectors.T, axis=1, kind="stable")
-        # A query reads a list from the top where its own component is positive, and otherwise from the bottom.
-        lists, dimensions = np.concatenate([ascending, ascending[:, ::-1]]), np.tile(np.arange(len(ascending)), 2)
-        self.stretches = []
-        depths = FIRST_DEPTH << np.arange(((len(ids) - 1) // FIRST_DEPTH).bit_length())
-        for rows in np.split(lists, depths, axis=1):
-            holds = np.zeros(lists.shape, bool)
-            np.put_along_axis(holds, rows, True, axis=1)
-            self.stretches.append((np.packbits(holds, axis=1), vectors[rows[:, -1], dimensions]))
-
-    def search(self, query: np.ndarray, k: int, skipped_id: int | None = None) -> tuple[np.ndarray, np.ndarray, int]:
-        """The ids and scores of the ``k`` best vectors, and how many vectors had to be scored.
-
-        All lists are read a stretch at a time, and every newly met vector is scored in full. No unmet vector
-        can score more than the components at the stretch's end would together. The search stops once the
-        k-th score is above this bound; at equality a lower id might still be unmet.
-        """
-        unmet, dimensions = self.ids != skipped_id, np.flatnonzero(query)
-        if not len(dimensions):
-            lowest = np.sort(self.ids[unmet])[:k]
-            return lowest, np.zeros_like(lowest), 0
-        lists, weights = dimensions + len(query) * (query[dimensions] > 0), query[dimensions].tolist()
-        vectors = self._floats if self._longest * np.linalg.norm(query) < EXACT_IN_FLOAT else self.vectors
-        best = scores = np.zeros(0, np.int64)
-        scored = 0
-        for bitmaps, frontier in self.stretches:
-            met = np.unpackbits(np.bitwise_or.reduce(bitmaps[lists]), count=len(unmet)).view(bool)
-            fresh = np.flatnonzero(met & unmet)
-            unmet &= ~met
-            scored += len(fresh)
-            products = (vectors.take(fresh, axis=0) @ query.astype(vectors.dtype)).astype(np.int64)
-            best, scores = self._best(np.append(best, fresh), np.append(scores, products), k)
-            # In Python integers, as the bound mixes components of different vectors and so may exceed 64 bits.
-            bound = sum(map(operator.mul, weights, frontier[lists].tolist()))
-            if (len(best) == k and int(scores[-1]) > bound) or not unmet.any():
-                break
-        return self.ids[best], scores, scored
-
-    def _best(self, rows: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        if len(rows) > k:
-            contenders = scores >= np.partition(scores, -k)[-k]
-            rows, scores = rows[contenders], scores[contenders]
-        order = np.lexsort((self.ids[rows], -scores))[:k]
-        return rows[order], scores[order]
+from ordermill.llm.integers import LONG, by_magnitude, from_bytes, to_bytes
+from ordermill.llm.sorted_lists import SortedLists
+from ordermill.llm.vectors import is_finite
+from ordermill.llm.workers import BATCH_BYTES, prepare_workers
+from ordermill.sources.scratch import materialize, materialize_measured
+
+# Vectors with a larger component get lists of their own, so that they do not slow the others down.
+ORDINARY = 2**24
+BROADCAST_COMPONENTS = 2**22
+WAVE_GROWTH = 8
+
+# ``overflow`` is 1 for a score above all longs and -1 for one below them.
+HITS = "query_id long, vec_id long, score long, overflow long"
+
+
+@dataclass(frozen=True)
+class SearchIndex:
+    """The stored ``lists(shard, lists)`` of some candidates, which any number of searches can use."""
+
+    lists: DataFrame
+    shards: int
+
+    @classmethod
+    def build(cls, candidates: DataFrame, shard_size: int = 16_384) -> SearchIndex:
+        def sort_lists(rows: pa.Table) -> pa.Table:
+            ids = rows["vec_id"].to_numpy()
+            built = (SortedLists.build(ids[mask], vectors) for mask, vectors in _by_magnitude(rows))
+            lists = [to_bytes(each.ids, each.vectors, each.bitmaps, each.frontiers) for each in built]
+            return pa.table({"shard": rows["shard"][: len(lists)], "lists": lists})
+
+        prepare_workers(candidates.sparkSession)
+        shards = math.ceil(candidates.count() / shard_size) or 1
+        dealt = _usable(candidates).withColumn("shard", _lot(shards)).repartition(shards, "shard")
+        lists = dealt.groupBy("shard").applyInArrow(sort_lists, "shard long, lists binary")
+        return cls(materialize(lists, row_group_bytes=BATCH_BYTES), shards)
+
+    def search(self, queries: DataFrame, k: int, skip_own: bool = True, block_size: int = 4_096) -> DataFrame:
+        """See ``top_inner_products``."""
+        if k < 1:
+            raise ValueError("k must be at least 1")
+        queries, measured = materialize_measured(_usable(queries), count=F.count("*"), width=F.max(F.size("vector")))
+        blocks = range(math.ceil(measured["count"] / block_size) or 1)
+        at_once = max(BROADCAST_COMPONENTS // (block_size * (measured["width"] or 1)), 1)
+        queries = queries.withColumn("block", _lot(len(blocks)))
+        found = (self._waves(queries, blocks[first : first + at_once], k, skip_own) for first in blocks[::at_once])
+        complaint = F.format_string("the score of query %d and vector %d does not fit a long", "query_id", "vec_id")
+        score = F.when(F.col("overflow") == 0, F.col("score")).otherwise(F.raise_error(complaint))
+        return reduce(DataFrame.union, found).select("query_id", "rank", "vec_id", score.alias("score"))
+
+    def _waves(self, queries: DataFrame, blocks: range, k: int, skip_own: bool) -> DataFrame:
+        """The ranked hits of the queries in ``blocks``."""
+        spark, ends = queries.sparkSession, (F.lit(blocks[0]), F.lit(blocks[-1]))
+        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("overflow"), F.desc("score"), "vec_id"))
+        best = spark.createDataFrame([], f"{HITS}, rank int").limit(0)
+        wave = range(max(WAVE_GROWTH, spark.sparkContext.defaultParallelism))
+        while wave.start < self.shards:
+            floors = best.where(F.col("rank") == k).selectExpr("query_id AS vec_id", "score AS floor")
+            packed = _packed(queries.where(F.col("block").between(*ends)).join(floors, "vec_id", "left"))
+            hits = (
+                self.lists.where(F.col("shard").between(wave[0], wave[-1]))
+                .select("lists", F.explode(F.sequence(*ends)).alias("block"))
+                .join(F.broadcast(packed), "block")
+                .mapInArrow(lambda batches: _hits(batches, k, skip_own), HITS)
+            )
+            best = materialize(best.drop("rank").union(hits).withColumn("rank", rank).where(F.col("rank") <= k))
+            wave = range(wave.stop, wave.stop * WAVE_GROWTH)
+        return best
 
 
 def top_inner_products(
@@ -91,50 +98,57 @@ def top_inner_products(
 ) -> DataFrame:
     """Each query's ``k`` best candidates (all, if fewer), as ``(query_id, rank, vec_id, score)``.
 
-    Both frames have ``vec_id`` and an integer ``vector``; other columns are ignored. The score is the exact
+    Both frames have ``vec_id`` and a ``vector`` of whole numbers; other columns are ignored. The score is the exact
     inner product, a shorter vector being padded with zeros. Ranks count from 1 and ties go to the lower id.
     With ``skip_own``, a query does not find the candidate that has its id.
 
-    Rows with a null id, vector or component take no part, nor do vectors of length 2**31 or more, whose
-    scores might not fit 64 bits. Of rows that share an id, the one whose vector sorts last counts.
+    Every finite vector takes part, however large. If one of the scores to return does not fit a long, reading it
+    raises an error that names the two vectors. Rows with a null id or vector, or with a component that is null or
+    not finite, take no part. Of rows that share an id, the one whose vector sorts last counts.
 
     A task holds about ``shard_size`` candidates and ``block_size`` queries. The algorithm stops early for
     sparse queries and correlated dimensions; on many independent dimensions it scores nearly every vector.
     """
-    if k < 1:
-        raise ValueError("k must be at least 1")
-
-    def search(asked: pa.Table, stored: pa.Table) -> pa.Table:
-        found = [np.zeros((3, 0), np.int64)]
-        if stored.num_rows:
-            lists = SortedLists(stored["vec_id"].to_numpy(), to_matrix(stored["vector"]))
-            for query_id, query in zip(asked["vec_id"].to_pylist(), to_matrix(asked["vector"], lists.vectors.shape[1])):
-                ids, scores, _ = lists.search(query, k, query_id if skip_own else None)
-                found.append(np.stack([np.full(len(ids), query_id), ids, scores]))
-        return pa.table(list(np.hstack(found)), ["query_id", "vec_id", "score"])
-
-    prepare_workers(queries.sparkSession)
-    queries, candidates = _usable(queries), _usable(candidates)
-    blocks, shards = math.ceil(queries.count() / block_size) or 1, math.ceil(candidates.count() / shard_size) or 1
-    leaders = (
-        _dealt(queries, own=("block", blocks), each=("shard", shards))
-        .groupBy("block", "shard")
-        .cogroup(_dealt(candidates, own=("shard", shards), each=("block", blocks)).groupBy("block", "shard"))
-        .applyInArrow(search, "query_id long, vec_id long, score long")
-    )
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return leaders.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    return SearchIndex.build(candidates, shard_size).search(queries, k, skip_own, block_size)
 
 
 def _usable(rows: DataFrame) -> DataFrame:
-    rows = rows.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
-    return rows.where(F.col("vec_id").isNotNull() & (squared_length("vector") < MAX_SQUARED_LENGTH))
+    rows = rows.where(F.col("vec_id").isNotNull() & is_finite("vector"))
+    return rows.groupBy(F.col("vec_id").cast("long").alias("vec_id")).agg(F.max("vector").alias("vector"))
+
+
+def _lot(lots: int) -> Column:
+    return F.pmod(F.xxhash64("vec_id"), F.lit(lots))
+
+
+def _by_magnitude(rows: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    return by_magnitude(to_matrix(rows["vector"]), ORDINARY)
+
+
+def _packed(queries: DataFrame) -> DataFrame:
+    """``(block, queries)``: the ids, floors and vectors of each block. The lowest long stands for no floor."""
+
+    def pack(rows: pa.Table) -> pa.Table:
+        ids, floors = rows["vec_id"].to_numpy(), rows["floor"].fill_null(LONG.min).to_numpy()
+        packed = [to_bytes(ids[mask], floors[mask], vectors) for mask, vectors in _by_magnitude(rows)]
+        return pa.table({"block": rows["block"][: len(packed)], "queries": packed})
+
+    return queries.groupBy("block").applyInArrow(pack, "block long, queries binary")
 
 
-def _dealt(rows: DataFrame, own: tuple[str, int], each: tuple[str, int]) -> DataFrame:
-    """Put each id into one of the parts named by ``own``, and repeat it for all parts named by ``each``."""
-    return rows.groupBy("vec_id").agg(F.max("vector").alias("vector")).select(
-        "*",
-        F.pmod(F.hash("vec_id"), F.lit(own[1])).alias(own[0]),
-        F.explode(F.sequence(F.lit(0), F.lit(each[1] - 1))).alias(each[0]),
-    )
+def _hits(batches: Iterator[pa.RecordBatch], k: int, skip_own: bool) -> Iterator[pa.RecordBatch]:
+    for stored, asked in (row for batch in batches for row in zip(batch["lists"], batch["queries"])):
+        lists, (query_ids, floors, queries) = SortedLists(*from_bytes(stored.as_py())), from_bytes(asked.as_py())
+        fitted = np.zeros((len(queries), lists.vectors.shape[1]), queries.dtype)
+        fitted[:, : queries.shape[1]] = queries[:, : fitted.shape[1]]
+        ids, scores, _ = zip(*(
+            lists.search(query, k, query_id if skip_own else None, floor if floor > LONG.min else -math.inf)
+            for query_id, floor, query in zip(query_ids, floors.tolist(), fitted)
+        ))
+        exact = np.concatenate(scores)
+        yield pa.record_batch({
+            "query_id": np.repeat(query_ids, [*map(len, ids)]),
+            "vec_id": np.concatenate(ids),
+            "score": np.clip(exact, LONG.min, LONG.max).astype(np.int64),
+            "overflow": (exact > LONG.max).astype(np.int64) - (exact < LONG.min),
+        })

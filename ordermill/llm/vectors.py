@@ -16,11 +16,6 @@ def is_finite(vector: Column | str) -> Column:
     return F.coalesce(F.forall(vector, lambda x: (x > -math.inf) & (x < math.inf)), F.lit(False))
 
 
-def squared_length(vector: Column | str) -> Column:
-    """The sum of the squared components as a double; null if the vector or a component is."""
-    return F.aggregate(vector, F.lit(0.0), lambda total, x: total + x.cast("double") * x)
-
-
 def quantize(vector: Column | str, scale: int) -> Column:
     """Each component x as the whole number ``floor(scale * x)``; null unless the vector is finite.
 

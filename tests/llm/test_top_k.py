@@ -2,9 +2,12 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.errors import SparkRuntimeException
 
+from ordermill.llm import top_k
 from ordermill.llm.queries import best_inner_products
-from ordermill.llm.top_k import SortedLists, top_inner_products
+from ordermill.llm.sorted_lists import SortedLists
+from ordermill.llm.top_k import SearchIndex, top_inner_products
 from ordermill.llm.vectors import quantize
 from tests.llm.support import assert_matches_sql, with_clashing_columns
 from tests.support import frame, tuples, values
@@ -25,7 +28,7 @@ def brute_force(vectors: dict[int, list[int]], k: int) -> list[tuple]:
 def test_the_search_is_exact_among_ties(width, spread):
     random = np.random.default_rng(width)
     ids, vectors = random.permutation(300), random.integers(-spread, spread + 1, (300, width))
-    lists, found = SortedLists(ids, vectors), []
+    lists, found = SortedLists.build(ids, vectors), []
     for query_id, query in zip(ids, vectors):
         found += [(query_id, rank, *hit) for rank, hit in enumerate(zip(*lists.search(query, 7, query_id)[:2]), 1)]
     assert sorted(found) == brute_force(dict(zip(ids.tolist(), vectors.tolist())), 7)
@@ -33,16 +36,34 @@ def test_the_search_is_exact_among_ties(width, spread):
 
 def test_the_search_stops_early_when_the_bound_allows():
     vectors = np.random.default_rng(0).integers(-1000, 1000, (20_000, 8))
-    _, _, scored = SortedLists(np.arange(20_000), vectors).search(np.array([5, -3, 0, 0, 0, 0, 0, 0]), 10)
-    assert scored < 2_500
+    lists, query = SortedLists.build(np.arange(20_000), vectors), np.array([5, -3, 0, 0, 0, 0, 0, 0])
+    ids, scores, scored = lists.search(query, 10)
+    above_floor, _, scored_with_floor = lists.search(query, 10, floor=scores[0])
+    assert scored_with_floor < scored < 2_500 and above_floor.tolist() == ids[scores == scores[0]].tolist()
 
 
-def test_shards_and_blocks_give_the_exact_result_on_odd_rows(spark):
+def test_waves_of_shards_and_passes_of_blocks_give_the_exact_result_on_odd_rows(spark, monkeypatch):
+    monkeypatch.setattr(top_k, "BROADCAST_COMPONENTS", 2 * 50 * 9)
     vectors = dict(enumerate(np.random.default_rng(1).integers(-3, 4, (90, 4)).tolist()))
     vectors |= {number: [1, 1, 1, 1] for number in range(100, 145)} | {-1: [], -2: [0] * 4, -3: [2**30], -4: [1] * 9}
-    left_out = [(None, [9] * 4), (200, None), (201, [1, None]), (202, [2**40]), (100, [1] * 4), (101, [0, 5])]
+    vectors |= {202: [2**32 + 1], 203: [0, -(2**60) - 1]}
+    left_out = [(None, [9] * 4), (200, None), (201, [1, None]), (100, [1] * 4), (101, [0, 5])]
     rows = with_clashing_columns(frame(spark, VECTORS, [*vectors.items(), *left_out]))
-    assert sorted(tuples(top_inner_products(rows, rows, 5, shard_size=30, block_size=50))) == brute_force(vectors, 5)
+    assert sorted(tuples(top_inner_products(rows, rows, 5, shard_size=9, block_size=50))) == brute_force(vectors, 5)
+
+
+def test_every_finite_embedding_takes_part(spark, tmp_path):
+    rows = [(0, [1.0, 0.0]), (1, [4e7, 0.0]), (2, [0.5, 0.0]), (3, [1.0, 3e38]), (4, [-3e38, 0.0])]
+    frame(spark, "vec_id long, embedding array<float>", rows).write.parquet(f"{tmp_path}/embeddings.parquet")
+    found = sorted(tuples(best_inner_products(spark, tmp_path, k=3)))
+    assert found == [(0, 1, 1, 163_840_000_000), (0, 2, 3, 4_096), (0, 3, 2, 2_048)]
+
+
+def test_an_index_serves_several_searches_and_no_score_overflows_silently(spark):
+    index = SearchIndex.build(frame(spark, VECTORS, [(1, [2**62, -(2**62)]), (2, [1, 0])]))
+    assert sorted(tuples(index.search(frame(spark, VECTORS, [(0, [9, 9])]), 2))) == [(0, 1, 2, 9), (0, 2, 1, 0)]
+    with pytest.raises(SparkRuntimeException, match="query 0 and vector 1 does not fit a long"):
+        index.search(frame(spark, VECTORS, [(0, [2, 0])]), 1).collect()
 
 
 def test_fewer_candidates_than_asked_for(spark):
