@@ -16,6 +16,10 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordermill.operators.joins import rekeyed
+from ordermill.operators.ordered import with_previous
+from ordermill.sources.scratch import materialize
+
 START, SEPARATOR, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>\n"
 TURNS_PER_PART = 1_024
 
@@ -35,28 +39,62 @@ def format_chats(turns: DataFrame, trained_role: str = "assistant", turns_per_pa
     from 0 with the end exclusive. Markers are never under the mask.
 
     A conversation goes on in a new part every ``turns_per_part`` turn numbers, so that no task gathers an endless
-    one. Its parts concatenate to a transcript of all of it.
+    one. A block may go on from one part into the next. The parts, joined in order, are therefore the same text
+    however the turns are numbered and whatever ``turns_per_part`` is.
 
-    Null texts and roles are empty. Rows without a turn number open part 0, and rows with equal numbers are
-    ordered by role and text. A repeated row is repeated in the output. Rows with a null ``conv_id`` belong to no
+    Null texts and roles are empty. Rows without a turn number come just before turn 0, and rows with equal numbers
+    are ordered by role and text. A repeated row is repeated in the output. Rows with a null ``conv_id`` belong to no
     conversation and are left out. Other columns are ignored.
     """
-    role, text = (F.coalesce(name, F.lit("")) for name in ("role", "text"))
-    part = F.coalesce(F.floor(F.col("turn") / turns_per_part), F.lit(0))
+    turns = turns.where(F.col("conv_id").isNotNull()).select(
+        "conv_id",
+        F.coalesce(F.floor(F.col("turn") / turns_per_part), F.lit(0)).alias("part"),
+        "turn",
+        *(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")),
+    )
+
+    def opened(block: Column, place: Column) -> Column:
+        heading = F.concat(F.lit(START), F.url_encode(block["role"]), F.lit("\n"))
+        return block.withField("opening", F.when((place == 0) & F.col("continues"), SEPARATOR).otherwise(heading))
+
+    rendered = F.transform("blocks", lambda block: F.concat(block["opening"], F.array_join(block["texts"], SEPARATOR)))
     return (
-        turns.where(F.col("conv_id").isNotNull())
-        .groupBy("conv_id", part.alias("part"))
-        .agg(F.sort_array(F.collect_list(F.struct("turn", role.alias("role"), text.alias("text")))).alias("turns"))
-        .select("conv_id", "part", _merged(F.col("turns")).alias("blocks"))
+        turns.groupBy("conv_id", "part")
+        .agg(F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("turns"))
+        .join(_seams(turns), ["conv_id", "part"], "left")
+        .withColumn("blocks", F.transform(_merged(F.col("turns")), opened))
         .select(
             "conv_id",
             "part",
-            F.array_join(F.transform("blocks", _rendered), "").alias("formatted"),
+            F.concat(F.array_join(rendered, END), F.when(F.col("goes_on"), "").otherwise(END)).alias("formatted"),
             _loss_spans(F.col("blocks"), trained_role).alias("loss_spans"),
         )
     )
 
 
+def _seams(turns: DataFrame) -> DataFrame:
+    """``(conv_id, part, continues, goes_on)`` for the parts that share a block with the one before or after.
+
+    No text is read for this, and only conversations that reach beyond part 0 are looked at.
+    """
+    long = turns.where(F.col("part") != 0).select("conv_id")
+    if long.isEmpty():
+        return turns.selectExpr("conv_id", "part", "false AS continues", "false AS goes_on").limit(0)
+    said = F.struct("turn", "role")
+    edges = materialize(
+        turns.groupBy("conv_id", "part")
+        .agg(F.min(said)["role"].alias("first_role"), F.max(said)["role"].alias("last_role"))
+        .join(rekeyed(long.distinct(), "conv_id"), "conv_id", "left_semi")
+    )
+    return (
+        with_previous(edges, ["conv_id"], ["part", "last_role"], "before")
+        .where(F.col("first_role") == F.col("before.last_role"))
+        .selectExpr("conv_id", "stack(2, part, true, before.part, false) AS (part, is_later)")
+        .groupBy("conv_id", "part")
+        .agg(F.bool_or("is_later").alias("continues"), F.bool_or(~F.col("is_later")).alias("goes_on"))
+    )
+
+
 def _merged(turns: Column) -> Column:
     """One ``struct(role, texts)`` per run of turns with the same role. The texts are escaped."""
 
@@ -70,18 +108,10 @@ def _merged(turns: Column) -> Column:
     return F.aggregate(turns, F.array().cast("array<struct<role: string, texts: array<string>>>"), add)
 
 
-def _heading(block: Column) -> Column:
-    return F.concat(F.lit(START), F.url_encode(block["role"]), F.lit("\n"))
-
-
-def _rendered(block: Column) -> Column:
-    return F.concat(_heading(block), F.array_join(block["texts"], SEPARATOR), F.lit(END))
-
-
 def _loss_spans(blocks: Column, trained_role: str) -> Column:
     def measured(block: Column) -> Column:
         return F.transform(block["texts"], lambda text, place: F.struct(
-            F.when(place == 0, len(END) + F.length(_heading(block))).otherwise(len(SEPARATOR)).alias("lead"),
+            F.when(place == 0, len(END) + F.length(block["opening"])).otherwise(len(SEPARATOR)).alias("lead"),
             F.length(text).alias("length"),
             (block["role"] == trained_role).alias("trained"),
         ))
@@ -99,7 +129,7 @@ def _loss_spans(blocks: Column, trained_role: str) -> Column:
 
 
 def parse_turns(formatted: Column | str) -> Column:
-    """The turns that a formatted text was made from, as an array of ``struct(role, text)``."""
+    """The turns that a whole formatted conversation was made from, as an array of ``struct(role, text)``."""
 
     def turns(block: Column) -> Column:
         role = F.substring_index(block, "\n", 1)
