@@ -30,6 +30,13 @@ def _locate(path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", path), safe=":/@"))
 
 
+def relative_name(root: str, path: str) -> str:
+    """The part of a file's path below ``root``, which is the folder, pattern or file that it was found by."""
+    *folders, name = re.split("/+", path)
+    shared = posixpath.commonprefix([re.split("/+", root), folders])
+    return "/".join([*folders[len(shared) :], name])
+
+
 @contextmanager
 def open_archive(path: str) -> Iterator[BinaryIO]:
     """The content of a plain or gzipped file. Any fault found while reading it is reported with its path."""

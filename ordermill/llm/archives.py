@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import hashlib
 import itertools
+import posixpath
 import re
 import string
 import uuid
@@ -22,7 +23,7 @@ from pyspark.sql.types import StructType
 
 from ordermill.llm import warc
 from ordermill.llm.arc import ArcRecord, read_arc
-from ordermill.llm.archive_files import open_archive, write_archive
+from ordermill.llm.archive_files import open_archive, relative_name, write_archive
 from ordermill.llm.workers import BATCH_BYTES, prepare_workers
 from ordermill.operators.joins import skew_join
 from ordermill.sources.formats import ControlTotalError
@@ -52,37 +53,38 @@ def convert_arc(
     min_revisit_bytes: int = 1,
     level: int = 3,
 ) -> StoragePath:
-    """Write a ``.warc.gz`` for each plain or gzipped ARC file in ``folder``, and return the folder of these.
+    """Write a ``.warc.gz`` for each plain or gzipped ARC file in or below ``folder``, and return their folder.
+
+    The output has the same subfolders. As everywhere in Spark, names that begin with ``_`` or ``.`` are hidden.
 
     A file's description becomes a ``warcinfo`` record, an HTTP capture a ``response``, any other capture a
     ``resource``, and bytes that are no record a ``metadata`` record, so nothing is lost. Record ids follow from
-    the file's name and the record's offset, URL and date, and are the same on every run.
+    the file's path in ``folder`` and the record's offset, URL and date, and are the same on every run.
 
     Of the responses with equal payloads of at least ``min_revisit_bytes``, one stays and the others become
     ``revisit`` records. It is the first by ``precedence``, an expression over ``url``, ``date`` and
     ``http_headers`` in which null comes last; ties go by file and position. Truncated records take no part.
 
-    ``output`` must not exist. It appears whole, by a rename, after the records have been counted against those
-    read. Files that are not ARC or whose compression is broken raise an error that names them. An empty
+    ``output`` must not exist. It appears whole, by a rename, after its files and records have been counted against
+    those read. Files that are not ARC or whose compression is broken raise an error that names them. An empty
     ``folder`` gives no files. ``level`` is that of gzip.
     """
     target = output_folder(spark, output, "warc")
     if target.exists():
         raise FileExistsError(f"{target} already exists")
     draft = StoragePath(spark, f"{target.qualified}.draft-{uuid.uuid4().hex}")
-    draft_path = str(draft)
+    draft_path, root = draft.qualified, StoragePath(spark, folder).qualified
 
     def convert(rows: pa.Table) -> pa.Table:
         path = rows["path"][0].as_py()
-        originals = dict(zip(rows["number"].to_pylist(), rows["original"].to_pylist()))
+        name, originals = _warc_name(root, path), dict(zip(rows["number"].to_pylist(), rows["original"].to_pylist()))
         with open_archive(path) as stream:
-            records = (_converted(path, record, originals.get(n)) for n, record in enumerate(read_arc(stream)))
-            return pa.table({"records": [write_archive(f"{draft_path}/{_warc_name(path)}", records, level)]})
+            records = (_converted(name, record, originals.get(n)) for n, record in enumerate(read_arc(stream)))
+            return pa.table({"records": [write_archive(f"{draft_path}/{name}", records, level)]})
 
     opens_file = F.col("number") == 0
-    index, counted = materialize_measured(
-        _scan(spark, folder, _index_rows, ARC_INDEX), files=F.count_if(opens_file), records=F.count("*")
-    )
+    listed = _scan(spark, folder, lambda path: _index_rows(path, _warc_name(root, path)), ARC_INDEX)
+    index, counted = materialize_measured(listed, files=F.count_if(opens_file), records=F.count("*"))
     written = (
         _revisits(index, F.col(precedence) if isinstance(precedence, str) else precedence, min_revisit_bytes)
         .unionByName(index.where(opens_file).select("path", "number"), allowMissingColumns=True)
@@ -92,9 +94,10 @@ def convert_arc(
         .agg(F.sum("records"))
         .first()[0]
     )
-    if (written or 0) != counted["records"]:
-        raise ControlTotalError(f"{counted['records']} records were read from {folder}, but {written} were written")
     (draft / "_receipt.json").create_json(counted)
+    found = {"files": _files(spark, draft).count(), "records": written or 0}
+    if found != counted:
+        raise ControlTotalError(f"{folder} has {counted}, but the conversion gave {found}")
     draft.move_to(target)
     return target
 
@@ -112,34 +115,34 @@ def _revisits(index: DataFrame, precedence: Column, min_bytes: int) -> DataFrame
     return later.select("path", "number", "original")
 
 
-def _warc_name(path: str) -> str:
-    return f"{path.rpartition('/')[2]}.warc.gz"
+def _warc_name(root: str, path: str) -> str:
+    return f"{relative_name(root, path)}.warc.gz"
 
 
-def _identity(path: str, record: ArcRecord) -> dict:
+def _identity(name: str, record: ArcRecord) -> dict:
     """A record's id, URL and date as WARC spells them."""
     url = record.url and quote(record.url, safe=_URL_SAFE, errors="surrogateescape")
     date = f"{record.date.isoformat()}Z"
-    record_id = uuid.uuid5(uuid.NAMESPACE_URL, f"{_warc_name(path)} {record.offset} {url} {date}")
+    record_id = uuid.uuid5(uuid.NAMESPACE_URL, f"{name} {record.offset} {url} {date}")
     return {"record_id": f"<{record_id.urn}>", "url": url, "date": date}
 
 
-def _index_rows(path: str) -> Iterator[dict]:
+def _index_rows(path: str, name: str) -> Iterator[dict]:
     with open_archive(path) as stream:
         for number, record in enumerate(read_arc(stream)):
             head, payload = warc.split_http(record.content)
             is_whole_response = head and record.url and not record.is_truncated
             yield {
                 "number": number,
-                **_identity(path, record),
+                **_identity(name, record),
                 "http_headers": head.decode("latin-1"),
                 "payload_bytes": len(payload),
                 "payload_hash": hashlib.sha256(payload).digest() if is_whole_response else None,
             }
 
 
-def _converted(path: str, record: ArcRecord, original: dict | None) -> bytes:
-    identity, block = _identity(path, record), record.content
+def _converted(name: str, record: ArcRecord, original: dict | None) -> bytes:
+    identity, block = _identity(name, record), record.content
     head, payload = warc.split_http(block)
     capture = {
         "WARC-Target-URI": identity["url"],
@@ -148,7 +151,7 @@ def _converted(path: str, record: ArcRecord, original: dict | None) -> bytes:
         "WARC-Truncated": "unspecified" if record.is_truncated else None,
     }
     if record.describes_file:
-        kind, content_type, fields = "warcinfo", "text/plain", {"WARC-Filename": _warc_name(path)}
+        kind, content_type, fields = "warcinfo", "text/plain", {"WARC-Filename": posixpath.basename(name)}
     elif record.url is None:
         kind, content_type, fields = "metadata", "", {}
     elif not head:
@@ -169,7 +172,7 @@ def _converted(path: str, record: ArcRecord, original: dict | None) -> bytes:
 
 
 def read_warc(spark: SparkSession, folder: str | StoragePath, payloads: bool = True) -> DataFrame:
-    """One row per record of the plain or gzipped WARC files in ``folder``, with the columns of ``WARC_RECORDS``.
+    """One row, of ``WARC_RECORDS``, per record of the plain or gzipped WARC files in or below ``folder``.
 
     The payload's digest is computed from what was read. A revisit has only the digest that it states; see
     ``resolve_revisits``. Without ``payloads`` that column is null, which spares passing them to Spark.
@@ -226,4 +229,9 @@ def _scan(spark: SparkSession, folder: str | StoragePath, rows_of: Callable, col
         yield pa.RecordBatch.from_pylist(rows, schema)
 
     prepare_workers(spark)
-    return spark.read.format("binaryFile").load(str(folder)).select("path").mapInArrow(scan, columns)
+    return _files(spark, folder).mapInArrow(scan, columns)
+
+
+def _files(spark: SparkSession, folder: str | StoragePath) -> DataFrame:
+    """The ``path`` of each file in or below a folder, but for hidden and empty ones."""
+    return spark.read.load(str(folder), "binaryFile", recursiveFileLookup=True).select("path")

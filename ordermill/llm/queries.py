@@ -7,12 +7,14 @@ to digests, so that two runs or two corpora can be compared cheaply.
 from __future__ import annotations
 
 import hashlib
+import re
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.llm.alignment import Alignment, Summary, TokenizerPair, align_corpus
+from ordermill.llm.archives import convert_arc, read_warc, resolve_revisits
 from ordermill.llm.bpe import build_codec
 from ordermill.llm.chat import TURNS_PER_PART, format_chats, parse_turns, trained_texts
 from ordermill.llm.clustering import cluster_vectors
@@ -134,6 +136,28 @@ def chat_digests(turns: DataFrame) -> DataFrame:
     )
 
 
+def archived_pages(spark: SparkSession, arc_folder: Folder, id_header: str = "X-Page-Id") -> DataFrame:
+    """Convert a crawl from ARC to WARC, and describe each page by what is read back from the WARC files.
+
+    The crawler has put each page's id into the HTTP header ``id_header``. Of the pages with equal payloads, empty
+    ones included, that with the lowest id is the ``response``. The others are a ``revisit`` that ``refers_to`` it.
+    """
+    page_id = F.regexp_extract("http_headers", rf"(?im)^{re.escape(id_header)}: *(-?\d+)", 1).try_cast("long")
+    converted = convert_arc(spark, str(arc_folder), precedence=page_id, min_revisit_bytes=0)
+    records = materialize(
+        read_warc(spark, converted, payloads=False)
+        .where(F.col("record_type") != "warcinfo")
+        .select(page_id.alias("page_id"), "record_type", "record_id", "refers_to", "payload_bytes", "payload_digest")
+    )
+    return resolve_revisits(records, ["page_id", "payload_bytes"]).select(
+        "page_id",
+        F.coalesce("payload_bytes", "original.payload_bytes").alias("payload_bytes"),
+        F.substring_index("payload_digest", ":", -1).alias("payload_digest"),
+        "record_type",
+        F.col("original.page_id").alias("refers_to"),
+    )
+
+
 def packed_pieces(spark: SparkSession, folder: Folder, tokenizer_folder: Folder | None = None) -> DataFrame:
     """Where each piece of each document lies in sequences of 1,024 tokens, with a checksum of its ids."""
     tokenizer = tokenizer_file(PACKING_TOKENIZER, tokenizer_folder)

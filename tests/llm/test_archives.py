@@ -1,17 +1,22 @@
 """Every capture here is made up for the test, and some files are damaged on purpose."""
 
+import base64
 import gzip
+import hashlib
 import io
 import zlib
 
 import pytest
 from pyspark.errors import PythonException
 
+from ordermill.llm import archives
 from ordermill.llm.arc import read_arc
-from ordermill.llm.archive_files import ArchiveError
+from ordermill.llm.archive_files import ArchiveError, relative_name
 from ordermill.llm.archives import convert_arc, read_warc, resolve_revisits
+from ordermill.llm.queries import archived_pages
 from ordermill.llm.warc import format_record, read_records
-from tests.support import tuples
+from ordermill.sources.formats import ControlTotalError
+from tests.support import read_rows, tuples
 
 HEAD = b"HTTP/1.0 200 OK\r\nContent-Type: text/html\r\n\r\n"
 
@@ -25,6 +30,27 @@ def description(version: int) -> bytes:
     return capture("filedesc://old.arc", f"{version} 0 Example\nURL IP-address\n".encode(), version)
 
 
+def expected_records(pages: list[tuple]) -> list[tuple]:
+    first, expected = {}, []
+    for page_id, _, html in sorted(pages, key=lambda page: page[0]):
+        payload = (html or "").encode()
+        digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
+        kind = "revisit" if payload in first else "response"
+        expected.append((page_id, len(payload), digest, kind, first.get(payload)))
+        first.setdefault(payload, page_id)
+    return expected
+
+
+@pytest.fixture
+def namesakes(tmp_path):
+    """A crawl whose files differ only in their folders, and in a payload that repeats the file's path."""
+    names = ["a.arc", "sub/a.arc", "sub/deeper 100%/a.arc", "year=1999/a.arc", "year=2000/a.arc"]
+    for name in names:
+        (tmp_path / "old" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "old" / name).write_bytes(description(1) + capture("http://a/", HEAD + name.encode()))
+    return names
+
+
 @pytest.mark.parametrize("version", [1, 2])
 def test_header_lines_are_read_by_version_and_content_by_length(version):
     looks_like_a_record = b"\n" + capture("http://inner.example/", b"x", version)
@@ -98,3 +124,34 @@ def test_an_empty_folder_gives_no_records_and_a_broken_file_no_output(spark, tmp
     with pytest.raises(PythonException, match="broken.arc.gz"):
         convert_arc(spark, str(legacy), tmp_path / "new")
     assert not (tmp_path / "new").exists()
+
+
+def test_subfolders_and_equal_file_names_lose_no_record(spark, tmp_path, namesakes):
+    records = read_warc(spark, convert_arc(spark, str(tmp_path / "old"), tmp_path / "new"))
+    found = tuples(records.where("record_type = 'response'"), "path", "payload")
+    assert sorted(found) == [(f"file:{tmp_path}/new/{name}.warc.gz", name.encode()) for name in namesakes]
+    assert len(set(tuples(records, "record_id"))) == 2 * len(namesakes)
+
+
+def test_a_missing_output_file_fails_the_control_total(spark, tmp_path, namesakes, monkeypatch):
+    monkeypatch.setattr(archives, "_warc_name", lambda root, path: "overwritten.warc.gz")
+    with pytest.raises(ControlTotalError, match="'files': 5.*'files': 1"):
+        convert_arc(spark, str(tmp_path / "old"), tmp_path / "new")
+    assert not (tmp_path / "new").exists()
+
+
+@pytest.mark.parametrize("root, name", [("s3://b/x", "19/a.arc"), ("s3://b/x/1*", "19/a.arc"), ("s3://b/x/19/a.arc", "a.arc")])
+def test_a_file_is_named_from_where_it_was_found(root, name):
+    assert relative_name(root, "s3://b/x/19/a.arc") == name
+
+
+def test_the_pages_of_a_crawl_come_back_from_its_conversion(spark, typical, tmp_path):
+    pages = [tuple(row.values()) for row in read_rows(typical, "pages")]
+    pages += [(10_002, "http://a/", None), (10_001, "http://a/", ""), (-5, *pages[9][1:])]
+    for version in (1, 2):
+        captures = (
+            capture(url, f"HTTP/1.1 200 OK\r\nx-page-id: {page_id}\r\n\r\n{html or ''}".encode(), version)
+            for page_id, url, html in pages[version - 1 :: 2]
+        )
+        (tmp_path / f"{version}.arc").write_bytes(description(version) + b"".join(captures))
+    assert sorted(tuples(archived_pages(spark, tmp_path))) == expected_records(pages)
