@@ -71,7 +71,15 @@ WEAK = (
 )
 
 SCOPE_BREAK = Rule("break", None, r"(\n)(?=[\x20\t\r]*\n|\[[\w .-]{1,80}\]\r?\n)")
-RULES = (*CERTAIN, *WEAK, SCOPE_BREAK)
+
+# How far a secret's value reaches, whatever its characters: to the closing quote, to white space, or to a URL's last @.
+_QUOTED = r"""(?<=")(?:[^"\\\n]++|\\.)++(?=")|(?<=')(?:[^'\\\n]++|\\.)++(?=')"""
+VALUES = (
+    Rule("value", None, rf"(?i)(?:{_SECRET_NAMES}){_IS}+({_QUOTED})", _SIGNS),
+    Rule("value", None, rf"(?i)(?:{_SECRET_NAMES}){_IS}+(?!{_QUOTED})(\S+)", _SIGNS),
+    Rule("value", None, r"://[\w.%+-]{0,128}:([^\s/]{1,256})(?=@)", ("://",)),
+)
+RULES = (*CERTAIN, *WEAK, SCOPE_BREAK, *VALUES)
 
 DOCUMENT = ["doc_id", "text_hash"]
 PAGE = 1_024
@@ -112,7 +120,7 @@ def _of_rule(values: list, rule: str = "rule") -> Column:
     return F.get(F.array(*map(F.lit, values)), F.col(rule))
 
 
-def credential_parts(docs: DataFrame) -> DataFrame:
+def credential_parts(docs: DataFrame, rules: tuple[Rule, ...] = (*CERTAIN, *WEAK)) -> DataFrame:
     """``(document, scope, rule, start, end)`` for every candidate, and a row of nulls for a text without any.
 
     Only lengths leave the scan. Running sums turn them into offsets, in time linear in a text's matches.
@@ -121,7 +129,7 @@ def credential_parts(docs: DataFrame) -> DataFrame:
     scanned = docs.select(
         F.struct("doc_id", F.xxhash64(text).alias("text_hash")).alias("document"),
         text,
-        F.concat(*(_matches(text, rule) for rule in (*CERTAIN, *WEAK))).alias("found"),
+        F.concat(*(_matches(text, rule) for rule in rules)).alias("found"),
     )
     breaks = F.when(F.size("found") > 1, _matches(text, SCOPE_BREAK)).otherwise(F.array())
     end = F.sum("advance").over(Window.partitionBy("document", "rule").orderBy("number"))
@@ -137,7 +145,7 @@ def credential_parts(docs: DataFrame) -> DataFrame:
 
 def _is_candidate() -> Column:
     is_long_enough = F.col("end") - F.col("start") >= _of_rule([rule.min_length for rule in RULES])
-    return is_long_enough & (F.col("rule") != RULES.index(SCOPE_BREAK))
+    return is_long_enough & (F.col("rule") < RULES.index(SCOPE_BREAK))
 
 
 def link_parts(parts: DataFrame, reach: int) -> DataFrame:
@@ -178,7 +186,10 @@ def find_credentials(docs: DataFrame, reach: int = 200) -> DataFrame:
     points from 0, and the end is exclusive. Null and empty texts have no spans. Rows with the same id and text
     give one row, a null id being an id like any other. Other columns are ignored.
     """
-    parts = materialize(credential_parts(docs))
+    return _reported(materialize(credential_parts(docs)), reach)
+
+
+def _reported(parts: DataFrame, reach: int) -> DataFrame:
     kinds = [rule.kind for rule in RULES]
     span = F.struct("start", _of_rule([*map(kinds.index, kinds)]).alias("order"), "end", _of_rule(kinds).alias("kind"))
     certain = parts.select("document", F.when(_is_candidate() & (F.col("rule") < len(CERTAIN)), span).alias("span"))
@@ -197,14 +208,29 @@ def find_credentials(docs: DataFrame, reach: int = 200) -> DataFrame:
 def redact_credentials(docs: DataFrame, replacement: str = "[REDACTED]", reach: int = 200) -> DataFrame:
     """Replace each run of overlapping spans in ``text``. Every row stays, and all other columns are unchanged.
 
+    A span that begins in a secret's value is cut to that value's end: its closing quote, or else the next white
+    space. So no tail of a password is left, at the price of whatever follows an unquoted one without a blank.
+
     Texts that cannot have a finding, null and empty ones among them, pass straight through and are not shuffled.
     """
     is_suspect = _is_suspect(F.col("text"))
     return docs.where(~is_suspect).union(_redacted(docs.where(is_suspect), replacement, reach))
 
 
+def _to_value_ends(parts: DataFrame, reach: int) -> DataFrame:
+    """``(document, start, end)`` for each reported span, lengthened to the end of any value in which it begins."""
+    spans = _reported(parts, reach).select(F.struct(*DOCUMENT).alias("document"), F.inline("spans"))
+    values = parts.where(F.col("rule") >= RULES.index(VALUES[0])).selectExpr("document", "start", "end AS value_end")
+    value_end = F.max("value_end").over(Window.partitionBy("document").orderBy("start"))
+    return (
+        spans.unionByName(values, allowMissingColumns=True)
+        .select("document", "kind", "start", F.greatest("end", value_end).alias("end"))
+        .where(F.col("kind").isNotNull())
+    )
+
+
 def _redacted(docs: DataFrame, replacement: str, reach: int) -> DataFrame:
-    spans = find_credentials(docs, reach).select(F.struct(*DOCUMENT).alias("document"), F.inline("spans"))
+    spans = _to_value_ends(materialize(credential_parts(docs, (*CERTAIN, *WEAK, *VALUES))), reach)
     earlier = Window.partitionBy("document").orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)
     opens_run = F.col("covered").isNull() | (F.col("start") > F.col("covered"))
     gap = F.struct(F.coalesce("covered", F.lit(0)).alias("start"), F.col("start").alias("end"))
