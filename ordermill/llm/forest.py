@@ -1,176 +1,245 @@
 """Near-duplicate vectors from a forest of random projection trees with spill.
 
-A node is split at the median of its vectors' projections on a random direction, and vectors close to the
-median go to both children (Liu et al., "An Investigation of Practical Approximate Nearest Neighbor
-Algorithms", 2004). All trees grow together, one level per Spark pass over all vectors. Vectors that share a
-leaf are then compared exactly.
+Spark grows only the trunks: it splits the vectors of a label, one level per pass over their ids and heights, until
+each node fits a task. The vectors then move to these "cells", where ``spill_trees`` grows many crowns on each trunk
+and compares the vectors that share a leaf. A label that fits a task is a cell as it is, and moves just once.
 """
 
 from __future__ import annotations
 
+import itertools
 import math
+from collections.abc import Iterator
 from functools import reduce
-from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.llm.arrays import to_lists, to_matrix
-from ordermill.llm.links import FINDINGS, Block, assign_components, distinct_items, findings_between, findings_within
+from ordermill.llm.arrays import to_lists
+from ordermill.llm.links import FINDINGS, Block, assign_components, distinct_items
+from ordermill.llm.spill_trees import (
+    LEAST_SURVIVAL,
+    PROBES,
+    Splitting,
+    compare_leaves,
+    grow_forest,
+    unit_vectors,
+    weakest_links,
+)
 from ordermill.llm.vectors import is_finite
-from ordermill.llm.workers import batch_function
+from ordermill.llm.workers import batch_function, prepare_workers
 from ordermill.sources.scratch import materialize, materialize_measured
 
-# A split must spare each child this share of the node. A tight cluster fails that and so stays together.
-LEAST_RELIEF = 0.2
+# Another trunk moves all vectors again and another crown moves none, so the trunks get most of the misses.
+CROWNS_SHARE_OF_MISSES = 0.1
+# A vector takes as much of a task's memory as one of at least this many components.
+NARROWEST = 64
+# So that a single missed link does not call for many trunks, this many found ones are assumed beside it.
+ASSUMED_FOUND = 8
 
 
 def cosine_components(
     embeddings: DataFrame,
     threshold: float,
-    trees: int = 8,
+    recall: float = 0.97,
     leaf_size: int = 256,
-    spill: float = 0.25,
-    block_size: int = 1_024,
+    spill: float = 0.1,
+    task_components: int = 2**22,
     seed: int = 0,
-    recall: float = 0.95,
 ) -> DataFrame:
     """Link ``embeddings(vec_id, embedding, label)`` with equal labels and a cosine of ``threshold`` or more.
 
     Returns per vector ``vec_id``, ``n_links`` (the others linked with it directly), ``component_id`` (the lowest
     id it reaches over links) and ``kept`` (whether that is its own). Every link is verified in double precision.
 
-    The overlap at a split reaches ``spill`` times the distance of two vectors at the threshold to either side.
-    With the defaults such a pair is parted by about 6% of the splits, and is missed only if every tree parts it.
-    Deeper trees part more pairs, so a large label gets more than ``trees`` of them: as many as it takes to find
-    such a pair with the probability ``recall``. A leaf that cannot be split is compared in full, in blocks of
-    ``block_size`` that go to different tasks.
+    Each label gets trees until two things hold. By the spread measured at each split, a pair right at the threshold
+    is found with the probability ``recall``. And that share is found of the weakest links of about 500 vectors,
+    which are compared with all others of the label to see.
+
+    The middle ``spill`` of each node goes to both children. A task holds vectors of together ``task_components``.
+    A larger node that is too tight to split is dealt into blocks, which different tasks take two at a time.
 
     A vector that is null, zero, not finite or without a label is linked with nothing, and vectors of different
     lengths are not compared. Rows with a null id are left out. Of rows that share an id, the one that sorts last
     counts. Other columns are ignored.
     """
-    if not (0 < threshold <= 1 and 0 <= recall < 1):
-        raise ValueError("threshold must be above 0 and at most 1, and recall at least 0 and below 1")
+    if not (0 < threshold <= 1 and 0 < recall < 1 and 0 < spill <= 0.5):
+        raise ValueError("threshold must lie in (0, 1], recall in (0, 1) and spill in (0, 0.5]")
+    prepare_workers(embeddings.sparkSession)
+    rule, crown_miss = Splitting(threshold, spill, leaf_size), (1 - recall) * CROWNS_SHARE_OF_MISSES
+    items = materialize(_items(embeddings, task_components))
+    distinct = materialize(distinct_items(items))
+    vectors = items.drop("digest").join(distinct.drop("digest"), "id")
+    is_large = F.col("size") > F.col("capacity")
+    sizes, measured = materialize_measured(
+        vectors.groupBy("group", "capacity").agg(F.count("*").alias("size")),
+        cells=F.max(F.col("size") / F.col("capacity")),
+    )
+    vectors = vectors.join(sizes, ["group", "capacity"])
+    placed = vectors.where(~is_large).withColumns({"node": F.col("group"), "earlier": F.array().cast("array<long>")})
+    if (measured["cells"] or 0) > 1:
+        large, depth = materialize(vectors.where(is_large)), 1 + math.ceil(math.log(measured["cells"], 2 / (1 + spill)))
+        cells = _grow_trunks(large, sizes.where(is_large), rule, depth, 1 - recall - crown_miss, seed)
+        placed = placed.unionByName(_in_cells(large, cells))
+    return assign_components(items, distinct, _search_cells(placed, rule, crown_miss, seed)).selectExpr(
+        "id AS vec_id", "n_links", "component_id", "id = component_id AS kept"
+    )
+
+
+def _items(embeddings: DataFrame, task_components: int) -> DataFrame:
+    """One row per id. The vectors of a ``group`` may be linked, and a task has the ``capacity`` for so many."""
     usable = F.col("label").isNotNull() & is_finite("embedding") & F.exists("embedding", lambda x: x != 0)
-    items = materialize(
+    capacity = F.floor(task_components / F.greatest(F.size("embedding"), F.lit(NARROWEST)))
+    return (
         embeddings.where(F.col("vec_id").isNotNull())
         .groupBy(F.col("vec_id").cast("long").alias("id"))
         .agg(F.max(F.struct("label", "embedding")).alias("row"))
         .select("id", "row.*")
-        .withColumn("digest", F.when(usable, F.unhex(F.sha2(F.to_json(F.struct("label", "embedding")), 256))))
-    )
-    distinct = materialize(distinct_items(items).join(items.drop("digest"), "id"))
-    largest = distinct.groupBy("label").count().agg(F.max("count")).first()[0] or 1
-    depth = 1 + math.ceil(1.5 * math.log2(max(largest / leaf_size, 1)))
-    distance = math.sqrt(2 - 2 * threshold)
-    trees = max(trees, trees_needed(depth, distance, spill, recall))
-    leaves = _grow(_roots(distinct, trees, depth, seed), leaf_size, spill * distance)
-    findings = _compare_leaves(distinct, leaves, threshold, block_size)
-    return assign_components(items, distinct, findings).selectExpr(
-        "id AS vec_id", "n_links", "component_id", "id = component_id AS kept"
+        .withColumns({
+            "digest": F.when(usable, F.unhex(F.sha2(F.to_json(F.struct("label", "embedding")), 256))),
+            "group": F.xxhash64("label", F.size("embedding")),
+            "capacity": F.greatest(capacity, F.lit(2)),
+        })
     )
 
 
-def trees_needed(depth: int, distance: float, spill: float, recall: float) -> int:
-    """How many trees of ``depth`` levels find two unit vectors ``distance`` apart with the probability ``recall``.
+def _grow_trunks(large: DataFrame, groups: DataFrame, rule: Splitting, depth: int, miss: float, seed: int) -> DataFrame:
+    """``(id, node, size)`` for each vector in each of its cells. Each group gets trunks until they miss few enough."""
+    witnesses = materialize(_witnesses(large, rule.threshold))
+    wanted, most, planted = groups.select("group", F.lit(1).alias("more")), 1, []
+    for planting in itertools.count():
+        planted.append(_grow(_roots(large.join(wanted, "group"), most, depth, (seed, planting)), rule))
+        cells = reduce(DataFrame.union, planted)
+        wanted, measured = materialize_measured(_shortfall(cells, witnesses, miss), most=F.max("more"))
+        if not (most := measured["most"]):
+            return cells.select("id", "node", "size")
 
-    The heights of evenly spread vectors are standard normal, and those of the pair differ by a normal amount with
-    the deviation ``distance``. A split parts the pair if its whole overlap falls between the two.
-    """
-    normal, overlap = NormalDist(), 2 * spill
-    parted = 2 * distance * normal.pdf(0) * (normal.pdf(overlap) - overlap * normal.cdf(-overlap))
-    missed = 1 - (1 - parted) ** depth
-    return math.ceil(math.log(1 - recall, missed)) if missed > 0 else 1
+
+def _witnesses(large: DataFrame, threshold: float) -> DataFrame:
+    """``(group, probe, partner)``: the weakest link of each of about ``PROBES`` vectors per group."""
+
+    def weakest(probes: pa.Table, rows: pa.Table) -> pa.Table:
+        if not (probes.num_rows and rows.num_rows):
+            return pa.table([probes["id"][:0], rows["id"][:0], rows["group"][:0], np.zeros(0)], names)
+        partners, cosines = weakest_links(unit_vectors(probes["embedding"]), unit_vectors(rows["embedding"]), threshold)
+        return pa.table([probes["id"], rows["id"].take(partners), probes["group"], cosines], names)
+
+    names, lots = ["probe", "partner", "group", "cosine"], F.ceil(F.col("size") / F.col("capacity"))
+    probes = large.where(F.pmod(F.hash("id"), "size") < PROBES).withColumn("lot", F.explode(F.sequence(F.lit(0), lots - 1)))
+    return (
+        probes.groupBy("group", "lot")
+        .cogroup(large.withColumn("lot", F.pmod(F.xxhash64("id"), lots)).groupBy("group", "lot"))
+        .applyInArrow(weakest, "probe long, partner long, group long, cosine double")
+        .where((F.col("probe") != F.col("partner")) & (F.col("cosine") < math.inf))
+        .groupBy("group", "probe")
+        .agg(F.min(F.struct("cosine", "partner"))["partner"].alias("partner"))
+    )
 
 
-def _scaled(vectors: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    """The vectors as doubles, scaled by powers of two such that their squares stay in range, and their lengths."""
-    matrix = to_matrix(vectors).astype(np.float64)
-    matrix = np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
-    return matrix, np.linalg.norm(matrix, axis=1)
+def _shortfall(cells: DataFrame, witnesses: DataFrame, miss: float) -> DataFrame:
+    """``(group, more)``: how many more trunks each group needs that still misses too much."""
+    reckoned = (
+        cells.groupBy("group", "trunk")
+        .agg(F.avg("survival").alias("survival"))
+        .groupBy("group")
+        .agg(F.count("*").alias("trunks"), F.product(1 - F.col("survival")).alias("reckoned"))
+    )
+    observed = (
+        witnesses.select("probe", F.explode(F.array("probe", "partner")).alias("id"))
+        .join(cells, "id")
+        .groupBy("group", "probe")
+        .agg((F.count("node") == F.count_distinct("node")).alias("is_apart"))
+        .groupBy("group")
+        .agg(F.count("*").alias("witnesses"), F.count_if("is_apart").alias("apart"))
+    )
+    missed = F.greatest("reckoned", F.col("apart") / (F.col("witnesses") + ASSUMED_FOUND), F.lit(miss))
+    needed = F.ceil(math.log(miss) / F.least(F.log(missed) / F.col("trunks"), F.lit(math.log(1 - LEAST_SURVIVAL))))
+    return (
+        reckoned.join(observed, "group", "left")
+        .where((F.col("reckoned") > miss) | (F.col("apart") > miss * F.col("witnesses")))
+        .select("group", F.greatest(needed - F.col("trunks"), F.lit(1)).alias("more"))
+    )
 
 
-def _roots(distinct: DataFrame, trees: int, depth: int, seed: int) -> DataFrame:
-    """``(id, node, heights)`` per vector and tree. The heights are its projections, one for each level."""
+def _roots(vectors: DataFrame, trunks: int, depth: int, seed: tuple[int, int]) -> DataFrame:
+    """A row per vector for each of its group's ``more`` trunks. Its ``heights`` are one projection for each level."""
 
-    def project(vectors: pa.Array) -> pa.Array:
-        matrix, lengths = _scaled(vectors)
+    def project(embeddings: pa.Array) -> pa.Array:
+        units = unit_vectors(embeddings)
         # Drawn dimension by dimension, so a vector meets the same directions whatever it is batched with.
-        directions = np.random.default_rng(seed).standard_normal((matrix.shape[1], trees * depth))
-        heights = (matrix @ directions / lengths[:, None]).astype(np.float32).ravel()
-        return to_lists(to_lists(heights, [depth] * (len(matrix) * trees)), [trees] * len(matrix))
+        heights = units @ np.random.default_rng(seed).standard_normal((units.shape[1], trunks * depth))
+        per_trunk = to_lists(heights.astype(np.float32).ravel(), [depth] * (len(units) * trunks))
+        return to_lists(per_trunk, [trunks] * len(units))
 
-    projected = batch_function(distinct.sparkSession, project, "array<array<float>>")("embedding")
+    projected = batch_function(vectors.sparkSession, project, "array<array<float>>")("embedding")
+    trunk = F.xxhash64("group", "number", *map(F.lit, seed))
     return (
-        distinct.select("id", "label", F.size("embedding").alias("width"), projected.alias("heights"))
-        .select("id", "label", "width", F.posexplode_outer("heights").alias("tree", "heights"))
-        .select("id", F.xxhash64("label", "width", "tree").alias("node"), "heights")
+        vectors.select("id", "group", "capacity", "more", projected.alias("projections"))
+        .select("*", F.posexplode_outer("projections").alias("number", "heights"))
+        .where(F.col("number") < F.col("more"))
+        .select("id", "group", "capacity", "heights", trunk.alias("trunk"), trunk.alias("node"))
+        .withColumn("survival", F.lit(1.0))
     )
 
 
-def _grow(placed: DataFrame, leaf_size: int, margin: float) -> DataFrame:
-    """Split nodes until none can be. Returns ``(id, node, size)`` for each vector in each of its leaves."""
-    height, cut = F.get("heights", 0), F.col("cut")
-    low, median, high = (F.get("quantiles", place) for place in range(3))
-    splits = (F.col("size") > leaf_size) & (low < median - margin) & (high > median + margin)
-    sides = F.array_compact(F.array(F.when(height <= cut + margin, 0), F.when(height >= cut - margin, 1)))
-    quantiles = F.percentile_approx(height, [LEAST_RELIEF, 0.5, 1 - LEAST_RELIEF], 200)
-    leaves = []
+def _grow(placed: DataFrame, rule: Splitting) -> DataFrame:
+    """Split nodes until each fits a task or is not worth splitting. Returns a row per vector and cell."""
+    height, low, high = F.get("heights", 0), F.get("overlap", 0), F.get("overlap", 1)
+    step = F.least(F.ceil(F.try_divide(F.lit(rule.crowding), high - low)), F.lit(len(rule.survivals)))
+    deeper = F.col("survival") * F.get(F.lit(rule.survivals), step.cast("int"))
+    splits = (F.col("size") > F.col("capacity")) & (deeper >= LEAST_SURVIVAL)
+    sides = F.array_compact(F.array(F.when(height < high, 0), F.when(height > low, 1)))
+    cells = []
     while True:
         placed = materialize(placed)
-        nodes = placed.groupBy("node").agg(F.count("*").alias("size"), quantiles.alias("quantiles"))
         nodes, seen = materialize_measured(
-            nodes.select("node", "size", F.when(splits, median).alias("cut")), splits=F.count(cut)
+            placed.groupBy("node", "capacity", "survival")
+            .agg(F.count("*").alias("size"), F.percentile_approx(height, rule.quantiles, 500).alias("overlap"))
+            .select("node", "size", "overlap", F.when(splits, deeper).alias("deeper")),
+            splits=F.count("deeper"),
         )
         placed = placed.join(nodes, "node")
-        leaves.append(placed.where(cut.isNull()).select("id", "node", "size"))
+        cells.append(placed.where(F.isnull("deeper")).select("id", "group", "trunk", "node", "size", "survival"))
         if not seen["splits"]:
-            return reduce(DataFrame.union, leaves)
-        placed = placed.withColumn("side", F.explode(sides)).select(
-            "id", F.xxhash64("node", "side").alias("node"), F.slice("heights", 2, F.size("heights")).alias("heights")
+            return reduce(DataFrame.union, cells)
+        placed = placed.where(F.isnotnull("deeper")).withColumn("side", F.explode(sides)).selectExpr(
+            "id", "group", "capacity", "slice(heights, 2, size(heights)) AS heights", "trunk",
+            "xxhash64(node, side) AS node", "deeper AS survival",
         )
 
 
-def _compare_leaves(distinct: DataFrame, leaves: DataFrame, threshold: float, block_size: int) -> DataFrame:
-    """The findings of all leaves. Two vectors that share several leaves are counted in the lowest of them."""
+def _in_cells(large: DataFrame, cells: DataFrame) -> DataFrame:
+    """Each vector once for each of its cells, with those of them that come ``earlier``."""
+    return (
+        cells.groupBy("id")
+        .agg(F.collect_list(F.struct("node", "size")).alias("cells"))
+        .join(large.drop("size"), "id")
+        .select("*", F.inline("cells"))
+        .withColumn("earlier", F.filter("cells.node", lambda node: node < F.col("node")))
+        .drop("cells")
+    )
+
+
+def _search_cells(placed: DataFrame, rule: Splitting, miss: float, seed: int) -> DataFrame:
+    """The findings of all cells. A link is looked for only in the first cell that has both its ends."""
 
-    def compare(rows: pa.Table) -> pa.Table:
-        matrix, lengths = _scaled(rows["embedding"])
-        ids, copies, own = (rows[name].to_numpy() for name in ("id", "copies", "own"))
-        low, high = rows["low"][0].as_py(), rows["high"][0].as_py()
-        left, right = own == low, own == high
-        linked = matrix[left] @ matrix[right].T / np.outer(lengths[left], lengths[right]) >= threshold
-        linked = np.triu(linked, 1) if low == high else linked
-        if linked.any():
-            earlier = _incidence(rows["earlier"].combine_chunks())
-            linked &= earlier[left] @ earlier[right].T == 0
-        first, second = Block(ids[left], copies[left]), Block(ids[right], copies[right])
-        return pa.table(findings_within(first, linked) if low == high else findings_between(first, second, linked))
+    def search(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = pa.Table.from_batches(batches).sort_by("id")
+        items, units = Block(rows["id"].to_numpy(), rows["copies"].to_numpy()), unit_vectors(rows["embedding"])
+        leaves = grow_forest(units, rule, miss, np.random.default_rng([seed, key[0].as_py() % 2**64]))
+        found = compare_leaves(items, units, leaves, rows["elsewhere"].combine_chunks(), rule.threshold)
+        return map(pa.record_batch, found)
 
-    blocks = F.ceil(F.col("size") / block_size)
+    blocks = F.when(F.col("size") > F.col("capacity"), F.ceil(2 * F.col("size") / F.col("capacity"))).otherwise(1)
+    # A block's inner links belong to the task that has it alone.
+    elsewhere = F.when(F.col("own") == F.col("other"), F.col("earlier")).otherwise(F.array_append("earlier", F.col("own")))
     return (
-        leaves.groupBy("id")
-        .agg(F.collect_list(F.struct("node", "size")).alias("leaves"))
-        .join(distinct, "id")
-        .select("*", F.inline("leaves"))
-        .select(
-            "id", "copies", "embedding", "node", "label",
-            F.filter("leaves.node", lambda node: node < F.col("node")).alias("earlier"),
-            F.pmod(F.xxhash64("id"), blocks).alias("own"),
-            F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"),
-        )
-        .withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")})
+        placed.withColumn("own", F.pmod(F.xxhash64("id"), blocks))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+        .withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other"), "elsewhere": elsewhere})
+        .select("node", "label", "low", "high", "id", "copies", "embedding", "elsewhere")
         .groupBy("node", "label", "low", "high")
-        .applyInArrow(compare, FINDINGS)
+        .applyInArrow(search, FINDINGS)
     )
-
-
-def _incidence(lists: pa.ListArray) -> np.ndarray:
-    """Which list holds which of all their values, as zeros and ones."""
-    values, columns = np.unique(lists.flatten().to_numpy(), return_inverse=True)
-    holds = np.zeros((len(lists), len(values)), np.float32)
-    holds[lists.value_parent_indices().to_numpy(), columns] = 1
-    return holds

@@ -1,9 +1,14 @@
 import math
 
 import numpy as np
+import pyarrow as pa
+import pytest
 
-from ordermill.llm.forest import cosine_components, trees_needed
+from ordermill.llm import spill_trees
+from ordermill.llm.forest import cosine_components
+from ordermill.llm.links import Block
 from ordermill.llm.queries import similar_vectors
+from ordermill.llm.spill_trees import Splitting, compare_leaves, grow_forest, grow_tree
 from tests.llm.support import expected_components, with_clashing_columns
 from tests.support import frame, read_rows, tuples
 
@@ -23,6 +28,18 @@ def components(spark, vectors: np.ndarray, labels: np.ndarray, **options) -> dic
     return {vec_id: (component, links) for vec_id, links, component, _ in found}
 
 
+def planted_pairs(pairs: int, width: int, unrelated: float, cosine: float = 0.931) -> np.ndarray:
+    """Rows i and i + ``pairs`` have exactly ``cosine``, and all others about ``unrelated``, from a shared direction."""
+    middle, across = np.linalg.qr(np.random.default_rng(0).standard_normal((pairs, width - 1, 2)))[0].transpose(2, 0, 1)
+    half = math.sqrt((1 - cosine) / 2)
+    own = [math.sqrt(1 - unrelated - half**2) * middle + side * across for side in (half, -half)]
+    return np.pad(np.concatenate(own), ((0, 0), (1, 0)), constant_values=math.sqrt(unrelated))
+
+
+def share_together(leaves: list[np.ndarray], pairs: int) -> float:
+    return len({row for rows in leaves for row in np.intersect1d(rows, rows - pairs).tolist()}) / pairs
+
+
 def test_deep_trees_find_pairs_at_the_threshold_and_link_nothing_below_it(spark):
     random = np.random.default_rng(0)
     originals = random.standard_normal((1_500, 64))
@@ -34,20 +51,46 @@ def test_deep_trees_find_pairs_at_the_threshold_and_link_nothing_below_it(spark)
     assert true_links > 1_000 and links >= 0.98 * true_links
 
 
-def test_too_few_trees_are_made_up_to_the_recall(spark):
-    random = np.random.default_rng(2)
-    originals = random.standard_normal((500, 64))
-    vectors = np.concatenate([originals, originals + 0.39 * random.standard_normal(originals.shape)])
-    labels = np.zeros(1_000, int)
-    expected, found = brute_force(vectors, labels, 0.93), components(spark, vectors, labels, trees=1, leaf_size=16)
-    links, true_links = (sum(links for _, links in result.values()) for result in (found, expected))
-    assert true_links > 400 and links >= 0.95 * true_links
+@pytest.mark.parametrize("width, unrelated", [(128, 0), (128, 0.8), (256, 0.87)])
+def test_the_query_holds_its_recall_when_vectors_share_a_direction(spark, tmp_path, width, unrelated):
+    rows = ((number, vector, 0) for number, vector in enumerate(planted_pairs(2_000, width, unrelated).tolist()))
+    frame(spark, EMBEDDINGS, rows).write.parquet(f"{tmp_path}/embeddings.parquet")
+    found = tuples(similar_vectors(spark, tmp_path), "vec_id", "n_links", "component_id")
+    assert all(rest in ([0, vec_id], [1, vec_id % 2_000]) for vec_id, *rest in found)
+    assert sum(links for _, links, _ in found) >= 0.98 * 4_000
+
+
+@pytest.mark.parametrize("unrelated", [0, 0.87])
+def test_trunks_are_added_until_the_recall_holds(spark, unrelated):
+    vectors = planted_pairs(1_000, 256, unrelated)
+    found = components(spark, vectors, np.zeros(2_000, int), task_components=700 * 256)
+    assert all(rest in ((vec_id, 0), (vec_id % 1_000, 1)) for vec_id, rest in found.items())
+    assert 0.95 * 2_000 <= sum(links for _, links in found.values()) < 2_000
+
+
+@pytest.mark.parametrize("unrelated", [0, 0.8, 0.87])
+def test_a_tree_knows_how_many_pairs_it_keeps_together(unrelated):
+    units, rule, random = planted_pairs(4_000, 128, unrelated, 0.93), Splitting(0.93, 0.1, 512), np.random.default_rng(0)
+    leaves, survivals = zip(*grow_tree(units, rule, random))
+    assert len(leaves) >= 16 and sum(map(len, leaves)) < 1.7 * len(units)
+    assert np.average(survivals, weights=[*map(len, leaves)]) == pytest.approx(share_together(leaves, 4_000), abs=0.06)
+
+
+def test_measured_links_correct_a_reckoning_that_is_too_hopeful(monkeypatch):
+    monkeypatch.setattr(Splitting, "survival", lambda *_: 1.0)
+    leaves = grow_forest(planted_pairs(2_000, 128, 0.8), Splitting(0.93, 0.1, 64), 0.02, np.random.default_rng(0))
+    assert share_together(leaves, 2_000) > 0.95
 
 
-def test_deeper_trees_are_planted_in_greater_numbers():
-    distance = math.sqrt(2 - 2 * 0.93)
-    assert [trees_needed(depth, distance, 0.25, 0.95) for depth in (12, 19, 34)] == [5, 8, 23]
-    assert trees_needed(34, 0.0, 0.25, 0.95) == 1
+def test_a_link_is_counted_once_however_many_leaves_and_tiles_hold_it(monkeypatch):
+    monkeypatch.setattr(spill_trees, "TILE", 7)
+    units, rows = planted_pairs(20, 8, 0.9), np.arange(40)
+    elsewhere = pa.array([[5]] * 10 + [[]] * 30, pa.list_(pa.int64()))
+    links = np.zeros(40, int)
+    for found in compare_leaves(Block(rows, np.ones(40, int)), units, [rows[:30], rows[5:], rows], elsewhere, 0.9):
+        np.add.at(links, found["id"], found["links"])
+    linked = (units @ units.T >= 0.9) & ~np.eye(40, dtype=bool) & (np.maximum.outer(rows, rows) >= 10)
+    assert links.tolist() == linked.sum(axis=1).tolist()
 
 
 def test_a_crowd_of_near_and_exact_copies_is_counted_exactly_in_blocks(spark):
@@ -55,7 +98,8 @@ def test_a_crowd_of_near_and_exact_copies_is_counted_exactly_in_blocks(spark):
     crowd = random.standard_normal(32) + 0.05 * random.standard_normal((120, 32))
     vectors = random.permutation(np.concatenate([crowd, crowd[[0] * 40], random.standard_normal((240, 32))]))
     labels = np.zeros(400, int)
-    assert components(spark, vectors, labels, leaf_size=32, block_size=40) == brute_force(vectors, labels, 0.93)
+    expected = brute_force(vectors, labels, 0.93)
+    assert components(spark, vectors, labels, leaf_size=32, task_components=80 * 64) == expected
 
 
 def test_odd_vectors_are_linked_with_nothing(spark):
