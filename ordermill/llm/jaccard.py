@@ -6,6 +6,7 @@ reaches the threshold are opened (Li, Yu and Koudas, "LES3: Learning-based Exact
 
 Testing every document against every group would be a cross join. The matrix is therefore first consulted by
 token, for each document's rarest tokens (its "probes"), which rules out nearly all groups and loses no link.
+Every bound takes the sizes of both documents into account, so texts that merely share a template never meet.
 """
 
 from __future__ import annotations
@@ -18,20 +19,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ordermill.llm.frequent_tokens import frequency_levels, level_of
 from ordermill.llm.links import FINDINGS, assign_components, distinct_items
 from ordermill.llm.shingles import GROUP_TYPE, Group, Similarity, compare_groups, set_digest
-from ordermill.llm.workers import BATCH_BYTES, prepare_workers, row_function
+from ordermill.llm.workers import BATCH_BYTES, row_function
 from ordermill.operators.graph import connected_components
 from ordermill.operators.joins import broadcast_if_small, rekeyed, skew_join
 from ordermill.sources.scratch import materialize
 
-# Token frequencies are counted in a table of fixed size. They only order the probes, so errors cost no link.
-COUNTERS, STRIPES = 2**22, 64
-TOP_FREQUENCY = np.iinfo(np.uint16).max
-
-# A token has no more holders than its counter shows. It is "rare", and cannot be a hot key, if that is less than
-# twice the lowest counter and this margin.
-RARE_MARGIN = 1_024
+# A token that fewer documents seem to hold is "rare", and cannot be a hot key.
+COMMON_FROM = 1_024
 
 TOKENS_PER_MEMBER = 512
 
@@ -68,12 +65,13 @@ def jaccard_components(
     distinct = materialize(distinct_items(documents).join(documents.select("id", "size", "needed"), "id"))
 
     copies = documents.select("id").join(distinct, "id", "left_anti")
-    shared = materialize(_shared_probes(outlines.join(broadcast_if_small(copies), "id", "left_anti")))
-    members = materialize(_partition(_anchored(distinct, shared), group_size))
+    shared = _shared_probes(outlines.join(broadcast_if_small(copies), "id", "left_anti"))
+    probes = materialize(_telling_probes(distinct, shared, similarity))
+    members = materialize(_partition(_anchored(distinct, probes), group_size))
     if not count_links:
         members = _with_families(texts, members, similarity, group_size)
     groups = _store_groups(texts, members, similarity)
-    findings = _open_groups(groups, _candidate_pairs(members, shared, similarity), similarity)
+    findings = _open_groups(groups, _candidate_pairs(members, probes, similarity), similarity)
     known = members.where(F.col("family").isNotNull()).select("id", "family", F.lit(0))
     components = assign_components(documents, distinct, findings.union(known)).selectExpr(
         "id AS doc_id", "size AS n_shingles", "component_id", "n_links", "n_rows"
@@ -97,81 +95,73 @@ def drop_near_copies(docs: DataFrame, words: int = 5, threshold: float = 0.8) ->
     return match(affected, "left_anti").union(repeats.groupBy("row.doc_id").agg(longest).select("row.*"))
 
 
-def _token_frequencies(texts: DataFrame, similarity: Similarity) -> np.ndarray:
-    """How many documents have a token that falls on each counter."""
-
-    def stripes(counts: np.ndarray) -> Iterator[pa.RecordBatch]:
-        for stripe in np.flatnonzero(counts.any(axis=1)):
-            yield pa.record_batch({"stripe": [stripe], "counts": [counts[stripe].tobytes()]})
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(COUNTERS, np.float32)
-        for batch in batches:
-            for text in batch["text"]:
-                counts[similarity.tokens(text.as_py()) & (COUNTERS - 1)] += 1
-        return stripes(counts.reshape(STRIPES, -1))
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        totals = np.zeros((STRIPES, COUNTERS // STRIPES), np.float32)
-        for batch in batches:
-            for stripe, counts in zip(batch["stripe"], batch["counts"]):
-                totals[stripe.as_py()] += np.frombuffer(counts.as_buffer(), np.float32)
-        return totals
-
-    prepare_workers(texts.sparkSession)
-    schema = "stripe long, counts binary"
-    partial = texts.select("text").mapInArrow(count, schema)
-    summed = partial.repartition("stripe").mapInArrow(lambda batches: stripes(add_up(batches)), schema)
-    return add_up(summed.toArrow().to_batches()).ravel()
-
-
 def _outlines(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Each row's set size and digest, its ``rare`` and ``common`` probes, and how many a similar document shares."""
-    totals = _token_frequencies(texts, similarity)
-    lowest = int(totals.min())
-    beyond_lowest = np.minimum(totals - lowest, TOP_FREQUENCY).astype(np.uint16)
-    frequencies = texts.sparkSession.sparkContext.broadcast(beyond_lowest)
-    common_from = min(lowest + RARE_MARGIN, TOP_FREQUENCY)
+    table, common_from = texts.sparkSession.sparkContext.broadcast(frequency_levels(texts, similarity)), COMMON_FROM
 
     def outline(text: str | None) -> tuple:
         tokens = similarity.tokens(text)
-        counts = frequencies.value[tokens & (COUNTERS - 1)]
-        chosen = np.argsort(counts, kind="stable")[: similarity.probe_count(len(tokens))]
-        probes, rare = tokens[chosen], np.count_nonzero(counts[chosen] < common_from)
-        return len(tokens), set_digest(tokens), similarity.hits_needed(len(tokens)), probes[:rare], probes[rare:]
+        levels = table.value[tokens & (len(table.value) - 1)]
+        chosen = np.argsort(levels, kind="stable")[: similarity.probe_count(len(tokens))]
+        probes = np.split(tokens[chosen], [np.count_nonzero(levels[chosen] < level_of(common_from))])
+        return len(tokens), set_digest(tokens), similarity.hits_needed(len(tokens)), len(chosen), *probes
 
-    outlined = row_function(
-        texts.sparkSession, outline, "size long, digest binary, needed long, rare array<long>, common array<long>"
-    )
+    columns = "size long, digest binary, needed long, probes long, rare array<long>, common array<long>"
+    outlined = row_function(texts.sparkSession, outline, columns)
     return texts.select("id", outlined("text").alias("outline")).select("id", "outline.*")
 
 
 def _shared_probes(outlines: DataFrame) -> DataFrame:
-    """``(token, id, holders)`` for the probes that more than one document has.
+    """``(token, id, place)`` for the probes that more than one document has. A document's rarest has place 0.
 
     Nearly all probes are rare, and are shuffled just once. Common ones are counted before they are shuffled,
     and meet their count in a join that can be split.
     """
-    rare, common = (outlines.select(F.explode(kind).alias("token"), "id") for kind in ("rare", "common"))
-    holders = F.count("*")
+    rare = outlines.selectExpr("id", "posexplode(rare) AS (place, token)")
+    common = outlines.selectExpr("id", "probes - size(common) AS rare", "posexplode(common) AS (place, token)")
+    repeated = common.groupBy("token").count().where(F.col("count") > 1)
     return (
-        rare.withColumn("holders", holders.over(Window.partitionBy("token")))
-        .unionByName(skew_join(common, common.groupBy("token").agg(holders.alias("holders")), "token"))
+        rare.withColumn("holders", F.count("*").over(Window.partitionBy("token")))
         .where(F.col("holders") > 1)
+        .select("token", "id", "place")
+        .union(skew_join(common, repeated, "token").selectExpr("token", "id", "rare + place"))
+    )
+
+
+def _telling_probes(distinct: DataFrame, shared: DataFrame, similarity: Similarity) -> DataFrame:
+    """The shared probes that can be among the first ``needed`` common tokens of two similar documents.
+
+    The last of these comes no earlier than such a probe, nor than the document's ``needed``-th shared one, and the
+    partner lacks all other tokens before it. This bounds their overlap, and so the partner's size, by ``widest``.
+    A probe ``leads`` if that is no less than the document's own size, as it must be for the smaller of the two.
+    A token that leads nowhere tells nothing.
+    """
+    size, place, needed, of_document = F.col("size"), F.col("place"), F.col("needed"), Window.partitionBy("id")
+    overlap = size - F.greatest(place, "earliest") + needed - 1
+    sized = materialize(
+        shared.join(distinct.select("id", "size", "needed"), "id")
+        .withColumn("is_last", F.row_number().over(of_document.orderBy(place)) == needed)
+        .withColumn("earliest", F.max(F.when(F.col("is_last"), place)).over(of_document))
+        .where(F.col("earliest").isNotNull())
+        .select("token", "id", size, place, needed, (F.floor(similarity.joint_size(overlap)) - size).alias("widest"))
+        .withColumn("leads", F.col("widest") >= size)
     )
+    firsts = F.count_if(similarity.joint_size(size - place) >= 2 * size)
+    led = sized.where("leads").groupBy("token").agg(F.min(size).alias("least"), firsts.alias("firsts"))
+    return skew_join(sized, led, "token").where(F.least("size", "widest") >= F.col("least")).drop("place", "least")
 
 
-def _anchored(distinct: DataFrame, shared: DataFrame) -> DataFrame:
-    """The documents that share enough probes to have any link.
+def _anchored(distinct: DataFrame, probes: DataFrame) -> DataFrame:
+    """The documents that have enough telling probes for any link.
 
-    The ``anchor`` of each is the most widely held of its probes, which near copies tend to agree on.
+    The ``anchor`` of each is the probe that comes early in the most documents, which near copies tend to agree on.
     """
     return (
-        shared.groupBy("id")
-        .agg(F.count("*").alias("hits"), F.max(F.struct("holders", "token"))["token"].alias("anchor"))
+        probes.groupBy("id")
+        .agg(F.count("*").alias("hits"), F.max(F.struct("firsts", "token"))["token"].alias("anchor"))
         .join(distinct, "id")
         .where(F.col("hits") >= F.col("needed"))
-        .select(*distinct.columns, "anchor", F.lit(None).cast("long").alias("family"))
+        .select("id", "digest", "copies", "size", "anchor", F.lit(None).cast("long").alias("family"))
     )
 
 
@@ -221,24 +211,33 @@ def _store_groups(texts: DataFrame, members: DataFrame, similarity: Similarity)
     return materialize(groups, row_group_bytes=BATCH_BYTES)
 
 
-def _candidate_pairs(members: DataFrame, shared: DataFrame, similarity: Similarity) -> DataFrame:
+def _candidate_pairs(members: DataFrame, probes: DataFrame, similarity: Similarity) -> DataFrame:
     """``(group, other)`` for groups that share enough probes among members of compatible sizes.
 
-    A family counts as one ``side``, as does each other group. Only different sides meet in the join.
+    A family counts as one ``side``, as does each other group. Only different sides meet in the join, and only
+    over a token that leads in one of the two groups.
     """
     matrix = materialize(
-        shared.join(members, "id")
+        probes.join(members.select("id", "family", "group"), "id")
         .groupBy("token", F.coalesce("family", "group").alias("side"), "group")
-        .agg(F.min("needed").alias("needed"), F.min("size").alias("smallest"), F.max("size").alias("largest"))
+        .agg(
+            F.min("needed").alias("needed"),
+            F.min("size").alias("smallest"),
+            F.max("size").alias("largest"),
+            F.max("widest").alias("widest"),
+            F.bool_or("leads").alias("leads"),
+        )
     )
-    facing = matrix.withColumnRenamed("side", "own_side").join(matrix.select("token", "side").distinct(), "token")
+    leading = matrix.where("leads").withColumnRenamed("side", "own_side").drop("leads")
+    facing = leading.join(matrix.select("token", "side", "leads").distinct(), "token")
     return (
-        rekeyed(facing.where(F.col("own_side") < F.col("side")), "token")
+        rekeyed(facing.where("own_side < side OR (own_side > side AND NOT leads)"), "token")
         .alias("a")
-        .join(matrix.alias("b"), ["token", "side"])
+        .join(matrix.alias("b"), ["token", "side", "leads"])
+        .where("a.smallest <= b.widest AND b.smallest <= a.widest")
         .where(similarity.reached(F.least("a.largest", "b.largest"), F.greatest("a.smallest", "b.smallest")))
-        .groupBy("a.group", F.col("b.group").alias("other"))
-        .agg((F.count("*") >= F.min(F.greatest("a.needed", "b.needed"))).alias("enough"))
+        .groupBy(F.least("a.group", "b.group").alias("group"), F.greatest("a.group", "b.group").alias("other"))
+        .agg((F.count("*") >= F.min(F.least("a.needed", "b.needed"))).alias("enough"))
         .where("enough")
         .drop("enough")
     )

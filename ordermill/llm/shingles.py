@@ -51,6 +51,14 @@ class Similarity:
     def reached(self, part: np.ndarray, whole: np.ndarray) -> np.ndarray:
         return part * self.threshold.denominator >= whole * self.threshold.numerator
 
+    def joint_size(self, overlap: np.ndarray) -> np.ndarray:
+        """The most that the sizes of two similar sets with this overlap can add up to."""
+        return overlap * (self.threshold.numerator + self.threshold.denominator) / self.threshold.numerator
+
+    def possible(self, overlap: np.ndarray, size: np.ndarray, smallest_other: int) -> np.ndarray:
+        """Whether a set can be similar to one of ``smallest_other`` or more with which it shares no more than this."""
+        return self.reached(overlap, size) & (self.joint_size(overlap) >= size + smallest_other)
+
     def _least_overlap(self, size: int) -> int:
         return math.ceil(self.threshold * size)
 
@@ -99,7 +107,7 @@ def compare_groups(first: Group, second: Group, similarity: Similarity) -> dict[
     """The findings for the links between two groups, or within one if both are the same.
 
     A set cannot share more with any member of a group than with the group's union. A group is opened only
-    for the sets whose overlap with its union reaches the threshold, and not at all if there are none.
+    for the sets whose overlap with its union would do for its smallest member, and not at all if there are none.
     """
     same = first.ids[0] == second.ids[0]
     if same:
@@ -107,8 +115,8 @@ def compare_groups(first: Group, second: Group, similarity: Similarity) -> dict[
     else:
         first_tokens = np.isin(first.union, second.union, assume_unique=True)
         second_tokens = np.isin(second.union, first.union[first_tokens], assume_unique=True)
-    rows = similarity.reached(first.overlaps(first_tokens), first.sizes)
-    columns = similarity.reached(second.overlaps(second_tokens), second.sizes)
+    rows = similarity.possible(first.overlaps(first_tokens), first.sizes, second.sizes.min())
+    columns = similarity.possible(second.overlaps(second_tokens), second.sizes, first.sizes.min())
     if not (rows.any() and columns.any()):
         return {}
 

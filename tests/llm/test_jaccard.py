@@ -4,7 +4,7 @@ from fractions import Fraction
 
 import pytest
 
-from ordermill.llm import jaccard
+from ordermill.llm import frequent_tokens, jaccard
 from ordermill.llm.jaccard import drop_near_copies, jaccard_components
 from ordermill.llm.queries import similar_documents
 from ordermill.llm.shingles import Group, Similarity, compare_groups
@@ -46,12 +46,12 @@ def edited_texts(seed: int) -> list[str]:
 
 
 @pytest.mark.parametrize(
-    "words, threshold, group_size, rare_margin",
-    [(3, "0.9", 512, jaccard.RARE_MARGIN), (5, "0.8", 7, 8), (1, "0.5", 1, 0)],
+    "words, threshold, group_size, common_from",
+    [(3, "0.9", 512, jaccard.COMMON_FROM), (5, "0.8", 7, 40), (1, "0.5", 1, 0)],
     ids=["rare probes", "rare and common probes", "common probes"],
 )
-def test_components_and_link_counts_are_exact(spark, monkeypatch, words, threshold, group_size, rare_margin):
-    monkeypatch.setattr(jaccard, "RARE_MARGIN", rare_margin)
+def test_components_and_link_counts_are_exact(spark, monkeypatch, words, threshold, group_size, common_from):
+    monkeypatch.setattr(jaccard, "COMMON_FROM", common_from)
     long = invented_words(150_000, 0)
     texts = [*edited_texts(words), *ODD_TEXTS, *ODD_TEXTS, "A  b\tC", "a b c", "É b c", "é b c", *["much copied"] * 90]
     texts += [" ".join(long), " ".join(long[100:]), " ".join(long[:12]), " ".join(long[:11])]
@@ -59,14 +59,50 @@ def test_components_and_link_counts_are_exact(spark, monkeypatch, words, thresho
     assert sorted(tuples(found.drop("n_rows"))) == brute_force(texts, words, Fraction(threshold))
 
 
-def test_a_connected_family_is_not_compared_in_pairs_of_groups_and_loses_no_link(spark, monkeypatch):
+@pytest.fixture
+def compared(monkeypatch):
+    """How many pairs of groups each join has compared."""
+
     def counted(*arguments):
         pairs = candidate_pairs(*arguments)
-        compared.append(pairs.count())
+        counts.append(pairs.count())
         return pairs
 
-    words, compared, candidate_pairs = invented_words(200, 0), [], jaccard._candidate_pairs
+    counts, candidate_pairs = [], jaccard._candidate_pairs
     monkeypatch.setattr(jaccard, "_candidate_pairs", counted)
+    return counts
+
+
+@pytest.mark.parametrize("words, threshold, own_words", [(5, 0.8, 32), (3, 0.9, 14)])
+def test_texts_that_only_share_a_template_are_not_compared(spark, compared, words, threshold, own_words):
+    template = invented_words(200, 0)
+    texts = [" ".join(template + invented_words(own_words + number % 4, number + 1)) for number in range(2_000)]
+    texts += [f"{text} end" for text in texts[:1_000]]
+    found = tuples(jaccard_components(documents(spark, texts), words, threshold, 16), "doc_id", "component_id", "n_links")
+    assert sorted(found) == [(doc, doc % 2_000, int(doc % 2_000 < 1_000)) for doc in range(3_000)]
+    assert compared[0] < 100
+
+
+def test_a_bare_template_is_linked_with_all_its_uses_but_these_are_not_compared(spark, compared):
+    template = invented_words(200, 0)
+    texts = [" ".join(template + invented_words(32 if number else 0, number)) for number in range(2_001)]
+    found = tuples(jaccard_components(documents(spark, texts), group_size=16), "doc_id", "component_id", "n_links")
+    assert sorted(found) == [(0, 0, 2_000), *((doc, 0, 1) for doc in range(1, 2_001))]
+    assert compared[0] <= 2_000 / 16
+
+
+def test_the_most_frequent_tokens_get_the_highest_levels(spark, monkeypatch):
+    similarity = Similarity(1, Fraction(4, 5))
+    texts = documents(spark, [f"always {'often' * (number % 10 == 0)} once{number}" for number in range(3_000)])
+    tokens = [similarity.tokens(word)[0] for word in ("always", "often", "once7")]
+    always, often, once = frequent_tokens.frequency_levels(texts, similarity)[[token % 2**16 for token in tokens]]
+    assert frequent_tokens.level_of(4_000) > always > frequent_tokens.level_of(2_000) > often > once == 0
+    monkeypatch.setattr(frequent_tokens, "MOST_TOKENS", 1)
+    assert frequent_tokens.frequency_levels(texts, similarity).sum() == always
+
+
+def test_a_connected_family_is_not_compared_in_pairs_of_groups_and_loses_no_link(spark, compared):
+    words = invented_words(200, 0)
     texts = [" ".join([*words, str(number)]) for number in range(400)]
     texts += [" ".join(words[cut:] + invented_words(cut, 1)) for cut in (15, 30, 45, 90)]
     found = jaccard_components(documents(spark, texts), group_size=4, count_links=False)
@@ -77,7 +113,7 @@ def test_a_connected_family_is_not_compared_in_pairs_of_groups_and_loses_no_link
 def test_a_group_stays_closed_when_its_union_is_too_far_off(monkeypatch):
     similarity = Similarity(1, Fraction(4, 5))
     first = Group.of([1, 2], [1, 1], [similarity.tokens("a b c d e"), similarity.tokens("a b c d f")])
-    second = Group.of([3], [1], [similarity.tokens("a b c x y")])
+    second = Group.of([3], [1], [similarity.tokens("a b c d x")])
     monkeypatch.setattr(Group, "opened", lambda *_: pytest.fail("the group was opened"))
     assert compare_groups(first, second, similarity) == {}
 
