@@ -7,8 +7,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-MAX_CLASSES = 1_000
+from ordermill.sources.scratch import materialize_measured
+
 DRAWS = 2**40
+# Before a class's rows are sorted, they are thinned to twice its room and this many, which leaves enough of them.
+SPARE_ROWS = 50
 
 
 @dataclass(frozen=True)
@@ -22,37 +25,40 @@ class Sample:
 def training_sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int) -> Sample:
     """Draw from ``docs(doc_id, text)`` that have ``labels(doc_id, label)``, with equal room for each class.
 
-    At most ``max_rows`` texts are taken. If they exceed ``max_bytes``, the longest are left out. The ids are
-    drawn first, so the corpus is read once and not shuffled. Null ids and labels are skipped, a null text is
-    empty, and repeated rows count once.
+    Each class has its own share of ``max_rows`` and of ``max_bytes``, and fills it in the order of the draw. Texts
+    that are too long for the whole share are passed over. No class is lost, however many there are: one whose share
+    holds no text at all still gets one, the shortest if all are too long.
+
+    The ids are drawn first, so the corpus is read once and not shuffled. Null ids and labels are skipped, a null
+    text is empty, and repeated rows count once.
     """
     labels = labels.select("doc_id", "label").dropna().distinct()
-    sizes = dict(labels.groupBy("label").count().limit(MAX_CLASSES + 1).collect())
-    if len(sizes) > MAX_CLASSES:
-        raise ValueError(f"the labels have more than {MAX_CLASSES} classes")
-    if not sizes:
+    sizes, measured = materialize_measured(labels.groupBy("label").count(), classes=F.count("*"))
+    if not measured["classes"]:
         return Sample([], [])
+    row_share, byte_share = (max(bound // measured["classes"], 1) for bound in (max_rows, max_bytes))
 
-    room = max_rows / len(sizes)
-    rates = F.create_map(*(F.lit(item) for label, size in sizes.items() for item in (label, room / size)))
+    of_class = Window.partitionBy("label")
     drawn = (
         labels.withColumn("draw", F.pmod(F.xxhash64("doc_id"), F.lit(DRAWS)) / DRAWS)
-        .withColumn("draw", F.col("draw") / F.least(rates[F.col("label")], F.lit(1.0)))
-        .where(F.col("draw") < 1)
-        .orderBy("draw", "label")
-        .limit(max_rows)
+        .join(sizes, "label")
+        .where(F.col("draw") * F.col("count") < 2 * row_share + SPARE_ROWS)
+        .withColumn("place", F.row_number().over(of_class.orderBy("draw", "doc_id")))
+        .where(F.col("place") <= row_share)
+        .select("doc_id", "label", "place")
     )
     size = F.octet_length("text")
-    shortest_first = Window.orderBy(size, "draw", "text", "label").rowsBetween(Window.unboundedPreceding, 0)
+    so_far = of_class.orderBy(F.when(size > byte_share, size), "place", "text").rowsBetween(Window.unboundedPreceding, 0)
     rows = (
         docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
         .join(F.broadcast(drawn), "doc_id")
+        .repartition("label")
         .distinct()
-        .withColumns({"bytes": F.sum(size).over(shortest_first), "rows": F.count("*").over(shortest_first)})
-        .where((F.col("bytes") <= max_bytes) & (F.col("rows") <= max_rows))
-        .sortWithinPartitions("draw", "label", "text")
-        .select("text", "label")
+        .withColumns({"bytes": F.sum(size).over(so_far), "rows": F.count("*").over(so_far)})
+        .where((F.col("rows") == 1) | ((F.col("bytes") <= byte_share) & (F.col("rows") <= row_share)))
+        # Each class is spread evenly over the sample, so that a fit which reads it in order meets all throughout.
+        .select("text", "label", ((F.col("rows") - 0.5) / F.count("*").over(of_class)).alias("order"))
         .toArrow()
-        .to_pydict()
     )
-    return Sample(rows["text"], rows["label"])
+    mixed = sorted(zip(*(rows[name].to_pylist() for name in ("order", "label", "text"))))
+    return Sample([text for _, _, text in mixed], [label for _, label, _ in mixed])
