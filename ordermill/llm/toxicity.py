@@ -68,10 +68,13 @@ class ToxicityModel:
 
     def score(self, text: str | None) -> float:
         """The probability that the whole text is toxic. Null and empty texts get that of the bias alone."""
-        buckets, values = features(text or "")
+        return _sigmoid(self.margin(features(text or "")))
+
+    def margin(self, example: Features) -> float:
+        buckets, values = example
         at = np.searchsorted(self.buckets, buckets)
         known = at != np.searchsorted(self.buckets, buckets, side="right")
-        return _sigmoid(self.bias + self.weights[at[known]] @ values[known])
+        return float(self.bias + self.weights[at[known]] @ values[known])
 
     def scorer(self, spark: SparkSession) -> ColumnFunction:
         """``score`` as a function of a text column."""
@@ -85,9 +88,12 @@ class ToxicityModel:
 
 @dataclass(frozen=True)
 class Ftrl:
-    """Settings of the optimiser. A weight's learning rate is ``alpha / (beta + root of its squared gradients)``."""
+    """Settings of the optimiser. A weight's learning rate is ``alpha / (beta + root of its squared gradients)``.
+
+    The defaults were chosen by ``validation_loss`` on training rows.
+    """
 
-    alpha: float = 4.0
+    alpha: float = 1.0
     beta: float = 1.0
     l1: float = 4.0
     l2: float = 0.0
@@ -112,18 +118,37 @@ class Ftrl:
         bias = float(self._weights(pulls[BUCKETS], norms[BUCKETS]))
         return ToxicityModel(used, self._weights(pulls[used], norms[used]), bias)
 
+    def validation_loss(self, examples: list[Features], labels: list[int], folds: int = 3) -> float:
+        """The log loss of all examples, each under a model that was fitted without its fold."""
+        fold_of, loss = np.arange(len(examples)) * folds // max(len(examples), 1), 0.0
+        for fold in range(folds):
+            fitted = np.flatnonzero(fold_of != fold)
+            model = self.fit([examples[row] for row in fitted], [labels[row] for row in fitted])
+            wrongness = [model.margin(examples[row]) * (1 - 2 * labels[row]) for row in np.flatnonzero(fold_of == fold)]
+            loss += np.logaddexp(0, wrongness).sum()
+        return loss
+
 
 def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, max_rows: int = 6_000, max_bytes: int = 32 * 2**20, optimiser: Ftrl = Ftrl()
+    docs: DataFrame,
+    labels: DataFrame,
+    max_rows: int = 6_000,
+    max_bytes: int = 32 * 2**20,
+    optimiser: Ftrl | Iterable[Ftrl] = Ftrl(),
 ) -> ToxicityModel:
     """Learn from ``docs(doc_id, text)`` and ``labels(doc_id, toxic)``, where toxic is 0 or 1.
 
-    The model is fitted on at most ``max_rows`` whole texts of together ``max_bytes``, with half the rows
+    The model is fitted on at most ``max_rows`` whole texts of together ``max_bytes``, with half of both
     set aside for each class. Where toxic texts are rare, it therefore leans towards catching them. Rows with
     a null id or label teach nothing, and repeated rows count once. Without labels every text scores 0.5.
+
+    Given several optimisers, the one with the least ``validation_loss`` on these same training rows is used.
     """
     sample = training_sample(docs, labels.selectExpr("doc_id", "int(toxic) AS label"), max_rows, max_bytes)
-    return optimiser.fit([features(text) for text in sample.texts], sample.labels)
+    examples = [features(text) for text in sample.texts]
+    if not isinstance(optimiser, Ftrl):
+        optimiser = min(optimiser, key=lambda choice: choice.validation_loss(examples, sample.labels))
+    return optimiser.fit(examples, sample.labels)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
