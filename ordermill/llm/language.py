@@ -3,6 +3,9 @@
 The model is that of Joulin et al., "Bag of Tricks for Efficient Text Classification" (2016). Its
 probabilities are calibrated on examples that took no part in the fit, so that a text can be rejected when
 its best language is more likely wrong than right.
+
+A softmax only chooses among the languages that it knows, and is sure even of a hex dump. So the model also keeps
+which subwords are usual in each language, and doubts a text that has clearly fewer of them than those examples.
 """
 
 from __future__ import annotations
@@ -19,7 +22,8 @@ from ordermill.llm.sampling import training_sample
 from ordermill.llm.workers import ColumnFunction, row_function
 
 UNDETERMINED = "und"
-WORD = regex.compile(r"\p{L}[\p{L}\p{M}]*")
+# Digits belong to a word if they touch its letters. That is what sets codes and dumps apart from prose.
+WORD = regex.compile(r"(?<!\p{N})\p{N}*+\p{L}[\p{L}\p{M}\p{N}]*")
 LONGEST_SUBWORD = 4
 BUCKET_BITS = 18
 MIXER = np.uint32(0x9E3779B1)
@@ -29,6 +33,12 @@ EMBEDDING_RATE, OUTPUT_RATE = 0.5, 0.002
 FEWEST_SUBWORDS = 8
 CALIBRATE_EVERY = 8
 
+# A subword is usual in a language if more than this share of its texts have it.
+USUAL_SHARE = 0.01
+# A text is as likely as not to be of a language if its familiarity lies this margin below that of all but the
+# strangest of the language's texts. The doubt sets in over a few times the blur.
+STRANGEST_SHARE, FAMILIARITY_MARGIN, FAMILIARITY_BLUR = 0.02, 0.15, 0.015
+
 Bag = tuple[np.ndarray, np.ndarray]
 """The distinct subword buckets of a text, and how often each occurs."""
 
@@ -71,7 +81,7 @@ def _log_softmax(logits: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """An embedding per subword bucket and an output vector per language. Its size is fixed by these two.
+    """An embedding per subword bucket, and per language an output vector and a bitmap of its ``usual`` buckets.
 
     Logits are multiplied by ``sharpness * n / (n + doubt)`` for a text of n subwords, because an average
     over few subwords is less telling than the same average over many.
@@ -80,6 +90,8 @@ class LanguageModel:
     languages: tuple[str, ...]
     embeddings: np.ndarray
     outputs: np.ndarray
+    usual: np.ndarray
+    least_familiarity: np.ndarray
     sharpness: float = 1.0
     doubt: float = 0.0
 
@@ -91,9 +103,17 @@ class LanguageModel:
         """Log-probabilities from the logits of texts with so many subwords."""
         return _log_softmax(logits.astype(float) * self.sharpness * subwords / (subwords + self.doubt))
 
+    def familiarity(self, bag: Bag, language: int) -> float:
+        """The share of a text's subwords that are usual in a language."""
+        buckets, counts = bag
+        return float((self.usual[language, buckets >> 3] >> (buckets & 7) & 1) @ counts / counts.sum())
+
     def predict(self, text: str | None, min_score: float = 0.5) -> tuple[str, float, bool]:
         """The likeliest language of the whole text, its probability, and whether that is at most ``min_score``.
 
+        The probability falls to 0 for a text that is unfamiliar even in that language, such as junk or a language
+        that was not learned.
+
         Ties go to the language that sorts first. A text that is null or has no letter is ``und`` and is
         rejected. A model that learned no language gives ``und`` too, but rejects no text that has a letter.
         """
@@ -102,8 +122,10 @@ class LanguageModel:
         if not subwords or not self.languages:
             return UNDETERMINED, 0.0, not subwords
         chances = np.exp(self.calibrated(self.logits(bag), subwords))
-        score = float(chances.max())
-        return self.languages[chances.argmax()], score, score <= min_score
+        best = chances.argmax()
+        shortfall = (self.least_familiarity[best] - self.familiarity(bag, best)) / FAMILIARITY_BLUR
+        score = float(chances[best] / (1 + np.exp(shortfall)))
+        return self.languages[best], score, score <= min_score
 
     def predictor(self, spark: SparkSession, min_score: float = 0.5) -> ColumnFunction:
         """``predict`` as a function of a text column, giving ``struct(lang_pred, score, rejected)``."""
@@ -120,7 +142,9 @@ def _descend(languages: tuple[str, ...], examples: list[tuple[Bag, int]], width:
     random = np.random.default_rng(0)
     # Embeddings start at zero, so a subword that was never seen speaks for no language.
     embeddings = np.zeros((2**BUCKET_BITS, width), np.float32)
-    outputs = random.normal(0, width**-0.5, (width, len(languages))).astype(np.float32)
+    # Outputs start equally long. Otherwise the short ones among many languages could never come first.
+    outputs = random.standard_normal((width, len(languages)), np.float32)
+    outputs /= np.linalg.norm(outputs, axis=0)
     for step, (bag, language) in zip(range(steps), itertools.cycle(examples)):
         buckets, counts = bag if random.random() < 0.25 else _thinned(bag, random)
         shares, rows = (counts / counts.sum()).astype(np.float32), embeddings.take(buckets, axis=0)
@@ -131,13 +155,30 @@ def _descend(languages: tuple[str, ...], examples: list[tuple[Bag, int]], width:
         # Scaled such that a step moves the average equally far for long and short texts.
         embeddings[buckets] = rows - np.outer(shares / (shares @ shares), EMBEDDING_RATE * outputs @ error)
         outputs -= OUTPUT_RATE * np.outer(hidden, error)
-    return LanguageModel(languages, embeddings, outputs)
+    usual = np.array([_usual(bags) for bags in _by_language(examples, len(languages))])
+    return LanguageModel(languages, embeddings, outputs, usual, np.zeros(len(languages)))
+
+
+def _by_language(examples: list[tuple[Bag, int]], languages: int) -> list[list[Bag]]:
+    bags = [[] for _ in range(languages)]
+    for bag, language in examples:
+        bags[language].append(bag)
+    return bags
+
+
+def _usual(bags: list[Bag]) -> np.ndarray:
+    holders = np.bincount(np.concatenate([buckets for buckets, _ in bags]), minlength=2**BUCKET_BITS)
+    return np.packbits(holders > USUAL_SHARE * len(bags), bitorder="little")
 
 
 def _calibrate(model: LanguageModel, examples: list[tuple[Bag, int]]) -> LanguageModel:
-    """The scaling under which the examples, whole and thinned, are most likely."""
+    """Set each language's least familiarity, and the scaling under which the examples are most likely."""
     if not examples:
         return model
+    grouped = enumerate(_by_language(examples, len(model.languages)))
+    familiar = ([model.familiarity(bag, language) for bag in bags] or [0] for language, bags in grouped)
+    strangest = np.array([np.quantile(shares, STRANGEST_SHARE) for shares in familiar])
+    model = replace(model, least_familiarity=np.maximum(strangest - FAMILIARITY_MARGIN, strangest / 2))
     random = np.random.default_rng(1)
     bags, truth = zip(*examples, *((_thinned(bag, random), language) for bag, language in examples))
     logits, subwords = np.array([model.logits(bag) for bag in bags]), np.array([[bag[1].sum()] for bag in bags])
@@ -153,9 +194,12 @@ def fit_languages(
 ) -> LanguageModel:
     """Learn the languages of ``docs(doc_id, text, lang)`` with embeddings of ``width`` numbers.
 
+    There may be any number of languages, but hundreds of them need a greater ``width`` to be told apart.
+
     The model is fitted on at most ``max_rows`` whole texts of together ``max_bytes``, with equal room for
-    each language. Every eighth text of a language is kept back for calibration. Rows with a null id or
-    language or without a letter teach nothing, and repeated rows count once.
+    each language (see ``training_sample``). Every eighth text of a language is kept back for calibration, so one
+    with fewer rejects only what is wholly unfamiliar. Rows with a null id or language or without a letter teach
+    nothing, and repeated rows count once.
     """
     sample = training_sample(docs, docs.selectExpr("doc_id", "lang AS label"), max_rows, max_bytes)
     usable = [(bag, label) for bag, label in zip(map(subword_bag, sample.texts), sample.labels) if len(bag[0])]

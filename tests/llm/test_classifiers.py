@@ -1,5 +1,11 @@
 """Language identification, toxicity and their training samples. The languages and insults are made up."""
 
+import base64
+import math
+import random
+import re
+from collections import Counter, defaultdict
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -9,7 +15,7 @@ from ordermill.llm.language import drop_unidentified, fit_languages, identify_la
 from ordermill.llm.queries import predicted_languages, toxicity_scores
 from ordermill.llm.sampling import training_sample
 from ordermill.llm.tables import read_corpus
-from ordermill.llm.toxicity import Ftrl, drop_toxic, features, fit_toxicity, score_toxicity
+from ordermill.llm.toxicity import BUCKETS, Ftrl, drop_toxic, features, fit_toxicity, score_toxicity
 from tests.llm.support import ODD_TEXTS, documents, invented_words, with_clashing_columns
 from tests.support import bag, frame, read_rows, tuples, values
 
@@ -45,6 +51,79 @@ def test_a_sample_keeps_its_bounds_and_gives_a_rare_class_room(spark):
     assert training_sample(docs.repartition(5), labels, max_rows=100, max_bytes=2_000) == sample
 
 
+def test_a_class_with_longer_texts_keeps_its_share_of_the_bytes(spark):
+    rows = [(number, speech(lang, words, number), lang) for number, (lang, words) in enumerate([("aa", 290), ("bb", 350)] * 300)]
+    docs = frame(spark, LABELLED, [*rows, (-1, speech("cc", 30_000, 0), "cc"), (-2, speech("cc", 31_000, 0), "cc")])
+    sample, spent = training_sample(docs, docs.selectExpr("doc_id", "lang AS label"), 600, 300_000), Counter()
+    for text, label in zip(sample.texts, sample.labels):
+        spent[label] += len(text.encode())
+    assert 97_500 < min(spent["aa"], spent["bb"]) <= max(spent["aa"], spent["bb"]) <= 100_000
+    assert spent["cc"] == len(speech("cc", 30_000, 0).encode())
+
+    languages = fit_languages(docs, max_bytes=300_000, steps=2_000)
+    assert [languages.predict(speech(lang, 50, 999))[0] for lang in LETTERS] == [*LETTERS]
+    labels = docs.selectExpr("doc_id", "int(lang = 'bb') AS toxic")
+    toxicity = fit_toxicity(docs, labels, max_bytes=200_000, optimiser=Ftrl(steps=1_000))
+    assert toxicity.score(speech("aa", 300, 999)) < 0.3 and toxicity.score(speech("bb", 300, 999)) > 0.7
+
+
+def test_any_number_of_languages_can_be_fitted(spark):
+    texts = [" ".join(invented_words(5, number)) for number in range(1_001)]
+    docs = frame(spark, LABELLED, [(number, text, f"l{number}") for number, text in enumerate(texts)])
+    model = fit_languages(docs, max_rows=500, width=64)
+    assert len(model.languages) == 1_001
+    assert np.mean([model.predict(text)[0] == f"l{number}" for number, text in enumerate(texts)]) > 0.9
+
+
+def test_a_language_score_equals_a_plain_calculation(languages):
+    def bucket(subword: str) -> int:
+        value = 0
+        for character in subword:
+            value = (value ^ ord(character)) * int(language.MIXER) % 2**32
+        return value >> 32 - language.BUCKET_BITS
+
+    for text in ["Mal", "mal, pos", f"{speech('bb', 9, 1)} x9y", f"{speech('aa', 6, 2)} {speech('cc', 1, 3)}"]:
+        padded = [f" {word} " for word in re.findall(r"\w+", text.lower())]
+        runs = [word[at : at + size] for word in padded for size in (1, 2, 3, 4) for at in range(len(word) - size + 1)]
+        buckets = [bucket(run) for run in runs if run != " "]
+        scale = languages.sharpness * len(buckets) / (len(buckets) + languages.doubt)
+        odds = [math.exp(scale * logit) for logit in languages.embeddings[buckets].mean(axis=0) @ languages.outputs]
+        best = odds.index(max(odds))
+        familiar = np.unpackbits(languages.usual[best], bitorder="little")[buckets].mean()
+        in_set = 1 / (1 + math.exp((languages.least_familiarity[best] - familiar) / language.FAMILIARITY_BLUR))
+        expected = pytest.approx(in_set * max(odds) / sum(odds), rel=1e-4)
+        assert languages.predict(text)[:2] == (languages.languages[best], expected)
+
+
+def test_the_optimiser_equals_the_published_update():
+    def weight(bucket: int) -> float:
+        rate = (settings.beta + math.sqrt(n[bucket])) / settings.alpha + settings.l2
+        return 0 if abs(z[bucket]) <= settings.l1 else -(z[bucket] - math.copysign(settings.l1, z[bucket])) / rate
+
+    def chance(example: dict[int, float]) -> float:
+        return 1 / (1 + math.exp(-sum(weight(bucket) * value for bucket, value in example.items())))
+
+    settings, z, n = Ftrl(alpha=0.5, l1=0.3, l2=0.2, steps=90), defaultdict(float), defaultdict(float)
+    texts = [speech("aa", 8, number) + " grobnak" * (number % 2) for number in range(40)]
+    examples = [dict(zip(*(part.tolist() for part in features(text)))) | {BUCKETS: 1.0} for text in texts]
+    for step in range(settings.steps):
+        error = chance(examples[step % 30]) - step % 2
+        for bucket, value in examples[step % 30].items():
+            gradient = error * value
+            pace = (math.sqrt(n[bucket] + gradient**2) - math.sqrt(n[bucket])) / settings.alpha
+            z[bucket] += gradient - pace * weight(bucket)
+            n[bucket] += gradient**2
+    model = settings.fit([features(text) for text in texts[:30]], [number % 2 for number in range(30)])
+    assert [model.score(text) for text in texts] == pytest.approx([*map(chance, examples)], abs=1e-4)
+    assert model.buckets.tolist() == sorted(bucket for bucket in z if weight(bucket) and bucket != BUCKETS)
+
+
+def test_an_optimiser_is_chosen_on_the_training_rows(spark):
+    docs = documents(spark, [speech("aa", 9, number) + " grobnak" * (number % 2) for number in range(90)])
+    labels, choices = docs.selectExpr("doc_id", "doc_id % 2 AS toxic"), [Ftrl(l1=1e6, steps=300), Ftrl(steps=300)]
+    assert fit_toxicity(docs, labels, optimiser=choices).score("grobnak") > 0.9
+
+
 def test_subwords_stay_within_words_and_cover_a_text_of_any_length(monkeypatch):
     assert subword_bag("Ab, c")[1].sum() == len(["a", "b", " a", "ab", "b ", " ab", "ab ", " ab "]) + 4
     text = speech("aa", 100, 0)
@@ -98,6 +177,26 @@ def test_held_out_languages_are_right_and_their_scores_calibrated(spark, large):
     assert abs(scores.mean() - right.mean()) < 0.02 and scores.max() <= 1
 
 
+def test_junk_and_unknown_languages_are_rejected(spark, typical):
+    model, draw = fit_languages(read_corpus(spark, typical, "documents")), random.Random(0)
+    blobs = [draw.randbytes(draw.choice([16, 40, 200, 1_000])) for _ in range(200)]
+    junk = [
+        [blob.hex() for blob in blobs],
+        [blob.hex(" ") for blob in blobs],
+        [base64.b64encode(blob).decode() for blob in blobs],
+        [" ".join(invented_words(len(blob) // 3, seed)) for seed, blob in enumerate(blobs)],
+        [
+            "Wczoraj poszliśmy na długi spacer po lesie i zbieraliśmy grzyby aż do wieczora.",
+            "Eilen kävelimme pitkään metsässä ja keräsimme sieniä iltaan asti.",
+            "Dün ormanda uzun bir yürüyüş yaptık ve akşama kadar mantar topladık.",
+            "Kemarin kami berjalan jauh di hutan dan mengumpulkan jamur sampai sore.",
+        ],
+    ]
+    for texts in junk:
+        predicted, _, rejected = zip(*map(model.predict, texts))
+        assert np.mean(rejected) >= 0.95 and set(predicted) <= set(model.languages)
+
+
 def test_held_out_toxic_documents_are_caught_and_clean_ones_left(spark, large):
     truth = {row["doc_id"]: row["toxic"] for row in read_rows(large, "labels")}
     rows = tuples(toxicity_scores(spark, large))

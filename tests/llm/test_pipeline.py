@@ -18,7 +18,7 @@ def test_each_stage_acts_on_what_was_planted_for_it(spark, typical):
     clean = max((text for doc, text in texts.items() if toxic.get(doc) == 0), key=len)
     unique = " ".join(reversed(clean.split()))
     planted = [(-1, clean), (-1, clean), (5_000, clean), (5_001, f"{clean} end"), (5_002, None), (5_003, "1 2 3")]
-    planted += [(5_004, f"{unique} password=madeUp12345")]
+    planted += [(5_004, f"{unique} password=madeUp12345!x#Tail"), (5_005, bytes(range(256)).hex(" "))]
     extra = frame(spark, DOCUMENTS, [(*row, None, None, None) for row in planted])
     docs = with_clashing_columns(read_corpus(spark, typical, "documents").union(extra))
 
@@ -31,7 +31,7 @@ def test_each_stage_acts_on_what_was_planted_for_it(spark, typical):
 
     dropped = [label for doc, label in toxic.items() if doc not in harmless]
     assert sum(dropped) >= 0.9 * sum(toxic.values()) and dropped.count(0) <= 1
-    assert {5_002, 5_003} <= harmless.keys() - identified.keys() and len(identified) > 0.98 * len(harmless)
+    assert {5_002, 5_003, 5_005} <= harmless.keys() - identified.keys() and len(identified) > 0.98 * len(harmless)
     assert {-1, 5_000, 5_001} & single.keys() == {-1} and len(set(single.values())) == len(single) == docs.count()
     assert redacted.keys() == single.keys() and redacted[5_004] == f"{unique} password=[REDACTED]"
     assert docs.where(F.col("n_chars") != F.length("text")).count() == 0
