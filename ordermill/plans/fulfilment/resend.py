@@ -9,9 +9,11 @@ from ordermill.functions.codes import APPROVED
 from ordermill.functions.money import or_zero
 from ordermill.operators.joins import skew_join
 from ordermill.plans.fulfilment.feed import FEED_INPUTS, OrderIds, requested_orders
-from ordermill.plans.fulfilment.transfer import transfer_approved_orders
-from ordermill.sources.scratch import Output, materialize_measured, output_folder
-from ordermill.sources.tables import Source, check_tables, read_table
+from ordermill.plans.fulfilment.transfer import is_packed, transfer_approved_orders, waiting_rows
+from ordermill.sources.export import Export
+from ordermill.sources.outbox import check_name
+from ordermill.sources.scratch import Output, output_folder
+from ordermill.sources.tables import InputError, Source, check_tables, read_table
 
 
 def orders_missing_in_erp(spark: SparkSession, source: Source) -> DataFrame:
@@ -26,8 +28,8 @@ def resend_orders(
     source: Source,
     *,
     order_ids: OrderIds,
+    request: str,
     output: Output = None,
-    request: str | None = None,
     file_format: str = "parquet",
     parts: int = 4,
     max_parts: int | None = None,
@@ -36,38 +38,39 @@ def resend_orders(
 ) -> DataFrame:
     """Deliver the feed for the given orders again, and account for each of them from the delivered files.
 
-    The outcome is unknown (no such order), not_approved, no_lines (none is eligible) or resent. After a run that
-    ``max_parts`` has ended early, orders that are still waiting show as no_lines.
+    ``request`` names this request, as a ticket number would. It is a transfer of its own in
+    ``<output>/resend-<request>``, so earlier deliveries stay as they are. A new name sends the orders as they then
+    stand, even if they were sent before. The same name finishes that request and repeats nothing; it is refused with
+    other options or further ids.
 
-    Each request is a transfer of its own in ``<output>/resend-<request>``, so earlier deliveries stay as they are.
-    By default it is named after its ids and options: running it again finishes it and repeats nothing. To send
-    the same orders once more, name a new ``request``.
+    The outcome is unknown (no such order), not_approved, no_lines (none is eligible) or resent, each as of the moment
+    when the request was packed. After ``max_parts`` has ended a run early, the orders still to be sent are waiting.
     """
     check_tables(spark, source, FEED_INPUTS)
-    each_order = F.xxhash64("order_id", F.lit(comments_on_main_lines), F.lit(route_carriers))
-    requested, named = materialize_measured(
-        requested_orders(spark, order_ids), request=F.lower(F.hex(or_zero(F.bit_xor(each_order))))
-    )
+    folder = output_folder(spark, output, "resent-orders") / f"resend-{check_name(request)}"
+    options = {"comments_on_main_lines": comments_on_main_lines, "route_carriers": route_carriers}
+    asked = requested_orders(spark, order_ids).withColumns({name: F.lit(value) for name, value in options.items()})
+    record = Export(spark, folder / "_request")
+    if not is_packed(folder):
+        is_approved = F.col("order_status").eqNullSafe(APPROVED).alias("is_approved")
+        orders = read_table(spark, source, "web_orders").select("order_id", is_approved)
+        record.replace(asked.join(orders, "order_id", "left"))
+    elif not asked.subtract(record.read().select(asked.columns)).isEmpty():
+        raise InputError(f"the request {request} was made for other orders or options; give this one a new name")
+
+    requested = record.read()
     delivered = transfer_approved_orders(
-        spark,
-        source,
-        order_ids=requested,
-        output=output_folder(spark, output, "resent-orders") / f"resend-{request or named['request']}",
-        file_format=file_format,
-        parts=parts,
-        max_parts=max_parts,
-        comments_on_main_lines=comments_on_main_lines,
-        route_carriers=route_carriers,
-    )
-    orders = read_table(spark, source, "web_orders").select(
-        "order_id", F.col("order_status").eqNullSafe(APPROVED).alias("is_approved")
+        spark, source, order_ids=requested, output=folder, file_format=file_format, parts=parts, max_parts=max_parts,
+        **options,
     )
+    waiting = waiting_rows(spark, folder).select("order_id", F.lit(True).alias("is_waiting")).distinct()
     outcome = (
         F.when(F.col("cart_lines").isNotNull(), "resent")
+        .when(F.col("is_waiting"), "waiting")
         .when(F.col("is_approved"), "no_lines")
         .when(~F.col("is_approved"), "not_approved")
         .otherwise("unknown")
     )
     totals = [or_zero(name).alias(name) for name in ("cart_lines", "pieces")]
-    accounted = requested.join(orders, "order_id", "left").join(delivered, "order_id", "left")
+    accounted = requested.join(waiting, "order_id", "left").join(delivered, "order_id", "left")
     return accounted.select("order_id", outcome.alias("outcome"), *totals)

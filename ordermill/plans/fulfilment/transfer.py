@@ -10,8 +10,9 @@ from ordermill.functions.money import TOTAL
 from ordermill.operators.top import first_rows
 from ordermill.plans.fulfilment.feed import OrderIds, addressed_lines, approved_order_lines, only_orders, to_feed
 from ordermill.sources.export import Export
-from ordermill.sources.formats import ControlTotalError
+from ordermill.sources.formats import ControlTotalError, read_files
 from ordermill.sources.outbox import Outbox
+from ordermill.sources.paths import StoragePath
 from ordermill.sources.scratch import Output, output_folder
 from ordermill.sources.tables import Source
 
@@ -59,7 +60,7 @@ def transfer_approved_orders(
     as it is. Each new transfer therefore takes a new folder. ``max_parts`` ends a run early.
     """
     outbox = Outbox(spark, output_folder(spark, output, "approved-transfer"), file_format)
-    if not (outbox.folder / PACKING_LIST).exists():
+    if not is_packed(outbox.folder):
         if order_ids is not None:
             source = only_orders(spark, source, order_ids)
         feed = approved_order_lines(
@@ -69,6 +70,19 @@ def transfer_approved_orders(
     return control_totals(_send(outbox, max_parts))
 
 
+def is_packed(folder: StoragePath) -> bool:
+    """Whether the content of the transfer in ``folder`` is settled."""
+    return (folder / PACKING_LIST).exists()
+
+
+def waiting_rows(spark: SparkSession, folder: StoragePath) -> DataFrame:
+    """The rows that the transfer in ``folder`` has packed but not yet delivered."""
+    packed = (folder / PACKING_LIST).read_json()
+    parcel = Outbox(spark, folder).packing / packed["parcel"]
+    parts = [parcel / part for part in parcel.names()]
+    return read_files(spark, parts, StructType.fromJson(packed["schema"]), packed["file_format"])
+
+
 def _pack(outbox: Outbox, feed: DataFrame, parts: int) -> None:
     parcel, rows = outbox.pack(feed.withColumn("part", F.pmod(F.xxhash64("order_id"), parts)), ["part"])
     (outbox.folder / PACKING_LIST).create_json(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 import os
+import re
 import uuid
 from collections.abc import Sequence
 
@@ -18,6 +19,13 @@ log = logging.getLogger(__name__)
 RECEIPT = "_receipt.json"
 
 
+def check_name(name: str) -> str:
+    """Refuse a name for a delivery that could lead out of its folder or be taken for a pattern."""
+    if not re.fullmatch(r"[\w.-]+", name):
+        raise ValueError(f"{name!r} cannot name a delivery; use letters, digits, dots, hyphens and underscores")
+    return name
+
+
 class Outbox:
     """A folder with one subfolder of plain files per delivery, for readers that know nothing about us.
 
@@ -52,10 +60,14 @@ class Outbox:
             raise ControlTotalError(f"{written} rows were written to {parcel}, but {found} were read back")
         return parcel, written
 
-    def send(self, parcel: StoragePath, name: str, **receipt) -> None:
-        """Make a packed folder visible as the delivery ``name``."""
+    def seal(self, parcel: StoragePath, **receipt) -> None:
+        """Give a packed folder its receipt, unless it has one."""
         if not (parcel / RECEIPT).exists():
             (parcel / RECEIPT).create_json({"file_format": self.file_format, **receipt})
+
+    def send(self, parcel: StoragePath, name: str, **receipt) -> None:
+        """Make a packed folder visible as the delivery ``name``."""
+        self.seal(parcel, **receipt)
         parcel.move_to(self.folder / name)
         log.info("delivered %s", self.folder / name)
 
