@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.operators.ordered import number_rows
-from ordermill.sources.scratch import Output, output_folder
+from ordermill.sources.scratch import Output, materialize, output_folder
 from ordermill.sources.stored import StoredTable
 
 LOWEST_ID = -(2**63)
@@ -58,8 +58,7 @@ def merge_order_changes(
     A merge rewrites only the slices that it touches. These hold at most ``rows_per_slice`` orders,
     whatever the size of the table.
     """
-    if not isinstance(changes, DataFrame):
-        changes = spark.read.parquet(str(changes))
+    changes = materialize(changes) if isinstance(changes, DataFrame) else spark.read.parquet(str(changes))
     table = StoredTable(spark, output_folder(spark, output, "order-copy"))
     starts = [int(name) for name in table.slices]
     touched = changes.agg(F.collect_set(_range_of(starts)).alias("touched")).first().touched
