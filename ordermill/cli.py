@@ -65,6 +65,7 @@ def build_parser() -> argparse.ArgumentParser:
     inputs = argparse.ArgumentParser(add_help=False)
     inputs.add_argument("--source", required=True, help="folder of the input, or catalog:<database>")
     inputs.add_argument("--erp-source", help="location of the ERP's tables, if they lie elsewhere")
+    inputs.add_argument("--crm-source", help="location of the CRM's table, if it lies elsewhere")
     inputs.add_argument("--correct-codes", action="store_true", help="overlook case and spaces in known codes")
     results = argparse.ArgumentParser(add_help=False)
     results.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print; default: 20")
@@ -114,7 +115,7 @@ def _stored_table(spark: SparkSession, options: argparse.Namespace) -> DataFrame
 def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame | None:
     if options.command == "table":
         return _stored_table(spark, options)
-    source = Locations(options.source, options.erp_source, checked=True)
+    source = Locations(options.source, options.erp_source, options.crm_source, checked=True)
     if options.command == "check":
         check_tables(spark, source, SCHEMAS)
         print(f"All {len(SCHEMAS)} input tables have their declared columns.")

@@ -14,9 +14,10 @@ from ordermill.plans.bookings import ledger, margins, periods, replacements
 from ordermill.plans.catalogue import categories, quick_quote
 from ordermill.plans.checkouts import carts, conversion, listings, revenue, styles, trade
 from ordermill.plans.estimates import distributions, funnel_sketches
-from ordermill.plans.fulfilment import eligibility, feed, instructions, labels, logistics, resend, transfer
+from ordermill.plans.fulfilment import corrections, eligibility, feed, instructions, labels, logistics, resend, transfer
 from ordermill.plans.funnel import channels, history, month_to_date
 from ordermill.plans.loads import (
+    customer_summary,
     daily_run,
     extracts,
     ledger_merge,
@@ -27,7 +28,7 @@ from ordermill.plans.loads import (
     visibility,
 )
 from ordermill.plans.models import anomalies, cancellations, forecast, opportunities
-from ordermill.plans.reconciliation import checkout_gap, drilldown, dropped_lines, links, near_misses
+from ordermill.plans.reconciliation import checkout_gap, conversions, drilldown, dropped_lines, links, near_misses
 from ordermill.plans.samples import delivery, leads
 from ordermill.plans.samples import feed as sample_feed
 from ordermill.streaming import appends, entry_match, funnel
@@ -72,6 +73,7 @@ _ALL: list[Job] = [
     dropped_lines.dropped_line_items,
     drilldown.orders_by_customer,
     drilldown.orders_by_user,
+    conversions.crm_conversion_reconciliation,
     links.order_link_audit,
     near_misses.near_miss_codes,
     feed.approved_order_lines,
@@ -84,6 +86,7 @@ _ALL: list[Job] = [
     transfer.transfer_approved_orders,
     transfer.approved_order_transfer,
     resend.resend_orders,
+    corrections.send_corrections,
     labels.orders_updated_since,
     labels.label_orders,
     logistics.open_logistics_lines,
@@ -128,6 +131,7 @@ _ALL: list[Job] = [
     order_copy.merge_order_changes,
     ledger_merge.merge_ledger_load,
     lifecycle.order_lifecycle_load,
+    customer_summary.customer_summary_load,
     visibility.append_grants,
     visibility.publish_access_list,
     visibility.visible_order_totals,

@@ -14,6 +14,7 @@ from ordermill.sources.paths import StoragePath
 from ordermill.sources.schemas import SCHEMAS
 
 ERP_TABLES = frozenset({"sales_details", "fiscal_calendar"})
+CRM_TABLES = frozenset({"funnel_facts"})
 CATALOG = "catalog:"
 
 
@@ -29,21 +30,23 @@ class Locations:
     ``catalog:<database>`` for tables in Spark's catalog.
 
     Attributes:
-        web: the location of the web shop's and the CRM's tables.
+        web: the location of the web shop's tables.
         erp: the location of the ERP lines and the fiscal calendar; ``web`` if not given.
+        crm: the location of the CRM's records; ``web`` if not given.
         tables: single tables that lie elsewhere, each as a path, ``catalog:<table>`` or a DataFrame.
         checked: whether to compare each table with its declared columns when a job opens it.
     """
 
     web: str | None = None
     erp: str | None = None
+    crm: str | None = None
     tables: Mapping[str, str | DataFrame] = field(default_factory=dict)
     checked: bool = False
 
     def find(self, table: str) -> str | DataFrame:
         if table in self.tables:
             return self.tables[table]
-        root = self.erp if self.erp and table in ERP_TABLES else self.web
+        root = (table in ERP_TABLES and self.erp) or (table in CRM_TABLES and self.crm) or self.web
         if root is None:
             raise InputError(f"no location is given for {table}")
         root = str(root)

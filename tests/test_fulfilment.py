@@ -4,7 +4,7 @@ from functools import partial
 
 import pytest
 
-from ordermill.plans.fulfilment import eligibility, feed, instructions, labels, logistics, resend, transfer
+from ordermill.plans.fulfilment import corrections, eligibility, feed, instructions, labels, logistics, resend, transfer
 from ordermill.sources.export import Export
 from ordermill.sources.formats import ControlTotalError
 from ordermill.sources.outbox import Outbox
@@ -24,6 +24,10 @@ def code(kind: str, number: int, **columns) -> dict:
     return {"kind": kind, "code_number": number, **columns}
 
 
+def order(number: int, **columns) -> dict:
+    return {"order_id": number, "order_status": "AO", "shipping_service_id": 1, "addresses": [HOME], **columns}
+
+
 def top_category(number: int, name: str) -> dict:
     return code("category", number, category_code=name, category_type_code="S3", parent_category_id=0)
 
@@ -33,9 +37,8 @@ def shop(tables):
     """A shop with one approved order whose lines are eligible, unless a test replaces some table."""
 
     def build(more_codes=(), **replaced) -> str:
-        order = {"order_id": 1, "order_number": 11, "order_status": "AO", "shipping_service_id": 1}
         usual = {
-            "web_orders": [{**order, "addresses": [HOME], "build_comments": "note"}],
+            "web_orders": [order(1, order_number=11, build_comments="note")],
             "cart_items": [item(1)],
             "products": [{"product_number": 1, "product_code": "W-B12"}],
             "site_users": [{"user_id": 7, "customer_number": 7}],
@@ -114,7 +117,8 @@ def test_a_resend_delivers_only_the_chosen_orders_and_accounts_for_each(spark, s
     assert sorted(values(earlier_totals, "order_id")) == [1, 2]
     earlier = files_under(tmp_path)
 
-    run = partial(resend.resend_orders, spark, order_ids=[1, 1, 3, 4, 9], route_carriers=True, output=tmp_path)
+    asked = {"order_ids": [1, 1, 3, 4, 9], "request": "first", "route_carriers": True}
+    run = partial(resend.resend_orders, spark, output=tmp_path, **asked)
     with pytest.raises(InputError, match="cart_items.quantity"):
         run(with_tables(source, cart_items=read_table(spark, source, "cart_items").drop("quantity")))
     assert files_under(tmp_path) == earlier
@@ -129,6 +133,71 @@ def test_a_resend_delivers_only_the_chosen_orders_and_accounts_for_each(spark, s
     assert files_under(tmp_path) - files_under(folder) == earlier
 
 
+def test_a_new_request_sends_orders_as_they_now_stand_and_an_old_one_repeats_nothing(spark, shop, tmp_path):
+    items = [item(1, quantity=2), item(2, order_id=2, quantity=5)]
+    on_hold = shop(web_orders=[order(1, order_status="AH"), order(2), order(3)], cart_items=items)
+    approved = shop(web_orders=[order(1), order(2), order(3)], cart_items=items)
+
+    def run(source: str, request: str, order_ids=(1, 2, 3), **options) -> list[tuple]:
+        found = resend.resend_orders(spark, source, order_ids=order_ids, request=request, output=tmp_path, **options)
+        return [row[1:] for row in sorted(tuples(found))]
+
+    assert run(on_hold, "monday", max_parts=0) == [("not_approved", 0, 0), ("waiting", 0, 0), ("no_lines", 0, 0)]
+    assert run(approved, "monday") == [("not_approved", 0, 0), ("resent", 1, 5), ("no_lines", 0, 0)]
+    first = files_under(tmp_path)
+    for other in ({"order_ids": [1, 4]}, {"route_carriers": True}):
+        with pytest.raises(InputError, match="new name"):
+            run(approved, "monday", **other)
+    with pytest.raises(ValueError, match="cannot name"):
+        run(approved, "../monday")
+    assert run(approved, "tuesday") == [("resent", 1, 2), ("resent", 1, 5), ("no_lines", 0, 0)]
+    assert files_under(tmp_path) - files_under(tmp_path / "resend-tuesday") == first
+
+
+def test_corrections_send_whole_orders_that_differ_in_any_way(spark, shop, tmp_path):
+    late = "2018-03-01 10:00:00.000001"
+    before = shop(
+        web_orders=[*map(order, (1, 2, 4, 5, 6, 7, 8)), order(3, update_date=late[:19])],
+        cart_items=[*(item(n, order_id=n, quantity=1) for n in range(1, 9)), item(11), item(12), item(16, order_id=6)],
+    )
+    after = shop(
+        web_orders=[
+            *map(order, (1, 5, 6, 7)), order(2, addresses=[HOME] * 3), order(3, update_date=late), order(4, comments=""),
+            order(8, order_status="D"),
+        ],
+        cart_items=[*(item(n, order_id=n, quantity=1 + (n == 1)) for n in range(1, 9)), item(11), item(13), item(16, order_id=7)],
+    )
+    run = partial(corrections.send_corrections, spark, output=tmp_path, file_format="csv")
+    assert values(run(before, run="first"), "action") == ["added"] * 11
+    assert sorted(tuples(run(after, run="second"))) == [
+        (1, 1, "changed", 2, 1), (1, 11, "unchanged", None, None), (1, 12, "withdrawn", None, None),
+        (1, 13, "added", None, None), (2, 2, "changed", 1, 1), (3, 3, "changed", 1, 1), (4, 4, "changed", 1, 1),
+        (6, 6, "unchanged", 1, 1), (7, 7, "unchanged", 1, 1), (7, 16, "changed", None, None),
+        (8, 8, "withdrawn", None, 1),
+    ]
+    lines = spark.read.csv(f"{tmp_path}/00000002-second/lines", header=True)
+    assert lines.columns == feed.FEED_COLUMNS and lines.count() == 11
+    assert (8, 8, "added", 1, None) in tuples(run(before, run="undone"))
+
+
+def test_a_stopped_correction_loses_and_repeats_nothing(spark, shop, tmp_path, monkeypatch):
+    def run(name: str, quantity: int, **options) -> list[tuple]:
+        source = shop(cart_items=[item(1, quantity=quantity)])
+        return tuples(corrections.send_corrections(spark, source, run=name, output=tmp_path, **options))
+
+    stop_at_call(monkeypatch, Outbox, "seal")
+    with pytest.raises(Stopped):
+        run("a", 9)
+    assert run("a", 1, pack_only=True) == [] == Outbox(spark, tmp_path).delivered()
+    assert run("a", 2) == run("a", 3) == [(1, 1, "added", 1, None)]
+    first = files_under(tmp_path / "00000001-a")
+
+    run("overtaken", 2, pack_only=True)
+    assert run("b", 3) == [(1, 1, "changed", 3, 1)]
+    assert run("overtaken", 3) == []
+    assert files_under(tmp_path / "00000001-a") == first
+
+
 def test_segments_and_categories_multiply_a_line(spark, shop):
     segments = [{"scfid": 1, "prodcat": "C"}, {"scfid": 2, "prodcat": "C"}, {"scfid": 3, "prodcat": "other"}, None]
     source = shop(

@@ -1,7 +1,8 @@
+from datetime import date
 from decimal import Decimal
 
-from ordermill.plans.reconciliation import checkout_gap, drilldown, dropped_lines, near_misses
-from ordermill.sources.tables import read_table
+from ordermill.plans.reconciliation import checkout_gap, conversions, drilldown, dropped_lines, near_misses
+from ordermill.sources.tables import Locations, read_table
 from tests.support import tuples, values
 
 
@@ -76,3 +77,30 @@ def test_only_other_spellings_of_known_codes_are_near_misses(spark, tables):
     ]
     corrected = read_table(spark, near_misses.with_corrected_codes(spark, source), "web_orders").orderBy("order_id")
     assert values(corrected, "order_status") == ["AO", "AO", "AO", "OO", "A O", "cl", None]
+
+
+def test_conversions_are_compared_per_opportunity_and_day_across_two_locations(spark, tables):
+    def converted(opportunity: str | None, amount: int | None, day: str | None = "2018-03-01", **columns) -> dict:
+        return {"kind": "conversion", "opportunity_id": opportunity, "checkout_amount": amount, "sold_order_date": day, **columns}
+
+    ties = [("A", 1), ("A", 1), ("B", 1), ("C", 1), ("D", 1), ("E", 2), ("F", 99), (None, 1)]
+    web = tables(
+        web_orders=[entered(n, opportunity_id=name, sold_order_id=sold) for n, (name, sold) in enumerate(ties)],
+        sold_orders=[
+            {"sold_order_id": 1, "create_date": "2018-03-01 23:59", "total_price": 110, "discount_amount": 10},
+            {"sold_order_id": 2},
+        ],
+    )
+    crm = tables(funnel_facts=[
+        *[converted("A", 100)] * 2, converted("B", 90), converted("C", 50), converted("C", 50, erp_order_date="2018-03-02"),
+        converted("d", 100), converted("E", None, None), converted(None, 5), converted("G", 5, kind="opportunity"),
+    ])
+    day = date(2018, 3, 1)
+    assert sorted(tuples(conversions.crm_conversion_reconciliation(spark, Locations(web, crm=crm)))) == [
+        ("A", day, 1, 1, 100, 100, 0, "equal"),
+        ("B", day, 1, 1, 100, 90, 10, "amount_differs"),
+        ("C", day, 1, 2, 100, 100, 0, "count_differs"),
+        ("D", day, 1, 0, 100, 0, 100, "not_in_crm"),
+        ("E", None, 1, 1, 0, 0, 0, "equal"),
+        ("d", day, 0, 1, 0, 100, -100, "not_on_web"),
+    ]
