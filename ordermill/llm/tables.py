@@ -18,10 +18,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 Folder = str | os.PathLike
 
+ROW_GROUP_BYTES, LEAST_TASK_BYTES = 128 * 2**20, 2**20
+
 
 def read_corpus(spark: SparkSession, folder: Folder, table: str) -> DataFrame:
-    """Read ``<folder>/<table>.parquet``, a file or a folder of files."""
-    return spark.read.parquet(f"{str(folder).rstrip('/')}/{table}.parquet")
+    """Read ``<folder>/<table>.parquet``, a file or a folder of files.
+
+    A lone small file is likely to be one row group, which would leave all work to one core. Its rows are dealt out.
+    """
+    rows = spark.read.parquet(f"{str(folder).rstrip('/')}/{table}.parquet")
+    if len(rows.inputFiles()) == 1:
+        (size,) = rows.select("_metadata.file_size").first() or (0,)
+        if 2 * LEAST_TASK_BYTES <= size <= ROW_GROUP_BYTES:
+            return rows.repartition(min(size // LEAST_TASK_BYTES, spark.sparkContext.defaultParallelism))
+    return rows
 
 
 def tokenizer_file(name: str, folder: Folder | None = None) -> Path:
