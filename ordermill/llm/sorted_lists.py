@@ -6,13 +6,13 @@ See Fagin, Lotem and Naor, "Optimal Aggregation Algorithms for Middleware" (2001
 from __future__ import annotations
 
 import math
-import operator
 from dataclasses import dataclass
 from functools import cached_property
+from typing import NamedTuple
 
 import numpy as np
 
-from ordermill.llm.integers import widen
+from ordermill.llm.integers import LONG
 
 # Up to here, single-precision sums of integers are exact, and much faster than those of 64-bit integers.
 EXACT_IN_FLOAT, EXACT_IN_LONG = 2.0**24, 2.0**62
@@ -23,6 +23,22 @@ def _longest(vectors: np.ndarray) -> float:
     return math.inf if vectors.dtype == object else max(np.linalg.norm(vectors, axis=-1).max(), 1)
 
 
+class Hits(NamedTuple):
+    """For each hit, the row of its query, the id of the vector found and their inner product."""
+
+    queries: np.ndarray
+    ids: np.ndarray
+    scores: np.ndarray
+
+    def best(self, k: int) -> tuple[Hits, np.ndarray]:
+        """Each query's ``k`` best in order, ties going to the lower id, and which of these are a query's k-th."""
+        order = np.argsort(self.ids)
+        for key in (-self.scores, self.queries):
+            order = order[np.argsort(key[order], kind="stable")]
+        places = np.arange(len(order)) - np.searchsorted(self.queries[order], self.queries[order])
+        return Hits(*(column[order[places < k]] for column in self)), places[places < k] == k - 1
+
+
 @dataclass(frozen=True)
 class SortedLists:
     """Integer vectors of any size, with two lists of them per dimension: sorted by that component, up and down.
@@ -38,6 +54,7 @@ class SortedLists:
 
     @classmethod
     def build(cls, ids: np.ndarray, vectors: np.ndarray) -> SortedLists:
+        vectors = vectors if vectors.shape[1] else np.zeros((len(ids), 1), np.int64)
         ascending = np.argsort(vectors.T, axis=1, kind="stable")
         lists, dimensions = np.concatenate([ascending, ascending[:, ::-1]]), np.tile(np.arange(len(ascending)), 2)
         bitmaps, frontiers = [], []
@@ -50,38 +67,42 @@ class SortedLists:
         return cls(ids, vectors, np.array(bitmaps), np.array(frontiers))
 
     def search(
-        self, query: np.ndarray, k: int, skipped_id: int | None = None, floor: float = -math.inf
-    ) -> tuple[np.ndarray, np.ndarray, int]:
-        """The ids and scores of the ``k`` best vectors that reach ``floor``, and how many had to be scored.
-
-        All lists are read a stretch at a time, and every newly met vector is scored in full. No unmet vector
-        can score more than the components at the stretch's end would together. The search stops once the
-        k-th score, or the floor, is above this bound; at equality a lower id might still be unmet.
+        self, queries: np.ndarray, k: int, skipped_ids: np.ndarray | None = None, floors: np.ndarray | int = LONG.min
+    ) -> tuple[Hits, int]:
+        """Each query's ``k`` best vectors that reach its floor, and how many scores that took.
+
+        The lowest long is no floor. The queries read their lists together, a stretch at a time, and every newly
+        met vector is scored in full. No unmet vector can score more than the components at the stretch's end would
+        together. A query stops once its k-th score, or its floor, is above this bound; at equality a lower id
+        might still be unmet.
         """
-        unmet, dimensions = self.ids != skipped_id, np.flatnonzero(query)
-        if not len(dimensions):
-            lowest = np.sort(self.ids[unmet])[: k if floor <= 0 else 0]
-            return lowest, np.zeros_like(lowest), 0
+        vectors, width = self._exact_for(queries), queries.shape[1]
+        whole = np.dtype(object if vectors.dtype == object else np.int64)
+        queries, floors = queries.astype(whole), np.broadcast_to(floors, len(queries)).astype(whole)
+        floors[floors == LONG.min] = -math.inf if whole.hasobject else LONG.min
         # A query reads a list from the top where its own component is positive, and otherwise from the bottom.
-        lists, weights = dimensions + len(query) * (query[dimensions] > 0), query[dimensions].tolist()
-        vectors = self._exact_for(query)
-        query = widen(query) if vectors.dtype == object else query.astype(vectors.dtype)
-        best = scores = np.zeros(0, np.int64)
-        scored = 0
+        lists, is_read = np.arange(width) + width * (queries > 0), queries != 0
+        is_read[~is_read.any(axis=1), 0] = True
+        hits, scored = Hits(*np.zeros((3, 0), np.int64)), 0
+        searching, unmet = np.arange(len(queries)), np.ones(len(self.ids), bool)
         for bitmaps, frontier in zip(self.bitmaps, self.frontiers):
-            met = np.unpackbits(np.bitwise_or.reduce(bitmaps[lists]), count=len(unmet)).view(bool)
-            fresh = np.flatnonzero(met & unmet)
-            unmet &= ~met
-            scored += len(fresh)
-            products = vectors.take(fresh, axis=0) @ query
-            products = products.astype(np.int64) if products.dtype == np.float32 else products
-            if (contends := products >= floor).any():
-                best, scores = self._best(np.append(best, fresh[contends]), np.append(scores, products[contends]), k)
-                floor = int(scores[-1]) if len(best) == k else floor
-            # In Python integers, as the bound mixes components of different vectors and so may exceed 64 bits.
-            if floor > sum(map(operator.mul, weights, frontier[lists].tolist())) or not unmet.any():
+            read = np.bitwise_or.reduce(bitmaps[np.unique(lists[searching][is_read[searching]])])
+            fresh = np.flatnonzero(np.unpackbits(read, count=len(unmet)).view(bool) & unmet)
+            unmet[fresh] = False
+            scores = (queries[searching].astype(vectors.dtype) @ vectors[fresh].T).astype(whole, copy=False)
+            scored += scores.size
+            if len(fresh) > k:
+                # Of the k + 1 best, at most one is skipped.
+                floors[searching] = np.maximum(floors[searching], np.partition(scores, ~k, axis=1)[:, ~k])
+            rows, columns = np.nonzero(scores >= floors[searching, None])
+            met = Hits(searching[rows], self.ids[fresh[columns]], scores[rows, columns])
+            counts = slice(None) if skipped_ids is None else met.ids != skipped_ids[met.queries]
+            hits, is_kth = Hits(*(np.append(old, new[counts]) for old, new in zip(hits, met))).best(k)
+            floors[hits.queries[is_kth]] = hits.scores[is_kth]
+            searching = searching[floors[searching] <= (queries[searching] * frontier[lists[searching]]).sum(axis=1)]
+            if not (len(searching) and unmet.any()):
                 break
-        return self.ids[best], scores, scored
+        return hits, scored
 
     @cached_property
     def _length(self) -> float:
@@ -91,17 +112,9 @@ class SortedLists:
     def _floats(self) -> np.ndarray:
         return self.vectors.astype(np.float32)
 
-    def _exact_for(self, query: np.ndarray) -> np.ndarray:
-        """The vectors in the fastest type in which their products with the query are exact."""
-        largest = self._length * _longest(query)
+    def _exact_for(self, queries: np.ndarray) -> np.ndarray:
+        """The vectors in the fastest type in which their products with the queries, and the bounds, are exact."""
+        largest = self._length * _longest(queries)
         if largest < EXACT_IN_FLOAT:
             return self._floats
-        return self.vectors if largest < EXACT_IN_LONG else self.vectors.astype(object, copy=False)
-
-    def _best(self, rows: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        if len(rows) > k:
-            contenders = scores >= np.partition(scores, -k)[-k]
-            rows, scores = rows[contenders], scores[contenders]
-        by_id = np.argsort(self.ids[rows])
-        order = by_id[np.argsort(-scores[by_id], kind="stable")[:k]]
-        return rows[order], scores[order]
+        return self.vectors if largest * queries.shape[1] < EXACT_IN_LONG else self.vectors.astype(object, copy=False)

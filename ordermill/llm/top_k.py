@@ -29,6 +29,7 @@ from ordermill.sources.scratch import materialize, materialize_measured
 ORDINARY = 2**24
 BROADCAST_COMPONENTS = 2**22
 WAVE_GROWTH = 8
+QUERIES_AT_ONCE = 64
 
 # ``overflow`` is 1 for a score above all longs and -1 for one below them.
 HITS = "query_id long, vec_id long, score long, overflow long"
@@ -141,14 +142,12 @@ def _hits(batches: Iterator[pa.RecordBatch], k: int, skip_own: bool) -> Iterator
         lists, (query_ids, floors, queries) = SortedLists(*from_bytes(stored.as_py())), from_bytes(asked.as_py())
         fitted = np.zeros((len(queries), lists.vectors.shape[1]), queries.dtype)
         fitted[:, : queries.shape[1]] = queries[:, : fitted.shape[1]]
-        ids, scores, _ = zip(*(
-            lists.search(query, k, query_id if skip_own else None, floor if floor > LONG.min else -math.inf)
-            for query_id, floor, query in zip(query_ids, floors.tolist(), fitted)
-        ))
-        exact = np.concatenate(scores)
-        yield pa.record_batch({
-            "query_id": np.repeat(query_ids, [*map(len, ids)]),
-            "vec_id": np.concatenate(ids),
-            "score": np.clip(exact, LONG.min, LONG.max).astype(np.int64),
-            "overflow": (exact > LONG.max).astype(np.int64) - (exact < LONG.min),
-        })
+        for start in range(0, len(queries), QUERIES_AT_ONCE):
+            some = slice(start, start + QUERIES_AT_ONCE)
+            (rows, ids, scores), _ = lists.search(fitted[some], k, query_ids[some] if skip_own else None, floors[some])
+            yield pa.record_batch({
+                "query_id": query_ids[some][rows],
+                "vec_id": ids,
+                "score": np.clip(scores, LONG.min, LONG.max).astype(np.int64),
+                "overflow": (scores > LONG.max).astype(np.int64) - (scores < LONG.min),
+            })

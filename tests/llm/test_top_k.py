@@ -29,17 +29,18 @@ def test_the_search_is_exact_among_ties(width, spread):
     random = np.random.default_rng(width)
     ids, vectors = random.permutation(300), random.integers(-spread, spread + 1, (300, width))
     lists, found = SortedLists.build(ids, vectors), []
-    for query_id, query in zip(ids, vectors):
-        found += [(query_id, rank, *hit) for rank, hit in enumerate(zip(*lists.search(query, 7, query_id)[:2]), 1)]
+    for rows in np.split(np.arange(300), [*range(1, 200), 230]):
+        (asking, *hits), _ = lists.search(vectors[rows], 7, ids[rows])
+        found += zip(ids[rows][asking], [*range(1, 8)] * len(rows), *hits, strict=True)
     assert sorted(found) == brute_force(dict(zip(ids.tolist(), vectors.tolist())), 7)
 
 
 def test_the_search_stops_early_when_the_bound_allows():
     vectors = np.random.default_rng(0).integers(-1000, 1000, (20_000, 8))
-    lists, query = SortedLists.build(np.arange(20_000), vectors), np.array([5, -3, 0, 0, 0, 0, 0, 0])
-    ids, scores, scored = lists.search(query, 10)
-    above_floor, _, scored_with_floor = lists.search(query, 10, floor=scores[0])
-    assert scored_with_floor < scored < 2_500 and above_floor.tolist() == ids[scores == scores[0]].tolist()
+    lists, query = SortedLists.build(np.arange(20_000), vectors), np.array([[5, -3, 0, 0, 0, 0, 0, 0]])
+    (_, ids, scores), scored = lists.search(query, 10)
+    above_floor, scored_with_floor = lists.search(query, 10, floors=scores[0])
+    assert scored_with_floor < scored < 2_500 and above_floor.ids.tolist() == ids[scores == scores[0]].tolist()
 
 
 def test_waves_of_shards_and_passes_of_blocks_give_the_exact_result_on_odd_rows(spark, monkeypatch):
