@@ -79,8 +79,8 @@ def elect_templates(pages: DataFrame, min_votes: int = 2, min_share: float = 0.0
     turnout = tallies.where(F.col("path") == ROOT).select("host", F.col("holders").alias("pages"))
     wins = (F.col("votes") >= max(min_votes, 1)) & (F.col("votes") >= min_share * F.col("pages"))
     is_fixed = F.col("never_varies") & (F.col("articles") >= FEWEST_ARTICLES) & (2 * F.col("holders") >= F.col("pages"))
-    rate = F.col("votes") / (F.col("holders") + DOUBT)
-    ranked = F.sort_array(F.collect_list(F.when(wins, F.struct(rate.alias("rate"), "votes", "path", "selector"))), False)
+    rate = (F.col("votes") / (F.col("holders") + DOUBT)).alias("rate")
+    ranked = F.sort_array(F.collect_list(F.when(wins, F.struct(rate, "votes", "path", "selector"))), False)
     return (
         skew_join(tallies, turnout, "host")
         .where(wins | is_fixed)

@@ -127,9 +127,10 @@ def _witnesses(large: DataFrame, threshold: float) -> DataFrame:
         return pa.table([probes["id"], rows["id"].take(partners), probes["group"], cosines], names)
 
     names, lots = ["probe", "partner", "group", "cosine"], F.ceil(F.col("size") / F.col("capacity"))
-    probes = large.where(F.pmod(F.hash("id"), "size") < PROBES).withColumn("lot", F.explode(F.sequence(F.lit(0), lots - 1)))
+    probes = large.where(F.pmod(F.hash("id"), "size") < PROBES)
     return (
-        probes.groupBy("group", "lot")
+        probes.withColumn("lot", F.explode(F.sequence(F.lit(0), lots - 1)))
+        .groupBy("group", "lot")
         .cogroup(large.withColumn("lot", F.pmod(F.xxhash64("id"), lots)).groupBy("group", "lot"))
         .applyInArrow(weakest, "probe long, partner long, group long, cosine double")
         .where((F.col("probe") != F.col("partner")) & (F.col("cosine") < math.inf))
@@ -234,7 +235,7 @@ def _search_cells(placed: DataFrame, rule: Splitting, miss: float, seed: int) ->
 
     blocks = F.when(F.col("size") > F.col("capacity"), F.ceil(2 * F.col("size") / F.col("capacity"))).otherwise(1)
     # A block's inner links belong to the task that has it alone.
-    elsewhere = F.when(F.col("own") == F.col("other"), F.col("earlier")).otherwise(F.array_append("earlier", F.col("own")))
+    elsewhere = F.expr("if(own = other, earlier, array_append(earlier, own))")
     return (
         placed.withColumn("own", F.pmod(F.xxhash64("id"), blocks))
         .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))

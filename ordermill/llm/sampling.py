@@ -48,7 +48,8 @@ def training_sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes
         .select("doc_id", "label", "place")
     )
     size = F.octet_length("text")
-    so_far = of_class.orderBy(F.when(size > byte_share, size), "place", "text").rowsBetween(Window.unboundedPreceding, 0)
+    too_long_last = F.when(size > byte_share, size)
+    so_far = of_class.orderBy(too_long_last, "place", "text").rowsBetween(Window.unboundedPreceding, 0)
     rows = (
         docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
         .join(F.broadcast(drawn), "doc_id")

@@ -72,7 +72,8 @@ class SearchIndex:
     def _waves(self, queries: DataFrame, blocks: range, k: int, skip_own: bool) -> DataFrame:
         """The ranked hits of the queries in ``blocks``."""
         spark, ends = queries.sparkSession, (F.lit(blocks[0]), F.lit(blocks[-1]))
-        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("overflow"), F.desc("score"), "vec_id"))
+        best_first = F.desc("overflow"), F.desc("score"), "vec_id"
+        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(*best_first))
         best = spark.createDataFrame([], f"{HITS}, rank int").limit(0)
         wave = range(max(WAVE_GROWTH, spark.sparkContext.defaultParallelism))
         while wave.start < self.shards:

@@ -17,7 +17,8 @@ from ordermill.llm.vocabulary import token_bytes
 from tests.llm.support import ODD_TEXTS, documents, invented_words, with_clashing_columns
 from tests.support import bag, frame, read_rows, tuples
 
-BITS = ["the", " ", " ", "  ", "\n", "\t", "'s", "Straße", "12", "😀", "日本", "\xa0", "<s>", "<0x41>", "<|endoftext|>", "."]
+BITS = ["the", " ", " ", "  ", "\n", "\t", "'s", "Straße", "12", "😀", "日本", "\xa0", "."]
+BITS += ["<s>", "<0x41>", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
@@ -40,7 +41,8 @@ def plain_groups():
         spelled = [token_bytes(a.id_to_token(n)) for n in ids[0]], [piece_bytes(b.id_to_piece(n)) for n in ids[1]]
         if any(b"".join(side) != f" {text}".encode() for side in spelled):
             return []
-        ends = [{end: place for place, end in enumerate(itertools.accumulate(map(len, side), initial=0))} for side in spelled]
+        offsets = (itertools.accumulate(map(len, side), initial=0) for side in spelled)
+        ends = [{end: place for place, end in enumerate(side)} for side in offsets]
         cuts = itertools.pairwise(sorted(ends[0].keys() & ends[1].keys()))
         return [tuple(side[at[start] : at[end]] for side, at in zip(ids, ends)) for start, end in cuts]
 
@@ -59,7 +61,9 @@ def brute_force(aligned: list[list[tuple]]) -> tuple[list[tuple], list[tuple]]:
         highest[b_id] = max(highest[b_id], count)
     best = {link for link, count in counts.items() if count == highest[link[1]]}
     sizes = [[sum(len(group[side]) for group in groups) for side in (0, 1)] for groups in aligned]
-    texts = [(*n, len(own), sum(link in best for link in own), sum(map(counts.get, own))) for n, own in zip(sizes, links)]
+    texts = [
+        (*n, len(own), sum(link in best for link in own), sum(map(counts.get, own))) for n, own in zip(sizes, links)
+    ]
     return texts, [(*link, count, link in best) for link, count in counts.items()]
 
 

@@ -140,9 +140,9 @@ def test_a_missing_output_file_fails_the_control_total(spark, tmp_path, namesake
     assert not (tmp_path / "new").exists()
 
 
-@pytest.mark.parametrize("root, name", [("s3://b/x", "19/a.arc"), ("s3://b/x/1*", "19/a.arc"), ("s3://b/x/19/a.arc", "a.arc")])
+@pytest.mark.parametrize("root, name", [("x", "19/a.arc"), ("x/1*", "19/a.arc"), ("x/19/a.arc", "a.arc")])
 def test_a_file_is_named_from_where_it_was_found(root, name):
-    assert relative_name(root, "s3://b/x/19/a.arc") == name
+    assert relative_name(f"s3://b/{root}", "s3://b/x/19/a.arc") == name
 
 
 def test_the_pages_of_a_crawl_come_back_from_its_conversion(spark, typical, tmp_path):

@@ -52,7 +52,8 @@ def test_a_sample_keeps_its_bounds_and_gives_a_rare_class_room(spark):
 
 
 def test_a_class_with_longer_texts_keeps_its_share_of_the_bytes(spark):
-    rows = [(number, speech(lang, words, number), lang) for number, (lang, words) in enumerate([("aa", 290), ("bb", 350)] * 300)]
+    words = {"aa": 290, "bb": 350}
+    rows = [(number, speech(lang, words[lang], number), lang) for number, lang in enumerate([*words] * 300)]
     docs = frame(spark, LABELLED, [*rows, (-1, speech("cc", 30_000, 0), "cc"), (-2, speech("cc", 31_000, 0), "cc")])
     sample, spent = training_sample(docs, docs.selectExpr("doc_id", "lang AS label"), 600, 300_000), Counter()
     for text, label in zip(sample.texts, sample.labels):

@@ -92,7 +92,8 @@ def test_fewer_vectors_than_centroids(spark, tmp_path):
 
 
 def test_the_query_matches_brute_force(spark, typical):
-    rows = [(row["vec_id"], [math.floor(1024 * x) for x in row["embedding"]]) for row in read_rows(typical, "embeddings")]
+    table = read_rows(typical, "embeddings")
+    rows = [(row["vec_id"], [math.floor(1024 * x) for x in row["embedding"]]) for row in table]
     centroids, assigned = brute_force(rows, 8, 10, 3)
     inertia = Counter()
     for _, cluster, distance in assigned:

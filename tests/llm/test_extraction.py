@@ -31,12 +31,12 @@ TELLING_LAYOUTS = {
     "table": "<table><tr><td colspan=2>{x}<tr><td>{menu}<td>{h1}{body}<tr><td>{x}</table>",
     "nameless": "<div>{menu}</div><div>{x}</div><div><div>{h1}{body}{menu}<div><h3>2 comments</h3><p>{x}<p>{x}</div>"
     "</div><div><p>{x}</div></div><p>{x}",
-    "headline apart": "<div class=k1>{menu}</div><div class=k2>{h1}<div class=k3>{body}</div></div><div class=k4>Imprint",
+    "headline apart": "<div class=k1>{menu}</div><div class=k2>{h1}<div class=k3>{body}</div></div><div class=k4>End",
 }
 # Nothing but the other pages of its host tells this layout's article from its plea and its comments.
 OPAQUE_LAYOUT = (
-    "<div class=k1>{menu}</div><div class=k2 id=item-{n}><div class=k3>{body}<div class=k7>Do join our club.</div></div>"
-    "<div class=k4>{comments}</div></div>"
+    "<div class=k1>{menu}</div><div class=k2 id=item-{n}><div class=k3>{body}<div class=k7>Do join our club.</div>"
+    "</div><div class=k4>{comments}</div></div>"
 )
 
 
@@ -110,7 +110,8 @@ def test_nothing_of_a_varied_article_is_dropped(wrapper):
         "<ul><li>one<li>two</ul></section><section><h2>B</h2><blockquote>Said.</blockquote><p><a href=/>A link</a>"
         "<table><tr><th>Comments<td>5</table><pre>x  <span class=comment># y</span></pre></section>"
     )
-    expected = ["T", long, "Ok.", "Ok.", "A", "See this.", "one", "two", "B", "Said.", "A link", "Comments", "5", "x # y"]
+    expected = ["T", long, "Ok.", "Ok.", "A", "See this.", "one", "two", "B", "Said.", "A link"]
+    expected += ["Comments", "5", "x # y"]
     assert alone(f"<div>Welcome</div><{wrapper}>{body}</{wrapper}><div>Imprint</div>") == "\n\n".join(expected)
 
 
@@ -124,7 +125,7 @@ def test_the_vote_corrects_pages_that_misjudge_themselves(spark, monkeypatch, co
     made += [make_page(TELLING_LAYOUTS["classes"], 0)]
     assert made[0][1] not in alone(made[0][0]) and alone(made[1][0]).endswith("our club.")
 
-    rows = [(number, f"https://{'WWW.' * (number % 2)}a.example/{number}", page) for number, (page, _) in enumerate(made)]
+    rows = [(n, f"https://{'WWW.' * (n % 2)}a.example/{n}", page) for n, (page, _) in enumerate(made)]
     pages = frame(spark, PAGES, rows).repartition(5)
     articles = extract_articles(pages)
     assert [text for _, text in sorted(tuples(articles, "page_id", "text"))] == [article for _, article in made]

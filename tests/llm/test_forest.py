@@ -70,8 +70,8 @@ def test_trunks_are_added_until_the_recall_holds(spark, unrelated):
 
 @pytest.mark.parametrize("unrelated", [0, 0.8, 0.87])
 def test_a_tree_knows_how_many_pairs_it_keeps_together(unrelated):
-    units, rule, random = planted_pairs(4_000, 128, unrelated, 0.93), Splitting(0.93, 0.1, 512), np.random.default_rng(0)
-    leaves, survivals = zip(*grow_tree(units, rule, random))
+    units = planted_pairs(4_000, 128, unrelated, 0.93)
+    leaves, survivals = zip(*grow_tree(units, Splitting(0.93, 0.1, 512), np.random.default_rng(0)))
     assert len(leaves) >= 16 and sum(map(len, leaves)) < 1.7 * len(units)
     assert np.average(survivals, weights=[*map(len, leaves)]) == pytest.approx(share_together(leaves, 4_000), abs=0.06)
 

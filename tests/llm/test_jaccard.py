@@ -78,7 +78,7 @@ def test_texts_that_only_share_a_template_are_not_compared(spark, compared, word
     template = invented_words(200, 0)
     texts = [" ".join(template + invented_words(own_words + number % 4, number + 1)) for number in range(2_000)]
     texts += [f"{text} end" for text in texts[:1_000]]
-    found = tuples(jaccard_components(documents(spark, texts), words, threshold, 16), "doc_id", "component_id", "n_links")
+    found = tuples(jaccard_components(documents(spark, texts), words, threshold, 16).drop("n_shingles", "n_rows"))
     assert sorted(found) == [(doc, doc % 2_000, int(doc % 2_000 < 1_000)) for doc in range(3_000)]
     assert compared[0] < 100
 
