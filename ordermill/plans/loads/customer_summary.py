@@ -19,6 +19,7 @@ def _erp_sales(spark: SparkSession, source: Source, today: date, period: timedel
     """Per customer, the figures of the lines that stand. A line that was sent twice counts once."""
     ordered, sales = F.col("order_date"), F.col("sales")
     is_recent = ordered >= moment(today - period)
+    standing = F.when(F.bool_and(is_recent), "new").when(F.bool_or(is_recent), "active").otherwise("lapsed")
     return (
         read_table(spark, source, "sales_details")
         .where(F.col("cancel_date").isNull() & (ordered < moment(today)))
@@ -32,7 +33,7 @@ def _erp_sales(spark: SparkSession, source: Source, today: date, period: timedel
             F.sum(sales).alias("lifetime_sales"),
             F.sum(F.when(is_recent, sales)).alias("recent_sales"),
             F.sum(F.when(~is_recent & (ordered >= moment(today - 2 * period)), sales)).alias("prior_sales"),
-            F.when(F.bool_and(is_recent), "new").when(F.bool_or(is_recent), "active").otherwise("lapsed").alias("standing"),
+            standing.alias("standing"),
         )
     )
 

@@ -12,7 +12,9 @@ from ordermill.sources.tables import Source, read_table
 def _web_conversions(spark: SparkSession, source: Source) -> DataFrame:
     """Each checkout once for each opportunity that an entered order ties it to, however the order was split."""
     checkouts = read_table(spark, source, "sold_orders").select(
-        "sold_order_id", F.to_date("create_date").alias("checkout_day"), checkout_total(null_as_zero=True).alias("amount")
+        "sold_order_id",
+        F.to_date("create_date").alias("checkout_day"),
+        checkout_total(null_as_zero=True).alias("amount"),
     )
     tied = read_table(spark, source, "web_orders").select("opportunity_id", "sold_order_id").dropna().distinct()
     return tied.join(checkouts, "sold_order_id").select("opportunity_id", "checkout_day", "amount")

@@ -162,10 +162,12 @@ def test_corrections_send_whole_orders_that_differ_in_any_way(spark, shop, tmp_p
     )
     after = shop(
         web_orders=[
-            *map(order, (1, 5, 6, 7)), order(2, addresses=[HOME] * 3), order(3, update_date=late), order(4, comments=""),
-            order(8, order_status="D"),
+            *map(order, (1, 5, 6, 7)), order(2, addresses=[HOME] * 3), order(3, update_date=late),
+            order(4, comments=""), order(8, order_status="D"),
+        ],
+        cart_items=[
+            *(item(n, order_id=n, quantity=1 + (n == 1)) for n in range(1, 9)), item(11), item(13), item(16, order_id=7)
         ],
-        cart_items=[*(item(n, order_id=n, quantity=1 + (n == 1)) for n in range(1, 9)), item(11), item(13), item(16, order_id=7)],
     )
     run = partial(corrections.send_corrections, spark, output=tmp_path, file_format="csv")
     assert values(run(before, run="first"), "action") == ["added"] * 11

@@ -219,22 +219,26 @@ def test_the_daily_run_writes_nothing_if_an_input_is_wrong(spark, awkward, tmp_p
 
 def test_a_customer_summary_splits_sales_at_whole_weeks_and_a_rerun_replaces_it(spark, tables, tmp_path):
     def sold(customer: int, order: int, at: str, sales: int | None, **columns) -> dict:
-        return {"customer_number": customer, "order_number": order, "line_number": 1, "order_date": at, "sales": sales, **columns}
+        key = {"customer_number": customer, "order_number": order, "line_number": 1}
+        return {**key, "order_date": at, "sales": sales, **columns}
 
     erp = tables(sales_details=[
         *[sold(1, 10, "2018-03-20 23:59", 1)] * 2, sold(1, 11, "2018-03-21", 2), sold(1, 12, "2017-03-22", -4),
         sold(1, 12, "2017-03-21 23:59", 8), sold(1, 13, "2016-03-23", 16), sold(1, 14, "2016-03-22", 32),
-        sold(2, 20, "2017-03-22", None), sold(3, 30, "2017-03-21", 5), sold(4, 40, "2018-01-01", 5, cancel_date="2018-01-02"),
+        sold(2, 20, "2017-03-22", None), sold(3, 30, "2017-03-21", 5),
+        sold(4, 40, "2018-01-01", 5, cancel_date="2018-01-02"),
     ])
     web = tables(
         customer_accounts=[{"customer_number": number} for number in (1, 2, 3, 4)],
         quote_headers=[
             {"order_id": 1, "quote_type": kind, "customer_number": 4, "create_date": "2018-01-01"} for kind in "AB"
         ],
-        sold_orders=[{"sold_order_id": n, "customer_number": 4, "create_date": at} for n, at in enumerate(["2018-01-01", None])],
+        sold_orders=[
+            {"sold_order_id": n, "customer_number": 4, "create_date": at} for n, at in enumerate(["2018-01-01", None])
+        ],
     )
-    summary = customer_summary_load(spark, Locations(web, erp), output=tmp_path).drop("customer_type", "account_manager")
-    assert sorted(tuples(summary)) == [
+    summary = customer_summary_load(spark, Locations(web, erp), output=tmp_path)
+    assert sorted(tuples(summary.drop("customer_type", "account_manager"))) == [
         (1, 0, 0, 4, date(2016, 3, 22), date(2018, 3, 20), 53, -3, 24, "active"),
         (2, 0, 0, 1, date(2017, 3, 22), date(2017, 3, 22), 0, 0, 0, "new"),
         (3, 0, 0, 1, date(2017, 3, 21), date(2017, 3, 21), 5, 0, 5, "lapsed"),

@@ -81,7 +81,8 @@ def test_only_other_spellings_of_known_codes_are_near_misses(spark, tables):
 
 def test_conversions_are_compared_per_opportunity_and_day_across_two_locations(spark, tables):
     def converted(opportunity: str | None, amount: int | None, day: str | None = "2018-03-01", **columns) -> dict:
-        return {"kind": "conversion", "opportunity_id": opportunity, "checkout_amount": amount, "sold_order_date": day, **columns}
+        checkout = {"checkout_amount": amount, "sold_order_date": day}
+        return {"kind": "conversion", "opportunity_id": opportunity, **checkout, **columns}
 
     ties = [("A", 1), ("A", 1), ("B", 1), ("C", 1), ("D", 1), ("E", 2), ("F", 99), (None, 1)]
     web = tables(
@@ -92,7 +93,8 @@ def test_conversions_are_compared_per_opportunity_and_day_across_two_locations(s
         ],
     )
     crm = tables(funnel_facts=[
-        *[converted("A", 100)] * 2, converted("B", 90), converted("C", 50), converted("C", 50, erp_order_date="2018-03-02"),
+        *[converted("A", 100)] * 2, converted("B", 90), converted("C", 50),
+        converted("C", 50, erp_order_date="2018-03-02"),
         converted("d", 100), converted("E", None, None), converted(None, 5), converted("G", 5, kind="opportunity"),
     ])
     day = date(2018, 3, 1)
