@@ -59,12 +59,17 @@ class JsonEncoder:
             return None
         # tiktoken takes a token's id for the rank of the merge that makes it.
         merged = [model["vocab"]["".join(merge).replace(" ", "")] for merge in model["merges"]]
-        added = {token["content"]: token for token in described["added_tokens"]}
+        added = {token["content"]: token["id"] for token in described["added_tokens"]}
         ranks = {token_bytes(token): number for token, number in model["vocab"].items() if token not in added}
         if merged != sorted(set(merged)) or len(ranks) != 256 + len(merged):
             return None
-        spotted = {text: token["id"] for text, token in added.items() if self.special_strings or not token["special"]}
-        return tiktoken.Encoding("byte-level", pat_str=BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens=spotted)
+        return tiktoken.Encoding("byte-level", pat_str=BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens=added)
+
+    @cached_property
+    def _spotted(self) -> set[str]:
+        """The added tokens that are recognised inside a text."""
+        added = json.loads(self.definition)["added_tokens"]
+        return {token["content"] for token in added if self.special_strings or not token["special"]}
 
     @cached_property
     def tokens(self) -> pa.Array:
@@ -77,7 +82,7 @@ class JsonEncoder:
     def encode(self, text: str) -> np.ndarray:
         if self.fast:
             try:
-                return self.fast.encode_to_numpy(text, allowed_special="all")
+                return self.fast.encode_to_numpy(text, allowed_special=self._spotted, disallowed_special=())
             except ValueError:
                 # Its pattern matcher gives up on about a million blanks in a row.
                 pass
