@@ -4,7 +4,7 @@ Each stage takes a session, the documents that the stage before it kept, and the
 The two classifiers learn from the labelled documents of that folder, so a stage treats a document the same
 way whatever it arrives with. All stages but the last return the columns they are given, extra ones included.
 
-Texts that are null or have no letter leave at the language stage. Of repeated rows, one passes the near-copy
+Texts that are null, have no letter or are junk leave at the language stage. Of repeated rows, one passes the near-copy
 stage; rows without an id all do. No other column is looked at, and an empty table stays empty.
 """
 
@@ -29,7 +29,7 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def remove_unidentified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that have no letter, or whose likeliest language is more likely wrong than right."""
+    """Drop the documents whose likeliest language is more likely wrong than right, as for junk or no letters."""
     return drop_unidentified(docs, fit_languages(read_corpus(spark, sf_dir, "documents")))
 
 
@@ -59,7 +59,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each result is written as Parquet to the shared space and read again."""
+    """Apply all stages to ``documents``. Each result is written as Parquet to the shared space and read again.
+
+    The results before ``secret_scan`` still hold credentials, and stay in the shared space until it is cleared.
+    """
     docs = read_corpus(spark, sf_dir, "documents")
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
