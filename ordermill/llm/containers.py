@@ -7,12 +7,13 @@ outweigh the article.
 
 from __future__ import annotations
 
+import itertools
 from collections import Counter, defaultdict
 from collections.abc import Collection, Sequence
 
 from xxhash import xxh3_64_intdigest
 
-from ordermill.llm.furniture import prose_blocks, titular
+from ordermill.llm.furniture import sort_blocks
 from ordermill.llm.markup import Element, Outline
 from ordermill.llm.page_hints import FLOW, HEADINGS, Role
 
@@ -20,6 +21,8 @@ from ordermill.llm.page_hints import FLOW, HEADINGS, Role
 LEAD_CHARACTERS = 80
 LEAD_WEIGHT, DECLARED_WEIGHT = 4, 3
 BLOCKS_BELOW_HEADLINE = 3
+# Names of sites and of their boxes have fewer words than this.
+HEADLINE_WORDS = 4
 
 
 def fingerprint(text: str, after: int = 0) -> int:
@@ -40,14 +43,9 @@ class Page:
         self.paths: dict[Element, int] = {}
         for element in self._elements:
             self.paths[element] = fingerprint(element.hints.step, self.paths.get(element.parent, 0))
-        self._prose = [
-            number
-            for number in prose_blocks(outline)
-            if self.paths[self._blocks[number].element] not in fixed or self._is_heading(number)
-        ]
-        self._headline = titular(outline, filter(self._is_heading, self._prose))
-        if self._headline is None:
-            self._headline = next((number for number in self._prose if self._blocks[number].element.tag == "h1"), None)
+        prose, self._suspect = sort_blocks(outline)
+        self._prose = [at for at in prose if self.paths[self._blocks[at].element] not in fixed or self._is_heading(at)]
+        self._headline = self._find_headline(outline)
         self._lead = self._find_lead()
         self.scores = self._score()
 
@@ -72,6 +70,13 @@ class Page:
             numbers.insert(0, self._headline)
         return "\n\n".join(self._blocks[number].text for number in numbers)
 
+    def equivalents(self, chosen: Element | None) -> list[Element]:
+        """A container, and its parent if that has the same text. The page has no reason to vote against either."""
+        if chosen is None:
+            return []
+        is_tied = chosen.parent in self.scores and self.text(chosen.parent) == self.text(chosen)
+        return [chosen, chosen.parent] if is_tied else [chosen]
+
     def direct_texts(self) -> dict[int, str]:
         """For each path, the prose that stands directly in the elements there, headings aside."""
         texts = defaultdict(list)
@@ -80,31 +85,57 @@ class Page:
                 texts[self.paths[block.element]].append(block.text)
         return {path: "\n".join(blocks) for path, blocks in texts.items()}
 
+    def suspect_paths(self) -> set[int]:
+        """The paths of the text that was set aside for its shape alone, which other pages may not show so clearly."""
+        return {self.paths[self._blocks[number].element] for number in self._suspect}
+
+    def _find_headline(self, outline: Outline) -> int | None:
+        """The block with the most signs of one: its rank, its words, the page's title and prose right below it."""
+        candidates = []
+        for number, following in itertools.pairwise(self._prose):
+            text, element, *_ = self._blocks[number]
+            if signs := 2 * outline.is_title(number) + {"h1": 2, "h2": 1}.get(element.tag, 0):
+                signs += 2 * (text.count(" ") + 1 >= HEADLINE_WORDS) + 2 * _container(element).holds(following)
+                candidates.append((signs, element.tag == "h1" and signs > 4, len(text), -number))
+        return -max(candidates)[-1] if candidates else None
+
     def _find_lead(self) -> int | None:
         if self._headline is None:
             return None
         beside = _container(self._blocks[self._headline].element)
         below = [number for number in self._prose if number > self._headline and not self._is_heading(number)]
         for number in below:
-            text, element, linked, _ = self._blocks[number]
-            if len(text) * (1 - linked) >= LEAD_CHARACTERS or (element.tag == "p" and beside.holds(number)):
+            block = self._blocks[number]
+            is_paragraph = block.element is beside or (block.element.tag == "p" and beside.holds(number))
+            if is_paragraph or block.unlinked >= LEAD_CHARACTERS:
                 return number
         return below[0] if below else None
 
+    def _opening(self, leading: Element | None) -> list[Element]:
+        """A box of just headline and lead, with the box of paragraphs after it. They count as their parent's text."""
+        if leading is None or not leading.holds(self._headline):
+            return []
+        below = [self._blocks[number].element for number in self._prose if number > self._lead][:2]
+        bodies = {element.parent for element in below if element.tag == "p" and element.parent.first == leading.end}
+        is_body = len(below) == 2 and {element.parent for element in below} == bodies
+        return [leading, *bodies] if is_body and below[0].parent.parent is leading.parent else []
+
     def _is_heading(self, number: int) -> bool:
         return self._blocks[number].element.tag in HEADINGS
 
     def _score(self) -> dict[Element, float]:
         """Children come before their parents, so that of equal scores the innermost is found first."""
         own, whole, kinds = Counter(), Counter(), defaultdict(lambda: defaultdict(lambda: [0.0, 0.0]))
-        for text, element, linked, _ in map(self._blocks.__getitem__, self._prose):
-            own[element] += 1 + len(text) * (1 - linked)
-        leading = self._lead is not None and _container(self._blocks[self._lead].element)
-        scores = {}
+        for block in map(self._blocks.__getitem__, self._prose):
+            own[block.element] += 1 + block.unlinked
+        leading = None if self._lead is None else _container(self._blocks[self._lead].element)
+        if opening := self._opening(leading):
+            leading = leading.parent
+        scores = dict.fromkeys(opening, 0.0)
         for element in reversed(self._elements):
             if not (mass := whole[element] + own[element]):
                 continue
-            if element.tag in FLOW:
+            if element.tag in FLOW or element in opening:
                 own[element.parent] += mass
                 continue
             worth, its_mass = max(kinds[element].values(), default=(0, 0))
@@ -139,5 +170,5 @@ def _container(element: Element) -> Element:
 
 def _kind(element: Element) -> object:
     """Siblings of a kind continue each other: sections, boxes with equal classes, and boxes used as paragraphs."""
-    continues = element.tag == "section" or element.hints.classes or element.end - element.first == 1
+    continues = element.tag == "section" or element.hints.classes or element.blocks == 1
     return (element.hints.step, element.hints.classes) if continues and element.tag != "article" else element

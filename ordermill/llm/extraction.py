@@ -3,7 +3,8 @@
 One page alone is easily misjudged: its article may be short and its comments long. But the pages of a host
 share a template. So each page votes for the path of its best container, Spark counts the votes by host and
 path, and every page is then extracted again from the path that won. The count also reveals the paths at which
-all of a host's articles have the same text, such as a plea to subscribe.
+all of a host's articles have the same text, such as a plea to subscribe, and those which most pages can tell by
+their shape to be menus or comments.
 
 Only hashes are shuffled for the vote, and these are added up in each task first, so a large host is no hot key.
 """
@@ -18,7 +19,7 @@ from ordermill.llm.workers import row_function
 from ordermill.operators.joins import BROADCAST_ROWS, skew_join
 from ordermill.sources.scratch import materialize, materialize_measured
 
-BALLOT_TYPE = "article long, marks array<struct<path: long, vote: string, text: long, is_minor: boolean>>"
+MARK_TYPE = "struct<path: long, vote: string, text: long, is_minor: boolean, is_suspect: boolean>"
 ROOT = fingerprint("body")
 
 # Text is part of the template if it stands beside at least this many different articles.
@@ -34,32 +35,38 @@ def host_of(url: Column | str) -> Column:
 
 
 def ballot(html: str | None) -> tuple[int, list[tuple]]:
-    """A hash of the page's own idea of its article, and a mark for each path at which it has prose.
+    """A hash of the page's own idea of its article, and a mark for each path at which it has text.
 
-    A mark has the readable path if the page votes for it, the hash of the text that stands directly there, and
-    whether that text is less than half the article.
+    A mark has the readable path if the page votes for it, the hash of the prose that stands directly there, whether
+    that is less than half the article, and whether all the text there looks like furniture.
     """
     page = Page(html)
     chosen, texts = page.choice(), page.direct_texts()
     article, marks = page.text(chosen), []
+    votes = {page.paths[element]: selector(element) for element in page.equivalents(chosen)}
     for path in {*texts, *map(page.paths.get, page.scores)}:
         text = texts.get(path, "")
-        vote = selector(chosen) if path == page.paths[chosen] else None
-        marks.append((path, vote, fingerprint(text), 0 < 2 * len(text) < len(article)))
-    return fingerprint(article), marks
+        marks.append((path, votes.get(path), fingerprint(text), 0 < 2 * len(text) < len(article), False))
+    suspect = page.suspect_paths() - {mark[0] for mark in marks} if marks else ()
+    return fingerprint(article), marks + [(path, None, 0, False, True) for path in suspect]
 
 
 def elect_templates(pages: DataFrame, min_votes: int = 2, min_share: float = 0.05) -> DataFrame:
     """``(host, pages, winners, fixed)`` for each host of ``pages(url, html)`` whose pages agree on anything.
 
-    ``winners`` lists ``struct(path, selector, votes)`` for the paths with ``min_votes`` votes or more from at least
+    ``winners`` lists ``struct(votes, path, selector)`` for the paths with ``min_votes`` votes or more from at least
     ``min_share`` of the host's pages. A host may have several templates, so the winners are ranked by their share
-    of the pages that have the path at all, then by votes and by path. ``fixed`` lists the paths that half of the
-    pages have, always with the same text. Neither list grows with the number of pages.
+    of the pages that have the path at all, the deeper of equals first. ``fixed`` lists the paths that half of the
+    pages have, always with the same text, and those that look like furniture to as many pages as a winner needs and
+    to most that have them. Neither list grows with the number of pages.
 
     Pages without a host or without prose take no part. A repeated row votes each time.
     """
-    cast = row_function(pages.sparkSession, ballot, BALLOT_TYPE)
+
+    def has_quorum(count: str) -> Column:
+        return (F.col(count) >= max(min_votes, 1)) & (F.col(count) >= min_share * F.col("pages"))
+
+    cast = row_function(pages.sparkSession, ballot, f"article long, marks array<{MARK_TYPE}>")
     tallies = materialize(
         pages.select(host_of("url").alias("host"), "html")
         .where(F.col("host").isNotNull())
@@ -69,6 +76,7 @@ def elect_templates(pages: DataFrame, min_votes: int = 2, min_share: float = 0.0
         .agg(
             F.count("path").alias("holders"),
             F.count("vote").alias("votes"),
+            F.count_if("is_suspect").alias("suspicions"),
             F.max("vote").alias("selector"),
             ((F.min("text") == F.max("text")) & F.bool_or("is_minor")).alias("never_varies"),
             # Setting one of 64 bits per article counts the first few different ones in constant space.
@@ -77,16 +85,17 @@ def elect_templates(pages: DataFrame, min_votes: int = 2, min_share: float = 0.0
         .where(F.col("holders") >= min(min_votes, FEWEST_ARTICLES))
     )
     turnout = tallies.where(F.col("path") == ROOT).select("host", F.col("holders").alias("pages"))
-    wins = (F.col("votes") >= max(min_votes, 1)) & (F.col("votes") >= min_share * F.col("pages"))
-    is_fixed = F.col("never_varies") & (F.col("articles") >= FEWEST_ARTICLES) & (2 * F.col("holders") >= F.col("pages"))
-    rate = (F.col("votes") / (F.col("holders") + DOUBT)).alias("rate")
-    ranked = F.sort_array(F.collect_list(F.when(wins, F.struct(rate, "votes", "path", "selector"))), False)
+    wins = has_quorum("votes")
+    repeats = F.col("never_varies") & (F.col("articles") >= FEWEST_ARTICLES) & (2 * F.col("holders") >= F.col("pages"))
+    is_fixed = repeats | (has_quorum("suspicions") & (2 * F.col("suspicions") > F.col("holders")))
+    rank = F.struct(F.col("votes") / (F.col("holders") + DOUBT), F.length("selector")).alias("rank")
+    ranked = F.sort_array(F.collect_list(F.when(wins, F.struct(rank, "votes", "path", "selector"))), False)
     return (
         skew_join(tallies, turnout, "host")
         .where(wins | is_fixed)
         .groupBy("host", "pages")
         .agg(
-            F.transform(ranked, lambda winner: winner.dropFields("rate")).alias("winners"),
+            F.transform(ranked, lambda winner: winner.dropFields("rank")).alias("winners"),
             F.sort_array(F.collect_list(F.when(is_fixed, F.col("path")))).alias("fixed"),
         )
     )

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import itertools
 import re
+from collections import defaultdict
 from collections.abc import Iterable
+from typing import NamedTuple
 
 from ordermill.llm.markup import Element, Outline
 from ordermill.llm.page_hints import FLOW, HEADINGS, Role
@@ -17,36 +19,43 @@ _LABEL = re.compile(
 )
 _OF_AN_ARTICLE = re.compile("article|content|entry|main|post|story")
 _LANDMARKS = ("aside", "footer", "header", "nav")
-MOSTLY_LINKS = 0.7
+_NO_BOXES = FLOW | {"td", "th", "tr"}
+_NO_SIGNATURES = FLOW - {"address", "h5", "h6"} | {"td", "th"}
+MOSTLY_LINKS, LINKS_IN_A_ROW = 0.7, 3
+LONGEST_SIGNATURE = 50
 
 
-def prose_blocks(outline: Outline) -> list[int]:
-    """The numbers of the blocks that may belong to the article. Of the article's own header, only headings do."""
-    evidence, dropped, headers, in_article = _Evidence(outline), set(), set(), set()
+class Sorted(NamedTuple):
+    """The numbers of the blocks that may belong to the article, and of those that only look like furniture."""
+
+    prose: list[int]
+    suspect: list[int]
+
+
+def sort_blocks(outline: Outline) -> Sorted:
+    """Set aside what is named as furniture, and what is shaped like it. The article's own header keeps its headings."""
+    evidence, dropped, suspect, headers, in_article = _Evidence(outline), set(), set(), set(), set()
     for element in outline.elements[1:]:
         parent = element.parent
-        role = Role.FURNITURE if parent in dropped else evidence.role(element, parent in in_article)
+        role = Role.FURNITURE if parent in dropped else evidence.role(element)
         if element.tag == "article" or parent in in_article:
             in_article.add(element)
-        if role is Role.HEADER:
+        if role is Role.HEADER and parent not in suspect:
             is_own = parent in in_article or _OF_AN_ARTICLE.search(parent.hints.step + element.hints.step)
             (headers if is_own else dropped).add(element)
         elif role in (Role.UNSEEN, Role.ADVERT, Role.FURNITURE):
             dropped.add(element)
+        elif parent in suspect or evidence.looks_like_furniture(element, parent in in_article):
+            suspect.add(element)
         elif parent in headers:
             headers.add(element)
-    return [
-        number
-        for number, (_, element, _, furniture) in enumerate(outline.blocks)
-        if furniture < 1 and element not in dropped and (element.tag in HEADINGS or element not in headers)
-    ]
-
-
-def titular(outline: Outline, headings: Iterable[int]) -> int | None:
-    """The longest of these blocks that is a part of the page's title, or has the title as a part."""
-    texts, title = {number: outline.blocks[number].text for number in headings}, outline.title
-    agreeing = [number for number, text in texts.items() if title and (text in title or title in text)]
-    return max(agreeing, key=lambda number: len(texts[number]), default=None)
+    blocks = Sorted([], [])
+    for number, block in enumerate(outline.blocks):
+        is_link_row = block.links >= LINKS_IN_A_ROW and block.linked >= MOSTLY_LINKS
+        in_header = block.element in headers and block.element.tag not in HEADINGS
+        if not (block.element in dropped or block.furniture == 1 or is_link_row or in_header):
+            (blocks.suspect if block.element in suspect else blocks.prose).append(number)
+    return blocks
 
 
 class _Evidence:
@@ -55,30 +64,32 @@ class _Evidence:
     def __init__(self, outline: Outline):
         self._blocks = blocks = outline.blocks
         self._lengths = [0, *itertools.accumulate(len(block.text) for block in blocks)]
-        self._unlinked = [0, *itertools.accumulate(len(block.text) * (1 - block.linked) for block in blocks)]
+        self._unlinked = [0, *itertools.accumulate(block.unlinked for block in blocks)]
         headlines = [number for number, block in enumerate(blocks) if block.element.tag == "h1"]
-        self._title = titular(outline, headlines)
+        self._title = max(filter(outline.is_title, headlines), key=lambda at: len(blocks[at].text), default=None)
         self._with_headline = _with_ancestors(blocks[number].element for number in headlines)
         self._with_main = _with_ancestors(each for each in outline.elements if each.hints.role is Role.MAIN)
         self._with_paragraph = _with_ancestors(
             block.element for block in blocks if block.element.tag == "p" and block.linked < MOSTLY_LINKS
         )
+        self._threads = self._find_threads(outline.elements[1:])
 
-    def role(self, element: Element, is_in_article: bool) -> Role:
-        role = element.hints.role
-        if role in (Role.ADVERT, Role.FURNITURE, Role.HEADER):
-            return Role.PLAIN if self._wraps_article(element) else role
-        if role is Role.UNSEEN or element in self._with_headline or element in self._with_main:
-            return role
+    def role(self, element: Element) -> Role:
+        is_named = element.hints.role in (Role.ADVERT, Role.FURNITURE, Role.HEADER)
+        return Role.PLAIN if is_named and self._wraps_article(element) else element.hints.role
+
+    def looks_like_furniture(self, element: Element, is_in_article: bool) -> bool:
+        if element in self._with_headline or element in self._with_main:
+            return False
         # An article inside an article is a comment on it.
-        is_comment = is_in_article and element.tag == "article"
-        return Role.FURNITURE if is_comment or self._is_menu(element) or self._is_labelled(element) else role
+        is_comment = element in self._threads or (is_in_article and element.tag == "article")
+        return is_comment or self._is_menu(element) or self._is_labelled(element)
 
     def _wraps_article(self, element: Element) -> bool:
         """Sites put whole pages into a form, and give wrappers classes such as ``content-sidebar``."""
         if element in self._with_main:
             return True
-        if element.tag in _LANDMARKS or element.end - element.first < 2:
+        if element.tag in _LANDMARKS or element.blocks < 2:
             return False
         if element.holds(self._title) and element.hints.role is not Role.HEADER:
             return True
@@ -87,15 +98,49 @@ class _Evidence:
         return holds_most and (element in self._with_headline or is_only_form)
 
     def _is_menu(self, element: Element) -> bool:
-        is_list = element.tag in ("ol", "ul") and element.end - element.first > 1
-        is_box = element.tag not in FLOW and element.tag not in ("td", "th", "tr")
+        is_list = element.tag in ("ol", "ul") and element.blocks > 1
+        if element in self._with_paragraph or (element.tag in _NO_BOXES and not is_list):
+            return False
         length, unlinked = (sums[element.end] - sums[element.first] for sums in (self._lengths, self._unlinked))
-        return (is_list or is_box) and unlinked <= (1 - MOSTLY_LINKS) * length and element not in self._with_paragraph
+        return unlinked <= (1 - MOSTLY_LINKS) * length
 
     def _is_labelled(self, element: Element) -> bool:
-        text, holder, _, _ = self._blocks[element.first]
-        is_box = element.tag not in FLOW and element.tag not in ("td", "th", "tr") and element.hints.role is Role.PLAIN
-        return is_box and element in (holder, holder.parent) and bool(_LABEL.fullmatch(text))
+        first = self._blocks[element.first]
+        is_box = element.tag not in _NO_BOXES and element.hints.role is Role.PLAIN
+        return is_box and element in (first.element, first.element.parent) and bool(_LABEL.fullmatch(first.text))
+
+    def _find_threads(self, elements: list[Element]) -> set[Element]:
+        """Runs of like siblings that are all signed, and their parent if it has no more than a heading beside them."""
+        siblings, found = defaultdict(list), set()
+        for element in elements:
+            if element.blocks > 1 and (element.tag == "li" or element.tag not in _NO_BOXES):
+                siblings[element.parent, element.hints.step].append(element)
+        for (parent, _), entries in siblings.items():
+            is_signed = len(entries) > 1 and frozenset.intersection(*map(self._signatures, entries))
+            if is_signed and self._follows_text(entries[0].first, entries[-1].end):
+                beside = parent.blocks - sum(entry.blocks for entry in entries)
+                is_whole = beside == (self._blocks[parent.first].element.tag in HEADINGS)
+                found.update(entries, [parent] * is_whole)
+        return found
+
+    def _follows_text(self, first: int, end: int) -> bool:
+        """Comments come after a text. Boxes that open one, or after which it goes on, are its steps or questions."""
+        if not first or self._blocks[first - 1].element.tag == "h1":
+            return False
+        after = self._blocks[min(end, len(self._blocks) - 1)].element
+        goes_on = after.tag == "p" and after.parent.parent is not None and after.parent.holds(first - 1)
+        return not goes_on
+
+    def _signatures(self, entry: Element) -> frozenset[tuple]:
+        """Where a box has a name or date: a short line at either end that is set differently from the other end."""
+        ends = self._blocks[entry.first], self._blocks[entry.end - 1]
+        return frozenset(
+            (place, line.element.hints.step)
+            for place, (line, text) in enumerate([ends, ends[::-1]])
+            if len(line.text) <= LONGEST_SIGNATURE
+            and line.element.hints.step != text.element.hints.step
+            and (line.element.tag not in _NO_SIGNATURES or (line.element.tag == "p" and line.element.hints.classes))
+        )
 
 
 def _with_ancestors(elements: Iterable[Element]) -> set[Element]:

@@ -47,18 +47,27 @@ class Element:
     first: int
     end: int = 0
 
+    @property
+    def blocks(self) -> int:
+        return self.end - self.first
+
     def holds(self, block: int | None) -> bool:
         return block is not None and self.first <= block < self.end
 
 
 class Block(NamedTuple):
-    """Text with single spaces, its innermost element, and the shares of it in links and in inline furniture."""
+    """Text with single spaces, its innermost element, its links, and the shares of it in these and in furniture."""
 
     text: str
     element: Element
+    links: int
     linked: float
     furniture: float
 
+    @property
+    def unlinked(self) -> float:
+        return len(self.text) * (1 - self.linked)
+
 
 class _Inline(NamedTuple):
     """An open inline element, the number of block-level ones around it, and what it makes of the text inside."""
@@ -110,6 +119,11 @@ class Outline:
             element.end = len(self.blocks)
         self.elements[1:] = [element for element in self.elements[1:] if element.end > element.first]
 
+    def is_title(self, number: int) -> bool:
+        """Whether a block is a part of the page's title, or is a heading that goes on where the title is cut off."""
+        text, element, *_ = self.blocks[number]
+        return text in self.title or (element.tag in HEADINGS and self.title != "" and text.startswith(self.title))
+
     def _text(self, text: str) -> None:
         if text and not self._inline[-1].is_unseen:
             self._pieces.append((_decoded(text), self._inline[-1]))
@@ -118,12 +132,13 @@ class Outline:
     def _end_block(self) -> None:
         pieces, self._pieces, self._after_break = self._pieces, [], False
         if pieces and (text := " ".join("".join([piece for piece, _ in pieces]).split())):
-            whole = linked = furniture = 0
+            whole = links = linked = furniture = 0
             for piece, inline in pieces:
                 whole += (length := len(piece.strip()))
+                links += inline.tag == "a" and length > 0
                 linked += length * inline.is_link
                 furniture += length * inline.is_furniture
-            self.blocks.append(Block(text, self._open[-1], linked / whole, furniture / whole))
+            self.blocks.append(Block(text, self._open[-1], links, linked / whole, furniture / whole))
 
     def _start(self, tag: str, attributes: str) -> None:
         if tag in BLOCK_LEVEL or ("-" in tag and self._open[-1].tag != "p"):

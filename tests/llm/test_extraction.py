@@ -33,30 +33,53 @@ TELLING_LAYOUTS = {
     "</div><div><p>{x}</div></div><p>{x}",
     "headline apart": "<div class=k1>{menu}</div><div class=k2>{h1}<div class=k3>{body}</div></div><div class=k4>End",
 }
-# Nothing but the other pages of its host tells this layout's article from its plea and its comments.
+# Nothing but the other pages of its host tells this layout's article from its plea and the prose beside it.
 OPAQUE_LAYOUT = (
     "<div class=k1>{menu}</div><div class=k2 id=item-{n}><div class=k3>{body}<div class=k7>Do join our club.</div>"
-    "</div><div class=k4>{comments}</div></div>"
+    "</div><div class=k4>{unsigned}</div></div>"
 )
+# Layouts without any telling name, which mislead a page with a short article or a single comment.
+NAMELESS_LAYOUTS = [
+    "<div>{links}</div><div><div>{h1}{body}</div><div>{comments}</div><div><p>{x}</p>{menu}</div></div><div>{x}</div>",
+    "<div class=a><h1>Site</h1>{links}</div><div class=s><h3>About</h3><p>{x}</div><div class=c><h2>{title}</h2>{body}"
+    "</div><div class=q>{comments}</div>",
+    "<div class=s><p>{x}</p>{menu}</div><div class=c>{body}</div><div class=q>{comments}</div><div class=f>{x}</div>",
+    "<div class=c><div class=t>{title}</div>{boxes}</div><div class=q>{comments}</div><div>{x}</div>",
+    "<table><tr><td>{links}<tr><td>{menu}<td><font>{h1}{lines}</font><td>{x}<tr><td>{x}</table>",
+    "<article>{h1}{body}<p>{links}<div class=q>{comments}</div></article>",
+    "<div>{links}</div>{h1}{body}<hr><p>{links}",
+    "<div class=w><div class=k>{h1}{lead}</div><div class=k>{rest}</div></div><div class=q>{comments}</div>",
+    "<div class=w><div class=i>{h1}{lead}</div><div class=b>{rest}</div></div><div class=q>{comments}</div>",
+    "<div class=c>{h1}{body}</div><div><article><h3>More</h3><p>{x}</article><article><p>{x}</article></div>",
+]
 
 
 def sentence(draw: random.Random, words: int = 20) -> str:
     return " ".join(invented_words(words, draw.randrange(10**9))) + "."
 
 
-def make_page(layout: str, seed: int, paragraphs: int = 3, comments: int = 0) -> tuple[str, str]:
+def make_page(layout: str, seed: int, paragraphs: int = 3, comments: int = 0, words: int = 20) -> tuple[str, str]:
     draw = random.Random(seed)
-    title, texts = sentence(draw, 5), [sentence(draw) for _ in range(paragraphs)]
+    title, texts = sentence(draw, 5), [sentence(draw, words) for _ in range(paragraphs)]
+    links = [f"<a href=/>{word}</a>" for word in invented_words(6, seed)]
     parts = {
         "x": lambda: sentence(draw),
         "n": lambda: str(seed),
+        "title": lambda: title,
         "h1": lambda: f"<h1>{title}</h1>",
         "body": lambda: "".join(f"<p>{text}</p>" for text in texts),
-        "menu": lambda: f"<ul>{''.join(f'<li><a href=/>{word}</a>' for word in invented_words(6, seed))}</ul>",
-        "comments": lambda: "".join(f"<div class=k5><b>ada</b><p>{sentence(draw)}</div>" for _ in range(comments)),
+        "lead": lambda: f"<p>{texts[0]}",
+        "rest": lambda: "".join(f"<p>{text}" for text in texts[1:]),
+        "boxes": lambda: "".join(f"<div>{text}</div>" for text in texts),
+        "lines": lambda: "<br><br>".join(texts),
+        "links": lambda: " | ".join(links),
+        "menu": lambda: f"<ul><li>{'<li>'.join(links)}</ul>",
+        "unsigned": lambda: "".join(f"<p>{sentence(draw)}" for _ in range(comments)),
+        "comments": lambda: "".join(f"<div class=r><b>ada</b><p>{sentence(draw)}</div>" for _ in range(comments)),
     }
     page = f"<html><head><title>{title} | Site</title></head><body class=page-{seed}>{layout}</body></html>"
-    return re.sub(r"{(\w+)}", lambda name: parts[name[1]](), page), "\n\n".join([title] * ("{h1}" in layout) + texts)
+    headline = [title] if "{h1}" in layout or "{title}" in layout else []
+    return re.sub(r"{(\w+)}", lambda name: parts[name[1]](), page), "\n\n".join(headline + texts)
 
 
 def alone(markup: str | None) -> str:
@@ -132,12 +155,32 @@ def test_the_vote_corrects_pages_that_misjudge_themselves(spark, monkeypatch, co
     assert ("Broadcast" in physical_plan(articles)) == broadcast
 
     [(host, count, winners, fixed)] = tuples(elect_templates(pages))
-    assert (host, count, len(fixed)) == ("a.example", 51, 1)
+    assert (host, count, len(fixed)) == ("a.example", 51, len(["plea", "menu", "menu of the table"]))
     assert [(winner["selector"], winner["votes"]) for winner in winners] == [
-        ("body > table > tr > td", 10), ("body > div#item-*.k2 > div.k3", 30), ("body > div#item-*.k2 > div.k4", 10),
+        ("body > table > tr > td", 10),
+        ("body > table > tr", 10),
+        ("body > div#item-*.k2 > div.k3", 30),
+        ("body > div#item-*.k2 > div.k4", 10),
     ]
 
 
+def test_hosts_with_nameless_layouts_are_extracted_exactly(spark):
+    draw, rows, expected = random.Random(0), [], []
+    for number in range(40 * len(NAMELESS_LAYOUTS)):
+        sizes = draw.choice([1, 2, 4, 9]), draw.choice([0, 1, 2, 4, 8]), draw.choice([2, 15, 40, 90])
+        page, article = make_page(NAMELESS_LAYOUTS[number // 40], number, *sizes)
+        rows.append((number, f"http://host{number // 40}.example/", page))
+        expected.append((number, article))
+    assert sum(alone(row[2]) != article for row, (_, article) in zip(rows, expected)) > 20
+    assert sorted(tuples(extract_articles(frame(spark, PAGES, rows)), "page_id", "text")) == expected
+
+
+@pytest.mark.parametrize("before, after", [("", ""), ("<p>First.", "<p>Last.")])
+def test_numbered_steps_are_not_taken_for_comments(before, after):
+    steps = "".join(f"<div class=k><div class=n>{number}</div><p>Stir.</div>" for number in (1, 2))
+    assert "1\n\nStir.\n\n2\n\nStir." in alone(f"<article><h1>How</h1>{before}{steps}{after}</article>")
+
+
 def test_copies_of_an_article_do_not_make_it_template_text(spark):
     quoted = "<article><h1>{0}</h1><p>One body under several headlines.<blockquote>Quote {1}</blockquote></article>"
     rows = [(number, "http://copies.example/", quoted.format("T", 0)) for number in range(9)]
