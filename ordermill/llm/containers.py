@@ -41,7 +41,7 @@ class Page:
         outline = Outline(html or "")
         self._blocks, self._elements = outline.blocks, outline.elements
         self.paths: dict[Element, int] = {}
-        for element in self._elements:
+        for element in (*outline.elements, *outline.empty):
             self.paths[element] = fingerprint(element.hints.step, self.paths.get(element.parent, 0))
         prose, self._suspect = sort_blocks(outline)
         self._prose = [at for at in prose if self.paths[self._blocks[at].element] not in fixed or self._is_heading(at)]
@@ -50,10 +50,15 @@ class Page:
         self.scores = self._score()
 
     def choice(self, winners: Sequence[int] = ()) -> Element | None:
-        """The best container at the first of the ``winners`` that the page has, or else its best of all."""
+        """The best container at the first of the ``winners`` that the page has, or else its best of all.
+
+        There is none if the page has a winning path but nothing there, and no headline elsewhere.
+        """
         for path in winners:
             if found := [element for element in self.scores if self.paths[element] == path]:
                 return max(found, key=lambda element: (element.holds(self._lead), self.scores[element]))
+        if self._lead is None and not set(winners).isdisjoint(self.paths.values()):
+            return None
         return max(self.scores, key=self.scores.get, default=None)
 
     def text(self, chosen: Element | None) -> str:
@@ -70,13 +75,6 @@ class Page:
             numbers.insert(0, self._headline)
         return "\n\n".join(self._blocks[number].text for number in numbers)
 
-    def equivalents(self, chosen: Element | None) -> list[Element]:
-        """A container, and its parent if that has the same text. The page has no reason to vote against either."""
-        if chosen is None:
-            return []
-        is_tied = chosen.parent in self.scores and self.text(chosen.parent) == self.text(chosen)
-        return [chosen, chosen.parent] if is_tied else [chosen]
-
     def direct_texts(self) -> dict[int, str]:
         """For each path, the prose that stands directly in the elements there, headings aside."""
         texts = defaultdict(list)
@@ -91,18 +89,18 @@ class Page:
 
     def _find_headline(self, outline: Outline) -> int | None:
         """The block with the most signs of one: its rank, its words, the page's title and prose right below it."""
-        candidates = []
+        candidates = {}
         for number, following in itertools.pairwise(self._prose):
             text, element, *_ = self._blocks[number]
             if signs := 2 * outline.is_title(number) + {"h1": 2, "h2": 1}.get(element.tag, 0):
-                signs += 2 * (text.count(" ") + 1 >= HEADLINE_WORDS) + 2 * _container(element).holds(following)
-                candidates.append((signs, element.tag == "h1" and signs > 4, len(text), -number))
-        return -max(candidates)[-1] if candidates else None
+                signs += 2 * (text.count(" ") + 1 >= HEADLINE_WORDS) + 2 * element.container.holds(following)
+                candidates[number] = signs, len(text)
+        return max(candidates, key=candidates.get, default=None)
 
     def _find_lead(self) -> int | None:
         if self._headline is None:
             return None
-        beside = _container(self._blocks[self._headline].element)
+        beside = self._blocks[self._headline].element.container
         below = [number for number in self._prose if number > self._headline and not self._is_heading(number)]
         for number in below:
             block = self._blocks[number]
@@ -116,9 +114,9 @@ class Page:
         if leading is None or not leading.holds(self._headline):
             return []
         below = [self._blocks[number].element for number in self._prose if number > self._lead][:2]
-        bodies = {element.parent for element in below if element.tag == "p" and element.parent.first == leading.end}
-        is_body = len(below) == 2 and {element.parent for element in below} == bodies
-        return [leading, *bodies] if is_body and below[0].parent.parent is leading.parent else []
+        if [element.tag for element in below] != ["p", "p"] or (body := below[0].parent) is not below[1].parent:
+            return []
+        return [leading, body] if body.parent is leading.parent and body.first == leading.end else []
 
     def _is_heading(self, number: int) -> bool:
         return self._blocks[number].element.tag in HEADINGS
@@ -128,7 +126,7 @@ class Page:
         own, whole, kinds = Counter(), Counter(), defaultdict(lambda: defaultdict(lambda: [0.0, 0.0]))
         for block in map(self._blocks.__getitem__, self._prose):
             own[block.element] += 1 + block.unlinked
-        leading = None if self._lead is None else _container(self._blocks[self._lead].element)
+        leading = None if self._lead is None else self._blocks[self._lead].element.container
         if opening := self._opening(leading):
             leading = leading.parent
         scores = dict.fromkeys(opening, 0.0)
@@ -162,12 +160,6 @@ def selector(element: Element) -> str:
     return " > ".join(reversed(steps))
 
 
-def _container(element: Element) -> Element:
-    while element.tag in FLOW:
-        element = element.parent
-    return element
-
-
 def _kind(element: Element) -> object:
     """Siblings of a kind continue each other: sections, boxes with equal classes, and boxes used as paragraphs."""
     continues = element.tag == "section" or element.hints.classes or element.blocks == 1

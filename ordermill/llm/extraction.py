@@ -11,6 +11,8 @@ Only hashes are shuffled for the vote, and these are added up in each task first
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,7 +21,6 @@ from ordermill.llm.workers import row_function
 from ordermill.operators.joins import BROADCAST_ROWS, skew_join
 from ordermill.sources.scratch import materialize, materialize_measured
 
-MARK_TYPE = "struct<path: long, vote: string, text: long, is_minor: boolean, is_suspect: boolean>"
 ROOT = fingerprint("body")
 
 # Text is part of the template if it stands beside at least this many different articles.
@@ -34,31 +35,52 @@ def host_of(url: Column | str) -> Column:
     return F.nullif(host, F.lit(""))
 
 
-def ballot(html: str | None) -> tuple[int, list[tuple]]:
-    """A hash of the page's own idea of its article, and a mark for each path at which it has text.
+class Mark(NamedTuple):
+    """What one page says about one of its paths.
 
-    A mark has the readable path if the page votes for it, the hash of the prose that stands directly there, whether
-    that is less than half the article, and whether all the text there looks like furniture.
+    Attributes:
+        vote: the readable path, if it is that of the page's best container.
+        will_do: whether the page's article would come out from there, as it also may from that container's parent.
+        text: a hash of the prose that stands directly there.
+        is_minor: whether there is such prose, and it is less than half the article.
+        is_suspect: whether all the text there looks like furniture.
     """
+
+    path: int
+    vote: str | None = None
+    will_do: bool = False
+    text: int = 0
+    is_minor: bool = False
+    is_suspect: bool = False
+
+
+MARK_TYPE = "struct<path: long, vote: string, will_do: boolean, text: long, is_minor: boolean, is_suspect: boolean>"
+
+
+def ballot(html: str | None) -> tuple[int, list[Mark]]:
+    """A hash of the page's own idea of its article, and a mark for each path at which it has text."""
     page = Page(html)
-    chosen, texts = page.choice(), page.direct_texts()
-    article, marks = page.text(chosen), []
-    votes = {page.paths[element]: selector(element) for element in page.equivalents(chosen)}
+    if (chosen := page.choice()) is None:
+        return 0, []
+    article, texts, votes = page.text(chosen), page.direct_texts(), {page.paths[chosen]: selector(chosen)}
+    if chosen.parent in page.scores and page.text(chosen.parent) == article:
+        votes[page.paths[chosen.parent]] = None
+    marks = {path: Mark(path, is_suspect=True) for path in page.suspect_paths()}
     for path in {*texts, *map(page.paths.get, page.scores)}:
         text = texts.get(path, "")
-        marks.append((path, votes.get(path), fingerprint(text), 0 < 2 * len(text) < len(article), False))
-    suspect = page.suspect_paths() - {mark[0] for mark in marks} if marks else ()
-    return fingerprint(article), marks + [(path, None, 0, False, True) for path in suspect]
+        marks[path] = Mark(path, votes.get(path), path in votes, fingerprint(text), 0 < 2 * len(text) < len(article))
+    return fingerprint(article), list(marks.values())
 
 
 def elect_templates(pages: DataFrame, min_votes: int = 2, min_share: float = 0.05) -> DataFrame:
     """``(host, pages, winners, fixed)`` for each host of ``pages(url, html)`` whose pages agree on anything.
 
     ``winners`` lists ``struct(votes, path, selector)`` for the paths with ``min_votes`` votes or more from at least
-    ``min_share`` of the host's pages. A host may have several templates, so the winners are ranked by their share
-    of the pages that have the path at all, the deeper of equals first. ``fixed`` lists the paths that half of the
-    pages have, always with the same text, and those that look like furniture to as many pages as a winner needs and
-    to most that have them. Neither list grows with the number of pages.
+    ``min_share`` of the host's pages. A host may have several templates, so a winner's rank is the share of the pages
+    that have its path for which it will do. Ties go by votes, then by path.
+
+    ``fixed`` lists the paths that half of the pages have, always with the same text, and those that look like
+    furniture to as many pages as a winner needs and to most that have them. Neither list grows with the pages.
 
     Pages without a host or without prose take no part. A repeated row votes each time.
     """
@@ -76,6 +98,7 @@ def elect_templates(pages: DataFrame, min_votes: int = 2, min_share: float = 0.0
         .agg(
             F.count("path").alias("holders"),
             F.count("vote").alias("votes"),
+            F.count_if("will_do").alias("consents"),
             F.count_if("is_suspect").alias("suspicions"),
             F.max("vote").alias("selector"),
             ((F.min("text") == F.max("text")) & F.bool_or("is_minor")).alias("never_varies"),
@@ -88,7 +111,7 @@ def elect_templates(pages: DataFrame, min_votes: int = 2, min_share: float = 0.0
     wins = has_quorum("votes")
     repeats = F.col("never_varies") & (F.col("articles") >= FEWEST_ARTICLES) & (2 * F.col("holders") >= F.col("pages"))
     is_fixed = repeats | (has_quorum("suspicions") & (2 * F.col("suspicions") > F.col("holders")))
-    rank = F.struct(F.col("votes") / (F.col("holders") + DOUBT), F.length("selector")).alias("rank")
+    rank = (F.col("consents") / (F.col("holders") + DOUBT)).alias("rank")
     ranked = F.sort_array(F.collect_list(F.when(wins, F.struct(rank, "votes", "path", "selector"))), False)
     return (
         skew_join(tallies, turnout, "host")

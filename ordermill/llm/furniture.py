@@ -41,8 +41,7 @@ def sort_blocks(outline: Outline) -> Sorted:
         if element.tag == "article" or parent in in_article:
             in_article.add(element)
         if role is Role.HEADER and parent not in suspect:
-            is_own = parent in in_article or _OF_AN_ARTICLE.search(parent.hints.step + element.hints.step)
-            (headers if is_own else dropped).add(element)
+            (headers if parent in in_article or evidence.heads_a_text(element) else dropped).add(element)
         elif role in (Role.UNSEEN, Role.ADVERT, Role.FURNITURE):
             dropped.add(element)
         elif parent in suspect or evidence.looks_like_furniture(element, parent in in_article):
@@ -85,6 +84,12 @@ class _Evidence:
         is_comment = element in self._threads or (is_in_article and element.tag == "article")
         return is_comment or self._is_menu(element) or self._is_labelled(element)
 
+    def heads_a_text(self, header: Element) -> bool:
+        """Whether a header is an article's and not the site's, by its names or by the paragraph right below it."""
+        after = self._blocks[min(header.end, len(self._blocks) - 1)].element
+        has_paragraph = after.tag == "p" and after.parent is header.parent and header.parent.parent is not None
+        return has_paragraph or bool(_OF_AN_ARTICLE.search(header.parent.hints.step + header.hints.step))
+
     def _wraps_article(self, element: Element) -> bool:
         """Sites put whole pages into a form, and give wrappers classes such as ``content-sidebar``."""
         if element in self._with_main:

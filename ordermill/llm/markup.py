@@ -25,6 +25,8 @@ ENDS_OPEN = {
     "li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"},
     "tr": {"td", "th", "tr"}, **dict.fromkeys([*HEADINGS, "p"], HEADINGS),
 }
+# The title only helps to find the headline, and one beyond this length has lost its end tag.
+LONGEST_TITLE = 2_000
 
 _MARKUP = re.compile(
     r"""<(?: !--(?:-?> | .*?(?:--!?>|\Z))
@@ -39,13 +41,20 @@ _OVERLONG_NUMBER = re.compile(r"(?<=&#)(?=\d{9})0*(\d{1,8})\d*")
 
 @dataclass(slots=True, eq=False)
 class Element:
-    """A block-level element, which holds the blocks from ``first`` to before ``end``."""
+    """A block-level element, which holds the blocks from ``first`` to before ``end``.
+
+    Its ``container`` is itself, unless it is only a part of a text, such as a paragraph or a list.
+    """
 
     tag: str
     hints: Hints
     parent: Element | None = field(repr=False)
     first: int
     end: int = 0
+    container: Element = field(init=False, repr=False)
+
+    def __post_init__(self):
+        self.container = self.parent.container if self.tag in FLOW else self
 
     @property
     def blocks(self) -> int:
@@ -89,9 +98,10 @@ def _decoded(text: str) -> str:
 
 
 class Outline:
-    """A page's ``title``, its ``blocks`` in order, and the ``elements`` that hold any, parents before children.
+    """A page's ``title``, its ``blocks`` in order, the ``elements`` that hold any, and the ``empty`` ones.
 
-    Missing end tags are implied, and stray ones ignored. One line break is a space, and two in a row end a block.
+    Parents come before their children. Missing end tags are implied, and stray ones ignored. One line break is a
+    space, and two in a row end a block.
     """
 
     def __init__(self, page: str):
@@ -111,13 +121,14 @@ class Outline:
                 self._start(tag, found["attributes"])
             elif not found["attributes"].endswith("/"):
                 start, at = at, _RAW_END[tag].search(page, at).start()
-                if tag == "title" and not self.title:
+                if tag == "title" and not self.title and at - start <= LONGEST_TITLE:
                     self.title = plain(page[start:at])
         self._text(page[at:])
         self._end_block()
         for element in self._open:
             element.end = len(self.blocks)
-        self.elements[1:] = [element for element in self.elements[1:] if element.end > element.first]
+        self.empty = [element for element in self.elements[1:] if not element.blocks]
+        self.elements[1:] = [element for element in self.elements[1:] if element.blocks]
 
     def is_title(self, number: int) -> bool:
         """Whether a block is a part of the page's title, or is a heading that goes on where the title is cut off."""

@@ -28,6 +28,7 @@ TELLING_LAYOUTS = {
     "<div id=comments><p>{x}<p>{x}<p>{x}</div><div class=sidebar><p>{x}</div></div>",
     "misleading wrappers": "<form><div class=content-sidebar-wrap><div class='story comments-open'>{h1}{body}</div>"
     "<div class=sidebar><p>{x}<p>{x}</div></div></form>",
+    "own header": "<div class=k1><header><h1>Site</h1></header><div><header>{h1}By Ada</header>{body}</div></div>",
     "table": "<table><tr><td colspan=2>{x}<tr><td>{menu}<td>{h1}{body}<tr><td>{x}</table>",
     "nameless": "<div>{menu}</div><div>{x}</div><div><div>{h1}{body}{menu}<div><h3>2 comments</h3><p>{x}<p>{x}</div>"
     "</div><div><p>{x}</div></div><p>{x}",
@@ -105,7 +106,7 @@ def test_markup_is_read_as_blocks(markup, blocks):
     assert [block.text for block in Outline(markup).blocks] == blocks
 
 
-@pytest.mark.parametrize("unit", ["<div>x", "<b>x", "<a ", "<", "</i>", '<p a="', "<section><h1>x", "<nav>x</nav>"])
+@pytest.mark.parametrize("unit", ["<div>x", "<b>x", "<a ", "<", "</i>", '<p a="', "<section><h1>x", "<ul><h2>x</h2>"])
 def test_hostile_markup_takes_linear_time(unit):
     start = time.process_time()
     extraction.ballot(unit * 30_000)
@@ -145,7 +146,7 @@ def test_the_vote_corrects_pages_that_misjudge_themselves(spark, monkeypatch, co
         configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     made = [make_page(OPAQUE_LAYOUT, seed, comments=12 if seed % 4 == 0 else 1) for seed in range(40)]
     made += [make_page(TELLING_LAYOUTS["table"], seed) for seed in range(10)]
-    made += [make_page(TELLING_LAYOUTS["classes"], 0)]
+    made += [make_page(TELLING_LAYOUTS["classes"], 0), make_page(OPAQUE_LAYOUT + "<div>{x}", 0, paragraphs=0)]
     assert made[0][1] not in alone(made[0][0]) and alone(made[1][0]).endswith("our club.")
 
     rows = [(n, f"https://{'WWW.' * (n % 2)}a.example/{n}", page) for n, (page, _) in enumerate(made)]
@@ -155,10 +156,9 @@ def test_the_vote_corrects_pages_that_misjudge_themselves(spark, monkeypatch, co
     assert ("Broadcast" in physical_plan(articles)) == broadcast
 
     [(host, count, winners, fixed)] = tuples(elect_templates(pages))
-    assert (host, count, len(fixed)) == ("a.example", 51, len(["plea", "menu", "menu of the table"]))
+    assert (host, count, len(fixed)) == ("a.example", 52, len(["plea", "menu", "menu of the table"]))
     assert [(winner["selector"], winner["votes"]) for winner in winners] == [
         ("body > table > tr > td", 10),
-        ("body > table > tr", 10),
         ("body > div#item-*.k2 > div.k3", 30),
         ("body > div#item-*.k2 > div.k4", 10),
     ]
