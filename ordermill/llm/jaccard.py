@@ -146,21 +146,25 @@ def _telling_probes(distinct: DataFrame, shared: DataFrame, similarity: Similari
         .select("token", "id", size, place, needed, (F.floor(similarity.joint_size(overlap)) - size).alias("widest"))
         .withColumn("leads", F.col("widest") >= size)
     )
-    firsts = F.count_if(similarity.joint_size(size - place) >= 2 * size)
-    led = sized.where("leads").groupBy("token").agg(F.min(size).alias("least"), firsts.alias("firsts"))
+    led = sized.where("leads").groupBy("token").agg(
+        F.min(size).alias("least"),
+        F.min(needed).alias("leader_needs"),
+        F.count_if(similarity.joint_size(size - place) >= 2 * size).alias("firsts"),
+    )
     return skew_join(sized, led, "token").where(F.least("size", "widest") >= F.col("least")).drop("place", "least")
 
 
 def _anchored(distinct: DataFrame, probes: DataFrame) -> DataFrame:
-    """The documents that have enough telling probes for any link.
+    """The documents that have as many telling probes as the smaller of two linked ones needs.
 
     The ``anchor`` of each is the probe that comes early in the most documents, which near copies tend to agree on.
     """
+    anchor = F.max(F.struct("firsts", "token"))["token"]
     return (
         probes.groupBy("id")
-        .agg(F.count("*").alias("hits"), F.max(F.struct("firsts", "token"))["token"].alias("anchor"))
+        .agg((F.count("*") >= F.min("leader_needs")).alias("enough"), anchor.alias("anchor"))
+        .where("enough")
         .join(distinct, "id")
-        .where(F.col("hits") >= F.col("needed"))
         .select("id", "digest", "copies", "size", "anchor", F.lit(None).cast("long").alias("family"))
     )
 

@@ -1,7 +1,9 @@
 import itertools
+import math
 import random
 from fractions import Fraction
 
+import numpy as np
 import pytest
 
 from ordermill.llm import frequent_tokens, jaccard
@@ -59,6 +61,18 @@ def test_components_and_link_counts_are_exact(spark, monkeypatch, words, thresho
     assert sorted(tuples(found.drop("n_rows"))) == brute_force(texts, words, Fraction(threshold))
 
 
+def test_pairs_right_at_the_threshold_are_found_when_their_common_tokens_come_last(spark, monkeypatch):
+    texts, levels, similarity = [], np.zeros(2**24, np.uint8), Similarity(1, Fraction(4, 5))
+    for size, more in itertools.product(range(8, 170), range(3)):
+        common = [f"{len(texts)}-{word}" for word in range(math.ceil(Fraction(4, 9) * (2 * size + more)))]
+        levels[similarity.tokens(" ".join(common)) % len(levels)] = 1
+        for own in (size, size + more):
+            texts.append(" ".join([*common, *(f"{len(texts)}+{word}" for word in range(own - len(common)))]))
+    monkeypatch.setattr(jaccard, "frequency_levels", lambda *_: levels)
+    found = tuples(jaccard_components(documents(spark, texts), 1, 0.8, group_size=1), "doc_id", "component_id")
+    assert sorted(found) == [(doc, doc - doc % 2) for doc in range(len(texts))]
+
+
 @pytest.fixture
 def compared(monkeypatch):
     """How many pairs of groups each join has compared."""
