@@ -71,13 +71,12 @@ def cosine_components(
     rule, crown_miss = Splitting(threshold, spill, leaf_size), (1 - recall) * CROWNS_SHARE_OF_MISSES
     items = materialize(_items(embeddings, task_components))
     distinct = materialize(distinct_items(items))
-    vectors = items.drop("digest").join(distinct.drop("digest"), "id")
-    is_large = F.col("size") > F.col("capacity")
+    is_large, copies = F.col("size") > F.col("capacity"), distinct.drop("digest")
     sizes, measured = materialize_measured(
-        vectors.groupBy("group", "capacity").agg(F.count("*").alias("size")),
+        items.join(copies, "id").groupBy("group", "capacity").agg(F.count("*").alias("size")),
         cells=F.max(F.col("size") / F.col("capacity")),
     )
-    vectors = vectors.join(sizes, ["group", "capacity"])
+    vectors = items.drop("digest").join(sizes, ["group", "capacity"]).join(copies, "id")
     placed = vectors.where(~is_large).withColumns({"node": F.col("group"), "earlier": F.array().cast("array<long>")})
     if (measured["cells"] or 0) > 1:
         large, depth = materialize(vectors.where(is_large)), 1 + math.ceil(math.log(measured["cells"], 2 / (1 + spill)))
