@@ -176,7 +176,7 @@ def _merged(spills: DataFrame, fan_in: int) -> DataFrame:
         counts = runs.merge_counts(lot["counts"].to_pylist())
         return pa.table({"radix": lot["radix"][:1], "counts": [counts], "lot": lot["lot"][:1]})
 
-    lots = spills.count()
+    lots = max(spills.count(), fan_in)
     frames = F.arrays_zip(F.col("runs.radix").alias("radix"), F.col("runs.counts").alias("counts"))
     counts = spills.select(F.inline(frames), F.xxhash64("spill").alias("lot"))
     while lots > 1:

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from ordermill.llm.tables import read_corpus
 from ordermill.sources.scratch import materialize
-from tests.llm.support import with_clashing_columns
+from tests.llm.support import ODD_TEXTS, with_clashing_columns
 from tests.llm.test_packing import count_sequences, expected_pieces
-from tests.support import frame, read_rows, tuples
+from tests.support import bag, frame, read_rows, tuples
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -42,6 +42,14 @@ def test_each_stage_acts_on_what_was_planted_for_it(spark, typical):
     assert count_sequences(placed, 1_024) < len(pieces)
 
 
+def test_the_later_stages_take_rows_that_the_classifiers_would_have_dropped(spark, typical):
+    rows = [(number, text, None, None, None) for number, text in [*enumerate(ODD_TEXTS), (None, None), (None, "x")]]
+    docs = with_clashing_columns(frame(spark, DOCUMENTS, rows))
+    for stage in (corpus_pipeline.remove_near_copies, corpus_pipeline.redact_secrets):
+        assert bag(stage(spark, docs, typical), "doc_id", "text") == bag(docs, "doc_id", "text")
+    assert bag(corpus_pipeline.pack_sequences(spark, docs, typical), "doc_id") == bag(docs, "doc_id")
+
+
 def test_an_empty_corpus_runs_through(spark, tmp_path):
     frame(spark, DOCUMENTS, []).write.parquet(f"{tmp_path}/documents.parquet")
     frame(spark, "doc_id long, toxic int", []).write.parquet(f"{tmp_path}/labels.parquet")
