@@ -44,7 +44,9 @@ def materialize(rows: DataFrame, row_group_bytes: int | None = None) -> DataFram
     at once, so ``row_group_bytes`` bounds the memory that it needs for bulky rows.
     """
     folder = str(output_folder(rows.sparkSession, None, "step"))
-    rows.write.options(**({"parquet.block.size": row_group_bytes} if row_group_bytes else {})).parquet(folder)
+    # Left to itself, Parquet gathers a hundred rows before it first looks at their size.
+    bounds = {"parquet.block.size": row_group_bytes, "parquet.page.size.row.check.min": 1}
+    rows.write.options(**(bounds if row_group_bytes else {})).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
