@@ -93,7 +93,7 @@ class Ftrl:
     The defaults were chosen by ``validation_loss`` on training rows.
     """
 
-    alpha: float = 1.0
+    alpha: float = 2.0
     beta: float = 1.0
     l1: float = 4.0
     l2: float = 0.0
