@@ -13,16 +13,13 @@ from collections.abc import Collection, Sequence
 
 from xxhash import xxh3_64_intdigest
 
-from ordermill.llm.furniture import sort_blocks
+from ordermill.llm.furniture import HEADLINE_WORDS, LEAD_CHARACTERS, MOSTLY_LINKS, sort_blocks
 from ordermill.llm.markup import Element, Outline
 from ordermill.llm.page_hints import FLOW, HEADINGS, Role
 
-# The first paragraph after the headline is the "lead". A paragraph this long is unlikely to be a date or a name.
-LEAD_CHARACTERS = 80
+# The first paragraph after the headline is the "lead".
 LEAD_WEIGHT, DECLARED_WEIGHT = 4, 3
 BLOCKS_BELOW_HEADLINE = 3
-# Names of sites and of their boxes have fewer words than this.
-HEADLINE_WORDS = 4
 
 
 def fingerprint(text: str, after: int = 0) -> int:
@@ -44,7 +41,7 @@ class Page:
         for element in (*outline.elements, *outline.empty):
             self.paths[element] = fingerprint(element.hints.step, self.paths.get(element.parent, 0))
         prose, self._suspect = sort_blocks(outline)
-        self._prose = [at for at in prose if self.paths[self._blocks[at].element] not in fixed or self._is_heading(at)]
+        self._prose = [at for at in prose if self._path_of(at) not in fixed or self._is_heading(at)]
         self._headline = self._find_headline(outline)
         self._lead = self._find_lead()
         self.scores = self._score()
@@ -78,14 +75,19 @@ class Page:
     def direct_texts(self) -> dict[int, str]:
         """For each path, the prose that stands directly in the elements there, headings aside."""
         texts = defaultdict(list)
-        for block in map(self._blocks.__getitem__, self._prose):
-            if block.element.tag not in HEADINGS:
-                texts[self.paths[block.element]].append(block.text)
+        for number in itertools.filterfalse(self._is_heading, self._prose):
+            texts[self._path_of(number)].append(self._blocks[number].text)
         return {path: "\n".join(blocks) for path, blocks in texts.items()}
 
     def suspect_paths(self) -> set[int]:
         """The paths of the text that was set aside for its shape alone, which other pages may not show so clearly."""
-        return {self.paths[self._blocks[number].element] for number in self._suspect}
+        return set(map(self._path_of, self._suspect))
+
+    def _path_of(self, number: int) -> int:
+        """A block of links is one step further, so that a host's lists of links do not condemn its other lists."""
+        block = self._blocks[number]
+        path = self.paths[block.element]
+        return fingerprint("a", path) if block.linked >= MOSTLY_LINKS else path
 
     def _find_headline(self, outline: Outline) -> int | None:
         """The block with the most signs of one: its rank, its words, the page's title and prose right below it."""

@@ -8,21 +8,26 @@ from collections import defaultdict
 from collections.abc import Iterable
 from typing import NamedTuple
 
-from ordermill.llm.markup import Element, Outline
-from ordermill.llm.page_hints import FLOW, HEADINGS, Role
+from ordermill.llm.markup import Block, Element, Outline
+from ordermill.llm.page_hints import FLOW, HEADINGS, Role, slug
 
 # What sites commonly write above furniture.
 _LABEL = re.compile(
-    r"(?:\d+ )?(?:(?:reader )?comments?|responses|replies|leave a (?:comment|reply)"
-    r"|related(?: articles| posts| stories)?|share(?: this)?|advertisement|sponsored)[\W\d]*",
+    r"(?:\d+ )?(?:(?:reader )?comments?|responses|replies|leave a (?:comment|reply)|table of contents"
+    r"|related(?: articles| posts| stories)?|share(?: this)?|(?P<advert>advertisement|sponsored))[\W\d]*",
     re.IGNORECASE,
 )
 _OF_AN_ARTICLE = re.compile("article|content|entry|main|post|story")
 _LANDMARKS = ("aside", "footer", "header", "nav")
 _NO_BOXES = FLOW | {"td", "th", "tr"}
+_NO_LABELS = ("dd", "dt", "h1", "li", "pre", "td", "th")
 _NO_SIGNATURES = FLOW - {"address", "h5", "h6"} | {"td", "th"}
 MOSTLY_LINKS, LINKS_IN_A_ROW = 0.7, 3
-LONGEST_SIGNATURE = 50
+LONGEST_SIGNATURE, LONGEST_SEPARATOR = 50, 3
+# A paragraph this long is unlikely to be a date or a name.
+LEAD_CHARACTERS = 80
+# Names of sites and of their boxes have fewer words than this.
+HEADLINE_WORDS = 4
 
 
 class Sorted(NamedTuple):
@@ -33,8 +38,46 @@ class Sorted(NamedTuple):
 
 
 def sort_blocks(outline: Outline) -> Sorted:
-    """Set aside what is named as furniture, and what is shaped like it. The article's own header keeps its headings."""
-    evidence, dropped, suspect, headers, in_article = _Evidence(outline), set(), set(), set(), set()
+    """Set aside what is named as furniture, what is shaped like it, and the labels that stand above either.
+
+    If that leaves no text, although the page declares exactly one article, then the names around that article have
+    misled: they describe the layout, or an end tag is missing. The page is then sorted again without them.
+    """
+    blocks = _sort(outline, _Evidence(outline))
+    if not any(_is_text(outline.blocks[number]) for number in blocks.prose) and (article := _only_article(outline)):
+        blocks = _sort(outline, _Evidence(outline, article))
+    prose = set(blocks.prose)
+    return blocks._replace(prose=[at for at in blocks.prose if not _is_label(outline.blocks[at], at, prose)])
+
+
+def _is_text(block: Block) -> bool:
+    return block.element.tag in ("h1", "p") or block.unlinked >= LEAD_CHARACTERS
+
+
+def _only_article(outline: Outline) -> Element | None:
+    """The element that holds all that the page declares to be an article, unless it is in a sidebar or footer."""
+    outermost, inside = [], set()
+    for element in (*outline.elements, *outline.empty):
+        if element.parent in inside or element.hints.role is Role.ARTICLE:
+            outermost += [element] * (element.parent not in inside)
+            inside.add(element)
+    is_beside = any(element.tag in ("aside", "footer") for element in _with_ancestors(outermost))
+    return outermost[0] if len(outermost) == 1 and not is_beside else None
+
+
+def _is_label(block: Block, number: int, prose: set[int]) -> bool:
+    """Whether a block only announces furniture: an advert, the links after its colon, or what was set aside below."""
+    if block.element.tag in _NO_LABELS or not (label := _LABEL.match(block.text)):
+        return False
+    if label.end() < len(block.text):
+        return ":" in label[0] and block.unlinked <= label.end() + LONGEST_SEPARATOR * block.links
+    has_text_below = number + 1 in prose and block.element.parent is not None and block.element.parent.holds(number + 1)
+    return not has_text_below or (label["advert"] is not None and block.element.tag not in HEADINGS)
+
+
+def _sort(outline: Outline, evidence: _Evidence) -> Sorted:
+    """The article's own header keeps its headings and its summary, but not its short lines of names and dates."""
+    dropped, suspect, headers, in_article = set(), set(), set(), set()
     for element in outline.elements[1:]:
         parent = element.parent
         role = Role.FURNITURE if parent in dropped else evidence.role(element)
@@ -51,7 +94,8 @@ def sort_blocks(outline: Outline) -> Sorted:
     blocks = Sorted([], [])
     for number, block in enumerate(outline.blocks):
         is_link_row = block.links >= LINKS_IN_A_ROW and block.linked >= MOSTLY_LINKS
-        in_header = block.element in headers and block.element.tag not in HEADINGS
+        is_summary = block.element in in_article and block.element.tag == "p" and block.unlinked >= LEAD_CHARACTERS
+        in_header = block.element in headers and block.element.tag not in HEADINGS and not is_summary
         if not (block.element in dropped or block.furniture == 1 or is_link_row or in_header):
             (blocks.suspect if block.element in suspect else blocks.prose).append(number)
     return blocks
@@ -60,22 +104,26 @@ def sort_blocks(outline: Outline) -> Sorted:
 class _Evidence:
     """What an element holds can overrule what its tag and classes suggest, in either direction."""
 
-    def __init__(self, outline: Outline):
+    def __init__(self, outline: Outline, article: Element | None = None):
         self._blocks = blocks = outline.blocks
         self._lengths = [0, *itertools.accumulate(len(block.text) for block in blocks)]
         self._unlinked = [0, *itertools.accumulate(block.unlinked for block in blocks)]
         headlines = [number for number, block in enumerate(blocks) if block.element.tag == "h1"]
-        self._title = max(filter(outline.is_title, headlines), key=lambda at: len(blocks[at].text), default=None)
+        titles = filter(outline.is_title, headlines + _lesser_headlines(blocks))
+        self._title = max(titles, key=lambda at: len(blocks[at].text), default=None)
         self._with_headline = _with_ancestors(blocks[number].element for number in headlines)
-        self._with_main = _with_ancestors(each for each in outline.elements if each.hints.role is Role.MAIN)
+        mains = [element for element in outline.elements if element.hints.role is Role.MAIN or element is article]
+        self._with_main = _with_ancestors(mains)
         self._with_paragraph = _with_ancestors(
             block.element for block in blocks if block.element.tag == "p" and block.linked < MOSTLY_LINKS
         )
         self._threads = self._find_threads(outline.elements[1:])
+        self._chapters = self._find_chapters(outline.elements[1:])
 
     def role(self, element: Element) -> Role:
         is_named = element.hints.role in (Role.ADVERT, Role.FURNITURE, Role.HEADER)
-        return Role.PLAIN if is_named and self._wraps_article(element) else element.hints.role
+        is_misnamed = is_named and (self._wraps_article(element) or self._is_part_of_text(element))
+        return Role.PLAIN if is_misnamed else element.hints.role
 
     def looks_like_furniture(self, element: Element, is_in_article: bool) -> bool:
         if element in self._with_headline or element in self._with_main:
@@ -102,6 +150,22 @@ class _Evidence:
         is_only_form = element.tag == "form" and element.parent.parent is None and not self._with_headline
         return holds_most and (element in self._with_headline or is_only_form)
 
+    def _is_part_of_text(self, element: Element) -> bool:
+        """A chapter about menus, the head of a table of data, or the footer that gives the source of a quotation."""
+        heads_columns = element.tag in ("th", "tr") and self._blocks[element.first].element.container.tag == "th"
+        is_source = element.tag == "footer" and element.parent.tag in ("blockquote", "figure")
+        return element in self._chapters or (heads_columns and element.hints.role is Role.HEADER) or is_source
+
+    def _find_chapters(self, elements: list[Element]) -> set[Element]:
+        """Sections whose ids are made from their headings, where a like one with a harmless id shows the habit."""
+        headed = []
+        for element in elements:
+            if element.hints.anchor and (heading := self._blocks[element.first]).element.parent is element:
+                is_echo = heading.element.tag in HEADINGS and slug(heading.text) == element.hints.anchor
+                headed += [element] * (is_echo and not _LABEL.fullmatch(heading.text))
+        kinds = {(element.tag, element.hints.classes) for element in headed if element.hints.role is Role.PLAIN}
+        return {element for element in headed if (element.tag, element.hints.classes) in kinds}
+
     def _is_menu(self, element: Element) -> bool:
         is_list = element.tag in ("ol", "ul") and element.blocks > 1
         if element in self._with_paragraph or (element.tag in _NO_BOXES and not is_list):
@@ -148,6 +212,15 @@ class _Evidence:
         )
 
 
+def _lesser_headlines(blocks: list[Block]) -> list[int]:
+    """The numbers of the headings of second rank that read like a headline and have a paragraph right below."""
+    return [
+        number
+        for number, (block, below) in enumerate(itertools.pairwise(blocks))
+        if (block.element.tag, below.element.tag) == ("h2", "p") and block.text.count(" ") + 1 >= HEADLINE_WORDS
+    ]
+
+
 def _with_ancestors(elements: Iterable[Element]) -> set[Element]:
     found = set()
     for element in elements:

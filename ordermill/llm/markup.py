@@ -170,7 +170,9 @@ class Outline:
             role, outer = hints_of(tag, attributes).role, self._inline[-1]
             is_link = outer.is_link or (tag == "a" and "href" in attributes.lower())
             is_unseen = outer.is_unseen or role in (Role.UNSEEN, Role.ADVERT)
-            is_furniture = outer.is_furniture or role is Role.FURNITURE
+            # In highlighted code, classes such as "comment" and "meta" name the syntax.
+            is_code = self._open_tags["pre", True] or self._open_tags["code", False]
+            is_furniture = outer.is_furniture or (role is Role.FURNITURE and not is_code)
             self._inline.append(_Inline(tag, len(self._open), is_link, is_furniture, is_unseen))
             self._open_tags[tag, False] += 1
 

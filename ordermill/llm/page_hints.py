@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import enum
 import functools
+import itertools
 import re
 from typing import NamedTuple
 
@@ -28,18 +29,26 @@ CUSTOMARY = {
     Role.FURNITURE: "alert aside banner breadcrumb breadcrumbs byline comment commentlist comments consent cookie "
     "cookies copyright discussion disqus foot footer gdpr login menu meta modal nav navbar navigation newsletter "
     "notice overlay pager pagination popular popup rail recommended related replies reply respond responses search "
-    "share sharing side sidebar signup social subscribe tags toolbar trending widget widgets",
+    "share sharing side sidebar signup social submenu subnav subscribe tags toolbar trending widget widgets",
     Role.HEADER: "head header masthead topbar",
 }
+# What sites join to those words without a hyphen, as in "mainmenu" and "sharebar".
+PREFIXES = "bottom global left main page right site top"
+SUFFIXES = "area banner bar box buttons container form links list notice panel posts section slot wrap wrapper"
 _DECLARED = {name: role for role, names in DECLARED.items() for name in names.split()}
-_CUSTOMARY = {role: frozenset(words.split()) for role, words in CUSTOMARY.items()}
+_CUSTOMARY = {
+    role: frozenset(map("".join, itertools.product(["", *PREFIXES.split()], words.split(), ["", *SUFFIXES.split()])))
+    for role, words in CUSTOMARY.items()
+}
 
 _ATTRIBUTE = re.compile(r"""([^\s=/"']++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 _TELLING = re.compile("class|id|role|style|itemprop|hidden", re.IGNORECASE)
 _INVISIBLE = re.compile(r"display\s*+:\s*+none|visibility\s*+:\s*+hidden", re.IGNORECASE)
+# Classes that common style sheets show only to screen readers, to the keyboard or under the pointer.
+_NOT_SHOWN = re.compile(r"sr-only|visually-?hidden|screen-reader-text|skip-?link|headerlink", re.IGNORECASE)
 _ARTICLE_BODY = re.compile(r"(?:article|entry|post|story)[-_]*(?:body|content|text)", re.IGNORECASE)
 # Classes that describe one page's state or topic instead of the layout.
-_OF_ONE_PAGE = re.compile(r"(?:has|is|no|with|tag|category|format|lang|status)[-_]", re.IGNORECASE)
+_OF_ONE_PAGE = re.compile(r"(?:has|is|no|with|tag|topic|category|format|lang|status)[-_]", re.IGNORECASE)
 _SERIAL_NUMBER = re.compile(r"(?<=[-_])(?=[a-f]*+\d)[a-f\d]++(?![a-z])|\d{3,}")
 _WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _GENERATED = re.compile(r"\d[A-Za-z]")
@@ -47,11 +56,17 @@ LONGEST_REMEMBERED = 300
 
 
 class Hints(NamedTuple):
-    """An element's own classes, its generalised ``step`` such as ``div#post-*.story``, and its role."""
+    """An element's own classes, its generalised ``step`` such as ``div#post-*.story``, its role and its id's slug."""
 
     classes: str
     step: str
     role: Role
+    anchor: str
+
+
+def slug(text: str) -> str:
+    """Just the letters, in lower case, in which an id that was made from a heading agrees with it."""
+    return "".join(filter(str.isalpha, text.lower()))
 
 
 def hints_of(tag: str, attributes: str) -> Hints:
@@ -66,7 +81,8 @@ def _hints(tag: str, attributes: str) -> Hints:
     # The id of a heading is made from its text.
     ids = [] if tag in HEADINGS else values.get("id", "").split()
     step = _SERIAL_NUMBER.sub("*", ".".join(["#".join([tag, *ids]), *classes]))
-    return Hints(" ".join(classes), step, _role(tag, values, [*ids, *classes, *values.get("itemprop", "").split()]))
+    role = _role(tag, values, [*ids, *classes, *values.get("itemprop", "").split()])
+    return Hints(" ".join(classes), step, role, slug("".join(ids)))
 
 
 _remembered = functools.lru_cache(8_192)(_hints)
@@ -75,6 +91,8 @@ _remembered = functools.lru_cache(8_192)(_hints)
 def _role(tag: str, values: dict[str, str], names: list[str]) -> Role:
     if "hidden" in values or values.get("aria-hidden") == "true" or _INVISIBLE.search(values.get("style", "")):
         return Role.UNSEEN
+    if any(map(_NOT_SHOWN.fullmatch, names)):
+        return Role.UNSEEN
     declared = _DECLARED.get(values.get("role", "").lower()) or _DECLARED.get(tag, Role.PLAIN)
     if declared not in (Role.ARTICLE, Role.PLAIN):
         return declared

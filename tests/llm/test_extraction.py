@@ -139,6 +139,80 @@ def test_nothing_of_a_varied_article_is_dropped(wrapper):
     assert alone(f"<div>Welcome</div><{wrapper}>{body}</{wrapper}><div>Imprint</div>") == "\n\n".join(expected)
 
 
+@pytest.mark.parametrize(
+    "markup, blocks",
+    [
+        ("<blockquote><p>Said.<footer>Ada</footer></blockquote>", ["Said.", "Ada"]),
+        ("<table><tr class=header><th>Age<tr><td>3</table>", ["Age", "3"]),
+        ("<table><tr><th class=head><p>Age</th><tr><td>3</table>", ["Age", "3"]),
+        ("<ul class=toc><li>Eggs<li>Flour</ul>", ["Eggs", "Flour"]),
+        ("<pre><span class=hljs-comment># remark</span></pre>", ["# remark"]),
+        ("<h2>Comments</h2><p>They begin with a hash.", ["Comments", "They begin with a hash."]),
+        ("<ul><li>Like<li>Share</ul><p>Related: all of <a href=/>us</a>", ["Like", "Share", "Related: all of us"]),
+        (
+            "<section id=first-steps><h2>1. First steps<a class=headerlink href=#>¶</a></h2><p>Go.</section>"
+            "<section id=file-menu><h2>2. File menu</h2><p>Open.</section>"
+            "<section id=comments><h2>Comments</h2><p>Nice.</section><div id=newsletter><h3>Newsletter</h3>Join</div>",
+            ["1. First steps", "Go.", "2. File menu", "Open."],
+        ),
+    ],
+)
+def test_parts_of_a_text_stay_although_they_are_named_like_furniture(markup, blocks):
+    assert alone(f"<article><h1>T</h1><p>First.</p>{markup}</article>").split("\n\n") == ["T", "First.", *blocks]
+
+
+@pytest.mark.parametrize("after", [[], ["Last."]])
+@pytest.mark.parametrize(
+    "markup",
+    [
+        "<h2>Related articles</h2><ul><li><a href=/>One</a><li><a href=/>Two</a></ul>",
+        "<h3>3 Comments</h3><div class=comment>Nice.</div>",
+        "<p>Advertisement<p>Share this: <a href=/>Mail</a> | <a href=/>Print</a><p>Related: <a href=/>A story</a>",
+        "<div class=cookiebanner>Agree</div><div class=adbox>Buy</div><div id=commentsection><p>Nice.</div>",
+        "<a class=skip-link href=#c>Skip</a><h2>Table of contents</h2><ol><li><a href=#a>A</a><li><a href=#b>B</ol>",
+    ],
+)
+def test_furniture_inside_an_article_goes_with_its_label(markup, after):
+    page = f"<article><h1>T</h1><p>First.</p>{markup}<p>{''.join(after)}</article>"
+    assert alone(page).split("\n\n") == ["T", "First.", *after]
+
+
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<article class='post series-social-media'><h2>{title}</h2><div class=entry-content>{body}</div></article>",
+        "<div class=sidebar-right><div><h2>{title}</h2>{body}</div><div class=sidebar><p>{x}</div></div>",
+        "<div class=sidebar-right><article>{body}</article><div class=sidebar><p>{x}</div></div>",
+        "<header><nav>{links}<article>{h1}{body}</article>",
+        "<article><header>{h1}{lead}<p>By Ada</header>{rest}</article>",
+    ],
+)
+def test_an_article_is_not_lost_to_the_names_around_it(layout):
+    page, article = make_page(layout, 1)
+    assert alone(page) == article
+
+
+@pytest.mark.parametrize(
+    "markup",
+    [
+        "<aside><article><p>Teaser</article></aside>",
+        "<article></article><div id=comments><article><p>Nice.</article></div>",
+        "<div class=related><article><p>One</article><article><p>Two</article></div>",
+    ],
+)
+def test_teasers_and_comments_do_not_stand_in_for_a_missing_article(markup):
+    assert alone(markup) == ""
+
+
+def test_a_hosts_lists_of_links_do_not_condemn_its_other_lists(spark):
+    made = [make_page("<article>{h1}{body}{menu}</article>", seed) for seed in range(8)]
+    page, article = make_page("<article>{h1}{body}<ul><li>Eggs<li>Flour</ul></article>", 8)
+    made.append((page, article + "\n\nEggs\n\nFlour"))
+    pages = frame(spark, PAGES, [(number, "http://a.example/", page) for number, (page, _) in enumerate(made)])
+    found = sorted(tuples(extract_articles(pages), "page_id", "text"))
+    assert [text for _, text in found] == [article for _, article in made]
+
+
 @pytest.mark.parametrize("broadcast", [True, False])
 def test_the_vote_corrects_pages_that_misjudge_themselves(spark, monkeypatch, configure, broadcast):
     if not broadcast:
