@@ -97,7 +97,7 @@ def _is_suspect(text: Column) -> Column:
 
 
 def _matches(text: Column, rule: Rule) -> Column:
-    """A rule's leftmost, non-overlapping matches: how far each ends after the one before, and its part's length."""
+    """A rule's leftmost, non-overlapping matches: how far each ends after the one before, its length and its part's."""
     pattern = F.lit(rule.pattern)
     found = F.arrays_zip(
         F.split(text, rule.pattern).alias("before"),
@@ -110,6 +110,7 @@ def _matches(text: Column, rule: Rule) -> Column:
             F.lit(RULES.index(rule)).alias("rule"),
             number.alias("number"),
             (F.length(match["before"]) + F.length(match["whole"])).alias("advance"),
+            F.length(match["whole"]).alias("match_length"),
             F.length(match["part"]).alias("length"),
         ),
     )
@@ -121,7 +122,9 @@ def _of_rule(values: list, rule: str = "rule") -> Column:
 
 
 def credential_parts(docs: DataFrame, rules: tuple[Rule, ...] = (*CERTAIN, *WEAK)) -> DataFrame:
-    """``(document, scope, rule, start, end)`` for every candidate, and a row of nulls for a text without any.
+    """``(document, scope, rule, match_start, start, end)`` per candidate, and a row of nulls for a text without any.
+
+    The part begins at ``start``, and the match that holds it at ``match_start``. They end together.
 
     Only lengths leave the scan. Running sums turn them into offsets, in time linear in a text's matches.
     """
@@ -134,12 +137,13 @@ def credential_parts(docs: DataFrame, rules: tuple[Rule, ...] = (*CERTAIN, *WEAK
     breaks = F.when(F.size("found") > 1, _matches(text, SCOPE_BREAK)).otherwise(F.array())
     end = F.sum("advance").over(Window.partitionBy("document", "rule").orderBy("number"))
     scope = F.count_if(F.col("rule") == RULES.index(SCOPE_BREAK)).over(Window.partitionBy("document").orderBy("end"))
+    match_start, start = (F.col("end") - F.col(length) for length in ("match_length", "length"))
     return (
         scanned.select("document", F.inline_outer(F.concat("found", breaks)))
         .distinct()
         .repartition("document")
         .withColumn("end", end)
-        .select("document", scope.alias("scope"), "rule", (F.col("end") - F.col("length")).alias("start"), "end")
+        .select("document", scope.alias("scope"), "rule", match_start.alias("match_start"), start.alias("start"), "end")
     )
 
 
@@ -179,20 +183,24 @@ def link_parts(parts: DataFrame, reach: int) -> DataFrame:
     )
 
 
-def find_credentials(docs: DataFrame, reach: int = 200) -> DataFrame:
+def find_credentials(docs: DataFrame, reach: int = 200, with_names: bool = False) -> DataFrame:
     """Scan every whole text of ``docs(doc_id, text)``. Returns ``(doc_id, text_hash, spans)``.
 
     ``spans`` lists ``struct(kind, start, end)`` by start, then in the order of the rules. Offsets count code
     points from 0, and the end is exclusive. Null and empty texts have no spans. Rows with the same id and text
     give one row, a null id being an id like any other. Other columns are ignored.
+
+    An ``assign`` span is the assigned value or, ``with_names``, the whole match from the name to the value's end.
+    Either way, ``reach`` is measured to the value.
     """
-    return _reported(materialize(credential_parts(docs)), reach)
+    return _reported(materialize(credential_parts(docs)), reach, with_names)
 
 
-def _reported(parts: DataFrame, reach: int) -> DataFrame:
+def _reported(parts: DataFrame, reach: int, with_names: bool = False) -> DataFrame:
     kinds = [rule.kind for rule in RULES]
     span = F.struct("start", _of_rule([*map(kinds.index, kinds)]).alias("order"), "end", _of_rule(kinds).alias("kind"))
-    certain = parts.select("document", F.when(_is_candidate() & (F.col("rule") < len(CERTAIN)), span).alias("span"))
+    shown = span.withField("start", F.col("match_start")) if with_names else span
+    certain = parts.select("document", F.when(_is_candidate() & (F.col("rule") < len(CERTAIN)), shown).alias("span"))
     in_order = F.transform(
         F.sort_array(F.collect_set("span")),
         lambda span: F.struct(*(span[name].alias(name) for name in ("kind", "start", "end"))),

@@ -44,7 +44,10 @@ def _in_fold(fold: int, folds: int) -> Column:
 
 
 def secret_findings(spark: SparkSession, folder: Folder) -> DataFrame:
-    """Per document: the certain findings by kind, a digest of these, and all spans as ``kind:start:end``."""
+    """Per document: the certain findings by kind, a digest of these, and all spans as ``kind:start:end``.
+
+    A certain finding spans its whole match, so that of an assignment begins at the name.
+    """
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
@@ -54,7 +57,7 @@ def secret_findings(spark: SparkSession, folder: Folder) -> DataFrame:
         return F.array_join(spelled, ",")
 
     kinds = [rule.kind for rule in CERTAIN]
-    return find_credentials(read_corpus(spark, folder, "documents")).select(
+    return find_credentials(read_corpus(spark, folder, "documents"), with_names=True).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in kinds),
         F.sha2(listed(of_kinds(*kinds)), 256).alias("base_sha256"),
