@@ -24,6 +24,19 @@ LEDGER_COLUMNS = [
     "delivery_date",
 ]
 
+# The same columns in the order in which they are shuffled: amounts, states, terms, dates, parties, the item and
+# references. Values that repeat together then form long runs of bytes, which the shuffle's compression removes.
+SHUFFLED_COLUMNS = [
+    "line_number", "quantity", "unit_volume", "sales", "comm_cost", "cost", "original_cost",
+    "is_open", "counts_for_revenue", "order_status_code", "last_status_code", "credit_hold", "hold_code",
+    "erp_order_type", "order_method", "term", "shipping_method", "branch", "warehouse", "transaction_originator",
+    "order_date", "request_date", "promise_date", "promised_dlvy_date", "schd_pick_date",
+    "ship_date", "invoice_date", "delivery_date",
+    "sales_rep", "sales_rep_name", "customer_number", "ship_to", "customer_name",
+    "line_type", "unit_volume_of_measure", "kit_item_number", "kit_component_number", "item_desc2", "item", "item_desc",
+    "order_number", "original_order_number", "bid", "customer_po",
+]
+
 # The columns that stay fixed as a line ships and is invoiced. Ledgers that grow over time keep only these.
 ENTRY_COLUMNS = [
     "entry_date", "branch", "order_number", "line_number", "customer_number", "item", "quantity", "sales",
@@ -59,7 +72,9 @@ def ledger_entries(lines: DataFrame) -> DataFrame:
 def full_ledger(spark: SparkSession, source: Source) -> DataFrame:
     """The distinct bookings and reversals, each with its entry date as ``order_date``."""
     entries = ledger_entries(read_table(spark, source, "sales_details"))
-    return entries.withColumn("order_date", F.col("entry_date")).select(LEDGER_COLUMNS).distinct()
+    dated = entries.withColumn("order_date", F.col("entry_date"))
+    # distinct() gives the same rows, but shuffles their columns in an arbitrary order. The count is never computed.
+    return dated.groupBy(SHUFFLED_COLUMNS).count().select(LEDGER_COLUMNS)
 
 
 def booked_order_ledger(spark: SparkSession, source: Source, *, output: Output = None) -> DataFrame:

@@ -133,6 +133,22 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
+def shuffled(rows: DataFrame, metric: str) -> int:
+    """Run ``rows`` and add up one metric, such as ``shuffleBytesWritten``, over the shuffles of its final plan."""
+
+    def total(node) -> int:
+        kind, listed = node.nodeName(), node.children()
+        if kind == "AdaptiveSparkPlan":
+            return total(node.executedPlan())
+        if kind.endswith("QueryStage"):
+            return total(node.plan())
+        own = node.metrics().apply(metric).value() if kind == "Exchange" else 0
+        return own + sum(total(listed.apply(index)) for index in range(listed.size()))
+
+    rows.toArrow()
+    return total(rows._jdf.queryExecution().executedPlan())
+
+
 def files_under(folder: Path) -> set[Path]:
     return {path for path in Path(folder).rglob("*") if path.is_file()}
 

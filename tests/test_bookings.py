@@ -2,7 +2,8 @@ from datetime import date, datetime
 
 from ordermill.plans.bookings import ledger, periods, replacements
 from ordermill.sources.stored import StoredTable
-from tests.support import tuples
+from ordermill.sources.tables import read_table
+from tests.support import bag, shuffled, tuples
 
 
 def line(number: int, **columns) -> dict:
@@ -29,6 +30,35 @@ def test_a_later_cancellation_becomes_a_reversal(spark, tables, tmp_path):
     ]
 
 
+def test_entries_are_one_only_if_all_ledger_columns_are_equal(spark, tables):
+    source = tables(
+        sales_details=[
+            *[line(1, order_number=None, order_date=None, sales=None)] * 2,
+            *[line(2, item=item) for item in ("a", "A", "a ", "", None, None)],
+            line(3, cancel_date="2018-01-05"),
+            line(3),
+            line(3, order_date="2018-01-05", sales=-100),
+        ]
+    )
+    entries = ledger.full_ledger(spark, source)
+    assert entries.columns == ledger.LEDGER_COLUMNS
+    assert sorted(ledger.SHUFFLED_COLUMNS) == sorted(ledger.LEDGER_COLUMNS)
+    assert bag(entries, "line_number", "item", "sales") == dict.fromkeys(
+        [(1, None, None), *[(2, item, 100) for item in ("a", "A", "a ", "", None)], (3, None, 100), (3, None, -100)], 1
+    )
+
+
+def test_the_ledger_shuffles_fewer_bytes_than_a_plain_distinct(spark, typical):
+    entries = ledger.ledger_entries(read_table(spark, typical, "sales_details"))
+    plain = entries.withColumn("order_date", entries.entry_date).select(ledger.LEDGER_COLUMNS).distinct()
+    written = shuffled(ledger.full_ledger(spark, typical), "shuffleBytesWritten")
+    assert 0 < written < 0.9 * shuffled(plain, "shuffleBytesWritten")
+
+
+def test_copies_of_a_line_are_merged_before_the_shuffle(spark, tables):
+    assert shuffled(ledger.full_ledger(spark, tables(sales_details=[line(1)] * 100)), "shuffleRecordsWritten") == 1
+
+
 def test_a_line_is_open_until_the_day_it_ships_or_is_cancelled(spark, tables):
     source = tables(
         sales_details=[
