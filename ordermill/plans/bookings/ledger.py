Shuffle an order's entries together in booked_order_ledger

Symptom: booked_order_ledger wrote and read 204 MB of shuffle for 0.03 GB of ERP lines.
Evidence: Its one exchange hashed all 44 columns, which scattered an order's lines so that their shared dates, parties and terms could not compress; a hash table and a sort then took 143 MB in a task.
Fix: Shuffle by order and customer, and drop copies in the sort that the files need anyway. A narrow count first sets aside oversized orders and much repeated lines, which keep the grouping that merges and spreads them.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 839 -> 720 s, shuffle 3.02 -> 1.39 GB, spill 0.00 -> 0.00 GB, read 0.87 -> 0.68 GB, longest task 27 -> 20 s, peak JVM execution memory of a task 772 -> 386 MB; at 6 GB of input CPU 3498 -> 2379 s, shuffle 15.95 -> 8.37 GB, spill 12.23 -> 0.00 GB, read 5.39 -> 4.16 GB, longest task 64 -> 32 s, peak JVM execution memory of a task 1812 -> 285 MB; with hot keys, at 1 GB of input CPU 609 -> 644 s, shuffle 3.03 -> 1.54 GB, spill 0.00 -> 0.00 GB, read 0.88 -> 0.74 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 772 -> 352 MB.

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ordermill.operators.gather import gather_by, is_first_copy
 from ordermill.sources.scratch import Output, output_folder
 from ordermill.sources.stored import StoredTable
 from ordermill.sources.tables import Source, read_table
@@ -37,6 +38,9 @@ SHUFFLED_COLUMNS = [
     "order_number", "original_order_number", "bid", "customer_po",
 ]
 
+# The order of the rows within each stored file.
+FILE_ORDER = ["order_date", "order_number"]
+
 # The columns that stay fixed as a line ships and is invoiced. Ledgers that grow over time keep only these.
 ENTRY_COLUMNS = [
     "entry_date", "branch", "order_number", "line_number", "customer_number", "item", "quantity", "sales",
@@ -73,12 +77,18 @@ def full_ledger(spark: SparkSession, source: Source) -> DataFrame:
     """The distinct bookings and reversals, each with its entry date as ``order_date``."""
     entries = ledger_entries(read_table(spark, source, "sales_details"))
     dated = entries.withColumn("order_date", F.col("entry_date"))
+    # An order's entries share their dates, parties and terms, which compress away if they are shuffled side by side.
+    gathered, hot = gather_by(dated.select(SHUFFLED_COLUMNS), "order_number", "customer_number")
+    # The sort that brings copies together is also the one that the stored files need.
+    booking = [*FILE_ORDER, "customer_number"]
+    window = Window.partitionBy(booking).orderBy([name for name in SHUFFLED_COLUMNS if name not in booking])
+    once = gathered.withColumn("is_first", is_first_copy(window)).where("is_first")
     # distinct() gives the same rows, but shuffles their columns in an arbitrary order. The count is never computed.
-    return dated.groupBy(SHUFFLED_COLUMNS).count().select(LEDGER_COLUMNS)
+    return once.select(LEDGER_COLUMNS).unionByName(hot.groupBy(SHUFFLED_COLUMNS).count().select(LEDGER_COLUMNS))
 
 
 def booked_order_ledger(spark: SparkSession, source: Source, *, output: Output = None) -> DataFrame:
     """Rebuild the stored bookings ledger from all ERP lines and return it. A rerun replaces it."""
     table = StoredTable(spark, output_folder(spark, output, "ledger"))
     # Sorting each file needs no further shuffle, and lets readers of a period skip most of it.
-    return table.replace(full_ledger(spark, source).sortWithinPartitions("order_date", "order_number")).read()
+    return table.replace(full_ledger(spark, source).sortWithinPartitions(FILE_ORDER)).read()

@@ -3,7 +3,7 @@ from datetime import date, datetime
 from ordermill.plans.bookings import ledger, periods, replacements
 from ordermill.sources.stored import StoredTable
 from ordermill.sources.tables import read_table
-from tests.support import bag, shuffled, tuples
+from tests.support import assert_matches_sql, bag, physical_plan, shuffled, tuples
 
 
 def line(number: int, **columns) -> dict:
@@ -59,6 +59,28 @@ def test_copies_of_a_line_are_merged_before_the_shuffle(spark, tables):
     assert shuffled(ledger.full_ledger(spark, tables(sales_details=[line(1)] * 100)), "shuffleRecordsWritten") == 1
 
 
+def test_an_orders_entries_are_shuffled_together_and_sorted_once(spark, typical):
+    entries = ledger.ledger_entries(read_table(spark, typical, "sales_details"))
+    scattered = entries.withColumn("order_date", entries.entry_date).groupBy(ledger.SHUFFLED_COLUMNS).count()
+    files = ledger.full_ledger(spark, typical).sortWithinPartitions("order_date", "order_number")
+    assert physical_plan(files).count("Sort [") == 1
+    assert "Aggregate" not in physical_plan(files)
+    assert shuffled(files, "shuffleBytesWritten") < 0.8 * shuffled(scattered.drop("count"), "shuffleBytesWritten")
+
+
+def test_huge_orders_and_much_repeated_lines_give_the_same_entries_as_others(spark, tables):
+    odd = [
+        line(1, order_number=order, order_date=at, item=item, cancel_date=cancelled)
+        for order in (1, 2, 3, None)
+        for at in ("2018-01-01", None)
+        for item in ("a", "", None)
+        for cancelled in ("2018-01-01", "2018-01-05", None)
+    ]
+    huge = [line(number % 150, cancel_date="2018-01-05") for number in range(200)]
+    source = tables(sales_details=[*odd, *odd, *huge, *[line(1, order_number=None, order_date=None)] * 200])
+    assert_matches_sql(ledger.booked_order_ledger(spark, source), ledger.booked_order_ledger, source)
+
+
 def test_a_line_is_open_until_the_day_it_ships_or_is_cancelled(spark, tables):
     source = tables(
         sales_details=[
