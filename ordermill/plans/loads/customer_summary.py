Shuffle the ERP lines only once in customer_summary_load

Symptom: customer_summary_load wrote and read 42 MB of shuffle for 0.04 GB of input, of which it needs few columns.
Evidence: The lines moved twice before they became totals per customer: 21 MB to remove repeated lines, and 16 MB more, with all partial sums attached, to count distinct orders.
Fix: Shuffle the lines once by order and customer. One sort there drops the repeats and marks each order's first line, so orders are counted along with the sums. Oversized orders are set aside and still grouped over many tasks.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 284 -> 248 s, shuffle 0.61 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.14 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 242 -> 242 MB; at 6 GB of input CPU 719 -> 474 s, shuffle 3.99 -> 1.59 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.83 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 772 -> 487 MB; with hot keys, at 1 GB of input CPU 280 -> 263 s, shuffle 0.63 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.15 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 268 -> 189 MB.

@@ -4,30 +4,54 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ordermill.defaults import TODAY
 from ordermill.functions.dates import Moment, moment, to_day
 from ordermill.functions.money import TOTAL, or_zero
+from ordermill.operators.gather import gather_by, is_first_copy
 from ordermill.sources.export import Export
 from ordermill.sources.scratch import Output
 from ordermill.sources.tables import Source, read_table
 
 
+def _counted_once(lines: DataFrame) -> DataFrame:
+    """The date and sales of each distinct line, and each of a customer's order numbers in just one row.
+
+    Orders can then be counted along with the sums, where a distinct count would shuffle the lines a second time.
+    """
+    order = ["order_number", "customer_number"]
+    gathered, hot = gather_by(lines, *order)
+    window = Window.partitionBy(order).orderBy("line_number", "order_date", "sales")
+    marked = gathered.select(
+        "customer_number", "order_date", "sales",
+        F.when(F.row_number().over(window) == 1, F.col("order_number")).alias("order_number"),
+        is_first_copy(window).alias("is_first"),
+    )
+    return (
+        marked.where("is_first")
+        .drop("is_first")
+        .unionByName(hot.distinct().select("customer_number", "order_date", "sales"), allowMissingColumns=True)
+        .unionByName(hot.select(order).distinct(), allowMissingColumns=True)
+    )
+
+
 def _erp_sales(spark: SparkSession, source: Source, today: date, period: timedelta) -> DataFrame:
     """Per customer, the figures of the lines that stand. A line that was sent twice counts once."""
     ordered, sales = F.col("order_date"), F.col("sales")
     is_recent = ordered >= moment(today - period)
     standing = F.when(F.bool_and(is_recent), "new").when(F.bool_or(is_recent), "active").otherwise("lapsed")
-    return (
+    lines = (
         read_table(spark, source, "sales_details")
         .where(F.col("cancel_date").isNull() & (ordered < moment(today)))
         .select("customer_number", "order_number", "line_number", ordered, sales)
-        .distinct()
+    )
+    return (
+        _counted_once(lines)
         .groupBy("customer_number")
         .agg(
-            F.count_distinct("order_number").alias("erp_orders"),
+            F.count("order_number").alias("erp_orders"),
             F.to_date(F.min(ordered)).alias("first_order_day"),
             F.to_date(F.max(ordered)).alias("last_order_day"),
             F.sum(sales).alias("lifetime_sales"),

@@ -1,4 +1,4 @@
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 
 import pytest
@@ -6,7 +6,7 @@ import pytest
 from ordermill import Locations
 from ordermill.jobs import JOBS
 from ordermill.plans.loads import daily_run, extracts, sales_star
-from ordermill.plans.loads.customer_summary import customer_summary_load
+from ordermill.plans.loads.customer_summary import _erp_sales, customer_summary_load
 from ordermill.plans.loads.ledger_merge import merge_ledger_load
 from ordermill.plans.loads.lifecycle import order_lifecycle_load
 from ordermill.plans.loads.order_copy import merge_order_changes
@@ -17,7 +17,7 @@ from ordermill.sources.formats import ControlTotalError
 from ordermill.sources.outbox import Outbox
 from ordermill.sources.stored import StoredTable
 from ordermill.sources.tables import InputError, read_table
-from tests.support import Stopped, assert_matches_sql, files_under, frame, stop_at_call, tuples, values
+from tests.support import Stopped, assert_matches_sql, files_under, frame, physical_plan, stop_at_call, tuples, values
 
 
 def line(number: int, **columns) -> dict:
@@ -246,3 +246,26 @@ def test_a_customer_summary_splits_sales_at_whole_weeks_and_a_rerun_replaces_it(
     ]
     customer_summary_load(spark, Locations(web, erp), today="2018-03-22", output=tmp_path)
     assert values(Export(spark, tmp_path).read().sort("customer_number"), "standing")[:2] == ["active", "lapsed"]
+
+
+def test_a_customers_lines_are_shuffled_once_and_then_only_their_totals(spark, typical):
+    plan = physical_plan(_erp_sales(spark, typical, date(2018, 3, 21), timedelta(weeks=52)))
+    assert (plan.count("Exchange"), plan.count("Sort [")) == (2, 1)
+
+
+@pytest.mark.parametrize(("hot_order", "hot_lines"), [(1, 0), (1, 300), (None, 300)])
+def test_a_customer_summary_counts_odd_lines_and_huge_orders_once(spark, tables, hot_order, hot_lines):
+    odd = [
+        line(number, customer_number=customer, order_number=order, order_date=at, sales=sales)
+        for customer in (1, 2, 9, None)
+        for order in (1, 2, 3, None)
+        for number in (1, None)
+        for at in ("2017-01-01", "2018-01-01", None)
+        for sales in (5, None)
+    ]
+    huge = [line(n % 100, customer_number=who, order_number=hot_order) for who in (1, 3) for n in range(hot_lines)]
+    source = tables(
+        sales_details=[*odd, *odd, *huge],
+        customer_accounts=[{"customer_number": number} for number in (1, 2, 3, 4, None)],
+    )
+    assert assert_matches_sql(customer_summary_load(spark, source), customer_summary_load, source) == 5
