Compare each order's items after one shuffle in dropped_line_items

Symptom: dropped_line_items wrote and read 66 MB of shuffle for 0.05 GB of input, to return 11,188 rows.
Evidence: The lines moved three times on three keys: 25 MB to remove repeats, 29 MB to total them per item, and 12 MB for 586,167 differences, nearly all from orders that were never submitted.
Fix: Shuffle both sides once by order. One sort there drops repeats and unsubmitted orders and totals each item, so only real differences reach the last join. Oversized orders are set aside and still grouped over many tasks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 234 -> 271 s, shuffle 0.56 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.10 GB, longest task 4 -> 8 s, peak JVM execution memory of a task 201 -> 219 MB; at 6 GB of input CPU 706 -> 606 s, shuffle 4.18 -> 2.19 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.60 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 705 -> 369 MB; with hot keys, at 1 GB of input CPU 267 -> 263 s, shuffle 0.56 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.10 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 201 -> 219 MB.

@@ -6,18 +6,19 @@ from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 
-def gather_by(rows: DataFrame, *key: str) -> tuple[DataFrame, DataFrame]:
+def gather_by(rows: DataFrame, *key: str, counted: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Split ``rows`` into those of ordinary keys, shuffled by ``key``, and those of hot keys, left where they are.
 
     A key is hot if it has more rows than an average shuffle partition, so there are fewer hot keys than
     partitions at any size. Their rows should go through groupings, which merge and spread them. Without hot keys
     the optimizer knows the second part to be empty, and all steps on it fall away.
 
-    The call itself counts the keys, in a pass over their columns, so ``rows`` must be deterministic. Keys are
-    told apart by their hash, as in the shuffle, and null is a key like any other.
+    The call itself counts the keys, in a pass over their columns. ``counted`` can name a cheaper frame to count,
+    such as the input of a join; the counts only choose the part that a key goes to. Keys are told apart by their
+    hash, as in the shuffle, and null is a key like any other. ``rows`` must be deterministic.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sizes = rows.groupBy(F.hash(*key).alias("hash")).count()
+    sizes = (rows if counted is None else counted).groupBy(F.hash(*key).alias("hash")).count()
     average = sizes.select(F.sum("count") / partitions).scalar()
     is_hot = F.hash(*key).isin([row["hash"] for row in sizes.where(F.col("count") > average).collect()])
     return rows.where(~is_hot).repartition(*key), rows.where(is_hot)

@@ -9,16 +9,18 @@ from __future__ import annotations
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ordermill.functions.codes import NOT_SUBMITTED
 from ordermill.functions.dates import Moment, moment
 from ordermill.functions.money import TOTAL, or_zero, sum_hundredths
+from ordermill.operators.gather import gather_by, is_first_copy
 from ordermill.operators.joins import skew_join
 from ordermill.sources.tables import Source, read_table
 
 ENTERED_SINCE = "2017-11-15"
+SIDES = ("submitted_quantity", "erp_quantity")
 
 
 def _entered_since(spark: SparkSession, source: Source, since: Moment) -> DataFrame:
@@ -104,6 +106,44 @@ def dropped_line_orders(
     )
 
 
+def _sorted_item_totals(lines: DataFrame) -> DataFrame:
+    """Both sides' quantities per item of a submitted order, from lines that are gathered by order.
+
+    Lines without a submitted quantity are the ERP's, and their copies count once. All windows share one sort,
+    where each grouping would add two hash tables to the same task.
+    """
+    line = ["submitted_quantity", "line_number", "quantity"]
+    order = Window.partitionBy("order_number").orderBy("item", *line)
+    item = Window.partitionBy("order_number", "item").orderBy(line)
+    whole = Window.unboundedPreceding, Window.unboundedFollowing
+    counts_in_erp = F.col("submitted_quantity").isNull() & is_first_copy(order)
+    return (
+        lines.withColumns({
+            "erp_quantity": F.when(counts_in_erp, or_zero("quantity")),
+            "was_sent": F.count("submitted_quantity").over(order.rowsBetween(*whole)) > 0,
+        })
+        .where("was_sent")
+        .select(
+            "order_number", "item",
+            *[F.sum(side).over(item.rowsBetween(*whole)).alias(side) for side in SIDES],
+            F.row_number().over(item).alias("place"),
+        )
+        .where(F.col("place") == 1)
+        .drop("place")
+    )
+
+
+def _grouped_item_totals(lines: DataFrame) -> DataFrame:
+    """The same quantities for orders too large for one task, submitted or not. Their lines are shuffled twice."""
+    in_erp = F.when(F.col("submitted_quantity").isNull(), or_zero("quantity"))
+    return (
+        lines.groupBy("order_number", "item", "line_number", "quantity", in_erp.alias("erp_quantity"))
+        .agg(F.sum("submitted_quantity").alias("submitted_quantity"))
+        .groupBy("order_number", "item")
+        .agg(*[F.sum(side).alias(side) for side in SIDES])
+    )
+
+
 def dropped_line_items(spark: SparkSession, source: Source) -> DataFrame:
     """The items of submitted orders that were dropped, added or changed in quantity in the ERP."""
     sent = read_table(spark, source, "cart_items").select(
@@ -113,23 +153,26 @@ def dropped_line_items(spark: SparkSession, source: Source) -> DataFrame:
     submitted = sent.join(products, "product_number").select(
         "order_number", F.col("product_code").alias("item"), or_zero("quantity").alias("submitted_quantity")
     )
-    in_erp = (
-        read_table(spark, source, "sales_details")
-        .select("order_number", "line_number", "item", "quantity")
-        .distinct()
-        .select("order_number", "item", or_zero("quantity").alias("erp_quantity"))
+    in_erp = read_table(spark, source, "sales_details").select("order_number", "line_number", "item", "quantity")
+    orders = sent.select("order_number").distinct()
+    lines = (
+        submitted.unionByName(in_erp, allowMissingColumns=True)
+        .where(F.col("item").isNotNull())
+        # A line without an item shows that an order was sent even if none of its products has a code.
+        .unionByName(orders.withColumn("submitted_quantity", F.lit(0)), allowMissingColumns=True)
+        .where(F.col("order_number").isNotNull())
     )
+    numbers = sent.select("order_number").union(in_erp.select("order_number")).where(F.col("order_number").isNotNull())
+    gathered, hot = gather_by(lines, "order_number", counted=numbers)
     finding = (
         F.when(F.col("erp_quantity").isNull(), "dropped")
         .when(F.col("submitted_quantity").isNull(), "added")
         .when(F.col("submitted_quantity") != F.col("erp_quantity"), "changed")
     )
     findings = (
-        submitted.unionByName(in_erp, allowMissingColumns=True)
-        .where(F.col("order_number").isNotNull() & F.col("item").isNotNull())
-        .groupBy("order_number", "item")
-        .agg(*[F.sum(side).alias(side) for side in ("submitted_quantity", "erp_quantity")])
+        _sorted_item_totals(gathered)
+        .unionByName(_grouped_item_totals(hot))
         .withColumn("finding", finding)
-        .where(F.col("finding").isNotNull())
+        .where(F.col("item").isNotNull() & F.col("finding").isNotNull())
     )
-    return skew_join(findings, sent.select("order_number").distinct(), "order_number")
+    return skew_join(findings, orders, "order_number")

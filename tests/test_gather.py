@@ -17,6 +17,13 @@ def test_a_hot_key_is_set_aside_and_every_other_lies_in_one_task(spark, configur
     assert set(bag(gathered.select("key", F.spark_partition_id())).values()) == {2}
 
 
+def test_counting_another_frame_loses_no_rows(spark):
+    rows = spark.range(50)
+    gathered, hot = gather_by(rows, "id", counted=spark.range(49, 51))
+    assert bag(hot) == {(49,): 1}
+    assert bag(gathered) + bag(hot) == bag(rows)
+
+
 @pytest.mark.parametrize("size", [0, 100])
 def test_without_hot_keys_the_steps_on_them_fall_away(spark, size):
     gathered, hot = gather_by(spark.range(size), "id")

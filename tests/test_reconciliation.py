@@ -1,9 +1,11 @@
 from datetime import date
 from decimal import Decimal
 
+import pytest
+
 from ordermill.plans.reconciliation import checkout_gap, conversions, drilldown, dropped_lines, near_misses
 from ordermill.sources.tables import Locations, read_table
-from tests.support import tuples, values
+from tests.support import assert_matches_sql, shuffled, tuples, values
 
 
 def entered(number: int, **columns) -> dict:
@@ -36,6 +38,37 @@ def test_items_are_dropped_added_or_changed(spark, tables):
     ]
 
 
+def test_comparing_items_shuffles_each_line_once(spark, typical):
+    lines = sum(read_table(spark, typical, table).count() for table in ("cart_items", "sales_details"))
+    assert 0 < shuffled(dropped_lines.dropped_line_items(spark, typical), "shuffleRecordsWritten") < 1.1 * lines
+
+
+@pytest.mark.parametrize("huge_orders", [(), (1, 3), (2, 4), (None,)])
+def test_odd_lines_and_huge_orders_are_compared_like_any_others(spark, tables, huge_orders):
+    # Order 2 was sent without a known item, order 3 was never sent, and order 4 never arrived.
+    sent = {1: (0, 1, 2, 3, 9, None), 2: (3, 9, None), 4: (0, 1), None: (0,), **dict.fromkeys(range(5, 25), (0, 2))}
+    in_carts = [
+        {"cart_item_id": 1, "document_number": order, "product_number": product, "quantity": quantity}
+        for order, products in sent.items()
+        for product in products
+        for quantity in (2, 2, 0, None) * (200 if order in huge_orders else 1)
+    ]
+    in_erp = [
+        {"order_number": order, "line_number": number, "item": item, "quantity": quantity}
+        for order in (1, 2, 3, None, *range(5, 25))
+        for number in (1, None)
+        for item in ("a", "A", "", None)
+        for quantity in (2, 2, 0, None) * (40 if order in huge_orders else 1)
+    ]
+    codes = [(0, "a"), (1, "a"), (2, "b"), (2, "b"), (3, None), (None, "c")]
+    source = tables(
+        products=[{"product_number": number, "product_code": code} for number, code in codes],
+        cart_items=in_carts,
+        sales_details=in_erp,
+    )
+    assert assert_matches_sql(dropped_lines.dropped_line_items(spark, source), dropped_lines.dropped_line_items, source)
+
+
 def test_every_part_of_the_gap_has_one_cause(spark, tables):
     totals = [(1, 60), (1, 40), (2, 90), (3, 70), (9, 5)]
     source = tables(
